@@ -1,0 +1,28 @@
+"""Join helpers that only broadcast a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, functions as F
+
+# Largest number of rows a lookup table may have to be copied to every executor.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven small, unchanged otherwise.
+
+    When the side is too large, the join falls back to a shuffle join; adaptive
+    execution then splits any skewed partition of the large side.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Column | list, how: str = "left",
+                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a large fact table to a lookup table, broadcasting the lookup when it is small."""
+    return facts.join(sized_broadcast(lookup, max_rows), on=on, how=how)
