@@ -95,6 +95,18 @@ def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, names: list[str], sep: str) -> DataFrame:
-    """Headerless delimited text read as all-string columns named ``names``."""
-    schema = ", ".join(f"`{n}` STRING" for n in names)
-    return spark.read.csv(path, sep=sep, schema=schema, header=False)
+    """Headerless delimited text read as all-string columns named ``names``.
+
+    Each line is split on ``sep`` (taken literally) into at most ``len(names)`` fields,
+    the last field keeping any further separators; a missing or empty field is null.
+    No quoting is interpreted, so free text such as names passes through unchanged.
+    """
+    parts = F.split(F.col("value"), _regex_quote(sep), len(names))
+    cols = [F.nullif(F.get(parts, i), F.lit("")).alias(n) for i, n in enumerate(names)]
+    return spark.read.text(path).select(*cols)
+
+
+def write_delimited(df: DataFrame, path: str, sep: str) -> None:
+    """Write ``df`` as headerless delimited text, null as an empty field, no quoting."""
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    df.select(line.alias("value")).write.mode("overwrite").text(path)
