@@ -126,6 +126,30 @@ def linkage_pairs_ingest_files(spark: SparkSession, path: str) -> DataFrame:
     return read_pair_files(spark, path).rows
 
 
+# Spark SQL of the field ranking over the two class profiles registered as views:
+# fields ordered by how much more their values agree for matches.
+FIELD_RANKING_OVER_VIEWS = """
+SELECT a.field, a.count + b.count AS total, a.mean - b.mean AS delta
+FROM match_profile a INNER JOIN miss_profile b ON a.field = b.field
+WHERE a.field NOT IN ('id_1', 'id_2')
+ORDER BY delta DESC, total DESC, a.field
+"""
+
+
+def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run caller-supplied Spark SQL over DataFrames registered as temporary views."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def sql_over_views(spark: SparkSession, base: str) -> DataFrame:
+    """Field ranking written as SQL over the match and non-match profiles."""
+    prof = class_profile(pairs(spark, base))
+    return sql_over(spark, FIELD_RANKING_OVER_VIEWS,
+                    match_profile=prof.where(F.col("is_match")), miss_profile=prof.where(~F.col("is_match")))
+
+
 # Reference SQL (DuckDB dialect) over a view ``linkage_pairs``, used by the tests.
 ADDITIVE_SCORE_SQL = """
 SELECT id_1, id_2, is_match,
@@ -173,3 +197,10 @@ SELECT t.score_kind, t.threshold,
 FROM t JOIN s ON s.score_kind = t.score_kind
 GROUP BY t.score_kind, t.threshold
 """
+
+FIELD_RANKING_SQL = f"""
+WITH p AS ({CLASS_PROFILE_SQL})
+SELECT a.field, a.count + b.count AS total, a.mean - b.mean AS delta
+FROM p a JOIN p b ON a.field = b.field AND a.is_match AND NOT b.is_match
+WHERE a.field NOT IN ('id_1', 'id_2')
+"""
