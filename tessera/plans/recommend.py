@@ -17,8 +17,10 @@ from tessera.operators.recommend import (clean_aliases, clean_artists, factor_ta
                                          sum_interactions)
 from tessera.session import read_table
 
-# Relative standard deviation of the distinct-listener sketch: far inside a 5% error.
-LISTENER_SKETCH_RSD = 0.01
+# Size of the distinct-listener sketch (log2 of its buckets). DataSketches HLL keeps exact
+# coupon lists for small audiences and has a relative standard error of about 0.8% at
+# this size for large ones, far inside a 5% error; a sketch never exceeds 16 KB.
+LISTENER_SKETCH_LG_K = 14
 
 
 def artists_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -111,9 +113,14 @@ def artist_play_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def artist_listeners_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate distinct listeners per canonical artist (HyperLogLog++ sketch)."""
+    """Approximate distinct listeners per canonical artist (HyperLogLog sketch).
+
+    Sketches are merged map-side, so a hot artist costs one fixed-size sketch per task
+    instead of a shuffle of its distinct listeners.
+    """
+    sketch = F.hll_sketch_agg("user_id", LISTENER_SKETCH_LG_K)
     return plays_resolve_aliases(spark, base).groupBy("artist_id").agg(
-        F.approx_count_distinct("user_id", LISTENER_SKETCH_RSD).cast("double").alias("listeners_est"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("listeners_est"))
 
 
 # Reference SQL (DuckDB dialect) for the tests. ``parse_int`` mirrors the id rule:

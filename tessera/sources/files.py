@@ -79,7 +79,7 @@ def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
     gives exact line numbers inside a file; files are ordered by name and offset by
     the line counts of the files before them. Columns: file, pos, value.
     """
-    whole = (spark.read.option("wholetext", True).text(path)
+    whole = (spark.read.text(path, wholetext=True)
              .withColumn("file", F.input_file_name()))
     parts = F.split(F.col("value"), "\r?\n", -1)
     # A final newline leaves one empty trailing element per file; drop it.
