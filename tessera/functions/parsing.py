@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# An integer written as an optional sign and decimal digits, with surrounding white space.
-_INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+
+def _text(col: Column | str) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.trim(c.cast("string"))
 
 
 def parse_int32(col: Column | str) -> Column:
-    """Parse text as a 32-bit signed integer; null when it is not sign-and-digits or overflows.
+    """Parse text as a 32-bit signed integer: an optional sign and decimal digits.
 
-    Forms such as ``'123.0'``, ``'x12'``, ``''`` and ``'99999999999'`` give null.
+    Surrounding white space is ignored. Forms such as ``'123.0'``, ``'x12'``, ``''``,
+    ``'1e3'`` and ``'99999999999'`` (out of range) give null.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    digits = F.regexp_extract(c.cast("string"), _INT_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return _text(col).try_cast("int")
 
 
 def parse_int64(col: Column | str) -> Column:
     """As :func:`parse_int32`, for 64-bit integers."""
-    c = F.col(col) if isinstance(col, str) else col
-    digits = F.regexp_extract(c.cast("string"), _INT_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return _text(col).try_cast("bigint")

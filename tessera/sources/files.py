@@ -38,25 +38,34 @@ def parse_delimited_lines(lines: DataFrame, columns: list[tuple[str, str]], sep:
 
     ``columns`` lists (name, Spark SQL type). A field equal to ``null_value`` is null.
     A line is rejected when its field count differs, when a required field is null,
-    or when a non-null field does not parse as its type.
+    or when a non-null field does not parse as its type. Each line is split once; the
+    typed values are computed once and the reason is derived from them.
     """
-    tokens = F.split(F.col(text_col), _regex_quote(sep), -1)
+    tokens = lines.select(*keep, F.col(text_col).alias("_line"),
+                          F.split(F.col(text_col), _regex_quote(sep), -1).alias("_tok"))
     n = len(columns)
-    exprs, bad = [], []
+    typed = []
     for i, (name, dtype) in enumerate(columns):
-        tok = tokens[i]
-        is_null = (tok == F.lit(null_value)) if null_value is not None else F.lit(False)
-        value = F.when(is_null, F.lit(None).cast(dtype)).otherwise(
-            tok if dtype == "string" else _typed(tok, dtype))
-        exprs.append(value.alias(name))
-        bad.append(F.when(~is_null & value.isNull(), F.lit(f"bad_{name}")))
+        tok = F.get(F.col("_tok"), i)
+        present = tok.isNotNull() & ((tok != F.lit(null_value)) if null_value is not None else F.lit(True))
+        value = F.when(present, tok if dtype == "string" else _typed(tok, dtype))
+        typed += [value.alias(name), present.alias(f"_p{i}")]
+    # The row id makes this projection non-deterministic, which keeps the optimizer from
+    # pushing the filters below into it: each line is then split and parsed once.
+    staged = tokens.select(*keep, "_line", F.size("_tok").alias("_n"), *typed,
+                           F.monotonically_increasing_id().alias("_rid"))
+    bad = []
+    for i, (name, _dtype) in enumerate(columns):
+        present = F.col(f"_p{i}")
+        bad.append(F.when(present & F.col(name).isNull(), F.lit(f"bad_{name}")))
         if name in required:
-            bad.append(F.when(is_null, F.lit(f"missing_{name}")))
-    wrong_width = F.when(F.size(tokens) != n, F.lit("field_count"))
-    reason = F.coalesce(wrong_width, *bad)
-    staged = lines.select(*keep, F.col(text_col).alias("_line"), reason.alias("_reason"), *exprs)
-    rows = staged.where(F.col("_reason").isNull()).drop("_line", "_reason")
-    rejected = staged.where(F.col("_reason").isNotNull()).select(
+            bad.append(F.when(~present, F.lit(f"missing_{name}")))
+    reason = F.coalesce(F.when(F.col("_n") != n, F.lit("field_count")), *bad)
+    staged = staged.withColumn("_reason", reason)
+    names = [c for c, _ in columns]
+    kept = F.col("_rid") >= F.lit(0)
+    rows = staged.where(F.col("_reason").isNull() & kept).select(*keep, *names)
+    rejected = staged.where(F.col("_reason").isNotNull() & kept).select(
         *keep, F.col("_line").alias("line"), F.col("_reason").alias("reason"))
     return Parsed(rows, rejected)
 
