@@ -19,7 +19,7 @@ from tessera.operators.gaussian import (collect_small, fit_1d, fit_full, gather,
                                         pair_errors, predict_1d, predict_2d, predict_full_frame)
 from tessera.operators.splits import shuffled_split
 from tessera.session import read_table
-from tessera.sources.files import Parsed, parse_delimited_lines, read_lines_numbered
+from tessera.sources.files import Parsed, read_labeled_vectors
 
 # The 13 measurements, in table (and file) order.
 FEATURES = ["alcohol", "malic_acid", "ash", "alcalinity_of_ash", "magnesium", "total_phenols",
@@ -378,21 +378,13 @@ def wine_confidence_ellipses(spark: SparkSession, base: str) -> DataFrame:
     return confidence_ellipses(samples, FEATURES[PLOT_PAIR[0]], FEATURES[PLOT_PAIR[1]])
 
 
-# Text layout of the analyses: the cultivar, then the 13 measurements.
-WINE_TEXT_COLUMNS = [("label", "int")] + [(f, "double") for f in FEATURES]
-
-
 def read_wine_text(spark: SparkSession, path: str) -> Parsed:
     """Headerless comma-separated analyses, label first, into ``(pos, label, features)``.
 
     ``pos`` is the zero-based line number over the files in name order. A line with an
     empty or unparsable field, or another number of fields, is set aside with its text.
     """
-    lines = read_lines_numbered(spark, path)
-    parsed = parse_delimited_lines(lines, WINE_TEXT_COLUMNS, sep=",", null_value="",
-                                   required=tuple(c for c, _ in WINE_TEXT_COLUMNS), keep=("pos",))
-    rows = parsed.rows.select("pos", "label", F.array(*[F.col(f) for f in FEATURES]).alias("features"))
-    return Parsed(rows, parsed.rejected)
+    return read_labeled_vectors(spark, path, ",", len(FEATURES), label_at="first")
 
 
 # Reference SQL (DuckDB dialect) for the tests.

@@ -119,3 +119,37 @@ def write_delimited(df: DataFrame, path: str, sep: str) -> None:
     """Write ``df`` as headerless delimited text, null as an empty field, no quoting."""
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
     df.select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+def read_csv_inferred(spark: SparkSession, path: str, null_value: str = "?") -> DataFrame:
+    """CSV files with a header, ``null_value`` for missing values and inferred column types.
+
+    Inference costs an extra pass over the files; pass a schema to a typed reader
+    instead when the layout is known.
+    """
+    return spark.read.csv(path, header=True, nullValue=null_value, inferSchema=True)
+
+
+def read_labeled_vectors(spark: SparkSession, path: str, sep: str, dim: int, label_at: str = "first",
+                         label_type: str = "int") -> Parsed:
+    """Numeric text rows into ``(pos, label, features)``.
+
+    ``label_at`` is ``first``, ``last`` or ``none``; the other ``dim`` fields form the
+    feature vector. ``pos`` is the zero-based line number over the files in name order.
+    Lines with an empty or unparsable field, or another field count, are set aside.
+    """
+    feats = [(f"x{i}", "double") for i in range(dim)]
+    if label_at == "first":
+        cols = [("label", label_type)] + feats
+    elif label_at == "last":
+        cols = feats + [("label", label_type)]
+    elif label_at == "none":
+        cols = feats
+    else:
+        raise ValueError("label_at must be first, last or none")
+    lines = read_lines_numbered(spark, path)
+    parsed = parse_delimited_lines(lines, cols, sep=sep, null_value="", required=tuple(c for c, _ in cols),
+                                   keep=("pos",))
+    label = [F.col("label")] if label_at != "none" else []
+    rows = parsed.rows.select("pos", *label, F.array(*[F.col(c) for c, _ in feats]).alias("features"))
+    return Parsed(rows, parsed.rejected)
