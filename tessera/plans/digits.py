@@ -229,3 +229,34 @@ SELECT z.image_id, c.label AS centroid_label,
   list_sum(list_transform(list_zip(z.pixels, c.cv), lambda q: abs(q[1] - q[2]))) AS l1
 FROM z, c
 """
+CLASSIFY_SQL = f"""
+WITH z AS ({ZIP_SQL}), n2 AS ({NEAREST_L2_SQL}), n1 AS ({NEAREST_L1_SQL})
+SELECT n2.image_id, q.label AS actual, t2.label AS predicted_l2, t1.label AS predicted_l1
+FROM n2 JOIN z q ON q.image_id = n2.image_id JOIN z t2 ON t2.image_id = n2.nn_id
+LEFT JOIN n1 ON n1.image_id = n2.image_id LEFT JOIN z t1 ON t1.image_id = n1.nn_id
+"""
+_LONG_SQL = f"""
+SELECT 'l2' AS metric, image_id, actual, predicted_l2 AS predicted FROM ({CLASSIFY_SQL})
+UNION ALL SELECT 'l1', image_id, actual, predicted_l1 FROM ({CLASSIFY_SQL})
+"""
+NN_ERROR_SQL = f"""
+SELECT m.metric, count(p.image_id)::BIGINT AS n_test,
+  count(p.image_id) FILTER (WHERE p.predicted IS DISTINCT FROM p.actual)::BIGINT AS n_wrong,
+  count(p.image_id) FILTER (WHERE p.predicted IS DISTINCT FROM p.actual) / nullif(count(p.image_id), 0) AS error_rate
+FROM (VALUES ('l2'), ('l1')) m(metric) LEFT JOIN ({_LONG_SQL}) p ON p.metric = m.metric GROUP BY m.metric
+"""
+NN_CONFUSION_SQL = f"""
+WITH p AS ({_LONG_SQL}), l AS (SELECT DISTINCT label FROM ({ZIP_SQL})),
+g AS (SELECT m.metric, a.label AS actual, b.label AS predicted FROM (VALUES ('l2'), ('l1')) m(metric), l a, l b)
+SELECT g.metric, g.actual, g.predicted, count(p.image_id)::BIGINT AS n
+FROM g LEFT JOIN p ON p.metric = g.metric AND p.actual = g.actual AND p.predicted = g.predicted GROUP BY ALL
+"""
+CLASS_OUTCOMES_SQL = f"""
+SELECT metric, actual AS label, count(*) FILTER (WHERE predicted = actual)::BIGINT AS n_right,
+  count(*) FILTER (WHERE predicted IS DISTINCT FROM actual)::BIGINT AS n_wrong
+FROM ({_LONG_SQL}) GROUP BY metric, actual
+"""
+DISAGREEMENT_SQL = f"""
+SELECT count(*)::BIGINT AS n_test, count(*) FILTER (WHERE predicted_l2 IS DISTINCT FROM predicted_l1)::BIGINT AS n_differ
+FROM ({CLASSIFY_SQL})
+"""

@@ -204,3 +204,53 @@ SELECT a.field, a.count + b.count AS total, a.mean - b.mean AS delta
 FROM p a JOIN p b ON a.field = b.field AND a.is_match AND NOT b.is_match
 WHERE a.field NOT IN ('id_1', 'id_2')
 """
+
+_BASE_SCORE = ("coalesce(cmp_lname_c1, 0) + coalesce(cmp_plz, 0)::DOUBLE + coalesce(cmp_by, 0)::DOUBLE"
+               " + coalesce(cmp_bd, 0)::DOUBLE + coalesce(cmp_bm, 0)::DOUBLE")
+SEX_PENALTY_SQL = f"""
+SELECT id_1, id_2, is_match, {_BASE_SCORE} + CASE WHEN cmp_sex = 0 THEN -1.0 ELSE 0.0 END AS score FROM linkage_pairs
+"""
+NAME_BONUS_SQL = f"""
+SELECT id_1, id_2, is_match,
+  {_BASE_SCORE} + CASE WHEN cmp_lname_c1 > 0.8 THEN coalesce(cmp_fname_c1, 0) ELSE 0.0 END AS score
+FROM linkage_pairs
+"""
+PROFILE_PIVOT_SQL = f"""
+WITH p AS ({CLASS_PROFILE_SQL}), f AS (SELECT DISTINCT field FROM p)
+SELECT f.field, coalesce(a.count, 0)::BIGINT AS match_count, a.mean AS match_mean, a.stddev AS match_stddev,
+  a.min AS match_min, a.max AS match_max, coalesce(b.count, 0)::BIGINT AS miss_count, b.mean AS miss_mean,
+  b.stddev AS miss_stddev, b.min AS miss_min, b.max AS miss_max
+FROM f LEFT JOIN p a ON a.field = f.field AND a.is_match LEFT JOIN p b ON b.field = f.field AND NOT b.is_match
+"""
+FIELD_RANK_SQL = f"""
+WITH r AS ({FIELD_RANKING_SQL})
+SELECT field, total::BIGINT AS total, delta,
+  (row_number() OVER (ORDER BY delta DESC NULLS LAST, total DESC, field))::INTEGER AS rank FROM r
+"""
+
+
+def _best_threshold_sql(score_sql: str, start: int, end: int) -> str:
+    return f"""
+WITH s AS ({score_sql}),
+c AS (SELECT i, i / 10e0 AS t,
+        count(*) FILTER (WHERE s.is_match AND s.score >= i / 10e0) AS tp,
+        count(*) FILTER (WHERE NOT s.is_match AND s.score >= i / 10e0) AS fp,
+        count(*) FILTER (WHERE s.is_match AND s.score < i / 10e0) AS fn,
+        count(*) FILTER (WHERE NOT s.is_match AND s.score < i / 10e0) AS tn
+      FROM range({start}, {end}) r(i), s GROUP BY i),
+o AS (SELECT *, CASE WHEN fn <= 100 AND (lag(fp) OVER (ORDER BY i) IS NULL OR fp < lag(fp) OVER (ORDER BY i))
+                     THEN 1 ELSE 0 END AS ok FROM c),
+p AS (SELECT *, min(ok) OVER (ORDER BY i ROWS UNBOUNDED PRECEDING) AS pre FROM o),
+ch AS (SELECT max(i) FILTER (WHERE pre = 1) AS i FROM p),
+z AS (SELECT count(*) FILTER (WHERE is_match AND score >= 0.0) AS tp, count(*) FILTER (WHERE NOT is_match AND score >= 0.0) AS fp,
+             count(*) FILTER (WHERE is_match AND score < 0.0) AS fn, count(*) FILTER (WHERE NOT is_match AND score < 0.0) AS tn FROM s)
+SELECT coalesce(p.t, 0.0) AS threshold, ch.i IS NOT NULL AS found,
+  coalesce(p.tp, z.tp)::BIGINT AS tp, coalesce(p.fp, z.fp)::BIGINT AS fp,
+  coalesce(p.fn, z.fn)::BIGINT AS fn, coalesce(p.tn, z.tn)::BIGINT AS tn
+FROM ch CROSS JOIN z LEFT JOIN p ON p.i = ch.i
+"""
+
+
+BEST_THRESHOLD_ADDITIVE_SQL = _best_threshold_sql(ADDITIVE_SCORE_SQL, *SEARCH_RANGES["additive"])
+BEST_THRESHOLD_SEX_PENALTY_SQL = _best_threshold_sql(SEX_PENALTY_SQL, *SEARCH_RANGES["sex_penalty"])
+BEST_THRESHOLD_NAME_BONUS_SQL = _best_threshold_sql(NAME_BONUS_SQL, *SEARCH_RANGES["name_bonus"])

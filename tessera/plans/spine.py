@@ -158,3 +158,40 @@ d AS (SELECT q.exam_id, t.exam_id AS nn_id,
       FROM s q JOIN s t ON q.split = 'test' AND t.split = 'train')
 SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY exam_id ORDER BY distance, nn_id) = 1
 """
+LOAD_LABELS_SQL = f"SELECT exam_id, pos, features, label, label_name FROM ({SPLIT_SQL})"
+SPLIT_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT split, label_name, count(*)::BIGINT AS n FROM ({SPLIT_SQL}) GROUP BY split, label_name)
+SELECT split, label_name, n, n / sum(n) OVER (PARTITION BY split) AS share FROM c
+"""
+_PRED_SQL = f"""
+WITH s AS ({SPLIT_SQL}),
+n2 AS ({NEAREST_L2_SQL}), n1 AS ({NEAREST_L1_SQL})
+SELECT 'l2' AS metric, q.exam_id, q.label AS actual, q.label_name, t.label AS predicted
+FROM s q LEFT JOIN n2 ON n2.exam_id = q.exam_id LEFT JOIN s t ON t.exam_id = n2.nn_id WHERE q.split = 'test'
+UNION ALL
+SELECT 'l1', q.exam_id, q.label, q.label_name, t.label
+FROM s q LEFT JOIN n1 ON n1.exam_id = q.exam_id LEFT JOIN s t ON t.exam_id = n1.nn_id WHERE q.split = 'test'
+"""
+NN_CONFUSION_SQL = f"""
+WITH p AS ({_PRED_SQL}), g AS (SELECT m.metric, a.a AS actual, b.b AS predicted
+  FROM (VALUES ('l2'), ('l1')) m(metric), range(3) a(a), range(3) b(b))
+SELECT g.metric, g.actual::INTEGER AS actual, g.predicted::INTEGER AS predicted,
+  count(p.exam_id)::BIGINT AS n
+FROM g LEFT JOIN p ON p.metric = g.metric AND p.actual = g.actual AND p.predicted = g.predicted
+GROUP BY ALL
+"""
+NN_ERROR_SQL = f"""
+SELECT metric, count(*)::BIGINT AS n_test, count(*) FILTER (WHERE predicted IS DISTINCT FROM actual)::BIGINT AS n_wrong,
+  count(*) FILTER (WHERE predicted IS DISTINCT FROM actual) / count(*) AS error_rate
+FROM ({_PRED_SQL}) GROUP BY metric
+"""
+CLASS_OUTCOMES_SQL = f"""
+SELECT metric, label_name, count(*) FILTER (WHERE predicted = actual)::BIGINT AS n_right,
+  count(*) FILTER (WHERE predicted IS DISTINCT FROM actual)::BIGINT AS n_wrong
+FROM ({_PRED_SQL}) GROUP BY metric, label_name
+"""
+DISAGREEMENT_SQL = f"""
+WITH p AS ({_PRED_SQL})
+SELECT count(*)::BIGINT AS n_test, count(*) FILTER (WHERE a.predicted IS DISTINCT FROM b.predicted)::BIGINT AS n_differ
+FROM p a JOIN p b ON a.exam_id = b.exam_id AND a.metric = 'l2' AND b.metric = 'l1'
+"""
