@@ -452,3 +452,118 @@ FROM (SELECT DISTINCT feature FROM l) f
 LEFT JOIN e tr ON tr.feature = f.feature AND tr.split = 'train'
 LEFT JOIN e te ON te.feature = f.feature AND te.split = 'test'
 """
+HISTOGRAMS_SQL = f"""
+WITH l AS ({_TRAIN_LONG_SQL}),
+s AS (SELECT feature, cultivar, min(x) AS lo, max(x) AS hi, count(*) AS nc, (max(x) - min(x)) / 10e0 AS w
+      FROM l GROUP BY feature, cultivar),
+k AS (SELECT l.feature, l.cultivar, s.lo, s.w, l.x, (floor((l.x - s.lo) / s.w) + 1)::INTEGER AS k0
+      FROM l JOIN s USING (feature, cultivar) WHERE s.w > 0),
+b AS (SELECT feature, cultivar, least(greatest(CASE WHEN x < lo + (k0 - 1) * w THEN k0 - 1
+        WHEN x >= lo + k0 * w THEN k0 + 1 ELSE k0 END, 1), 10) AS bin FROM k),
+c AS (SELECT feature, cultivar, bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT s.*, r.bin FROM s, range(1, 11) r(bin) WHERE s.w > 0)
+SELECT g.feature, g.cultivar, g.bin::INTEGER AS bin, g.lo + (g.bin - 1) * g.w AS bin_lo, g.lo + g.bin * g.w AS bin_hi,
+  coalesce(c.n, 0)::BIGINT AS n, coalesce(c.n, 0) / (g.nc * g.w) AS density
+FROM g LEFT JOIN c USING (feature, cultivar, bin)
+UNION ALL
+SELECT feature, cultivar, 1, lo, hi, nc::BIGINT, NULL FROM s WHERE w = 0 OR w IS NULL
+"""
+CLASSIFY_1D_SQL = f"""
+WITH sp AS ({SPLIT_SQL}),
+v AS (SELECT v.*, sp.split FROM ({_VALID_SQL}) v JOIN sp USING (sample_id) WHERE sp.split = 'test'),
+l AS (SELECT v.sample_id, v.cultivar, u.feature, u.x FROM v,
+      LATERAL (VALUES {', '.join(f"('{f}', v.{f})" for f in FEATURES)}) u(feature, x)),
+m AS ({FIT_1D_SQL}),
+sc AS (SELECT s.sample_id, s.feature, m.cultivar AS cand, {_SCORE_1D} AS score
+       FROM l s JOIN m ON m.feature = s.feature AND m.var > 0),
+p AS (SELECT sample_id, feature, arg_max(cand, [score, -cand]) AS predicted FROM sc GROUP BY ALL)
+SELECT l.sample_id, l.feature, l.cultivar AS actual, p.predicted FROM l LEFT JOIN p USING (sample_id, feature)
+"""
+TOP_FEATURES_SQL = f"""
+WITH s AS ({FEATURE_SWEEP_SQL}),
+i AS (SELECT * FROM (VALUES {', '.join(f"('{f}', {i})" for i, f in enumerate(FEATURES))}) t(feature, idx)),
+l AS (SELECT 'train' AS split, s.feature, i.idx, s.train_errors AS errors FROM s JOIN i USING (feature)
+      UNION ALL SELECT 'test', s.feature, i.idx, s.test_errors FROM s JOIN i USING (feature)),
+r AS (SELECT *, row_number() OVER (PARTITION BY split ORDER BY errors, idx) AS rank FROM l)
+SELECT split, rank::INTEGER AS rank, feature, errors FROM r WHERE rank <= 3
+"""
+
+
+def _cov_sql(source: str, fn: str) -> str:
+    cov = ", ".join("[" + ", ".join(f"{fn}({a}, {b})" for b in FEATURES) + "]" for a in FEATURES)
+    return (f"SELECT cultivar, count(*)::BIGINT AS n, [{', '.join(f'avg({f})' for f in FEATURES)}] AS mean, "
+            f"[{cov}] AS cov FROM ({source}) GROUP BY cultivar")
+
+
+MEAN_COVARIANCE_SQL = _cov_sql(_VALID_SQL, "covar_samp")
+FIT_GAUSSIAN_SQL = f"""
+WITH f AS ({_cov_sql(_TRAIN_SQL, "covar_pop")})
+SELECT cultivar, n, n / sum(n) OVER () AS prior, mean, cov FROM f
+"""
+DENSITY_CURVES_SQL = f"""
+WITH m AS ({FIT_1D_SQL}),
+g AS (SELECT feature, cultivar, mean, var, mean - 3 * sqrt(var) AS lo, mean + 3 * sqrt(var) AS hi FROM m WHERE var > 0)
+SELECT feature, cultivar, r.i::INTEGER AS i, lo + r.i * (hi - lo) / 999e0 AS x,
+  exp(-(((lo + r.i * (hi - lo) / 999e0) - mean) ^ 2) / (2 * var)) / sqrt(2 * pi() * var) AS density
+FROM g, range(1000) r(i)
+"""
+_PAIR_FIT_SQL = f"""
+WITH t AS ({_TRAIN_SQL}),
+l AS (SELECT t.sample_id, t.cultivar, u.idx, u.x FROM t,
+      LATERAL (VALUES {', '.join(f"({i}, t.{f})" for i, f in enumerate(FEATURES))}) u(idx, x)),
+n AS (SELECT cultivar, count(*) AS n, count(*) / sum(count(*)) OVER () AS prior FROM t GROUP BY cultivar)
+SELECT a.cultivar, a.idx AS f1, b.idx AS f2, n.prior, avg(a.x) AS mx, avg(b.x) AS my,
+  var_pop(a.x) AS va, covar_pop(a.x, b.x) AS vb, var_pop(b.x) AS vc
+FROM l a JOIN l b ON a.sample_id = b.sample_id AND a.idx < b.idx JOIN n ON n.cultivar = a.cultivar
+GROUP BY a.cultivar, a.idx, b.idx, n.prior
+"""
+PAIR_SWEEP_SQL = f"""
+WITH f AS ({_PAIR_FIT_SQL}),
+sp AS ({SPLIT_SQL}),
+te AS (SELECT v.* FROM ({_VALID_SQL}) v JOIN sp USING (sample_id) WHERE sp.split = 'test'),
+l AS (SELECT te.sample_id, te.cultivar, u.idx, u.x FROM te,
+      LATERAL (VALUES {', '.join(f"({i}, te.{f})" for i, f in enumerate(FEATURES))}) u(idx, x)),
+p AS (SELECT a.sample_id, a.cultivar, a.idx AS f1, b.idx AS f2, a.x AS x, b.x AS y
+      FROM l a JOIN l b ON a.sample_id = b.sample_id AND a.idx < b.idx),
+s AS (SELECT p.sample_id, p.cultivar, p.f1, p.f2, f.cultivar AS cand,
+        ln(f.prior) - ln(2 * pi()) - ln(f.va * f.vc - f.vb * f.vb) / 2
+        - (f.vc * (p.x - f.mx) ^ 2 - 2 * f.vb * (p.x - f.mx) * (p.y - f.my) + f.va * (p.y - f.my) ^ 2)
+          / (2 * (f.va * f.vc - f.vb * f.vb)) AS score
+      FROM p JOIN f ON f.f1 = p.f1 AND f.f2 = p.f2 AND f.va * f.vc - f.vb * f.vb > 0),
+w AS (SELECT sample_id, f1, f2, arg_max(cand, [score, -cand]) AS pred FROM s GROUP BY ALL),
+e AS (SELECT p.f1, p.f2, count(*) FILTER (WHERE w.pred IS DISTINCT FROM p.cultivar) AS errors, count(*) AS n
+      FROM p LEFT JOIN w USING (sample_id, f1, f2) GROUP BY p.f1, p.f2),
+nm AS (SELECT * FROM (VALUES {', '.join(f"({i}, '{f}')" for i, f in enumerate(FEATURES))}) t(idx, name))
+SELECT e.f1::INTEGER AS f1, e.f2::INTEGER AS f2, a.name AS name1, b.name AS name2, e.errors::BIGINT AS test_errors,
+  e.errors / e.n AS test_error_rate
+FROM e JOIN nm a ON a.idx = e.f1 JOIN nm b ON b.idx = e.f2
+"""
+BEST_PAIR_SQL = f"""
+SELECT f1, f2, name1, name2, test_errors FROM ({PAIR_SWEEP_SQL}) ORDER BY test_errors, f1, f2 LIMIT 1
+"""
+_GRID_SQL = f"""
+WITH r AS ({PADDED_RANGE_SQL}),
+a AS (SELECT lo, hi FROM r WHERE feature = 'alcohol'), b AS (SELECT lo, hi FROM r WHERE feature = 'flavanoids')
+SELECT i.i::INTEGER AS i, j.j::INTEGER AS j, a.lo + i.i * (a.hi - a.lo) / 199e0 AS x,
+  b.lo + j.j * (b.hi - b.lo) / 199e0 AS y
+FROM a, b, range(200) i(i), range(200) j(j)
+"""
+_PLOT_FIT_SQL = f"SELECT * FROM ({_PAIR_FIT_SQL}) WHERE f1 = 0 AND f2 = 6"
+_LOG_DENSITY_2D = ("- ln(2 * pi()) - ln(f.va * f.vc - f.vb * f.vb) / 2 - (f.vc * (g.x - f.mx) ^ 2 "
+                   "- 2 * f.vb * (g.x - f.mx) * (g.y - f.my) + f.va * (g.y - f.my) ^ 2) / (2 * (f.va * f.vc - f.vb * f.vb))")
+DENSITY_GRID_SQL = f"""
+WITH g AS ({_GRID_SQL}), f AS ({_PLOT_FIT_SQL}),
+d AS (SELECT f.cultivar, g.i, g.j, g.x, g.y, {_LOG_DENSITY_2D} AS log_density,
+        - ln(2 * pi()) - ln(f.va * f.vc - f.vb * f.vb) / 2 AS peak
+      FROM g, f WHERE f.va * f.vc - f.vb * f.vb > 0)
+SELECT cultivar, i, j, x, y, log_density,
+  CASE WHEN log_density >= peak - 1 THEN 1 WHEN log_density >= peak - 2 THEN 2
+       WHEN log_density >= peak - 3 THEN 3 ELSE 4 END AS band
+FROM d
+"""
+DECISION_GRID_SQL = f"""
+WITH g AS ({_GRID_SQL}), f AS ({_PLOT_FIT_SQL}),
+s AS (SELECT g.i, g.j, g.x, g.y, f.cultivar, ln(f.prior) {_LOG_DENSITY_2D} AS score
+      FROM g, f WHERE f.va * f.vc - f.vb * f.vb > 0)
+SELECT i, j, x, y, arg_max(cultivar, [score, -cultivar]) AS predicted FROM s GROUP BY i, j, x, y
+"""

@@ -34,8 +34,9 @@ def rows_equal(spark_rows, duck_rows, digits: int = 6) -> tuple[bool, str]:
     b = sorted((tuple(_norm(x, digits) for x in r) for r in duck_rows), key=repr)
     if a == b:
         return True, ""
-    diff_a = [r for r in a if r not in b][:5]
-    diff_b = [r for r in b if r not in a][:5]
+    sb, sa = set(b), set(a)
+    diff_a = [r for r in a if r not in sb][:5]
+    diff_b = [r for r in b if r not in sa][:5]
     return False, f"{len(a)} vs {len(b)} rows; only spark: {diff_a}; only reference: {diff_b}"
 
 

@@ -15,6 +15,11 @@ DT = ["digit_images", "digit_labels"]
     ("digits_dataset_shape", digits.DATASET_SHAPE_SQL),
     ("digits_class_distribution", digits.CLASS_DISTRIBUTION_SQL),
     ("digits_centroid_distances", digits.CENTROID_DISTANCES_SQL),
+    ("digits_nn_classify", digits.CLASSIFY_SQL),
+    ("digits_nn_error", digits.NN_ERROR_SQL),
+    ("digits_nn_confusion", digits.NN_CONFUSION_SQL),
+    ("digits_class_outcomes", digits.CLASS_OUTCOMES_SQL),
+    ("digits_l1_l2_disagreement", digits.DISAGREEMENT_SQL),
 ])
 def test_digits_match_sql(spark, sf01, name, sql):
     check(getattr(digits, name)(spark, sf01), sql, sf01, DT)
@@ -23,6 +28,12 @@ def test_digits_match_sql(spark, sf01, name, sql):
 @pytest.mark.parametrize("name,sql", [
     ("spine_split_ranges", spine.SPLIT_RANGES_SQL),
     ("spine_concat_slices", spine.CONCAT_SQL),
+    ("spine_load_labels", spine.LOAD_LABELS_SQL),
+    ("spine_split_distribution", spine.SPLIT_DISTRIBUTION_SQL),
+    ("spine_nn_confusion", spine.NN_CONFUSION_SQL),
+    ("spine_nn_error", spine.NN_ERROR_SQL),
+    ("spine_class_outcomes", spine.CLASS_OUTCOMES_SQL),
+    ("spine_l1_l2_disagreement", spine.DISAGREEMENT_SQL),
 ])
 def test_spine_match_sql(spark, sf01, name, sql):
     check(getattr(spine, name)(spark, sf01), sql, sf01, ["spine_exams"])

@@ -30,6 +30,25 @@ def test_sql_over_views_matches_sql(spark, sf01):
     check(linkage.sql_over_views(spark, sf01), linkage.FIELD_RANKING_SQL, sf01, ["linkage_pairs"])
 
 
+@pytest.mark.parametrize("name,sql", [
+    ("linkage_score_sex_penalty", linkage.SEX_PENALTY_SQL),
+    ("linkage_score_name_bonus", linkage.NAME_BONUS_SQL),
+    ("linkage_profile_pivot", linkage.PROFILE_PIVOT_SQL),
+    ("linkage_field_ranking", linkage.FIELD_RANK_SQL),
+])
+def test_more_match_sql(spark, sf01, name, sql):
+    check(getattr(linkage, name)(spark, sf01), sql, sf01, ["linkage_pairs"])
+
+
+@pytest.mark.parametrize("kind,sql", [
+    ("additive", linkage.BEST_THRESHOLD_ADDITIVE_SQL),
+    ("sex_penalty", linkage.BEST_THRESHOLD_SEX_PENALTY_SQL),
+    ("name_bonus", linkage.BEST_THRESHOLD_NAME_BONUS_SQL),
+])
+def test_best_threshold_matches_sql(spark, sf01, kind, sql):
+    check(linkage.choose_threshold(linkage.pairs(spark, sf01), kind), sql, sf01, ["linkage_pairs"])
+
+
 def test_field_ranking_order(spark, sf01):
     rows = linkage.linkage_field_ranking(spark, sf01).orderBy("rank").collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))

@@ -21,6 +21,15 @@ T = ["wine_samples"]
     ("wine_feature_sweep", wine.FEATURE_SWEEP_SQL),
     ("wine_padded_range", wine.PADDED_RANGE_SQL),
     ("wine_confidence_ellipses", wine.ELLIPSES_SQL),
+    ("wine_histograms", wine.HISTOGRAMS_SQL),
+    ("wine_classify_1d", wine.CLASSIFY_1D_SQL),
+    ("wine_top_features", wine.TOP_FEATURES_SQL),
+    ("wine_mean_covariance", wine.MEAN_COVARIANCE_SQL),
+    ("wine_fit_gaussian", wine.FIT_GAUSSIAN_SQL),
+    ("wine_density_curves", wine.DENSITY_CURVES_SQL),
+    ("wine_pair_sweep", wine.PAIR_SWEEP_SQL),
+    ("wine_best_pair", wine.BEST_PAIR_SQL),
+    ("wine_decision_grid", wine.DECISION_GRID_SQL),
 ])
 def test_matches_sql(spark, sf01, name, sql):
     check(getattr(wine, name)(spark, sf01), sql, sf01, T)
