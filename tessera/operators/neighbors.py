@@ -24,6 +24,10 @@ METRICS = ("l2", "l1")
 # Default block sizes (vectors per block) for queries and candidates.
 QUERY_BLOCK_ROWS = 2048
 CANDIDATE_BLOCK_ROWS = 8192
+# Cell pruning is chosen automatically for narrow vectors once the brute-force work
+# (queries x candidates) is large enough to repay its extra passes.
+PRUNE_MAX_WIDTH = 16
+PRUNE_MIN_PAIRS = 50_000_000
 
 
 def _block_winners(metric: str):
@@ -50,39 +54,165 @@ def _blocks(n: int, rows: int) -> int:
     return max(1, math.ceil(n / rows))
 
 
+def _block_search(q: DataFrame, c: DataFrame, metric: str, keys: list[str], n_qb: int, n_cb: int) -> DataFrame:
+    """Best candidate per query and block pair: ``(qid, cid, d)``, d squared for l2.
+
+    ``q`` has ``qid, qv`` and ``c`` has ``cid, cv``, both with the ``keys`` columns; only
+    rows with equal keys are compared. Within a key, queries are hashed into ``n_qb``
+    blocks and candidates into ``n_cb`` blocks, and every block pair meets in one task.
+    """
+    qb = F.pmod(F.xxhash64("qid"), F.lit(n_qb)).cast("int")
+    cb = F.pmod(F.xxhash64("cid"), F.lit(n_cb)).cast("int")
+    q_rep = q.select(*keys, qb.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))).alias("cb"), "qid", "qv")
+    c_rep = c.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb"), cb.alias("cb"), "cid", "cv")
+    group = [*keys, "qb", "cb"]
+    return (q_rep.groupBy(*group).cogroup(c_rep.groupBy(*group))
+            .applyInPandas(_block_winners(metric), "qid bigint, cid bigint, d double"))
+
+
+def _finish(winners: DataFrame, metric: str, id_col: str) -> DataFrame:
+    best = winners.groupBy("qid").agg(F.min(F.struct("d", "cid")).alias("b"))
+    dist = F.sqrt("b.d") if metric == "l2" else F.col("b.d")
+    return best.select(F.col("qid").alias(id_col), F.col("b.cid").alias("nn_id"), dist.alias("distance"))
+
+
+def _inputs(queries: DataFrame, candidates: DataFrame, metric: str, id_col: str, vec_col: str):
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}")
+    q = queries.select(F.col(id_col).cast("bigint").alias("qid"), F.col(vec_col).alias("qv"))
+    c = candidates.select(F.col(id_col).cast("bigint").alias("cid"), F.col(vec_col).alias("cv"))
+    return q, c
+
+
+def _empty(spark, id_col: str) -> DataFrame:
+    return spark.createDataFrame([], f"{id_col} bigint, nn_id bigint, distance double")
+
+
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "l2",
                       id_col: str = "id", vec_col: str = "features",
                       query_block_rows: int = QUERY_BLOCK_ROWS,
-                      candidate_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
+                      candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
+                      prune: bool | None = None) -> DataFrame:
     """``(id, nn_id, distance)``: the closest candidate of every query.
 
     ``metric`` is ``l2`` (Euclidean; ranked on the squared distance) or ``l1``
     (city-block). Vectors must be valid (same width, no null or NaN). Queries with no
-    candidate get no row.
+    candidate get no row. ``prune`` chooses the cell-pruned search of
+    :func:`nearest_neighbors_pruned` (same answer); by default it is used for vectors of
+    at most ``PRUNE_MAX_WIDTH`` values once queries x candidates reaches
+    ``PRUNE_MIN_PAIRS``.
     """
-    if metric not in METRICS:
-        raise ValueError(f"metric must be one of {METRICS}")
     spark = queries.sparkSession
-    q = queries.select(F.col(id_col).cast("bigint").alias("qid"), F.col(vec_col).alias("qv"))
-    c = candidates.select(F.col(id_col).cast("bigint").alias("cid"), F.col(vec_col).alias("cv"))
+    q, c = _inputs(queries, candidates, metric, id_col, vec_col)
     nq, nc = q.count(), c.count()
     if nq == 0 or nc == 0:
-        return spark.createDataFrame([], f"{id_col} bigint, nn_id bigint, distance double")
+        return _empty(spark, id_col)
+    if prune is None:
+        width = c.select(F.size("cv")).first()[0]
+        prune = nq * nc >= PRUNE_MIN_PAIRS and width <= PRUNE_MAX_WIDTH
+    if prune:
+        return nearest_neighbors_pruned(queries, candidates, metric, id_col, vec_col,
+                                        query_block_rows=query_block_rows,
+                                        candidate_block_rows=candidate_block_rows)
     n_cb = _blocks(nc, candidate_block_rows)
     n_qb = _blocks(nq, query_block_rows)
     # Spread small inputs over the cluster too: at least one block pair per core.
     cores = spark.sparkContext.defaultParallelism
     if n_qb * n_cb < cores:
         n_qb = max(n_qb, min(nq, math.ceil(cores / n_cb)))
-    qb = F.pmod(F.xxhash64("qid"), F.lit(n_qb)).cast("int")
-    cb = F.pmod(F.xxhash64("cid"), F.lit(n_cb)).cast("int")
-    q_rep = q.select(qb.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))).alias("cb"), "qid", "qv")
-    c_rep = c.select(F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb"), cb.alias("cb"), "cid", "cv")
-    winners = (q_rep.groupBy("qb", "cb").cogroup(c_rep.groupBy("qb", "cb"))
-               .applyInPandas(_block_winners(metric), "qid bigint, cid bigint, d double"))
-    best = winners.groupBy("qid").agg(F.min(F.struct("d", "cid")).alias("b"))
-    dist = F.sqrt("b.d") if metric == "l2" else F.col("b.d")
-    return best.select(F.col("qid").alias(id_col), F.col("b.cid").alias("nn_id"), dist.alias("distance"))
+    return _finish(_block_search(q, c, metric, [], n_qb, n_cb), metric, id_col)
+
+
+def _cell_expr(v: F.Column, cuts: list[float]) -> F.Column:
+    """Slab number of a value: how many cut points lie at or below it."""
+    expr = F.lit(0)
+    for cut in cuts:
+        expr = expr + (v >= F.lit(float(cut))).cast("int")
+    return expr
+
+
+def nearest_neighbors_pruned(queries: DataFrame, candidates: DataFrame, metric: str = "l2",
+                             id_col: str = "id", vec_col: str = "features", cells: int = 16,
+                             bound: str = "box", query_block_rows: int = QUERY_BLOCK_ROWS,
+                             candidate_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
+    """Same answer as :func:`nearest_neighbors`, skipping cells that cannot hold the winner.
+
+    Candidates are cut into ``cells`` equal-count slabs along their widest dimension.
+    Each query is first searched in its own slab, which gives an upper bound; then only
+    slabs whose lower bound is at or below it are searched. ``bound`` is ``box`` (the
+    distance to the slab's bounding box) or ``ball`` (distance to its centre minus its
+    radius). Bounds never exclude a tie, so the answer is exact. Pays off in low
+    dimensions; beyond a few dozen dimensions almost no slab is skipped.
+    """
+    if bound not in ("box", "ball"):
+        raise ValueError("bound must be box or ball")
+    spark = queries.sparkSession
+    q, c = _inputs(queries, candidates, metric, id_col, vec_col)
+    nq, nc = q.count(), c.count()
+    if nq == 0 or nc == 0:
+        return _empty(spark, id_col)
+    spread = (c.select(F.posexplode("cv").alias("p", "x")).groupBy("p")
+              .agg(F.var_pop("x").alias("v")).orderBy(F.col("v").desc(), "p").first())
+    dim = int(spread["p"])
+    probs = [k / cells for k in range(1, cells)]
+    cuts = sorted(set(c.select(F.col("cv")[dim].alias("s")).approxQuantile("s", probs, 0.001)))
+    c2 = c.withColumn("cell", _cell_expr(F.col("cv")[dim], cuts))
+    q2 = q.withColumn("cell", _cell_expr(F.col("qv")[dim], cuts))
+    n_cells = len(cuts) + 1
+    n_cb = _blocks(math.ceil(nc / n_cells), candidate_block_rows)
+    n_qb = _blocks(math.ceil(nq / n_cells), query_block_rows)
+    own = _block_search(q2, c2, metric, ["cell"], n_qb, n_cb)
+    own_best = own.groupBy("qid").agg(F.min("d").alias("ub"))
+
+    # Cell summaries: (cells x width) numbers, gathered after a size check.
+    per = c2.select("cell", F.posexplode("cv").alias("p", "x")).groupBy("cell", "p")
+    rows = per.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mu")).collect()
+    width = max(int(r["p"]) for r in rows) + 1
+    lo = np.full((n_cells, width), np.inf)
+    hi = np.full((n_cells, width), -np.inf)
+    mu = np.zeros((n_cells, width))
+    present = np.zeros(n_cells, dtype=bool)
+    for r in rows:
+        lo[r["cell"], r["p"]], hi[r["cell"], r["p"]], mu[r["cell"], r["p"]] = r["lo"], r["hi"], r["mu"]
+        present[r["cell"]] = True
+    radius = np.zeros(n_cells)
+    if bound == "ball":
+        centres = mu
+
+        def dist_to_centre(batches):
+            for pdf in batches:
+                x = np.stack(pdf["cv"].to_numpy()).astype(np.float64)
+                diff = x - centres[pdf["cell"].to_numpy()]
+                d = np.sqrt(np.einsum("ij,ij->i", diff, diff)) if metric == "l2" else np.abs(diff).sum(axis=1)
+                yield pd.DataFrame({"cell": pdf["cell"].to_numpy(), "r": d})
+        for r in (c2.select("cell", "cv").mapInPandas(dist_to_centre, "cell int, r double")
+                  .groupBy("cell").agg(F.max("r").alias("r")).collect()):
+            radius[r["cell"]] = r["r"]
+
+    def candidate_cells(batches):
+        for pdf in batches:
+            x = np.stack(pdf["qv"].to_numpy()).astype(np.float64)
+            ub = pdf["ub"].to_numpy(dtype=np.float64)
+            ub = np.where(np.isnan(ub), np.inf, ub)
+            if bound == "box":
+                gap = np.maximum(np.maximum(lo[None, :, :] - x[:, None, :], x[:, None, :] - hi[None, :, :]), 0.0)
+                lb = np.einsum("ijk,ijk->ij", gap, gap) if metric == "l2" else gap.sum(axis=2)
+            else:
+                diff = x[:, None, :] - mu[None, :, :]
+                dc = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) if metric == "l2" else np.abs(diff).sum(axis=2)
+                lbd = np.maximum(dc - radius[None, :], 0.0)
+                lb = lbd * lbd if metric == "l2" else lbd
+            # A small slack keeps rounding in the bound from ever excluding a tie.
+            ok = (lb <= ub[:, None] * (1 + 1e-9) + 1e-9) & present[None, :]
+            ok[np.arange(len(pdf)), pdf["cell"].to_numpy()] = False
+            qi, ci = np.nonzero(ok)
+            yield pd.DataFrame({"qid": pdf["qid"].to_numpy()[qi], "qv": pdf["qv"].to_numpy()[qi],
+                                "cell": ci.astype(np.int32)})
+
+    with_ub = q2.join(own_best, "qid", "left")
+    extra_q = with_ub.mapInPandas(candidate_cells, "qid bigint, qv array<double>, cell int")
+    extra = _block_search(extra_q, c2, metric, ["cell"], n_qb, n_cb)
+    return _finish(own.unionByName(extra), metric, id_col)
 
 
 def pair_distances(pairs: DataFrame, vectors: DataFrame, left: str = "id_1", right: str = "id_2",

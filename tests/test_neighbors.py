@@ -65,3 +65,21 @@ def test_digit_nearest_match_sql(spark, sf01):
     tables = ["digit_images", "digit_labels"]
     check(digits.digits_nearest_l2(spark, sf01), digits.NEAREST_L2_SQL, sf01, tables)
     check(digits.digits_nearest_l1(spark, sf01), digits.NEAREST_L1_SQL, sf01, tables)
+
+
+@pytest.mark.parametrize("metric", ["l2", "l1"])
+@pytest.mark.parametrize("bound", ["box", "ball"])
+def test_pruned_search_equals_brute_force(spark, metric, bound):
+    from tessera.operators.neighbors import nearest_neighbors_pruned
+    rng = np.random.default_rng(11)
+    q = [(int(i), rng.integers(0, 6, 3).astype(float).tolist()) for i in range(40)]
+    t = [(int(i), rng.integers(0, 6, 3).astype(float).tolist()) for i in range(100, 400)]
+    qd = spark.createDataFrame(q, "id long, features array<double>")
+    td = spark.createDataFrame(t, "id long, features array<double>")
+    got = {r["id"]: (r["nn_id"], r["distance"]) for r in
+           nearest_neighbors_pruned(qd, td, metric, cells=6, bound=bound).collect()}
+    want = _brute(q, t, metric)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0]
+        assert got[k][1] == pytest.approx(want[k][1])
