@@ -37,11 +37,13 @@ def threshold_counts(scored: DataFrame, label: str, lo: int, hi: int, score: str
     counts = (scored.select(*keys, step, F.col(label).alias("_m"))
               .groupBy(*keys, "_step")
               .agg(F.count_if(F.col("_m")).alias("_pos"), F.count_if(~F.col("_m")).alias("_neg")))
-    # The ladder itself (hi - lo + 2 rows per kind) so that empty steps still appear.
-    spark = scored.sparkSession
-    ladder = spark.range(lo - 1, hi + 1).select(F.col("id").alias("_step"))
+    # The ladder itself (hi - lo + 2 rows per kind) so that empty steps still appear;
+    # it is generated from the few kinds, not joined.
+    steps = F.explode(F.sequence(F.lit(lo - 1).cast("bigint"), F.lit(hi).cast("bigint"))).alias("_step")
     if kind:
-        ladder = ladder.join(counts.select(kind).distinct(), how="cross")
+        ladder = counts.select(kind).distinct().select(kind, steps)
+    else:
+        ladder = scored.sparkSession.range(1).select(steps)
     full = (ladder.join(counts, on=[*keys, "_step"], how="left")
             .fillna(0, subset=["_pos", "_neg"]))
     at_or_above = (Window.partitionBy(*keys).orderBy(F.col("_step").desc())
