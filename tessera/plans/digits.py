@@ -119,6 +119,27 @@ def digits_centroid_distances(spark: SparkSession, base: str) -> DataFrame:
     return centroid_distances(rows, centroids(rows))
 
 
+def centroid_classifier_error(rows: DataFrame) -> DataFrame:
+    """Error of the nearest-centroid classifier on the test images, per metric.
+
+    Each test image takes the label of its closest training centroid (ties to the lower
+    label) under Euclidean (``l2``) and city-block (``l1``) distance.
+    """
+    test = rows.where(F.col("split") == "test")
+    dist = centroid_distances(test, centroids(rows))
+    best = dist.groupBy("image_id").agg(F.min(F.struct("sq_l2", "centroid_label")).alias("b2"),
+                                        F.min(F.struct("l1", "centroid_label")).alias("b1"))
+    pred = best.join(test.select("image_id", F.col("label").alias("actual")), "image_id")
+    long = pred.select("image_id", "actual", F.inline(F.array(
+        F.struct(F.lit("l2").alias("metric"), F.col("b2.centroid_label").alias("predicted")),
+        F.struct(F.lit("l1").alias("metric"), F.col("b1.centroid_label").alias("predicted")))))
+    return error_rate(long, by=("metric",)).select("metric", "n_test", "n_wrong", "error_rate")
+
+
+def digits_centroid_error(spark: SparkSession, base: str) -> DataFrame:
+    return centroid_classifier_error(_zip(spark, base))
+
+
 def nearest(rows: DataFrame, metric: str) -> DataFrame:
     test = rows.where(F.col("split") == "test")
     train = rows.where(F.col("split") == "train")
@@ -260,3 +281,13 @@ DISAGREEMENT_SQL = f"""
 SELECT count(*)::BIGINT AS n_test, count(*) FILTER (WHERE predicted_l2 IS DISTINCT FROM predicted_l1)::BIGINT AS n_differ
 FROM ({CLASSIFY_SQL})
 """
+CENTROID_ERROR_SQL = f"""
+WITH d AS ({CENTROID_DISTANCES_SQL}), z AS ({ZIP_SQL}),
+p AS (SELECT d.image_id, arg_min(d.centroid_label, [d.sq_l2, d.centroid_label]) AS p2,
+        arg_min(d.centroid_label, [d.l1, d.centroid_label]) AS p1 FROM d GROUP BY d.image_id),
+l AS (SELECT 'l2' AS metric, z.label AS actual, p.p2 AS predicted FROM p JOIN z USING (image_id) WHERE z.split = 'test'
+      UNION ALL SELECT 'l1', z.label, p.p1 FROM p JOIN z USING (image_id) WHERE z.split = 'test')
+SELECT metric, count(*)::BIGINT AS n_test, count(*) FILTER (WHERE predicted <> actual)::BIGINT AS n_wrong,
+  count(*) FILTER (WHERE predicted <> actual) / count(*) AS error_rate
+FROM l GROUP BY metric
+"""

@@ -111,3 +111,23 @@ def test_jdbc_range_read_and_append(spark, tmp_path):
     df = read_jdbc(spark, url, "P", DERBY, column="ROW_NO", lower=20, upper=60, num_partitions=3)
     assert df.rdd.getNumPartitions() == 3
     assert sorted(r["ROW_NO"] for r in df.collect()) == list(range(0, 101))
+
+
+def test_generic_stream_append(spark, sf01, tmp_path):
+    src, url = str(tmp_path / "src"), f"jdbc:derby:{tmp_path}/db;create=true"
+    ddl = "topic VARCHAR(64) NOT NULL, part_id INT NOT NULL, msg_offset BIGINT NOT NULL, PRIMARY KEY (topic, part_id, msg_offset)"
+    run = lambda c: ingest.stream_to_jdbc(read_message_files(spark, src, ["listens", "artist-updates"]), url, "K", c,
+                                          ddl, ["topic", "part_id", "msg_offset"],
+                                          transform=lambda b: b.dropDuplicates(["topic", "part_id", "msg_offset"]),
+                                          properties=DERBY)
+    _deliver(spark, sf01, src, 0, 100)
+    run(str(tmp_path / "c"))
+    run(str(tmp_path / "replay"))
+    n = spark.read.parquet(f"{sf01}/messages.parquet").where("msg_offset < 100").select(
+        "topic", "part_id", "msg_offset").distinct().count()
+    assert read_jdbc(spark, url, "K", DERBY).count() == n
+
+
+def test_parse_with_given_schema(spark):
+    df = parse_inferred(_records(spark, ['{"user":5,"x":1}']), schema="user BIGINT")
+    assert [r["user"] for r in df.collect()] == [5] and "x" not in df.columns
