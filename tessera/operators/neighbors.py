@@ -30,6 +30,48 @@ PRUNE_MAX_WIDTH = 16
 PRUNE_MIN_PAIRS = 50_000_000
 
 
+# Rows of queries screened together against a candidate block with one matrix product.
+SCREEN_ROWS = 512
+
+
+def _l2_screened(queries: np.ndarray, cand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and exact squared distance of the nearest candidate of every query.
+
+    Squared distances are first estimated with one matrix product per chunk of queries
+    (``|q|^2 + |c|^2 - 2 q.c``); every candidate within twice a generous bound of that
+    estimate's rounding error of the best estimate is then measured exactly, and the
+    smallest exact distance wins, the first (lowest id) on ties. The answer therefore
+    equals a direct search, at the speed of a matrix product.
+    """
+    cn = np.einsum("ij,ij->i", cand, cand)
+    cmax = float(cn.max()) if len(cn) else 0.0
+    best_at = np.empty(len(queries), dtype=np.int64)
+    best_d = np.empty(len(queries), dtype=np.float64)
+    for start in range(0, len(queries), SCREEN_ROWS):
+        qs = queries[start:start + SCREEN_ROWS]
+        qn = np.einsum("ij,ij->i", qs, qs)
+        est = qn[:, None] + cn[None, :] - 2.0 * (qs @ cand.T)
+        low = est.min(axis=1)
+        tol = 2e-10 * (qn + cmax) + 1e-12
+        for k in range(len(qs)):
+            near = np.flatnonzero(est[k] <= low[k] + tol[k])
+            diff = cand[near] - qs[k]
+            d = np.einsum("ij,ij->i", diff, diff)
+            at = int(np.argmin(d))  # first minimum: candidates are sorted by id
+            best_at[start + k], best_d[start + k] = near[at], d[at]
+    return best_at, best_d
+
+
+def _l1_direct(queries: np.ndarray, cand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    best_at = np.empty(len(queries), dtype=np.int64)
+    best_d = np.empty(len(queries), dtype=np.float64)
+    for k, q in enumerate(queries):
+        d = np.abs(cand - q).sum(axis=1)
+        at = int(np.argmin(d))  # first minimum: candidates are sorted by id
+        best_at[k], best_d[k] = at, d[at]
+    return best_at, best_d
+
+
 def _block_winners(metric: str):
     def best(key, qs: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
         if qs.empty or cs.empty:
@@ -39,14 +81,8 @@ def _block_winners(metric: str):
         cand = np.stack(cs["cv"].to_numpy()).astype(np.float64, copy=False)
         cids = cs["cid"].to_numpy(dtype=np.int64)
         queries = np.stack(qs["qv"].to_numpy()).astype(np.float64, copy=False)
-        best_id = np.empty(len(queries), dtype=np.int64)
-        best_d = np.empty(len(queries), dtype=np.float64)
-        for k, q in enumerate(queries):
-            diff = cand - q
-            d = np.einsum("ij,ij->i", diff, diff) if metric == "l2" else np.abs(diff).sum(axis=1)
-            at = int(np.argmin(d))  # first minimum: candidates are sorted by id
-            best_id[k], best_d[k] = cids[at], d[at]
-        return pd.DataFrame({"qid": qs["qid"].to_numpy(dtype=np.int64), "cid": best_id, "d": best_d})
+        at, d = _l2_screened(queries, cand) if metric == "l2" else _l1_direct(queries, cand)
+        return pd.DataFrame({"qid": qs["qid"].to_numpy(dtype=np.int64), "cid": cids[at], "d": d})
     return best
 
 
