@@ -207,7 +207,7 @@ def digits_l1_l2_disagreement(spark: SparkSession, base: str) -> DataFrame:
     return disagreement(classify(_zip(spark, base)), "predicted_l2", "predicted_l1")
 
 
-# Reference SQL (DuckDB dialect) for the tests.
+# Expected-result SQL (DuckDB dialect) for the tests.
 ZIP_SQL = f"""
 WITH l AS (SELECT DISTINCT image_id, label FROM digit_labels WHERE label IS NOT NULL),
 pl AS (SELECT image_id, count(*) AS nl, min(label) AS label FROM l GROUP BY image_id)

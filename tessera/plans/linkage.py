@@ -150,7 +150,7 @@ def sql_over_views(spark: SparkSession, base: str) -> DataFrame:
                     match_profile=prof.where(F.col("is_match")), miss_profile=prof.where(~F.col("is_match")))
 
 
-# Reference SQL (DuckDB dialect) over a view ``linkage_pairs``, used by the tests.
+# Expected-result SQL (DuckDB dialect) over a view ``linkage_pairs``, used by the tests.
 ADDITIVE_SCORE_SQL = """
 SELECT id_1, id_2, is_match,
   coalesce(cmp_lname_c1, 0) + coalesce(cmp_plz, 0)::DOUBLE + coalesce(cmp_by, 0)::DOUBLE

@@ -29,7 +29,7 @@ def messages_parse_inferred(spark: SparkSession, base: str, topic: str = "listen
     return parse_inferred(msgs)
 
 
-# Reference SQL (DuckDB dialect) for the tests.
+# Expected-result SQL (DuckDB dialect) for the tests.
 _DISTINCT_SQL = "SELECT DISTINCT ON (topic, part_id, msg_offset) * FROM messages"
 QUARANTINE_SQL = f"""
 SELECT topic, part_id, msg_offset, sent_at, msg_value,

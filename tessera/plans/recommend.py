@@ -123,7 +123,7 @@ def artist_listeners_approx(spark: SparkSession, base: str) -> DataFrame:
         F.hll_sketch_estimate(sketch).cast("double").alias("listeners_est"))
 
 
-# Reference SQL (DuckDB dialect) for the tests. ``parse_int`` mirrors the id rule:
+# Expected-result SQL (DuckDB dialect) for the tests. ``parse_int`` mirrors the id rule:
 # optional sign and digits after trimming, inside the 32-bit range.
 _PARSE_ID = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
 

@@ -65,7 +65,7 @@ def permutation_reorder_vector(spark: SparkSession, base: str) -> DataFrame:
     return reorder_vector(sums, mapping)
 
 
-# Reference SQL (DuckDB dialect) for the tests.
+# Expected-result SQL (DuckDB dialect) for the tests.
 VALIDATE_SQL = """
 SELECT perm_id, count(*)::BIGINT AS n,
   count(DISTINCT new_pos) = count(*) AND min(new_pos) = 0 AND max(new_pos) = count(*) - 1

@@ -126,7 +126,7 @@ def spine_l1_l2_disagreement(spark: SparkSession, base: str) -> DataFrame:
     return disagreement(wide, "p2", "p1")
 
 
-# Reference SQL (DuckDB dialect) for the tests.
+# Expected-result SQL (DuckDB dialect) for the tests.
 _LOAD_SQL = f"""
 SELECT exam_id, (row_number() OVER (ORDER BY exam_id) - 1)::BIGINT AS pos, [m1, m2, m3, m4, m5, m6] AS features,
   upper(trim(diagnosis)) AS label_name, count(*) OVER () AS n

@@ -387,7 +387,7 @@ def read_wine_text(spark: SparkSession, path: str) -> Parsed:
     return read_labeled_vectors(spark, path, ",", len(FEATURES), label_at="first")
 
 
-# Reference SQL (DuckDB dialect) for the tests.
+# Expected-result SQL (DuckDB dialect) for the tests.
 _FEATS = ", ".join(FEATURES)
 _VALID_SQL = f"""
 SELECT DISTINCT ON (sample_id) * FROM wine_samples

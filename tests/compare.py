@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets of rows."""
+"""Compare a Spark result with a DuckDB query over the same tables, as multisets of rows."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def rows_equal(spark_rows, duck_rows, digits: int = 6) -> tuple[bool, str]:
     sb, sa = set(b), set(a)
     diff_a = [r for r in a if r not in sb][:5]
     diff_b = [r for r in b if r not in sa][:5]
-    return False, f"{len(a)} vs {len(b)} rows; only spark: {diff_a}; only reference: {diff_b}"
+    return False, f"{len(a)} vs {len(b)} rows; only spark: {diff_a}; only duckdb: {diff_b}"
 
 
 def check(df, sql: str, base: str, tables: list[str], digits: int = 6):
