@@ -42,6 +42,11 @@ def split_valid(perms: DataFrame, key: str = "perm_id") -> tuple[DataFrame, Data
     return good, checks.where(~F.col("valid"))
 
 
+def identity_mapping(spark, n: int) -> DataFrame:
+    """The identity mapping on 0..n-1."""
+    return spark.range(n).select(F.col("id").alias("new_pos"), F.col("id").alias("old_pos"))
+
+
 def invert(perms: DataFrame, key: str = "perm_id") -> tuple[DataFrame, DataFrame]:
     """Inverse of every valid mapping, and the invalid mappings that were not inverted."""
     good, bad = split_valid(perms, key)
@@ -65,12 +70,14 @@ def _mapped(col: str, what: str):
     return F.when(F.col(col).isNull(), F.raise_error(F.lit(f"no mapping for {what}"))).otherwise(F.col(col))
 
 
-def remap_ids(df: DataFrame, column: str, mapping: DataFrame, inverse: bool = False) -> DataFrame:
+def remap_ids(df: DataFrame, column: str, mapping: DataFrame | None, inverse: bool = False) -> DataFrame:
     """Replace ``column`` by ``p(column)`` (or ``p^-1(column)`` with ``inverse``).
 
-    The job fails when a value has no mapping: the error is raised while the rows are
-    produced, so a writer of the result writes nothing.
+    No mapping means the identity. The job fails when a value has no mapping: the error
+    is raised while the rows are produced, so a writer of the result writes nothing.
     """
+    if mapping is None:
+        return df
     src, dst = ("old_pos", "new_pos") if inverse else ("new_pos", "old_pos")
     m = mapping.select(F.col(src).alias("_from"), F.col(dst).alias("_to"))
     joined = df.join(m, F.col(column) == F.col("_from"), "left")

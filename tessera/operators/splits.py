@@ -15,14 +15,22 @@ def hash_key(id_col: str, seed: str = "0") -> F.Column:
 
 
 def shuffled_split(df: DataFrame, id_col: str, train_share: tuple[int, int] = (130, 178),
-                   seed: str = "0") -> DataFrame:
+                   seed: str = "0", order: DataFrame | None = None) -> DataFrame:
     """Add ``split``: the first ``floor(n * a / b + 0.5)`` rows in hash order are 'train'.
 
     Rows are ordered by :func:`hash_key`, ties by id, with a distributed global rank
-    (range partitioning, no single-task sort).
+    (range partitioning, no single-task sort). ``order``, a table of ``(id, rank)``,
+    replaces the hash order to reproduce a split made elsewhere; rows missing from it
+    come last.
     """
     a, b = train_share
-    keyed = df.withColumn("_hkey", hash_key(id_col, seed))
+    if order is not None:
+        ranks = order.select(F.col(order.columns[0]).alias(id_col), F.col(order.columns[1]).alias("_given"))
+        keyed = df.join(ranks, id_col, "left").withColumn(
+            "_hkey", F.format_string("%020d", F.coalesce(F.col("_given").cast("bigint"), F.lit(2 ** 62)))
+        ).drop("_given")
+    else:
+        keyed = df.withColumn("_hkey", hash_key(id_col, seed))
     ranked = global_rank(keyed, [F.col("_hkey").asc(), F.col(id_col).asc()], name="_hrank")
     n = ranked.count()
     n_train = math.floor(n * a / b + 0.5)

@@ -70,13 +70,17 @@ def _long(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys, F.inline(arr))
 
 
-def feature_spread(train: DataFrame) -> DataFrame:
-    """Population stddev per feature and cultivar, plus cultivar 0 for all together."""
+def feature_spread(train: DataFrame, ddof: int = 0) -> DataFrame:
+    """Standard deviation per feature and cultivar, plus cultivar 0 for all together.
+
+    ``ddof`` 0 is the population value (divisor n), 1 the sample value (divisor n - 1).
+    """
+    sd = F.stddev_pop if ddof == 0 else F.stddev_samp
     long = _long(train, [LABEL])
     per = long.groupBy("feature", "feature_index", LABEL).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_pop("x").alias("stddev"))
+        F.count(F.lit(1)).alias("n"), sd("x").alias("stddev"))
     overall = long.groupBy("feature", "feature_index").agg(
-        F.lit(0).alias(LABEL), F.count(F.lit(1)).alias("n"), F.stddev_pop("x").alias("stddev"))
+        F.lit(0).alias(LABEL), F.count(F.lit(1)).alias("n"), sd("x").alias("stddev"))
     return per.unionByName(overall).select("feature", LABEL, "n", "stddev")
 
 
@@ -221,17 +225,19 @@ def wine_mean_covariance(spark: SparkSession, base: str) -> DataFrame:
     return fit_full(samples, LABEL, FEATURES, ddof=1, with_prior=False).select(LABEL, "n", "mean", "cov")
 
 
-def padded_range(train: DataFrame, pad: float = RANGE_PAD) -> DataFrame:
+def padded_range(train: DataFrame, pad: float = RANGE_PAD, cols: list[str] | None = None,
+                 by: tuple[str, ...] = ()) -> DataFrame:
     """Minimum and maximum of every feature, each moved out by ``pad`` times the span."""
+    cols = cols or FEATURES
     aggs = []
-    for i, f in enumerate(FEATURES):
+    for i, f in enumerate(cols):
         aggs += [F.min(f).alias(f"lo{i}"), F.max(f).alias(f"hi{i}")]
-    wide = train.agg(*aggs)
+    wide = train.groupBy(*by).agg(*aggs)
     arr = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"lo{i}").alias("min_value"),
-                             F.col(f"hi{i}").alias("max_value")) for i, f in enumerate(FEATURES)])
-    long = wide.select(F.inline(arr))
+                             F.col(f"hi{i}").alias("max_value")) for i, f in enumerate(cols)])
+    long = wide.select(*by, F.inline(arr))
     span = F.col("max_value") - F.col("min_value")
-    return long.select("feature", "min_value", "max_value", (F.col("min_value") - pad * span).alias("lo"),
+    return long.select(*by, "feature", "min_value", "max_value", (F.col("min_value") - pad * span).alias("lo"),
                        (F.col("max_value") + pad * span).alias("hi"))
 
 
