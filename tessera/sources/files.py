@@ -84,23 +84,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
     """Read text files with a zero-based line position across all files.
 
-    Each file is read whole (files must stay below 2 GB) and split into lines, which
-    gives exact line numbers inside a file; files are ordered by name and offset by
-    the line counts of the files before them. Columns: file, pos, value.
+    Files are ordered by name and lines keep their order within a file. Spark splits
+    large files into byte-range chunks read by different tasks; each line's place is
+    its chunk's offset (lines in earlier chunks of the file, and in earlier files)
+    plus its place inside the chunk, taken from the task's row counter. Only the small
+    per-chunk table is aggregated; no file is read whole into one task.
+    Columns: file, pos, value.
     """
-    whole = (spark.read.text(path, wholetext=True)
-             .withColumn("file", F.input_file_name()))
-    parts = F.split(F.col("value"), "\r?\n", -1)
-    # A final newline leaves one empty trailing element per file; drop it.
-    parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    lines = whole.select("file", F.posexplode(parts).alias("line_no", "value"))
-    sizes = lines.groupBy("file").agg(F.count(F.lit(1)).alias("_lines"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_lines").over(
-            Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # One row per file: bounded by the number of files.
-    return (lines.join(F.broadcast(offsets.select("file", "_offset")), "file")
-            .select("file", (F.col("_offset") + F.col("line_no")).cast("bigint").alias("pos"), "value"))
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_mid"))
+    chunks = lines.groupBy("file", "_start").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.orderBy("file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select("file", "_start", "_first",
+                            F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset"))
+    # One row per file chunk (file size / split size): small next to the lines.
+    joined = lines.join(F.broadcast(offsets), ["file", "_start"])
+    pos = (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")
+    return joined.select("file", pos.alias("pos"), "value")
 
 
 def read_delimited(spark: SparkSession, path: str, names: list[str], sep: str) -> DataFrame:

@@ -44,3 +44,20 @@ def test_csv_inferred(spark, tmp_path):
     df = read_csv_inferred(spark, str(tmp_path / "c"))
     assert dict(df.dtypes) == {"x": "int", "y": "double"}
     assert df.where("y IS NULL").count() == 1
+
+
+def test_line_numbers_across_chunks_and_files(spark, tmp_path):
+    from tessera.sources.files import read_lines_numbered
+    d = tmp_path / "lines"
+    d.mkdir()
+    (d / "a.txt").write_text("".join(f"a{i}\n" for i in range(3000)))
+    (d / "b.txt").write_text("".join(f"b{i}\n" for i in range(50)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")  # many chunks per file
+    try:
+        rows = read_lines_numbered(spark, str(d)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = sorted((r["pos"], r["value"]) for r in rows)
+    want = [(i, f"a{i}") for i in range(3000)] + [(3000 + i, f"b{i}") for i in range(50)]
+    assert got == want
