@@ -110,6 +110,27 @@ def linkage_threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
     return threshold_sweep(pairs(spark, base))
 
 
+def score_histogram(df: DataFrame, width: float = 0.1) -> DataFrame:
+    """Matches and non-matches per score bin of every scoring rule, in one pass.
+
+    Bin ``k`` holds scores in ``[k * width, (k + 1) * width)``; ``match_share`` is the
+    share of matches in the bin. Shows where each rule separates the classes.
+    """
+    kinds = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("score_kind"), score_expr(k).alias("score")) for k in SCORE_KINDS
+    ])).alias("s")
+    long = df.select("is_match", kinds).select("is_match", "s.score_kind", "s.score")
+    binned = long.groupBy("score_kind", F.floor(F.col("score") / F.lit(width)).cast("int").alias("bin")).agg(
+        F.count_if(F.col("is_match")).alias("matches"), F.count_if(~F.col("is_match")).alias("misses"))
+    return binned.select("score_kind", "bin", (F.col("bin") * F.lit(width)).alias("bin_lo"), "matches", "misses",
+                         (F.col("matches") / (F.col("matches") + F.col("misses"))).alias("match_share"))
+
+
+def linkage_score_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Matches and non-matches per 0.1-wide score bin of each scoring rule."""
+    return score_histogram(pairs(spark, base))
+
+
 def choose_threshold(df: DataFrame, kind: str, max_fn: int = 100) -> DataFrame:
     """Greedy threshold for one scoring rule and the crosstab at that threshold."""
     start, end = SEARCH_RANGES[kind]
@@ -254,3 +275,12 @@ FROM ch CROSS JOIN z LEFT JOIN p ON p.i = ch.i
 BEST_THRESHOLD_ADDITIVE_SQL = _best_threshold_sql(ADDITIVE_SCORE_SQL, *SEARCH_RANGES["additive"])
 BEST_THRESHOLD_SEX_PENALTY_SQL = _best_threshold_sql(SEX_PENALTY_SQL, *SEARCH_RANGES["sex_penalty"])
 BEST_THRESHOLD_NAME_BONUS_SQL = _best_threshold_sql(NAME_BONUS_SQL, *SEARCH_RANGES["name_bonus"])
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH s AS (SELECT 'additive' AS score_kind, score, is_match FROM ({ADDITIVE_SCORE_SQL})
+  UNION ALL SELECT 'sex_penalty', score, is_match FROM ({SEX_PENALTY_SQL})
+  UNION ALL SELECT 'name_bonus', score, is_match FROM ({NAME_BONUS_SQL})),
+b AS (SELECT score_kind, floor(score / 0.1::DOUBLE)::INTEGER AS bin, count(*) FILTER (WHERE is_match)::BIGINT AS matches,
+        count(*) FILTER (WHERE NOT is_match)::BIGINT AS misses FROM s GROUP BY ALL)
+SELECT score_kind, bin, bin * 0.1::DOUBLE AS bin_lo, matches, misses, matches / (matches + misses) AS match_share FROM b
+"""

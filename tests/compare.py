@@ -20,7 +20,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        # Ten significant digits, then ``digits`` places: sums taken in another order
+        # differ in the last bits, which matters for large values and near zero alike.
+        return round(float(f"{v:.10g}"), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:

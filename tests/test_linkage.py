@@ -35,6 +35,7 @@ def test_sql_over_views_matches_sql(spark, sf01):
     ("linkage_score_name_bonus", linkage.NAME_BONUS_SQL),
     ("linkage_profile_pivot", linkage.PROFILE_PIVOT_SQL),
     ("linkage_field_ranking", linkage.FIELD_RANK_SQL),
+    ("linkage_score_histogram", linkage.SCORE_HISTOGRAM_SQL),
 ])
 def test_more_match_sql(spark, sf01, name, sql):
     check(getattr(linkage, name)(spark, sf01), sql, sf01, ["linkage_pairs"])
