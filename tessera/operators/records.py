@@ -45,3 +45,25 @@ def zip_by_position(left: DataFrame, right: DataFrame, pos: str = "pos") -> Data
     unmatched = F.col("_l").isNull() | F.col("_r").isNull()
     guard = F.when(unmatched, F.raise_error(F.concat(F.lit("unmatched position "), F.col(pos).cast("string"))))
     return joined.select(F.coalesce(guard, F.col(pos)).alias(pos), *l_cols, *r_cols)
+
+
+def cast_and_clean(df: DataFrame, types: dict[str, str], required: tuple[str, ...] = (),
+                   renames: dict[str, str] | None = None) -> DataFrame:
+    """Cast columns with ``try_cast`` (a bad value becomes null), rename them, and drop
+    rows whose ``required`` columns (new names) are null. Integer text must be an
+    optional sign and digits; ``'1.5'`` is not an integer."""
+    renames = renames or {}
+    cols = []
+    for c in df.columns:
+        col = F.col(c)
+        if c in types:
+            t = types[c]
+            col = F.trim(col.cast("string")).try_cast(t) if t in ("int", "bigint", "smallint", "tinyint") else col.try_cast(t)
+        cols.append(col.alias(renames.get(c, c)))
+    out = df.select(*cols)
+    return out.dropna(subset=list(required)) if required else out
+
+
+def filter_class(df: DataFrame, label: str, value) -> DataFrame:
+    """Rows of one class; a null label belongs to no class."""
+    return df.where(F.col(label) == F.lit(value))

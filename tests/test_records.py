@@ -61,3 +61,12 @@ def test_line_numbers_across_chunks_and_files(spark, tmp_path):
     got = sorted((r["pos"], r["value"]) for r in rows)
     want = [(i, f"a{i}") for i in range(3000)] + [(3000 + i, f"b{i}") for i in range(50)]
     assert got == want
+
+
+def test_cast_and_clean_and_filter(spark):
+    from tessera.operators.records import cast_and_clean, filter_class
+    df = spark.createDataFrame([(" 7 ", "a"), ("1.5", "b"), ("x", "c"), (None, "d")], "id string, name string")
+    out = cast_and_clean(df, {"id": "int"}, required=("artist_id",), renames={"id": "artist_id"})
+    assert [tuple(r) for r in out.collect()] == [(7, "a")]
+    lab = spark.createDataFrame([(1, True), (2, False), (3, None)], "id int, m boolean")
+    assert [r["id"] for r in filter_class(lab, "m", True).collect()] == [1]
