@@ -41,3 +41,23 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
 def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Rank rows of a small, already aggregated table (a handful of rows) in one window."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def number_rows(df: DataFrame, name: str = "row_no", start: int = 1) -> DataFrame:
+    """Number rows in their current order (partition by partition) without a shuffle.
+
+    Each row's number is its partition's offset (rows in earlier partitions) plus its
+    place in the partition. One small aggregate (a row per partition) gives the
+    offsets. ``df`` must produce the same partitions when computed again, as a file
+    scan does.
+    """
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
+    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    # One row per partition: bounded by the partition count, not by the data.
+    joined = tagged.join(F.broadcast(offsets), part == F.col("_part"))
+    local = F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
+    return joined.withColumn(name, (F.col("_offset") + local + F.lit(start)).cast("bigint")).drop(
+        "_mid", "_part", "_offset")

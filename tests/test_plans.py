@@ -47,3 +47,14 @@ def test_given_order_reproduces_split(spark):
     order = spark.createDataFrame([(i, 9 - i) for i in range(10)], "sample_id long, rank long")
     got = {r["sample_id"]: r["split"] for r in shuffled_split(df, "sample_id", (1, 2), order=order).collect()}
     assert {k for k, v in got.items() if v == "train"} == {5, 6, 7, 8, 9}
+
+
+def test_number_rows_in_file_order(spark, tmp_path):
+    from tessera.operators.ranking import number_rows
+    path = str(tmp_path / "t")
+    spark.range(0, 5000, numPartitions=7).write.parquet(path)
+    df = spark.read.parquet(path)
+    got = [(r["id"], r["row_no"]) for r in number_rows(df).collect()]
+    assert sorted(n for _, n in got) == list(range(1, 5001))
+    again = dict((r["id"], r["row_no"]) for r in number_rows(df).collect())
+    assert dict(got) == again
