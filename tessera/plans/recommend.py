@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.parsing import parse_int32
 from tessera.operators.ranking import global_rank
-from tessera.operators.recommend import (clean_aliases, clean_artists, factor_table,
-                                         fit_implicit_als, recommend_top, resolved_plays,
-                                         sum_interactions)
-from tessera.session import read_table
+from tessera.operators.recommend import (clean_aliases, clean_artists, fit_implicit_als,
+                                         recommend_top, resolved_plays, sum_interactions)
+from tessera.session import read_table, scratch_path
 
 # Size of the distinct-listener sketch (log2 of its buckets). DataSketches HLL keeps exact
 # coupon lists for small audiences and has a relative standard error of about 0.8% at
@@ -86,9 +85,19 @@ def _model(spark: SparkSession, base: str):
     return fit_implicit_als(counts)
 
 
+def write_factors(model, path: str) -> DataFrame:
+    """Write the user and artist factor tables under ``path`` and return them as one table."""
+    spark = model.userFactors.sparkSession
+    model.userFactors.write.mode("overwrite").parquet(f"{path}/users")
+    model.itemFactors.write.mode("overwrite").parquet(f"{path}/artists")
+    users = spark.read.parquet(f"{path}/users").select(F.lit("user").alias("side"), "id", "features")
+    artists = spark.read.parquet(f"{path}/artists").select(F.lit("artist").alias("side"), "id", "features")
+    return users.unionByName(artists)
+
+
 def als_implicit_fit(spark: SparkSession, base: str) -> DataFrame:
-    """User and artist factor tables of the implicit ALS model."""
-    return factor_table(_model(spark, base))
+    """User and artist factor tables of the implicit ALS model, written and read back."""
+    return write_factors(_model(spark, base), scratch_path(spark, "als-factors"))
 
 
 def als_recommend_top_artists(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ from tessera.operators.evaluation import class_distribution, confusion_matrix
 from tessera.operators.gaussian import (collect_small, fit_1d, fit_full, gather, log_density_2d,
                                         pair_errors, predict_1d, predict_2d, predict_full_frame)
 from tessera.operators.splits import shuffled_split
-from tessera.session import read_table
+from tessera.session import read_table, scratch_path
 from tessera.sources.files import Parsed, read_labeled_vectors
 
 # The 13 measurements, in table (and file) order.
@@ -199,7 +199,8 @@ def top_features_job(samples: DataFrame, out_path: str) -> DataFrame:
 
 
 def wine_top_features(spark: SparkSession, base: str) -> DataFrame:
-    return top_features(feature_sweep(_split(spark, base)))
+    """Whole univariate job: the per-measurement errors are written, then ranked."""
+    return top_features_job(read_table(spark, base, "wine_samples"), scratch_path(spark, "wine-feature-sweep"))
 
 
 def density_curves(model: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
@@ -304,7 +305,8 @@ def best_pair_job(samples: DataFrame, out_path: str) -> DataFrame:
 
 
 def wine_best_pair(spark: SparkSession, base: str) -> DataFrame:
-    return best_pair(pair_sweep(_split(spark, base)))
+    """Whole bivariate job: the per-pair errors are written, then the best pair is taken."""
+    return best_pair_job(read_table(spark, base, "wine_samples"), scratch_path(spark, "wine-pair-sweep"))
 
 
 def _grid(spark: SparkSession, split: DataFrame, i: int, j: int, res: int) -> DataFrame:
