@@ -34,6 +34,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="tessera", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("--tables", help="folder holding one <table>.parquet per input table")

@@ -49,6 +49,7 @@ def _zip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def digits_zip_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Valid digit images with their one distinct label (others set aside)."""
     return _zip(spark, base)
 
 
@@ -71,12 +72,14 @@ def dataset_shape(images: DataFrame, labels: DataFrame, valid: DataFrame) -> Dat
 
 
 def digits_dataset_shape(spark: SparkSession, base: str) -> DataFrame:
+    """Images, labelled images, valid rows and vector widths per split, checked before training."""
     images, labels = read_table(spark, base, "digit_images"), read_table(spark, base, "digit_labels")
     valid, _ = zip_labels(images, labels)
     return dataset_shape(images, labels, valid)
 
 
 def digits_class_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Images and share per digit in each split."""
     return class_distribution(_zip(spark, base), "label", by=("split",)).select("split", "label", "n", "share")
 
 
@@ -115,6 +118,7 @@ def centroid_distances(rows: DataFrame, cents: dict[int, np.ndarray]) -> DataFra
 
 
 def digits_centroid_distances(spark: SparkSession, base: str) -> DataFrame:
+    """Distances of every valid image to each digit's mean training image."""
     rows = _zip(spark, base)
     return centroid_distances(rows, centroids(rows))
 
@@ -137,20 +141,24 @@ def centroid_classifier_error(rows: DataFrame) -> DataFrame:
 
 
 def digits_centroid_error(spark: SparkSession, base: str) -> DataFrame:
+    """Error rate of the nearest-centroid classifier per metric."""
     return centroid_classifier_error(_zip(spark, base))
 
 
 def nearest(rows: DataFrame, metric: str) -> DataFrame:
+    """Exact nearest training image of every test image under ``metric``."""
     test = rows.where(F.col("split") == "test")
     train = rows.where(F.col("split") == "train")
     return nearest_neighbors(test, train, metric, id_col="image_id", vec_col="pixels")
 
 
 def digits_nearest_l2(spark: SparkSession, base: str) -> DataFrame:
+    """Exact nearest training image of every test image, Euclidean distance."""
     return nearest(_zip(spark, base), "l2")
 
 
 def digits_nearest_l1(spark: SparkSession, base: str) -> DataFrame:
+    """Exact nearest training image of every test image, city-block distance."""
     return nearest(_zip(spark, base), "l1")
 
 
@@ -168,6 +176,7 @@ def classify(rows: DataFrame) -> DataFrame:
 
 
 def digits_nn_classify(spark: SparkSession, base: str) -> DataFrame:
+    """Test images labelled by their nearest training image under both metrics."""
     return classify(_zip(spark, base))
 
 
@@ -187,23 +196,27 @@ def written_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def digits_nn_error(spark: SparkSession, base: str) -> DataFrame:
+    """Whole digit job: validate, set aside, classify, write predictions, report error rates."""
     pred = _long(written_predictions(spark, base))
     return error_rate(pred, by=("metric",)).select("metric", "n_test", "n_wrong", "error_rate")
 
 
 def digits_nn_confusion(spark: SparkSession, base: str) -> DataFrame:
+    """True digit by predicted digit counts per metric, zeros included."""
     rows = _zip(spark, base)
     pred = _long(classify(rows))
     return confusion_matrix(pred, rows.select("label").distinct(), by=("metric",), by_values=list(METRICS))
 
 
 def digits_class_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Right and wrong predictions per true digit and metric."""
     pred = _long(classify(_zip(spark, base)))
     return class_outcomes(pred, by=("metric",), name="actual").select(
         "metric", F.col("actual").alias("label"), "n_right", "n_wrong")
 
 
 def digits_l1_l2_disagreement(spark: SparkSession, base: str) -> DataFrame:
+    """Test images on which the two metrics predict different digits."""
     return disagreement(classify(_zip(spark, base)), "predicted_l2", "predicted_l1")
 
 

@@ -35,6 +35,7 @@ SWEEP_STEPS = (-10, 60)
 
 
 def pairs(spark: SparkSession, base: str) -> DataFrame:
+    """The candidate pair table."""
     return read_table(spark, base, "linkage_pairs")
 
 
@@ -52,10 +53,12 @@ def read_pair_files(spark: SparkSession, path: str) -> Parsed:
 
 
 def scored_pairs(df: DataFrame, kind: str) -> DataFrame:
+    """Pair ids, label and the score of rule ``kind``."""
     return df.select("id_1", "id_2", "is_match", score_expr(kind).alias("score"))
 
 
 def class_profile(df: DataFrame) -> DataFrame:
+    """Per-class summaries of every numeric pair field."""
     prof = profile_by_class(df, "is_match", NUMERIC_FIELDS)
     return prof.select("is_match", "field", "count", "mean", "stddev", "min", "max")
 

@@ -51,35 +51,42 @@ def _split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spine_load_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Exams with file position, measurement vector and class code (unknown codes set aside)."""
     rows, _ = load_labels(read_table(spark, base, "spine_exams"))
     return rows
 
 
 def spine_split_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Training or test set of every exam by fixed ranges of the file order."""
     return _split(spark, base).select("exam_id", "pos", "split")
 
 
 def spine_concat_slices(spark: SparkSession, base: str) -> DataFrame:
+    """The two test slices stacked in order and numbered afresh."""
     test = _split(spark, base).where(F.col("split") == "test")
     return concat_slices(test, "pos", TEST_RANGES).select("exam_id", F.col("slice").cast("int"), "new_pos")
 
 
 def spine_split_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Exams and share per diagnosis in the training and test sets."""
     return class_distribution(_split(spark, base), "label_name", by=("split",)).select(
         "split", "label_name", "n", "share")
 
 
 def nearest(split: DataFrame, metric: str) -> DataFrame:
+    """Exact nearest training exam of every test exam under ``metric``."""
     test = split.where(F.col("split") == "test")
     train = split.where(F.col("split") == "train")
     return nearest_neighbors(test, train, metric, id_col="exam_id")
 
 
 def spine_nearest_l2(spark: SparkSession, base: str) -> DataFrame:
+    """Exact nearest training exam of every test exam, Euclidean distance."""
     return nearest(_split(spark, base), "l2")
 
 
 def spine_nearest_l1(spark: SparkSession, base: str) -> DataFrame:
+    """Exact nearest training exam of every test exam, city-block distance."""
     return nearest(_split(spark, base), "l1")
 
 
@@ -104,22 +111,26 @@ def written_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spine_nn_confusion(spark: SparkSession, base: str) -> DataFrame:
+    """Whole spine job: predictions written, then confusion counts per metric for all codes."""
     pred = written_predictions(spark, base)
     codes = spark.range(len(CLASS_NAMES)).select(F.col("id").cast("int").alias("label"))
     return confusion_matrix(pred, codes, by=("metric",), by_values=list(METRICS))
 
 
 def spine_nn_error(spark: SparkSession, base: str) -> DataFrame:
+    """Error rate of the nearest-neighbour classifier per metric."""
     pred = predictions(_split(spark, base))
     return error_rate(pred, by=("metric",)).select("metric", "n_test", "n_wrong", "error_rate")
 
 
 def spine_class_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Right and wrong predictions per diagnosis and metric."""
     pred = predictions(_split(spark, base))
     return class_outcomes(pred, by=("metric",), name="label_name")
 
 
 def spine_l1_l2_disagreement(spark: SparkSession, base: str) -> DataFrame:
+    """Test exams on which the two metrics predict different diagnoses."""
     pred = predictions(_split(spark, base))
     wide = (pred.groupBy("exam_id").agg(F.max(F.when(F.col("metric") == "l2", F.col("predicted"))).alias("p2"),
                                         F.max(F.when(F.col("metric") == "l1", F.col("predicted"))).alias("p1")))

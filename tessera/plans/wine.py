@@ -85,6 +85,7 @@ def feature_spread(train: DataFrame, ddof: int = 0) -> DataFrame:
 
 
 def wine_feature_spread(spark: SparkSession, base: str) -> DataFrame:
+    """Population standard deviation of every measurement per cultivar and overall (training set)."""
     return feature_spread(_train(_split(spark, base)))
 
 
@@ -125,6 +126,7 @@ def histograms(train: DataFrame, bins: int = HIST_BINS) -> DataFrame:
 
 
 def wine_histograms(spark: SparkSession, base: str) -> DataFrame:
+    """Ten-bin histograms with densities of every measurement per cultivar (training set)."""
     return histograms(_train(_split(spark, base)))
 
 
@@ -151,6 +153,7 @@ def classify_1d(samples: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def wine_classify_1d(spark: SparkSession, base: str) -> DataFrame:
+    """Cultivar predicted from each single measurement for every test sample."""
     split = _split(spark, base)
     pred = classify_1d(split.where(F.col("split") == "test"), fit_1d(_train(split), LABEL, FEATURES))
     return pred.select("sample_id", "feature", "actual", "predicted")
@@ -178,6 +181,7 @@ def feature_sweep(split: DataFrame) -> DataFrame:
 
 
 def wine_feature_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Training and test errors of every one-measurement classifier."""
     return feature_sweep(_split(spark, base)).drop("feature_index")
 
 
@@ -217,6 +221,7 @@ def density_curves(model: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
 
 
 def wine_density_curves(spark: SparkSession, base: str) -> DataFrame:
+    """Fitted class densities of every measurement at 1,000 points."""
     return density_curves(fit_1d(_train(_split(spark, base)), LABEL, FEATURES))
 
 
@@ -243,6 +248,7 @@ def padded_range(train: DataFrame, pad: float = RANGE_PAD, cols: list[str] | Non
 
 
 def wine_padded_range(spark: SparkSession, base: str) -> DataFrame:
+    """Training range of every measurement widened by a fifth of its span."""
     return padded_range(_train(_split(spark, base)))
 
 
@@ -259,10 +265,12 @@ def classify_full(split: DataFrame) -> DataFrame:
 
 
 def wine_classify_gaussian(spark: SparkSession, base: str) -> DataFrame:
+    """Cultivar predicted by the 13-measurement quadratic classifier for every test sample."""
     return classify_full(_split(spark, base))
 
 
 def wine_gaussian_confusion(spark: SparkSession, base: str) -> DataFrame:
+    """True by predicted cultivar counts of the quadratic classifier, zeros included."""
     split = _split(spark, base)
     labels = split.select(LABEL).distinct()
     return confusion_matrix(classify_full(split), labels)
@@ -290,6 +298,7 @@ def pair_sweep(split: DataFrame) -> DataFrame:
 
 
 def wine_pair_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Test errors of the two-measurement classifier for every pair of measurements."""
     return pair_sweep(_split(spark, base))
 
 
@@ -346,6 +355,7 @@ def density_grid(split: DataFrame, pair: tuple[int, int] = PLOT_PAIR, res: int =
 
 
 def wine_density_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Class log-densities of alcohol and flavanoids on a 200 x 200 grid, with contour bands."""
     return density_grid(_split(spark, base))
 
 
@@ -358,6 +368,7 @@ def decision_grid(split: DataFrame, pair: tuple[int, int] = PLOT_PAIR, res: int
 
 
 def wine_decision_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted cultivar on a 200 x 200 grid of alcohol and flavanoids."""
     return decision_grid(_split(spark, base))
 
 
@@ -382,6 +393,7 @@ def confidence_ellipses(df: DataFrame, x: str, y: str, by: str = LABEL,
 
 
 def wine_confidence_ellipses(spark: SparkSession, base: str) -> DataFrame:
+    """95% confidence ellipse of alcohol and flavanoids per cultivar."""
     samples = valid_samples(read_table(spark, base, "wine_samples"))
     return confidence_ellipses(samples, FEATURES[PLOT_PAIR[0]], FEATURES[PLOT_PAIR[1]])
 
