@@ -4,9 +4,11 @@ Both sides are cut into blocks by a hash of their id. Every (query block, candid
 block) pair meets in one task of a cogrouped Pandas function, which keeps only the best
 candidate per query for that block pair; a final aggregate keeps the best over all
 candidate blocks. No pair of rows is ever materialised as a row, and a block holds a
-bounded number of vectors however large the tables are. Distances are computed
-directly (not through the matrix-product identity) so that they are exact and ties are
-decided on the true values: ties go to the lowest candidate id.
+bounded number of vectors however large the tables are. Euclidean candidates are
+screened with a matrix product and the shortlist is measured directly, city-block
+distances are measured directly, so answers are exact and ties are decided on the true
+values: ties go to the lowest candidate id. For narrow vectors, slabs of candidates
+whose bounds exclude them are skipped (:func:`nearest_neighbors_pruned`).
 """
 
 from __future__ import annotations
@@ -28,8 +30,6 @@ CANDIDATE_BLOCK_ROWS = 8192
 # (queries x candidates) is large enough to repay its extra passes.
 PRUNE_MAX_WIDTH = 16
 PRUNE_MIN_PAIRS = 50_000_000
-
-
 # Rows of queries screened together against a candidate block with one matrix product.
 SCREEN_ROWS = 512
 
