@@ -7,6 +7,32 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tessera.session import checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
+# Target size of one range partition of a ranked table, and the most partitions used.
+RANK_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_RANK_PARTITIONS = 100_000
+
+
+def rank_partitions(df: DataFrame) -> int:
+    """Range partitions for ranking ``df``: the session's shuffle partitions, or more when
+    the optimizer's size estimate says a partition would exceed ``RANK_PARTITION_BYTES``.
+
+    The estimate is capped by the total size of the plan's inputs, since the optimizer
+    multiplies sizes across joins when it has no better statistics.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def as_int(size) -> int:
+        return int(size if isinstance(size, int) else size.toString())
+
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan()
+        leaves = plan.collectLeaves()
+        inputs = sum(as_int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+        est = min(as_int(plan.stats().sizeInBytes()), inputs)
+    except Exception:  # an estimate is optional; the session setting stands without it
+        return base
+    return int(min(MAX_RANK_PARTITIONS, max(base, -(-est // RANK_PARTITION_BYTES))))
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
@@ -14,12 +40,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     """Add ``name``: the position of each row in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key). The table is range
-    partitioned on the order, each partition numbers its rows locally, and the sizes
+    partitioned on the order (into enough partitions for its estimated size), each partition numbers its rows locally, and the sizes
     of the partitions give each one its offset. The numbered table is checkpointed so
     that the offsets and the rows come from the same materialisation.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or rank_partitions(df)
     checkpoint_dir(spark)
     numbered = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)

@@ -58,3 +58,11 @@ def test_number_rows_in_file_order(spark, tmp_path):
     assert sorted(n for _, n in got) == list(range(1, 5001))
     again = dict((r["id"], r["row_no"]) for r in number_rows(df).collect())
     assert dict(got) == again
+
+
+def test_rank_partitions_grow_with_size(spark, sf01):
+    from tessera.operators.ranking import RANK_PARTITION_BYTES, rank_partitions
+    small = spark.range(10)
+    assert rank_partitions(small) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    big = spark.range(0, 10**12)  # planned, never run: the estimate alone decides
+    assert rank_partitions(big) >= 8 * 10**12 // RANK_PARTITION_BYTES // 2
