@@ -23,15 +23,23 @@ from tessera.functions.vectors import l1, squared_l2
 
 METRICS = ("l2", "l1")
 
-# Default block sizes (vectors per block) for queries and candidates.
-QUERY_BLOCK_ROWS = 2048
-CANDIDATE_BLOCK_ROWS = 8192
+# Bytes of vectors per block on each side. Blocks are as large as this allows, so each
+# side is copied to as few block pairs as possible (the shuffle volume is queries x
+# candidate blocks + candidates x query blocks); small inputs are still cut so that
+# every core gets a block pair.
+BLOCK_BYTES = 128 * 1024 * 1024
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 256, 1_000_000
+# Bytes of the estimated-distance matrix screened at once.
+SCREEN_BYTES = 64 * 1024 * 1024
 # Cell pruning is chosen automatically for narrow vectors once the brute-force work
 # (queries x candidates) is large enough to repay its extra passes.
 PRUNE_MAX_WIDTH = 16
 PRUNE_MIN_PAIRS = 50_000_000
-# Rows of queries screened together against a candidate block with one matrix product.
-SCREEN_ROWS = 512
+
+
+def block_rows(width: int) -> int:
+    """Vectors per block for vectors of ``width`` values."""
+    return int(min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, BLOCK_BYTES // (8 * max(width, 1)))))
 
 
 def _l2_screened(queries: np.ndarray, cand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +55,9 @@ def _l2_screened(queries: np.ndarray, cand: np.ndarray) -> tuple[np.ndarray, np.
     cmax = float(cn.max()) if len(cn) else 0.0
     best_at = np.empty(len(queries), dtype=np.int64)
     best_d = np.empty(len(queries), dtype=np.float64)
-    for start in range(0, len(queries), SCREEN_ROWS):
-        qs = queries[start:start + SCREEN_ROWS]
+    step = int(max(1, min(512, SCREEN_BYTES // (8 * max(len(cand), 1)))))
+    for start in range(0, len(queries), step):
+        qs = queries[start:start + step]
         qn = np.einsum("ij,ij->i", qs, qs)
         est = qn[:, None] + cn[None, :] - 2.0 * (qs @ cand.T)
         low = est.min(axis=1)
@@ -126,14 +135,15 @@ def _empty(spark, id_col: str) -> DataFrame:
 
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "l2",
                       id_col: str = "id", vec_col: str = "features",
-                      query_block_rows: int = QUERY_BLOCK_ROWS,
-                      candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
+                      query_block_rows: int | None = None,
+                      candidate_block_rows: int | None = None,
                       prune: bool | None = None) -> DataFrame:
     """``(id, nn_id, distance)``: the closest candidate of every query.
 
     ``metric`` is ``l2`` (Euclidean; ranked on the squared distance) or ``l1``
     (city-block). Vectors must be valid (same width, no null or NaN). Queries with no
-    candidate get no row. ``prune`` chooses the cell-pruned search of
+    candidate get no row. Block sizes default to :func:`block_rows` of the vector width.
+    ``prune`` chooses the cell-pruned search of
     :func:`nearest_neighbors_pruned` (same answer); by default it is used for vectors of
     at most ``PRUNE_MAX_WIDTH`` values once queries x candidates reaches
     ``PRUNE_MIN_PAIRS``.
@@ -143,8 +153,10 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "
     nq, nc = q.count(), c.count()
     if nq == 0 or nc == 0:
         return _empty(spark, id_col)
+    width = c.select(F.size("cv")).first()[0]
+    query_block_rows = query_block_rows or block_rows(width)
+    candidate_block_rows = candidate_block_rows or block_rows(width)
     if prune is None:
-        width = c.select(F.size("cv")).first()[0]
         prune = nq * nc >= PRUNE_MIN_PAIRS and width <= PRUNE_MAX_WIDTH
     if prune:
         return nearest_neighbors_pruned(queries, candidates, metric, id_col, vec_col,
@@ -169,8 +181,8 @@ def _cell_expr(v: F.Column, cuts: list[float]) -> F.Column:
 
 def nearest_neighbors_pruned(queries: DataFrame, candidates: DataFrame, metric: str = "l2",
                              id_col: str = "id", vec_col: str = "features", cells: int = 16,
-                             bound: str = "box", query_block_rows: int = QUERY_BLOCK_ROWS,
-                             candidate_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
+                             bound: str = "box", query_block_rows: int | None = None,
+                             candidate_block_rows: int | None = None) -> DataFrame:
     """Same answer as :func:`nearest_neighbors`, skipping cells that cannot hold the winner.
 
     Candidates are cut into ``cells`` equal-count slabs along their widest dimension.
@@ -195,6 +207,9 @@ def nearest_neighbors_pruned(queries: DataFrame, candidates: DataFrame, metric:
     c2 = c.withColumn("cell", _cell_expr(F.col("cv")[dim], cuts))
     q2 = q.withColumn("cell", _cell_expr(F.col("qv")[dim], cuts))
     n_cells = len(cuts) + 1
+    vec_width = c.select(F.size("cv")).first()[0]
+    query_block_rows = query_block_rows or block_rows(vec_width)
+    candidate_block_rows = candidate_block_rows or block_rows(vec_width)
     n_cb = _blocks(math.ceil(nc / n_cells), candidate_block_rows)
     n_qb = _blocks(math.ceil(nq / n_cells), query_block_rows)
     own = _block_search(q2, c2, metric, ["cell"], n_qb, n_cb)
