@@ -1,5 +1,5 @@
 import pytest
-from pyspark.sql import functions as F
+
 
 from tessera.functions.scores import score_expr
 from tessera.operators.thresholds import best_threshold, threshold_counts
