@@ -168,3 +168,9 @@ SELECT t.artist_id, n.name, t.total_plays, t.listeners,
   (row_number() OVER (ORDER BY t.total_plays DESC, t.artist_id))::INTEGER AS rank
 FROM t LEFT JOIN n USING (artist_id)
 """
+ALIAS_CONFLICTS_SQL = f"""
+WITH p AS (SELECT DISTINCT {_PARSE_ID.format(c='badid')} AS bad_id, {_PARSE_ID.format(c='goodid')} AS good_id
+           FROM artist_aliases),
+q AS (SELECT * FROM p WHERE bad_id IS NOT NULL AND good_id IS NOT NULL)
+SELECT bad_id, good_id FROM q WHERE bad_id IN (SELECT bad_id FROM q GROUP BY bad_id HAVING count(*) > 1)
+"""

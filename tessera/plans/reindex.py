@@ -28,7 +28,7 @@ def permutation_inverse(spark: SparkSession, base: str) -> DataFrame:
 def permutation_invalid(spark: SparkSession, base: str) -> DataFrame:
     """The mappings that cannot be inverted, with their size."""
     _inv, bad = invert(read_table(spark, base, "permutations"))
-    return bad
+    return bad.select("perm_id", "n")
 
 
 def sparse_matrix_build(spark: SparkSession, base: str) -> DataFrame:
@@ -107,3 +107,4 @@ LEFT JOIN (SELECT row_id, sum(value) AS value FROM sparse_entries GROUP BY row_i
   ON v.row_id = p.old_pos
 WHERE p.perm_id = 1
 """
+INVALID_SQL = f"SELECT perm_id, n FROM ({VALIDATE_SQL}) WHERE NOT valid"
