@@ -12,6 +12,7 @@ CASES = [
     (linkage.linkage_threshold_sweep, linkage.THRESHOLD_SWEEP_SQL, ["linkage_pairs"]),
     (linkage.linkage_profile_pivot, linkage.PROFILE_PIVOT_SQL, ["linkage_pairs"]),
     (recommend.aliases_clean, recommend.ALIASES_CLEAN_SQL, ["artist_aliases"]),
+    (recommend.alias_conflicts, recommend.ALIAS_CONFLICTS_SQL, ["artist_aliases"]),
     (recommend.artist_play_totals, recommend.ARTIST_TOTALS_SQL, ["plays", "artist_aliases", "artists"]),
     (reindex.permutation_validate, reindex.VALIDATE_SQL, ["permutations"]),
     (reindex.sparse_matrix_build, reindex.SPARSE_BUILD_SQL, ["sparse_entries"]),

@@ -17,6 +17,10 @@ def test_aliases_clean_matches_sql(spark, sf01):
     check(recommend.aliases_clean(spark, sf01), recommend.ALIASES_CLEAN_SQL, sf01, ["artist_aliases"])
 
 
+def test_alias_conflicts_match_sql(spark, sf01):
+    check(recommend.alias_conflicts(spark, sf01), recommend.ALIAS_CONFLICTS_SQL, sf01, ["artist_aliases"])
+
+
 def test_resolve_matches_sql(spark, sf01):
     check(recommend.plays_resolve_aliases(spark, sf01), recommend.RESOLVE_SQL, sf01, ["plays", "artist_aliases"])
 

@@ -19,6 +19,7 @@ TABLES = ["permutations", "sparse_entries"]
     ("permutation_reorder_vector", reindex.REORDER_VECTOR_SQL),
     ("permutation_reorder_matrix", reindex.REORDER_MATRIX_SQL),
     ("sparse_matrix_build", reindex.SPARSE_BUILD_SQL),
+    ("permutation_invalid", reindex.INVALID_SQL),
 ])
 def test_matches_sql(spark, sf01, name, sql):
     check(getattr(reindex, name)(spark, sf01), sql, sf01, TABLES)
