@@ -304,3 +304,15 @@ SELECT metric, count(*)::BIGINT AS n_test, count(*) FILTER (WHERE predicted <> a
   count(*) FILTER (WHERE predicted <> actual) / count(*) AS error_rate
 FROM l GROUP BY metric
 """
+QUARANTINE_SQL = f"""
+WITH l AS (SELECT DISTINCT image_id, label FROM digit_labels WHERE label IS NOT NULL),
+pl AS (SELECT image_id, count(*) AS nl FROM l GROUP BY image_id),
+i AS (SELECT i.image_id, i.split,
+        CASE WHEN i.pixels IS NULL OR len(i.pixels) <> {WIDTH}
+               OR NOT list_bool_and(list_transform(i.pixels, lambda x: x IS NOT NULL AND NOT isnan(x))) THEN 'bad_vector'
+             WHEN pl.nl IS NULL THEN 'no_label' WHEN pl.nl > 1 THEN 'conflicting_labels' END AS reason
+      FROM digit_images i LEFT JOIN pl USING (image_id))
+SELECT image_id, split, NULL::INTEGER AS label, reason FROM i WHERE reason IS NOT NULL
+UNION ALL
+SELECT l.image_id, NULL, l.label, 'orphan_label' FROM l WHERE l.image_id NOT IN (SELECT image_id FROM digit_images)
+"""

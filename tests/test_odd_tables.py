@@ -22,6 +22,7 @@ CASES = [
     (spine.spine_nn_confusion, spine.NN_CONFUSION_SQL, ["spine_exams"]),
     (digits.digits_zip_labels, digits.ZIP_SQL, ["digit_images", "digit_labels"]),
     (digits.digits_dataset_shape, digits.DATASET_SHAPE_SQL, ["digit_images", "digit_labels"]),
+    (digits.digits_quarantine, digits.QUARANTINE_SQL, ["digit_images", "digit_labels"]),
     (messages.messages_quarantine, messages.QUARANTINE_SQL, ["messages"]),
     (messages.listens_parse, messages.LISTENS_SQL, ["messages"]),
     (messages.messages_schema_profile, messages.SCHEMA_PROFILE_SQL, ["messages"]),
