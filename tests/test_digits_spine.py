@@ -90,3 +90,23 @@ def test_npy_reader_rejects(spark, tmp_path, arr):
     (tmp_path / "bad.npy").write_bytes(buf.getvalue())
     with pytest.raises(Exception, match="bad.npy"):
         read_npy(spark, str(tmp_path), width=4).collect()
+
+
+def test_wide_moments_match_numpy(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.gaussian import fit_full_vectors
+    # The first 100 pixels keep the test quick; the code path is the same at any width.
+    rows = digits.digits_zip_labels(spark, sf01).withColumn("pixels", F.slice("pixels", 1, 100)).repartition(3)
+    fit = {r["label"]: r for r in fit_full_vectors(rows, "label", "pixels", ddof=1, fan_in=2).collect()}
+    local = {}
+    for r in rows.collect():
+        local.setdefault(r["label"], []).append(r["pixels"])
+    for lab, vecs in local.items():
+        x = np.array(vecs)
+        assert fit[lab]["n"] == len(x)
+        assert np.allclose(fit[lab]["mean"], x.mean(axis=0))
+        if len(x) > 1:
+            assert np.allclose(np.array(fit[lab]["cov"]), np.cov(x, rowvar=False, ddof=1), rtol=1e-8, atol=1e-6)
+        else:
+            assert fit[lab]["cov"] is None
