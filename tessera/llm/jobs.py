@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm import decontamination, line_dedup, mixing, sharding, simhash, toxicity
+from tessera.llm import decontamination, embedding_dedup, extraction, line_dedup, mixing, sharding, simhash, toxicity
 from tessera.llm.tables import written
 from tessera.session import read_table
 
@@ -52,3 +52,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in documents, a row for each document and passage."""
     return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page and its length in code points."""
+    pages = extraction.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of each vector to others of its label at a cosine of 0.98 or more, and its group."""
+    return embedding_dedup.link_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.98)
