@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tessera.llm.tables import WHITE
+from tessera.llm.tables import WHITE, written
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -27,7 +27,9 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     row counts as a document, also if rows repeat; a document that holds a line many times
     counts once for it.
 
-    Only hashes of lines (96 bits) are shuffled to be counted, after combining per task.
+    Only hashes of lines (96 bits) are shuffled to be counted, after combining per task. The
+    shared ones are written, so that the join with them can be planned by their true size
+    and a line found nearly everywhere is divided among tasks.
     The positions to drop then meet the texts again by document.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -36,6 +38,7 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = (own.select(F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("key"))
               .where(F.length("key") >= min_chars)
               .groupBy(*hashes).count().where(F.col("count") >= min_docs).drop("count"))
+    shared = written(shared, "shared-lines")
     drops = (own.select("row_a", "row_b", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
              .select("row_a", "row_b", "pos", line_key(F.col("line")).alias("key"))
              .where(F.length("key") >= min_chars)
