@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tessera.llm.tables import written
 
-# Bits by which a round of probes narrows the range around a boundary, and rows that one
-# task numbers at most on average.
+# Bits by which a round of probes narrows the range around a boundary, and bytes of documents
+# that one task numbers on average.
 ROUND_BITS = 10
-SLOT_ROWS = 200_000
+PART_BYTES = 32_000_000
 _LOWEST = -(1 << 63)
 
 
@@ -52,13 +52,13 @@ def _narrow(keys: DataFrame, column: str, base: int, targets: list[float],
     return [found[i] for i in range(len(targets))]
 
 
-def splitters(keys: DataFrame, shards: int, tolerance: float = 0.02) -> list[tuple[int, int]]:
+def splitters(keys: DataFrame, total: int, shards: int, tolerance: float = 0.02) -> list[tuple[int, int]]:
     """The ``shards - 1`` boundaries (text key, id key) that cut ``keys`` into equal bytes.
 
-    A boundary lies between different texts, unless the copies of one text would put it off
-    by more than ``tolerance`` of a shard; then it divides these copies by their ids.
+    ``total``: the bytes of all keys. A boundary lies between different texts, unless the
+    copies of one text would put it off by more than ``tolerance`` of a shard; then it
+    divides these copies by their ids.
     """
-    total = keys.agg(F.sum("size")).first()[0] or 0
     if not total or shards < 2:
         return []
     slack = tolerance * total / shards
@@ -102,8 +102,9 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", te
         "size": (F.octet_length(content) + 1).cast("long"), "_text_key": F.xxhash64(content),
         "_id_key": F.xxhash64(F.col(doc_id), F.lit(1))})
     keys = written(keyed.select("size", "_text_key", "_id_key"), "shard-keys")
-    cuts = splitters(keys, shards, tolerance)
-    parts = max(1, -(-keys.count() // (shards * SLOT_ROWS)))
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    cuts = splitters(keys, total, shards, tolerance)
+    parts = max(1, -(-total // (shards * PART_BYTES)))
     place = {"shard": sum((_at_least(cut).cast("int") for cut in cuts), F.lit(0)),
              "_part": F.pmod("_id_key", F.lit(parts))}
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
