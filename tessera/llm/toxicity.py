@@ -69,7 +69,9 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSetti
     s = settings
     known, n = np.unique(np.concatenate([*examples, np.empty(0, "int32")]), return_counts=True)
     known = known[n >= s.min_docs]
-    places = [np.searchsorted(known, x[np.isin(x, known)]) for x in examples]
+    place = np.full(1 << FEATURE_BITS, -1, dtype="int32")
+    place[known] = np.arange(len(known))
+    places = [at[at >= 0] for at in (place[x] for x in examples)]
     z, n, z0, n0 = np.zeros(len(known)), np.zeros(len(known)), 0.0, 0.0
 
     def weights(z, n):
