@@ -121,7 +121,7 @@ def mark_revisits(records: DataFrame, order: str, min_bytes: int = 1000) -> Data
     (then by its id) stores it; for that one and all unrepeated or smaller ones the new
     columns are null. Only digests are brought together to find them, combined per task.
     """
-    rank = F.struct(F.col(order), F.col("record_id"), "url", "date")
+    rank = F.struct(F.col(order).alias("rank"), "record_id", "url", "date")
     stored = (records.where(F.col("payload_bytes") >= min_bytes).groupBy("digest", "payload_bytes")
               .agg(F.count("*").alias("n"), F.max(rank).alias("stored")).where("n > 1").drop("n"))
     other = F.col("stored.record_id") != F.col("record_id")
