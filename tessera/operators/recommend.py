@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, functions as F
 
@@ -71,7 +73,8 @@ def sum_interactions(plays: DataFrame, user: str = "user_id", item: str = "artis
 def fit_implicit_als(counts: DataFrame, user: str = "user_id", item: str = "artist_id",
                      rating: str = "count", **overrides) -> ALSModel:
     """Implicit-preference ALS over (user, item, count) rows."""
-    settings = {**ALS_SETTINGS, **overrides}
+    blocks = max(10, counts.sparkSession.sparkContext.defaultParallelism)  # tasks that share the work
+    settings = {"numUserBlocks": blocks, "numItemBlocks": blocks, **ALS_SETTINGS, **overrides}
     als = ALS(implicitPrefs=True, userCol=user, itemCol=item, ratingCol=rating,
               coldStartStrategy="drop", **settings)
     return als.fit(counts)
@@ -84,18 +87,47 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
-def recommend_top(model: ALSModel, k: int = 10, user: str = "user_id", item: str = "artist_id") -> DataFrame:
-    """The ``k`` items with the highest predicted preference for every user, ranked.
+# Users and items that meet in one task.
+USER_BLOCK, ITEM_BLOCK = 20_000, 50_000
 
-    Uses the model's blocked all-pairs scoring, which keeps only a top-k heap per user
-    and block; ranks break equal scores by the lower item id.
+
+def _best_items(k: int):
+    def best(key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        parts = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, "float32"))]
+        if len(users) and len(items):
+            items = items.sort_values("id")
+            ids, factors = items["id"].to_numpy(), np.stack(items["features"].to_numpy()).astype(float)
+            n = min(k, len(ids))
+            for start in range(0, len(users), 256):
+                some = users.iloc[start:start + 256]
+                # In single precision equal factors have equal scores, whatever the rounding.
+                scores = (np.stack(some["features"].to_numpy()).astype(float) @ factors.T).astype("float32")
+                least = -np.partition(-scores, n - 1, axis=1)[:, n - 1]
+                for user, row, low in zip(some["id"], scores, least):
+                    at = np.flatnonzero(row >= low)
+                    at = at[np.argsort(-row[at], kind="stable")][:n]
+                    parts.append((np.full(n, user), ids[at], row[at]))
+        return pd.DataFrame(dict(zip(("user_id", "artist_id", "score"), map(np.concatenate, zip(*parts)))))
+
+    return best
+
+
+def recommend_from_factors(factors: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` artists with the highest score for every user, from saved factor tables.
+
+    ``factors`` has ``side`` (user or artist), ``id`` and ``features``; a score is the inner
+    product of two of them. Equal scores go to the lower artist id. Blocks of users meet
+    blocks of artists, each giving its best ``k``, and the best of these are kept.
     """
-    recs = model.recommendForAllUsers(k)
-    long = recs.select(F.col(user), F.explode("recommendations").alias("r"))
-    long = long.select(user, F.col(f"r.{item}").alias(item), F.col("r.rating").alias("score"))
-    # Re-rank within the k candidates so that equal scores go to the lower item id.
-    ranked = long.groupBy(user).agg(F.sort_array(F.collect_list(
-        F.struct((-F.col("score")).alias("_neg"), F.col(item).alias("_item"), F.col("score").alias("_s")))).alias("_l"))
-    return ranked.select(user, F.posexplode("_l").alias("_rank", "_r")).select(
-        user, (F.col("_rank") + 1).cast("int").alias("rank"), F.col("_r._item").alias(item),
-        F.col("_r._s").cast("float").alias("score"))
+    sides = {side: factors.where(F.col("side") == side).select("id", "features") for side in ("user", "artist")}
+    blocks = {side: max(1, -(-rows.count() // size)) for (side, rows), size in zip(sides.items(), (USER_BLOCK, ITEM_BLOCK))}
+    own = lambda side: F.pmod(F.xxhash64("id"), F.lit(blocks[side])).cast("int")
+    each = lambda side: F.explode(F.sequence(F.lit(0), F.lit(blocks[side] - 1)))
+    users = sides["user"].select("*", own("user").alias("ub"), each("artist").alias("ab"))
+    artists = sides["artist"].select("*", own("artist").alias("ab"), each("user").alias("ub"))
+    best = users.groupBy("ub", "ab").cogroup(artists.groupBy("ub", "ab")).applyInPandas(
+        _best_items(k), "user_id int, artist_id int, score float")
+    ranked = best.groupBy("user_id").agg(F.slice(F.array_sort(F.collect_list(
+        F.struct((-F.col("score")).alias("low"), "artist_id", "score"))), 1, k).alias("best"))
+    return ranked.select("user_id", F.posexplode("best").alias("place", "item")).select(
+        "user_id", (F.col("place") + 1).cast("int").alias("rank"), "item.artist_id", "item.score")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.parsing import parse_int32
 from tessera.operators.ranking import global_rank
 from tessera.operators.recommend import (clean_aliases, clean_artists, fit_implicit_als,
-                                         recommend_top, resolved_plays, sum_interactions)
+                                         recommend_from_factors, resolved_plays, sum_interactions)
 from tessera.session import read_table, scratch_path
 
 # Size of the distinct-listener sketch (log2 of its buckets). DataSketches HLL keeps exact
@@ -101,8 +101,12 @@ def als_implicit_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def als_recommend_top_artists(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """The ``k`` artists with the highest predicted preference for every user."""
-    return recommend_top(_model(spark, base), k)
+    """The ``k`` artists with the highest predicted preference for every user.
+
+    They are scored from the written factors of :func:`als_implicit_fit`; with factors saved
+    earlier, :func:`recommend_from_factors` gives the same without a fit.
+    """
+    return recommend_from_factors(als_implicit_fit(spark, base), k)
 
 
 def artist_totals(resolved: DataFrame, artists: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.operators.recommend import (clean_aliases, factor_table, fit_implicit_als, recommend_top,
+from tessera.operators.recommend import (clean_aliases, factor_table, fit_implicit_als, recommend_from_factors,
                                          resolved_plays, sum_interactions)
 from tessera.plans import recommend
 from tessera.session import read_table
@@ -70,7 +70,7 @@ def test_als_recovers_planted_preferences(spark):
     rows = [(u, a, 5) for u in range(40) for a in range(20) if (u < 20) == (a < 10) and (u + a) % 3]
     counts = spark.createDataFrame(rows, "user_id int, artist_id int, count long")
     model = fit_implicit_als(counts)
-    recs = recommend_top(model, 5).collect()
+    recs = recommend_from_factors(factor_table(model), 5).collect()
     for r in recs:
         assert (r["user_id"] < 20) == (r["artist_id"] < 10)
     factors = {(r["side"], r["id"]): np.array(r["features"]) for r in factor_table(model).collect()}
@@ -90,3 +90,11 @@ def test_listeners_estimate_within_five_percent(spark, sf01):
     exact = {r["artist_id"]: r["listeners"] for r in recommend.artist_play_totals(spark, sf01).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_equal_scores_go_to_the_lower_artist(spark):
+    # Made-up factors: 30 artists alike, one better and one worse for user 1.
+    rows = [("artist", i, [0.1, 0.7]) for i in range(30)] + [("artist", 40, [0.2, 0.8]), ("artist", 41, [0.0, 0.1]), ("user", 1, [0.3, 0.6])]
+    got = recommend_from_factors(spark.createDataFrame(rows, "side string, id int, features array<float>"), 10).orderBy("rank").collect()
+    assert [r["artist_id"] for r in got] == [40, *range(9)]
+    assert recommend_from_factors(spark.createDataFrame(rows[:3], "side string, id int, features array<float>")).count() == 0
