@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, functions as F
 from tessera.operators.ranking import global_rank
 
 
+# Characters by which a hash prefix grows, and rows among which the cut is found by sorting.
+PREFIX_STEP = 3
+SORTED_ROWS = 10_000
+
+
 def hash_key(id_col: str, seed: str = "0") -> F.Column:
     """Lower-case hex MD5 of ``'<seed>:<id>'``: a shuffle order that any engine reproduces."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
@@ -18,8 +23,8 @@ def shuffled_split(df: DataFrame, id_col: str, train_share: tuple[int, int] = (1
                    seed: str = "0", order: DataFrame | None = None) -> DataFrame:
     """Add ``split``: the first ``floor(n * a / b + 0.5)`` rows in hash order are 'train'.
 
-    Rows are ordered by :func:`hash_key`, ties by id, with a distributed global rank
-    (range partitioning, no single-task sort). ``order``, a table of ``(id, rank)``,
+    Rows are ordered by :func:`hash_key`, ties by id. Only the row at the cut is sought; the
+    table is neither sorted nor moved. Repeats of that row go to the same side. ``order``, a table of ``(id, rank)``,
     replaces the hash order to reproduce a split made elsewhere; rows missing from it
     come last.
     """
@@ -31,11 +36,37 @@ def shuffled_split(df: DataFrame, id_col: str, train_share: tuple[int, int] = (1
         ).drop("_given")
     else:
         keyed = df.withColumn("_hkey", hash_key(id_col, seed))
-    ranked = global_rank(keyed, [F.col("_hkey").asc(), F.col(id_col).asc()], name="_hrank")
-    n = ranked.count()
-    n_train = math.floor(n * a / b + 0.5)
-    split = F.when(F.col("_hrank") <= n_train, F.lit("train")).otherwise(F.lit("test"))
-    return ranked.withColumn("split", split).drop("_hkey", "_hrank")
+    keyed = keyed.withColumn("_hkey", F.coalesce("_hkey", F.lit("")))
+    last = _last_of_first(keyed.select("_hkey", F.col(id_col).alias("_id")), a, b)
+    if last is None:
+        return keyed.withColumn("split", F.lit("test")).drop("_hkey")
+    first = (F.col("_hkey") < last[0]) | ((F.col("_hkey") == last[0]) & F.coalesce(F.col(id_col) <= last[1], F.lit(True)))
+    return keyed.withColumn("split", F.when(first, "train").otherwise("test")).drop("_hkey")
+
+
+def _last_of_first(keys: DataFrame, a: int, b: int) -> tuple | None:
+    """(hash, id) of row number ``floor(n * a / b + 0.5)`` in that order; None if that is 0.
+
+    Rows are counted by the first characters of their hash, of which ever more are looked at
+    where the row must lie, until so few rows remain that they are sorted at once.
+    """
+    prefix, left = "", None
+    while True:
+        rows = keys.where(F.col("_hkey").startswith(prefix)) if prefix else keys
+        width = len(prefix) + PREFIX_STEP
+        counts = sorted(map(tuple, rows.groupBy(F.substring("_hkey", 1, width)).count().collect()))
+        if left is None:
+            left = math.floor(sum(n for _, n in counts) * a / b + 0.5)
+            if not left:
+                return None
+        for start, n in counts:
+            if left <= n:
+                break
+            left -= n
+        if n <= SORTED_ROWS or len(start) < width:
+            inside = rows.where(F.substring("_hkey", 1, width) == start).orderBy("_hkey", "_id").limit(left)
+            return tuple(inside.orderBy(F.desc("_hkey"), F.desc("_id")).first())
+        prefix = start
 
 
 def row_positions(df: DataFrame, order_col: str, name: str = "pos") -> DataFrame:
