@@ -26,11 +26,12 @@ def ladder_step(score: Column, lo: int, hi: int, divisor: float = 10.0) -> Colum
 
 
 def threshold_counts(scored: DataFrame, label: str, lo: int, hi: int, score: str = "score",
-                     kind: str | None = None, divisor: float = 10.0) -> DataFrame:
+                     kind: str | None = None, divisor: float = 10.0,
+                     kinds: tuple[str, ...] = ()) -> DataFrame:
     """tp, fp, fn, tn at every threshold ``i / divisor`` for ``lo <= i <= hi``.
 
     ``kind``, when given, names a column that separates independent score tables
-    (one ladder each). Output columns: [kind,] i, threshold, tp, fp, fn, tn.
+    (one ladder each) and ``kinds`` lists its values. Output columns: [kind,] i, threshold, tp, fp, fn, tn.
     """
     keys = [kind] if kind else []
     step = ladder_step(F.col(score), lo, hi, divisor).alias("_step")
@@ -38,10 +39,10 @@ def threshold_counts(scored: DataFrame, label: str, lo: int, hi: int, score: str
               .groupBy(*keys, "_step")
               .agg(F.count_if(F.col("_m")).alias("_pos"), F.count_if(~F.col("_m")).alias("_neg")))
     # The ladder itself (hi - lo + 2 rows per kind) so that empty steps still appear;
-    # it is generated from the few kinds, not joined.
+    # it is generated from the kinds, without another look at the scores.
     steps = F.explode(F.sequence(F.lit(lo - 1).cast("bigint"), F.lit(hi).cast("bigint"))).alias("_step")
     if kind:
-        ladder = counts.select(kind).distinct().select(kind, steps)
+        ladder = scored.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, kinds))).alias(kind)).select(kind, steps)
     else:
         ladder = scored.sparkSession.range(1).select(steps)
     full = (ladder.join(counts, on=[*keys, "_step"], how="left")

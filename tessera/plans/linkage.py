@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.scores import SCORE_KINDS, score_expr
-from tessera.operators.profile import profile_by_class, profile_side_by_side, rank_fields
-from tessera.operators.thresholds import best_threshold, crosstab, threshold_counts
+from tessera.operators.profile import melt, numeric_fields, profile_by_class, profile_side_by_side, rank_fields
+from tessera.operators.thresholds import best_threshold, crosstab, ladder_step, threshold_counts
 from tessera.session import read_table
 from tessera.sources.files import Parsed, parse_delimited_lines
 
@@ -104,7 +104,7 @@ def threshold_sweep(df: DataFrame, steps: tuple[int, int] = SWEEP_STEPS) -> Data
         F.struct(F.lit(k).alias("score_kind"), score_expr(k).alias("score")) for k in SCORE_KINDS
     ])).alias("s")
     long = df.select("is_match", kinds).select("is_match", "s.score_kind", "s.score")
-    table = threshold_counts(long, "is_match", steps[0], steps[1], kind="score_kind")
+    table = threshold_counts(long, "is_match", steps[0], steps[1], kind="score_kind", kinds=tuple(SCORE_KINDS))
     return table.select("score_kind", "threshold", "tp", "fp", "fn", "tn")
 
 
@@ -113,19 +113,23 @@ def linkage_threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
     return threshold_sweep(pairs(spark, base))
 
 
-def score_histogram(df: DataFrame, width: float = 0.1) -> DataFrame:
+# Beyond any bin of a score.
+_FAR = 1_000_000_000
+
+
+def score_histogram(df: DataFrame, per_unit: int = 10) -> DataFrame:
     """Matches and non-matches per score bin of every scoring rule, in one pass.
 
-    Bin ``k`` holds scores in ``[k * width, (k + 1) * width)``; ``match_share`` is the
+    Bin ``k`` holds scores in ``[k / per_unit, (k + 1) / per_unit)``, as thresholds do; ``match_share`` is the
     share of matches in the bin. Shows where each rule separates the classes.
     """
     kinds = F.explode(F.array(*[
         F.struct(F.lit(k).alias("score_kind"), score_expr(k).alias("score")) for k in SCORE_KINDS
     ])).alias("s")
     long = df.select("is_match", kinds).select("is_match", "s.score_kind", "s.score")
-    binned = long.groupBy("score_kind", F.floor(F.col("score") / F.lit(width)).cast("int").alias("bin")).agg(
+    binned = long.groupBy("score_kind", ladder_step(F.col("score"), -_FAR, _FAR, per_unit).cast("int").alias("bin")).agg(
         F.count_if(F.col("is_match")).alias("matches"), F.count_if(~F.col("is_match")).alias("misses"))
-    return binned.select("score_kind", "bin", (F.col("bin") * F.lit(width)).alias("bin_lo"), "matches", "misses",
+    return binned.select("score_kind", "bin", (F.col("bin") / F.lit(float(per_unit))).alias("bin_lo"), "matches", "misses",
                          (F.col("matches") / (F.col("matches") + F.col("misses"))).alias("match_share"))
 
 
@@ -150,13 +154,15 @@ def linkage_pairs_ingest_files(spark: SparkSession, path: str) -> DataFrame:
     return read_pair_files(spark, path).rows
 
 
-# Spark SQL of the field ranking over the two class profiles registered as views:
-# fields ordered by how much more their values agree for matches.
-FIELD_RANKING_OVER_VIEWS = """
-SELECT a.field, a.count + b.count AS total, a.mean - b.mean AS delta
-FROM match_profile a INNER JOIN miss_profile b ON a.field = b.field
-WHERE a.field NOT IN ('id_1', 'id_2')
-ORDER BY delta DESC, total DESC, a.field
+# How much more the values of each comparison field agree for matches, over a view with one
+# row for each pair and field.
+FIELD_AGREEMENT = """
+SELECT field,
+       count(value) AS total,
+       avg(CASE WHEN is_match THEN value END) - avg(CASE WHEN NOT is_match THEN value END) AS delta
+FROM comparisons
+GROUP BY field
+ORDER BY delta DESC, total DESC, field
 """
 
 
@@ -168,10 +174,10 @@ def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, base: str) -> DataFrame:
-    """Field ranking written as SQL over the match and non-match profiles."""
-    prof = class_profile(pairs(spark, base))
-    return sql_over(spark, FIELD_RANKING_OVER_VIEWS,
-                    match_profile=prof.where(F.col("is_match")), miss_profile=prof.where(~F.col("is_match")))
+    """Field ranking written as SQL over all field comparisons, in one grouping."""
+    table = pairs(spark, base)
+    long = melt(table, ["is_match"], numeric_fields(table, ("id_1", "id_2", "is_match")), value="value")
+    return sql_over(spark, FIELD_AGREEMENT, comparisons=long)
 
 
 # Expected-result SQL (DuckDB dialect) over a view ``linkage_pairs``, used by the tests.
@@ -222,12 +228,10 @@ FROM t JOIN s ON s.score_kind = t.score_kind
 GROUP BY t.score_kind, t.threshold
 """
 
-FIELD_RANKING_SQL = f"""
-WITH p AS ({CLASS_PROFILE_SQL})
-SELECT a.field, a.count + b.count AS total, a.mean - b.mean AS delta
-FROM p a JOIN p b ON a.field = b.field AND a.is_match AND NOT b.is_match
-WHERE a.field NOT IN ('id_1', 'id_2')
-"""
+_FIELDS = ("cmp_fname_c1", "cmp_fname_c2", "cmp_lname_c1", "cmp_lname_c2", "cmp_sex", "cmp_bd", "cmp_bm", "cmp_by", "cmp_plz")
+FIELD_RANKING_SQL = " UNION ALL ".join(
+    f"SELECT '{x}' AS field, count({x}) AS total, avg({x}) FILTER (is_match) - avg({x}) FILTER (NOT is_match) AS delta "
+    "FROM linkage_pairs" for x in _FIELDS)
 
 _BASE_SCORE = ("coalesce(cmp_lname_c1, 0) + coalesce(cmp_plz, 0)::DOUBLE + coalesce(cmp_by, 0)::DOUBLE"
                " + coalesce(cmp_bd, 0)::DOUBLE + coalesce(cmp_bm, 0)::DOUBLE")
@@ -283,7 +287,7 @@ SCORE_HISTOGRAM_SQL = f"""
 WITH s AS (SELECT 'additive' AS score_kind, score, is_match FROM ({ADDITIVE_SCORE_SQL})
   UNION ALL SELECT 'sex_penalty', score, is_match FROM ({SEX_PENALTY_SQL})
   UNION ALL SELECT 'name_bonus', score, is_match FROM ({NAME_BONUS_SQL})),
-b AS (SELECT score_kind, floor(score / 0.1::DOUBLE)::INTEGER AS bin, count(*) FILTER (WHERE is_match)::BIGINT AS matches,
+b AS (SELECT score_kind, (SELECT max(i) FROM range(-20, 80) r(i) WHERE i / 10e0 <= score)::INTEGER AS bin, count(*) FILTER (WHERE is_match)::BIGINT AS matches,
         count(*) FILTER (WHERE NOT is_match)::BIGINT AS misses FROM s GROUP BY ALL)
-SELECT score_kind, bin, bin * 0.1::DOUBLE AS bin_lo, matches, misses, matches / (matches + misses) AS match_share FROM b
+SELECT score_kind, bin, bin / 10e0 AS bin_lo, matches, misses, matches / (matches + misses) AS match_share FROM b
 """
