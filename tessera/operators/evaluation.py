@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 
 def error_rate(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
-               by: tuple[str, ...] = ()) -> DataFrame:
-    """``n_test``, ``n_wrong`` (a null prediction is wrong) and ``error_rate`` per group."""
+               by: tuple[str, ...] = (), by_values: list | None = None) -> DataFrame:
+    """``n_test``, ``n_wrong`` (a null prediction is wrong) and ``error_rate`` per group.
+
+    With ``by_values`` each of these groups has a row, also without any test row; its
+    error rate is then null.
+    """
     wrong = F.count_if(~F.col(predicted).eqNullSafe(F.col(actual)))
     agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_test"), wrong.alias("n_wrong"))
+    if by_values:
+        groups = _expand(df.sparkSession.range(1), by, by_values).drop("id")
+        agg = groups.join(agg, list(by), "left").fillna(0, ["n_test", "n_wrong"])
     return agg.withColumn("error_rate", F.try_divide(F.col("n_wrong").cast("double"), F.col("n_test")))
 
 

@@ -63,9 +63,10 @@ def _l2_screened(queries: np.ndarray, cand: np.ndarray) -> tuple[np.ndarray, np.
         low = est.min(axis=1)
         tol = 2e-10 * (qn + cmax) + 1e-12
         for k in range(len(qs)):
-            near = np.flatnonzero(est[k] <= low[k] + tol[k])
+            near = np.flatnonzero(~(est[k] > low[k] + tol[k]))  # without a finite estimate: all
             diff = cand[near] - qs[k]
             d = np.einsum("ij,ij->i", diff, diff)
+            d[np.isnan(d)] = np.inf  # infinite values apart from each other
             at = int(np.argmin(d))  # first minimum: candidates are sorted by id
             best_at[start + k], best_d[start + k] = near[at], d[at]
     return best_at, best_d
@@ -76,6 +77,7 @@ def _l1_direct(queries: np.ndarray, cand: np.ndarray) -> tuple[np.ndarray, np.nd
     best_d = np.empty(len(queries), dtype=np.float64)
     for k, q in enumerate(queries):
         d = np.abs(cand - q).sum(axis=1)
+        d[np.isnan(d)] = np.inf
         at = int(np.argmin(d))  # first minimum: candidates are sorted by id
         best_at[k], best_d[k] = at, d[at]
     return best_at, best_d

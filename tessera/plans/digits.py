@@ -137,7 +137,7 @@ def centroid_classifier_error(rows: DataFrame) -> DataFrame:
     long = pred.select("image_id", "actual", F.inline(F.array(
         F.struct(F.lit("l2").alias("metric"), F.col("b2.centroid_label").alias("predicted")),
         F.struct(F.lit("l1").alias("metric"), F.col("b1.centroid_label").alias("predicted")))))
-    return error_rate(long, by=("metric",)).select("metric", "n_test", "n_wrong", "error_rate")
+    return error_rate(long, by=("metric",), by_values=list(METRICS)).select("metric", "n_test", "n_wrong", "error_rate")
 
 
 def digits_centroid_error(spark: SparkSession, base: str) -> DataFrame:
@@ -198,7 +198,7 @@ def written_predictions(spark: SparkSession, base: str) -> DataFrame:
 def digits_nn_error(spark: SparkSession, base: str) -> DataFrame:
     """Whole digit job: validate, set aside, classify, write predictions, report error rates."""
     pred = _long(written_predictions(spark, base))
-    return error_rate(pred, by=("metric",)).select("metric", "n_test", "n_wrong", "error_rate")
+    return error_rate(pred, by=("metric",), by_values=list(METRICS)).select("metric", "n_test", "n_wrong", "error_rate")
 
 
 def digits_nn_confusion(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.messages import parse_inferred, parse_listens, quarantine, schema_profile
 from tessera.session import read_table
@@ -23,10 +23,9 @@ def messages_schema_profile(spark: SparkSession, base: str) -> DataFrame:
     return schema_profile(read_table(spark, base, "messages"))
 
 
-def messages_parse_inferred(spark: SparkSession, base: str, topic: str = "listens") -> DataFrame:
-    """Listen values turned into columns through a schema inferred from all of them."""
-    msgs = read_table(spark, base, "messages").where(F.col("topic") == topic)
-    return parse_inferred(msgs)
+def messages_parse_inferred(spark: SparkSession, base: str) -> DataFrame:
+    """Message values of all topics turned into columns through a schema inferred from them."""
+    return parse_inferred(read_table(spark, base, "messages"))
 
 
 # Expected-result SQL (DuckDB dialect) for the tests.

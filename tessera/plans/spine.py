@@ -30,7 +30,7 @@ def load_labels(exams: DataFrame) -> tuple[DataFrame, DataFrame]:
     upper-cased; a null or unknown one is set aside with the row.
     """
     positioned = row_positions(exams, "exam_id")
-    name = F.upper(F.trim(F.col("diagnosis")))
+    name = F.upper(F.btrim("diagnosis", F.lit(" \t\n\x0b\x0c\r")))
     code = (F.array_position(F.array(*[F.lit(n) for n in CLASS_NAMES]), name) - 1).cast("int")
     staged = positioned.select("exam_id", "pos", F.array(*MEASUREMENTS).alias("features"),
                                F.when(code >= 0, code).alias("label"), name.alias("label_name"), "diagnosis")
@@ -120,7 +120,7 @@ def spine_nn_confusion(spark: SparkSession, base: str) -> DataFrame:
 def spine_nn_error(spark: SparkSession, base: str) -> DataFrame:
     """Error rate of the nearest-neighbour classifier per metric."""
     pred = predictions(_split(spark, base))
-    return error_rate(pred, by=("metric",)).select("metric", "n_test", "n_wrong", "error_rate")
+    return error_rate(pred, by=("metric",), by_values=list(METRICS)).select("metric", "n_test", "n_wrong", "error_rate")
 
 
 def spine_class_outcomes(spark: SparkSession, base: str) -> DataFrame:

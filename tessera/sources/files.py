@@ -20,6 +20,9 @@ class Parsed:
     rejected: DataFrame
 
 
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^(?i)(nan|[+-]?inf(inity)?)$"
+
+
 def _typed(token: Column, dtype: str) -> Column:
     if dtype in ("int", "bigint"):
         from tessera.functions.parsing import parse_int32, parse_int64
@@ -28,7 +31,9 @@ def _typed(token: Column, dtype: str) -> Column:
     if dtype == "boolean":
         low = F.lower(F.trim(token))
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
-    return F.trim(token).try_cast(dtype)
+    token = F.trim(token)
+    # The cast alone would also take suffixes and hexadecimal digits, as in 1.5d or 0x1p3.
+    return F.when(token.rlike(_DECIMAL), token.try_cast(dtype)) if dtype in ("double", "float") else token.try_cast(dtype)
 
 
 def parse_delimited_lines(lines: DataFrame, columns: list[tuple[str, str]], sep: str = ",",
