@@ -31,10 +31,6 @@ BLOCK_BYTES = 128 * 1024 * 1024
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 256, 1_000_000
 # Bytes of the estimated-distance matrix screened at once.
 SCREEN_BYTES = 64 * 1024 * 1024
-# Cell pruning is chosen automatically for narrow vectors once the brute-force work
-# (queries x candidates) is large enough to repay its extra passes.
-PRUNE_MAX_WIDTH = 16
-PRUNE_MIN_PAIRS = 50_000_000
 
 
 def block_rows(width: int) -> int:
@@ -139,16 +135,14 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "
                       id_col: str = "id", vec_col: str = "features",
                       query_block_rows: int | None = None,
                       candidate_block_rows: int | None = None,
-                      prune: bool | None = None) -> DataFrame:
+                      prune: bool = False) -> DataFrame:
     """``(id, nn_id, distance)``: the closest candidate of every query.
 
     ``metric`` is ``l2`` (Euclidean; ranked on the squared distance) or ``l1``
     (city-block). Vectors must be valid (same width, no null or NaN). Queries with no
     candidate get no row. Block sizes default to :func:`block_rows` of the vector width.
-    ``prune`` chooses the cell-pruned search of
-    :func:`nearest_neighbors_pruned` (same answer); by default it is used for vectors of
-    at most ``PRUNE_MAX_WIDTH`` values once queries x candidates reaches
-    ``PRUNE_MIN_PAIRS``.
+    ``prune`` takes the search of :func:`nearest_neighbors_pruned`, which gives the same
+    answer and skips most of the work for narrow vectors.
     """
     spark = queries.sparkSession
     q, c = _inputs(queries, candidates, metric, id_col, vec_col)
@@ -158,8 +152,6 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "
     width = c.select(F.size("cv")).first()[0]
     query_block_rows = query_block_rows or block_rows(width)
     candidate_block_rows = candidate_block_rows or block_rows(width)
-    if prune is None:
-        prune = nq * nc >= PRUNE_MIN_PAIRS and width <= PRUNE_MAX_WIDTH
     if prune:
         return nearest_neighbors_pruned(queries, candidates, metric, id_col, vec_col,
                                         query_block_rows=query_block_rows,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.functions.parsing import parse_int32
 from tessera.functions.scores import SCORE_KINDS, score_expr
 from tessera.operators.profile import melt, numeric_fields, profile_by_class, profile_side_by_side, rank_fields
 from tessera.operators.thresholds import best_threshold, crosstab, ladder_step, threshold_counts
@@ -154,6 +155,19 @@ def linkage_pairs_ingest_files(spark: SparkSession, path: str) -> DataFrame:
     return read_pair_files(spark, path).rows
 
 
+def pair_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of pair files that break the pair schema: ``id_1``, ``id_2``, ``bad_field``, ``line``.
+
+    Where a line has too few fields, the first missing one is at fault.
+    """
+    names = F.array(*(F.lit(name) for name, _ in PAIR_COLUMNS))
+    fields = F.split("line", ",", -1)
+    missing = F.get(names, F.least(F.size(fields), F.lit(len(PAIR_COLUMNS) - 1)))
+    at_fault = F.when(F.col("reason") == "field_count", missing).otherwise(F.regexp_replace("reason", "^(bad|missing)_", ""))
+    return read_pair_files(spark, path).rejected.select(
+        parse_int32(F.get(fields, 0)).alias("id_1"), parse_int32(F.get(fields, 1)).alias("id_2"), at_fault.alias("bad_field"), "line")
+
+
 # How much more the values of each comparison field agree for matches, over a view with one
 # row for each pair and field.
 FIELD_AGREEMENT = """

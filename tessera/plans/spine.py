@@ -56,6 +56,12 @@ def spine_load_labels(spark: SparkSession, base: str) -> DataFrame:
     return rows
 
 
+def spine_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Exams left out of classification, with their diagnosis as given and why."""
+    _, rejected = load_labels(read_table(spark, base, "spine_exams"))
+    return rejected.select("exam_id", "diagnosis", F.when(F.col("diagnosis").isNull(), "null").otherwise("unknown").alias("reason"))
+
+
 def spine_split_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Training or test set of every exam by fixed ranges of the file order."""
     return _split(spark, base).select("exam_id", "pos", "split")
@@ -77,7 +83,7 @@ def nearest(split: DataFrame, metric: str) -> DataFrame:
     """Exact nearest training exam of every test exam under ``metric``."""
     test = split.where(F.col("split") == "test")
     train = split.where(F.col("split") == "train")
-    return nearest_neighbors(test, train, metric, id_col="exam_id")
+    return nearest_neighbors(test, train, metric, id_col="exam_id", prune=True)
 
 
 def spine_nearest_l2(spark: SparkSession, base: str) -> DataFrame:

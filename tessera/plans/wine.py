@@ -398,6 +398,26 @@ def wine_confidence_ellipses(spark: SparkSession, base: str) -> DataFrame:
     return confidence_ellipses(samples, FEATURES[PLOT_PAIR[0]], FEATURES[PLOT_PAIR[1]])
 
 
+def wine_ellipse_outline(spark: SparkSession, base: str, points: int = 100) -> DataFrame:
+    """Points on the outline of each cultivar's confidence ellipse, ready to draw."""
+    t = 2 * math.pi * F.col("k") / points
+    along, across = F.col("major") * F.cos(t), F.col("minor") * F.sin(t)
+    turn = F.col("angle")
+    return wine_confidence_ellipses(spark, base).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).select(
+        LABEL, "k", (F.col("cx") + along * F.cos(turn) - across * F.sin(turn)).alias("x"),
+        (F.col("cy") + along * F.sin(turn) + across * F.cos(turn)).alias("y"))
+
+
+def wine_text_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Lines that :func:`read_wine_text` sets aside: ``pos``, ``line`` and ``reason``.
+
+    The reason is ``field_count`` or, for an empty or unparsable field, ``bad_value``.
+    """
+    counted = F.col("reason") == "field_count"
+    return read_wine_text(spark, path).rejected.select(
+        "pos", "line", F.when(counted, "field_count").otherwise("bad_value").alias("reason"))
+
+
 def read_wine_text(spark: SparkSession, path: str) -> Parsed:
     """Headerless comma-separated analyses, label first, into ``(pos, label, features)``.
 
