@@ -8,7 +8,7 @@ bounded number of vectors however large the tables are. Euclidean candidates are
 screened with a matrix product and the shortlist is measured directly, city-block
 distances are measured directly, so answers are exact and ties are decided on the true
 values: ties go to the lowest candidate id. For narrow vectors, slabs of candidates
-whose bounds exclude them are skipped (:func:`nearest_neighbors_pruned`).
+whose bounds exclude them can be skipped.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.functions.vectors import l1, squared_l2
+from tessera.session import written
 
 METRICS = ("l2", "l1")
 
@@ -79,185 +80,171 @@ def _l1_direct(queries: np.ndarray, cand: np.ndarray) -> tuple[np.ndarray, np.nd
     return best_at, best_d
 
 
-def _block_winners(metric: str):
+def _block_winners(metrics: tuple[str, ...]):
+    search = {"l2": _l2_screened, "l1": _l1_direct}
+
     def best(key, qs: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
         if qs.empty or cs.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "cid": pd.Series([], dtype="int64"),
-                                 "d": pd.Series([], dtype="float64")})
+            return pd.DataFrame({name: [] for name in ("m", "qid", "cid", "d", "cl")})
         cs = cs.sort_values("cid", kind="stable")
         cand = np.stack(cs["cv"].to_numpy()).astype(np.float64, copy=False)
-        cids = cs["cid"].to_numpy(dtype=np.int64)
         queries = np.stack(qs["qv"].to_numpy()).astype(np.float64, copy=False)
-        at, d = _l2_screened(queries, cand) if metric == "l2" else _l1_direct(queries, cand)
-        return pd.DataFrame({"qid": qs["qid"].to_numpy(dtype=np.int64), "cid": cids[at], "d": d})
+        found = []
+        for metric in metrics:
+            at, d = search[metric](queries, cand)
+            found.append(pd.DataFrame({"m": METRICS.index(metric), "qid": qs["qid"].to_numpy(), "cid": cs["cid"].to_numpy()[at],
+                                       "d": d, "cl": cs["cl"].to_numpy()[at]}))
+        return pd.concat(found)
     return best
 
 
-def _blocks(n: int, rows: int) -> int:
-    return max(1, math.ceil(n / rows))
-
+def _block_search(q: DataFrame, c: DataFrame, metrics: tuple[str, ...], keys: list[str],
+                  n_qb: Column, n_cb: Column) -> DataFrame:
+    """Best candidate per query, metric and block pair: ``(m, qid, cid, d, cl)``.
 
-def _block_search(q: DataFrame, c: DataFrame, metric: str, keys: list[str], n_qb: int, n_cb: int) -> DataFrame:
-    """Best candidate per query and block pair: ``(qid, cid, d)``, d squared for l2.
+    ``m`` is the metric's place in METRICS; ``d`` is squared for l2.
 
-    ``q`` has ``qid, qv`` and ``c`` has ``cid, cv``, both with the ``keys`` columns; only
+    ``q`` has ``qid, qv`` and ``c`` has ``cid, cv, cl``, both with the ``keys`` columns; only
     rows with equal keys are compared. Within a key, queries are hashed into ``n_qb``
     blocks and candidates into ``n_cb`` blocks, and every block pair meets in one task.
     """
-    qb = F.pmod(F.xxhash64("qid"), F.lit(n_qb)).cast("int")
-    cb = F.pmod(F.xxhash64("cid"), F.lit(n_cb)).cast("int")
-    q_rep = q.select(*keys, qb.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))).alias("cb"), "qid", "qv")
-    c_rep = c.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb"), cb.alias("cb"), "cid", "cv")
+    own = lambda name, n: F.pmod(F.xxhash64(name), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    q_rep = q.select(*keys, own("qid", n_qb).alias("qb"), each(n_cb).alias("cb"), "qid", "qv")
+    c_rep = c.select(*keys, each(n_qb).alias("qb"), own("cid", n_cb).alias("cb"), "cid", "cv", "cl")
     group = [*keys, "qb", "cb"]
-    return (q_rep.groupBy(*group).cogroup(c_rep.groupBy(*group))
-            .applyInPandas(_block_winners(metric), "qid bigint, cid bigint, d double"))
-
-
-def _finish(winners: DataFrame, metric: str, id_col: str) -> DataFrame:
-    best = winners.groupBy("qid").agg(F.min(F.struct("d", "cid")).alias("b"))
-    dist = F.sqrt("b.d") if metric == "l2" else F.col("b.d")
-    return best.select(F.col("qid").alias(id_col), F.col("b.cid").alias("nn_id"), dist.alias("distance"))
-
-
-def _inputs(queries: DataFrame, candidates: DataFrame, metric: str, id_col: str, vec_col: str):
-    if metric not in METRICS:
-        raise ValueError(f"metric must be one of {METRICS}")
-    q = queries.select(F.col(id_col).cast("bigint").alias("qid"), F.col(vec_col).alias("qv"))
-    c = candidates.select(F.col(id_col).cast("bigint").alias("cid"), F.col(vec_col).alias("cv"))
-    return q, c
-
-
-def _empty(spark, id_col: str) -> DataFrame:
-    return spark.createDataFrame([], f"{id_col} bigint, nn_id bigint, distance double")
-
-
-def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "l2",
-                      id_col: str = "id", vec_col: str = "features",
-                      query_block_rows: int | None = None,
-                      candidate_block_rows: int | None = None,
-                      prune: bool = False) -> DataFrame:
-    """``(id, nn_id, distance)``: the closest candidate of every query.
-
-    ``metric`` is ``l2`` (Euclidean; ranked on the squared distance) or ``l1``
-    (city-block). Vectors must be valid (same width, no null or NaN). Queries with no
-    candidate get no row. Block sizes default to :func:`block_rows` of the vector width.
-    ``prune`` takes the search of :func:`nearest_neighbors_pruned`, which gives the same
-    answer and skips most of the work for narrow vectors.
+    label_type = c.schema["cl"].dataType.simpleString()
+    return (q_rep.groupBy(*group).cogroup(c_rep.groupBy(*group)).applyInPandas(
+        _block_winners(metrics), f"m int, qid bigint, cid bigint, d double, cl {label_type}"))
+
+
+def _finish(winners: DataFrame, id_col: str) -> DataFrame:
+    best = winners.groupBy("m", "qid").agg(F.min(F.struct("d", "cid", "cl")).alias("b"))
+    metric = F.array(*map(F.lit, METRICS))[F.col("m")]
+    dist = F.when(metric == "l2", F.sqrt("b.d")).otherwise(F.col("b.d"))
+    return best.select(metric.alias("metric"), F.col("qid").alias(id_col), F.col("b.cid").alias("nn_id"), dist.alias("distance"),
+                       F.col("b.cl").alias("nn_label"))
+
+
+def nearest_by_metrics(queries: DataFrame, candidates: DataFrame, metrics: tuple[str, ...] = METRICS,
+                       id_col: str = "id", vec_col: str = "features", label: str | None = None,
+                       query_block_rows: int | None = None, candidate_block_rows: int | None = None,
+                       prune: bool = False, cells: int = 16, bound: str = "box") -> DataFrame:
+    """``(metric, id, nn_id, distance, nn_label)``: the closest candidate of every query, per metric.
+
+    ``metrics`` holds ``l2`` (Euclidean; ranked on the squared distance) and ``l1``
+    (city-block); vectors are shuffled once for all of them. ``label`` names a column of the
+    candidates that the winner brings along (null without it). Vectors must be valid (same
+    width, no null or NaN). Queries with no candidate get no row. Block sizes default to
+    :func:`block_rows` of the vector width.
+
+    ``prune`` gives the same answer and skips most of the work for narrow vectors.
+    Candidates are cut into about ``cells`` slabs along their widest dimension. Each query is
+    first searched in its own slab, which gives an upper bound; then only slabs whose lower
+    bound is at or below it are searched. ``bound`` is ``box`` (the distance to the slab's
+    bounding box) or ``ball`` (distance to its centre minus its radius). Bounds never exclude
+    a tie. A slab that holds most of the rows is cut into as many more blocks. Beyond a few
+    dozen dimensions almost no slab is skipped.
     """
-    spark = queries.sparkSession
-    q, c = _inputs(queries, candidates, metric, id_col, vec_col)
-    nq, nc = q.count(), c.count()
-    if nq == 0 or nc == 0:
-        return _empty(spark, id_col)
-    width = c.select(F.size("cv")).first()[0]
-    query_block_rows = query_block_rows or block_rows(width)
-    candidate_block_rows = candidate_block_rows or block_rows(width)
-    if prune:
-        return nearest_neighbors_pruned(queries, candidates, metric, id_col, vec_col,
-                                        query_block_rows=query_block_rows,
-                                        candidate_block_rows=candidate_block_rows)
-    n_cb = _blocks(nc, candidate_block_rows)
-    n_qb = _blocks(nq, query_block_rows)
+    if not set(metrics) <= set(METRICS):
+        raise ValueError(f"metrics must be among {METRICS}")
+    if bound not in ("box", "ball"):
+        raise ValueError("bound must be box or ball")
+    q = queries.select(F.col(id_col).cast("bigint").alias("qid"), F.col(vec_col).alias("qv"))
+    c = candidates.select(F.col(id_col).cast("bigint").alias("cid"), F.col(vec_col).alias("cv"),
+                          (F.col(label) if label else F.lit(None).cast("int")).alias("cl"))
+    metrics = tuple(metrics)
+    nc, width = c.agg(F.count("*"), F.max(F.size("cv"))).first()
+    rows = block_rows(width or 1)
+    query_rows, candidate_rows = query_block_rows or rows, candidate_block_rows or rows
+    if prune and nc:
+        return _finish(_pruned_search(q, c, metrics, cells, bound, query_rows, candidate_rows), id_col)
+    nq = q.count()
+    n_qb, n_cb = max(1, math.ceil(nq / query_rows)), max(1, math.ceil(nc / candidate_rows))
     # Spread small inputs over the cluster too: at least one block pair per core.
-    cores = spark.sparkContext.defaultParallelism
+    cores = queries.sparkSession.sparkContext.defaultParallelism
     if n_qb * n_cb < cores:
         n_qb = max(n_qb, min(nq, math.ceil(cores / n_cb)))
-    return _finish(_block_search(q, c, metric, [], n_qb, n_cb), metric, id_col)
+    return _finish(_block_search(q, c, metrics, [], F.lit(n_qb), F.lit(n_cb)), id_col)
 
 
-def _cell_expr(v: F.Column, cuts: list[float]) -> F.Column:
-    """Slab number of a value: how many cut points lie at or below it."""
-    expr = F.lit(0)
-    for cut in cuts:
-        expr = expr + (v >= F.lit(float(cut))).cast("int")
-    return expr
+def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "l2", id_col: str = "id",
+                      vec_col: str = "features", **options) -> DataFrame:
+    """``(id, nn_id, distance)`` under one metric; see :func:`nearest_by_metrics`."""
+    return nearest_by_metrics(queries, candidates, (metric,), id_col, vec_col, **options).select(
+        id_col, "nn_id", "distance")
 
 
-def nearest_neighbors_pruned(queries: DataFrame, candidates: DataFrame, metric: str = "l2",
-                             id_col: str = "id", vec_col: str = "features", cells: int = 16,
-                             bound: str = "box", query_block_rows: int | None = None,
-                             candidate_block_rows: int | None = None) -> DataFrame:
-    """Same answer as :func:`nearest_neighbors`, skipping cells that cannot hold the winner.
+def _blocks_by_cell(df: DataFrame, n_cells: int, rows: int) -> Column:
+    """Number of blocks for the row's slab, from the true number of rows in each slab."""
+    sizes = dict(df.groupBy("cell").count().collect())
+    return F.array(*[F.lit(max(1, math.ceil(sizes.get(k, 0) / rows))) for k in range(n_cells)])[F.col("cell")]
 
-    Candidates are cut into ``cells`` equal-count slabs along their widest dimension.
-    Each query is first searched in its own slab, which gives an upper bound; then only
-    slabs whose lower bound is at or below it are searched. ``bound`` is ``box`` (the
-    distance to the slab's bounding box) or ``ball`` (distance to its centre minus its
-    radius). Bounds never exclude a tie, so the answer is exact. Pays off in low
-    dimensions; beyond a few dozen dimensions almost no slab is skipped.
-    """
-    if bound not in ("box", "ball"):
-        raise ValueError("bound must be box or ball")
-    spark = queries.sparkSession
-    q, c = _inputs(queries, candidates, metric, id_col, vec_col)
-    nq, nc = q.count(), c.count()
-    if nq == 0 or nc == 0:
-        return _empty(spark, id_col)
+
+def _distances(diff: np.ndarray, metric: str) -> np.ndarray:
+    """Length of the differences along the last axis, squared for l2."""
+    return np.square(diff).sum(axis=-1) if metric == "l2" else np.abs(diff).sum(axis=-1)
+
+
+def _pruned_search(q: DataFrame, c: DataFrame, metrics: tuple[str, ...], cells: int, bound: str,
+                   query_rows: int, candidate_rows: int) -> DataFrame:
+    """Winners among slabs that can hold them; see :func:`nearest_by_metrics`."""
     spread = (c.select(F.posexplode("cv").alias("p", "x")).groupBy("p")
               .agg(F.var_pop("x").alias("v")).orderBy(F.col("v").desc(), "p").first())
     dim = int(spread["p"])
     probs = [k / cells for k in range(1, cells)]
     cuts = sorted(set(c.select(F.col("cv")[dim].alias("s")).approxQuantile("s", probs, 0.001)))
-    c2 = c.withColumn("cell", _cell_expr(F.col("cv")[dim], cuts))
-    q2 = q.withColumn("cell", _cell_expr(F.col("qv")[dim], cuts))
     n_cells = len(cuts) + 1
-    vec_width = c.select(F.size("cv")).first()[0]
-    query_block_rows = query_block_rows or block_rows(vec_width)
-    candidate_block_rows = candidate_block_rows or block_rows(vec_width)
-    n_cb = _blocks(math.ceil(nc / n_cells), candidate_block_rows)
-    n_qb = _blocks(math.ceil(nq / n_cells), query_block_rows)
-    own = _block_search(q2, c2, metric, ["cell"], n_qb, n_cb)
-    own_best = own.groupBy("qid").agg(F.min("d").alias("ub"))
-
-    # Cell summaries: (cells x width) numbers, gathered after a size check.
-    per = c2.select("cell", F.posexplode("cv").alias("p", "x")).groupBy("cell", "p")
-    rows = per.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mu")).collect()
-    width = max(int(r["p"]) for r in rows) + 1
-    lo = np.full((n_cells, width), np.inf)
-    hi = np.full((n_cells, width), -np.inf)
-    mu = np.zeros((n_cells, width))
+    # The slab of a value is the number of cuts at or below it.
+    slab = lambda v: sum(((v >= F.lit(float(cut))).cast("int") for cut in cuts), F.lit(0))
+    q, c = q.withColumn("cell", slab(F.col("qv")[dim])), c.withColumn("cell", slab(F.col("cv")[dim]))
+    n_cb = _blocks_by_cell(c, n_cells, candidate_rows)
+    own = written(_block_search(q, c, metrics, ["cell"], _blocks_by_cell(q, n_cells, query_rows), n_cb), "nearest-own")
+    limits = own.groupBy("qid").agg(*[F.min(F.when(F.col("m") == METRICS.index(m), F.col("d"))).alias(m) for m in metrics])
+
+    # Slab summaries are slabs x width numbers, whatever the number of rows.
+    rows = (c.select("cell", F.posexplode("cv").alias("p", "x")).groupBy("cell", "p")
+            .agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mu")).collect())
+    lo, hi, mu = np.zeros((3, n_cells, max(r["p"] for r in rows) + 1))
     present = np.zeros(n_cells, dtype=bool)
     for r in rows:
-        lo[r["cell"], r["p"]], hi[r["cell"], r["p"]], mu[r["cell"], r["p"]] = r["lo"], r["hi"], r["mu"]
-        present[r["cell"]] = True
-    radius = np.zeros(n_cells)
+        at = r["cell"], r["p"]
+        lo[at], hi[at], mu[at], present[r["cell"]] = r["lo"], r["hi"], r["mu"], True
+    radius = {m: np.zeros(n_cells) for m in metrics}
     if bound == "ball":
-        centres = mu
-
-        def dist_to_centre(batches):
+        def to_centre(batches):
             for pdf in batches:
-                x = np.stack(pdf["cv"].to_numpy()).astype(np.float64)
-                diff = x - centres[pdf["cell"].to_numpy()]
-                d = np.sqrt(np.einsum("ij,ij->i", diff, diff)) if metric == "l2" else np.abs(diff).sum(axis=1)
-                yield pd.DataFrame({"cell": pdf["cell"].to_numpy(), "r": d})
-        for r in (c2.select("cell", "cv").mapInPandas(dist_to_centre, "cell int, r double")
-                  .groupBy("cell").agg(F.max("r").alias("r")).collect()):
-            radius[r["cell"]] = r["r"]
-
-    def candidate_cells(batches):
+                diff = np.stack(pdf["cv"].to_numpy()).astype(np.float64) - mu[pdf["cell"].to_numpy()]
+                yield pd.DataFrame({"cell": pdf["cell"].to_numpy(), **{m: _distances(diff, m) for m in metrics}})
+        far = c.select("cell", "cv").mapInPandas(to_centre, ", ".join(["cell int", *[f"{m} double" for m in metrics]]))
+        for r in far.groupBy("cell").agg(*[F.max(m).alias(m) for m in metrics]).collect():
+            for m in metrics:
+                radius[m][r["cell"]] = math.sqrt(r[m]) if m == "l2" else r[m]
+
+    def other_cells(batches):
         for pdf in batches:
-            x = np.stack(pdf["qv"].to_numpy()).astype(np.float64)
-            ub = pdf["ub"].to_numpy(dtype=np.float64)
-            ub = np.where(np.isnan(ub), np.inf, ub)
-            if bound == "box":
-                gap = np.maximum(np.maximum(lo[None, :, :] - x[:, None, :], x[:, None, :] - hi[None, :, :]), 0.0)
-                lb = np.einsum("ijk,ijk->ij", gap, gap) if metric == "l2" else gap.sum(axis=2)
-            else:
-                diff = x[:, None, :] - mu[None, :, :]
-                dc = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) if metric == "l2" else np.abs(diff).sum(axis=2)
-                lbd = np.maximum(dc - radius[None, :], 0.0)
-                lb = lbd * lbd if metric == "l2" else lbd
-            # A small slack keeps rounding in the bound from ever excluding a tie.
-            ok = (lb <= ub[:, None] * (1 + 1e-9) + 1e-9) & present[None, :]
+            x = np.stack(pdf["qv"].to_numpy()).astype(np.float64)[:, None, :]
+            ok = np.zeros((len(pdf), n_cells), dtype=bool)
+            for m in metrics:
+                if bound == "box":
+                    low = _distances(np.maximum(np.maximum(lo - x, x - hi), 0.0), m)
+                else:
+                    centre = _distances(x - mu, m)
+                    low = np.maximum((np.sqrt(centre) if m == "l2" else centre) - radius[m], 0.0)
+                    low = np.square(low) if m == "l2" else low
+                limit = pdf[m].to_numpy(dtype=np.float64)[:, None]
+                # A small slack keeps rounding from excluding a tie; an unknown bound excludes nothing.
+                ok |= ~(low > limit * (1 + 1e-9) + 1e-9)
+            ok &= present
             ok[np.arange(len(pdf)), pdf["cell"].to_numpy()] = False
             qi, ci = np.nonzero(ok)
             yield pd.DataFrame({"qid": pdf["qid"].to_numpy()[qi], "qv": pdf["qv"].to_numpy()[qi],
                                 "cell": ci.astype(np.int32)})
 
-    with_ub = q2.join(own_best, "qid", "left")
-    extra_q = with_ub.mapInPandas(candidate_cells, "qid bigint, qv array<double>, cell int")
-    extra = _block_search(extra_q, c2, metric, ["cell"], n_qb, n_cb)
-    return _finish(own.unionByName(extra), metric, id_col)
+    others = written(q.join(limits, "qid", "left").mapInPandas(other_cells, "qid bigint, qv array<double>, cell int"),
+                     "nearest-others")
+    return own.unionByName(
+        _block_search(others, c, metrics, ["cell"], _blocks_by_cell(others, n_cells, query_rows), n_cb))
 
 
 def pair_distances(pairs: DataFrame, vectors: DataFrame, left: str = "id_1", right: str = "id_2",
@@ -268,11 +255,3 @@ def pair_distances(pairs: DataFrame, vectors: DataFrame, left: str = "id_1", rig
     joined = pairs.join(a, F.col(left) == F.col("_a")).join(b, F.col(right) == F.col("_b"))
     sq = squared_l2("_va", "_vb")
     return joined.select(left, right, sq.alias("sq_l2"), F.sqrt(sq).alias("l2"), l1("_va", "_vb").alias("l1"))
-
-
-def classify_nearest(queries: DataFrame, train: DataFrame, metric: str = "l2", id_col: str = "id",
-                     vec_col: str = "features", label: str = "label") -> DataFrame:
-    """``(id, nn_id, distance, predicted)``: the label of the nearest training row."""
-    nn = nearest_neighbors(queries, train, metric, id_col, vec_col)
-    labels = train.select(F.col(id_col).alias("nn_id"), F.col(label).alias("predicted"))
-    return nn.join(labels, "nn_id").select(id_col, "nn_id", "distance", "predicted")

@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.vectors import is_valid_vector
 from tessera.operators.evaluation import class_distribution, class_outcomes, confusion_matrix, disagreement, error_rate
 from tessera.operators.gaussian import collect_small
-from tessera.operators.neighbors import METRICS, nearest_neighbors
-from tessera.session import read_table, scratch_path
+from tessera.operators.neighbors import METRICS, nearest_by_metrics, nearest_neighbors
+from tessera.session import read_table, scratch_path, written
 
 WIDTH = 784
 
 
+def labels_per_image(labels: DataFrame) -> DataFrame:
+    """Number of distinct non-null labels (``_nl``) and the lowest one (``_label``) per image."""
+    return labels.where(F.col("label").isNotNull()).groupBy("image_id").agg(
+        F.count_distinct("label").alias("_nl"), F.min("label").alias("_label"))
+
+
 def zip_labels(images: DataFrame, labels: DataFrame, width: int = WIDTH) -> tuple[DataFrame, DataFrame]:
     """(valid labelled images, set-aside rows with ``reason``).
 
@@ -29,15 +35,16 @@ def zip_labels(images: DataFrame, labels: DataFrame, width: int = WIDTH) -> tupl
     ``no_label``, ``conflicting_labels`` (images) and ``orphan_label`` (labels).
     """
     lab = labels.where(F.col("label").isNotNull()).select("image_id", "label").distinct()
-    per_image = lab.groupBy("image_id").agg(F.count(F.lit(1)).alias("_nl"), F.min("label").alias("_label"))
-    joined = images.join(per_image, "image_id", "left")
-    reason = (F.when(~is_valid_vector("pixels", width), F.lit("bad_vector"))
+    # Vectors are checked in the scan, so they are only shuffled by who asks for them.
+    checked = images.withColumn("_valid", is_valid_vector("pixels", width))
+    joined = checked.join(labels_per_image(labels), "image_id", "left")
+    rows = joined.where(F.col("_valid") & (F.col("_nl") == 1)).select(
+        "image_id", "split", F.col("_label").alias("label"), "pixels")
+    reason = (F.when(~F.col("_valid"), F.lit("bad_vector"))
               .when(F.col("_nl").isNull(), F.lit("no_label"))
               .when(F.col("_nl") > 1, F.lit("conflicting_labels")))
-    staged = joined.withColumn("reason", reason)
-    rows = staged.where(F.col("reason").isNull()).select("image_id", "split", F.col("_label").alias("label"), "pixels")
-    bad_images = staged.where(F.col("reason").isNotNull()).select(
-        "image_id", "split", F.lit(None).cast("int").alias("label"), "reason")
+    bad_images = joined.select("image_id", "split", F.lit(None).cast("int").alias("label"), reason.alias("reason")).where(
+        F.col("reason").isNotNull())
     orphans = lab.join(images.select("image_id"), "image_id", "left_anti").select(
         "image_id", F.lit(None).cast("string").alias("split"), "label", F.lit("orphan_label").alias("reason"))
     return rows, bad_images.unionByName(orphans)
@@ -59,23 +66,19 @@ def digits_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return bad
 
 
-def dataset_shape(images: DataFrame, labels: DataFrame, valid: DataFrame) -> DataFrame:
+def dataset_shape(images: DataFrame, labels: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per split: images, labelled images, valid rows, and smallest and largest width."""
-    labelled = labels.where(F.col("label").isNotNull()).select("image_id").distinct().withColumn("_l", F.lit(True))
-    valid_ids = valid.select("image_id").withColumn("_v", F.lit(True))
-    x = images.join(labelled, "image_id", "left").join(valid_ids, "image_id", "left")
-    width = F.when(F.col("pixels").isNotNull(), F.size("pixels"))
-    return x.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_images"), F.count_if(F.col("_l").isNotNull()).alias("n_labelled"),
-        F.count_if(F.col("_v").isNotNull()).alias("n_valid"),
-        F.min(width).cast("int").alias("min_width"), F.max(width).cast("int").alias("max_width"))
+    seen = images.select("image_id", "split", is_valid_vector("pixels", width).alias("_valid"),
+                         F.when(F.col("pixels").isNotNull(), F.size("pixels")).alias("_width"))
+    return seen.join(labels_per_image(labels), "image_id", "left").groupBy("split").agg(
+        F.count("*").alias("n_images"), F.count("_nl").alias("n_labelled"),
+        F.count_if(F.col("_valid") & (F.col("_nl") == 1)).alias("n_valid"),
+        F.min("_width").cast("int").alias("min_width"), F.max("_width").cast("int").alias("max_width"))
 
 
 def digits_dataset_shape(spark: SparkSession, base: str) -> DataFrame:
     """Images, labelled images, valid rows and vector widths per split, checked before training."""
-    images, labels = read_table(spark, base, "digit_images"), read_table(spark, base, "digit_labels")
-    valid, _ = zip_labels(images, labels)
-    return dataset_shape(images, labels, valid)
+    return dataset_shape(read_table(spark, base, "digit_images"), read_table(spark, base, "digit_labels"))
 
 
 def digits_class_distribution(spark: SparkSession, base: str) -> DataFrame:
@@ -83,35 +86,39 @@ def digits_class_distribution(spark: SparkSession, base: str) -> DataFrame:
     return class_distribution(_zip(spark, base), "label", by=("split",)).select("split", "label", "n", "share")
 
 
-def centroids(rows: DataFrame, width: int = WIDTH) -> dict[int, np.ndarray]:
-    """Position-wise mean training vector per label (a classes x width model)."""
-    train = rows.where(F.col("split") == "train")
-    long = train.select("label", F.posexplode("pixels").alias("p", "x"))
-    means = long.groupBy("label", "p").agg(F.avg("x").alias("m"))
-    out: dict[int, np.ndarray] = {}
-    for r in collect_small(means, 100_000 * width):
-        out.setdefault(int(r["label"]), np.zeros(width))[int(r["p"])] = r["m"]
-    return out
+def centroids(rows: DataFrame) -> dict[int, np.ndarray]:
+    """Position-wise mean training vector per label (a classes x width model).
+
+    Each task adds up its vectors, so only a sum per task and label is shuffled.
+    """
+    def sums(batches):
+        totals: dict[int, tuple[int, np.ndarray]] = {}
+        for pdf in batches:
+            for label, some in pdf.groupby("label"):
+                n, total = totals.get(label, (0, 0.0))
+                totals[label] = n + len(some), total + np.stack(some["pixels"].to_numpy()).sum(axis=0)
+        yield pd.DataFrame([(label, n, total) for label, (n, total) in totals.items()], columns=["label", "n", "total"])
+
+    train = rows.where(F.col("split") == "train").select("label", "pixels")
+    means = (train.mapInPandas(sums, "label int, n long, total array<double>")
+             .select("label", "n", F.posexplode("total").alias("p", "x"))
+             .groupBy("label", "p").agg((F.sum("x") / F.sum("n")).alias("m")))
+    model = means.groupBy("label").agg(F.array_sort(F.collect_list(F.struct("p", "m")))["m"].alias("mean"))
+    return {r["label"]: np.array(r["mean"]) for r in collect_small(model)}
 
 
 def centroid_distances(rows: DataFrame, cents: dict[int, np.ndarray]) -> DataFrame:
     """Squared Euclidean, Euclidean and city-block distance of every row to every centroid."""
-    labels = sorted(cents)
-    matrix = np.stack([cents[k] for k in labels]) if labels else np.zeros((0, WIDTH))
-    lab_arr = np.array(labels, dtype=np.int32)
-
     def score(batches):
         for pdf in batches:
-            if pdf.empty or not len(lab_arr):
+            if pdf.empty:
                 continue
             x = np.stack(pdf["pixels"].to_numpy()).astype(np.float64)
-            diff = x[:, None, :] - matrix[None, :, :]
-            sq = np.einsum("ijk,ijk->ij", diff, diff)
-            l1 = np.abs(diff).sum(axis=2)
-            n, k = sq.shape
-            yield pd.DataFrame({"image_id": np.repeat(pdf["image_id"].to_numpy(np.int64), k),
-                                "centroid_label": np.tile(lab_arr, n),
-                                "sq_l2": sq.reshape(-1), "l2": np.sqrt(sq.reshape(-1)), "l1": l1.reshape(-1)})
+            for label, centre in cents.items():
+                diff = x - centre
+                sq = np.einsum("ij,ij->i", diff, diff)
+                yield pd.DataFrame({"image_id": pdf["image_id"], "centroid_label": label, "sq_l2": sq,
+                                    "l2": np.sqrt(sq), "l1": np.abs(diff).sum(axis=1)})
 
     schema = "image_id bigint, centroid_label int, sq_l2 double, l2 double, l1 double"
     return rows.select("image_id", "pixels").mapInPandas(score, schema)
@@ -164,15 +171,13 @@ def digits_nearest_l1(spark: SparkSession, base: str) -> DataFrame:
 
 def classify(rows: DataFrame) -> DataFrame:
     """``(image_id, actual, predicted_l2, predicted_l1)`` for every test image with a neighbour."""
-    labels = rows.select("image_id", "label")
-    out = None
-    for metric in METRICS:
-        nn = nearest(rows, metric)
-        pred = nn.join(labels.select(F.col("image_id").alias("nn_id"), F.col("label").alias(f"predicted_{metric}")),
-                       "nn_id", "left").select("image_id", f"predicted_{metric}")
-        out = pred if out is None else out.join(pred, "image_id", "full")
-    return (out.join(labels.select("image_id", F.col("label").alias("actual")), "image_id")
-            .select("image_id", "actual", "predicted_l2", "predicted_l1"))
+    rows = written(rows, "digits-valid")
+    test, train = (rows.where(F.col("split") == split) for split in ("test", "train"))
+    nearest_labels = nearest_by_metrics(test, train, METRICS, id_col="image_id", vec_col="pixels", label="label")
+    predicted = nearest_labels.groupBy("image_id").agg(*[
+        F.max(F.when(F.col("metric") == m, F.col("nn_label"))).alias(f"predicted_{m}") for m in METRICS])
+    return predicted.join(test.select("image_id", F.col("label").alias("actual")), "image_id").select(
+        "image_id", "actual", *[f"predicted_{m}" for m in METRICS])
 
 
 def digits_nn_classify(spark: SparkSession, base: str) -> DataFrame:

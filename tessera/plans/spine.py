@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators.evaluation import class_distribution, class_outcomes, confusion_matrix, disagreement, error_rate
-from tessera.operators.neighbors import METRICS, nearest_neighbors
+from tessera.operators.neighbors import METRICS, nearest_by_metrics, nearest_neighbors
 from tessera.operators.splits import concat_slices, range_split, row_positions
-from tessera.session import read_table, scratch_path
+from tessera.session import read_table, written
 
 MEASUREMENTS = ["m1", "m2", "m3", "m4", "m5", "m6"]
 # Class names in code order: NO = 0, DH = 1, SL = 2.
@@ -98,22 +98,18 @@ def spine_nearest_l1(spark: SparkSession, base: str) -> DataFrame:
 
 def predictions(split: DataFrame) -> DataFrame:
     """Long form ``(metric, exam_id, actual, predicted)`` for both metrics."""
-    labels = split.select(F.col("exam_id").alias("nn_id"), F.col("label").alias("predicted"))
-    test = split.where(F.col("split") == "test").select("exam_id", F.col("label").alias("actual"),
-                                                       F.col("label_name"))
-    parts = []
-    for metric in METRICS:
-        nn = nearest(split, metric).join(labels, "nn_id", "left")
-        parts.append(test.join(nn.select("exam_id", "predicted"), "exam_id", "left")
-                     .select(F.lit(metric).alias("metric"), "exam_id", "actual", "label_name", "predicted"))
-    return parts[0].unionByName(parts[1])
+    split = written(split, "spine-split")
+    test, train = (split.where(F.col("split") == name) for name in ("test", "train"))
+    found = nearest_by_metrics(test, train, METRICS, id_col="exam_id", label="label", prune=True)
+    asked = test.select(F.explode(F.array(*map(F.lit, METRICS))).alias("metric"), "exam_id",
+                        F.col("label").alias("actual"), "label_name")
+    return asked.join(found, ["metric", "exam_id"], "left").select(
+        "metric", "exam_id", "actual", "label_name", F.col("nn_label").alias("predicted"))
 
 
 def written_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Per-row predictions of both metrics, written to a table and read back."""
-    path = scratch_path(spark, "spine-predictions")
-    predictions(_split(spark, base)).write.parquet(path)
-    return spark.read.parquet(path)
+    return written(predictions(_split(spark, base)), "spine-predictions")
 
 
 def spine_nn_confusion(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tessera.operators.neighbors import nearest_neighbors, pair_distances
+from tessera.operators.neighbors import nearest_by_metrics, nearest_neighbors, pair_distances
 from tessera.plans import digits, spine
 from tests.compare import check
 
@@ -70,16 +70,35 @@ def test_digit_nearest_match_sql(spark, sf01):
 @pytest.mark.parametrize("metric", ["l2", "l1"])
 @pytest.mark.parametrize("bound", ["box", "ball"])
 def test_pruned_search_equals_brute_force(spark, metric, bound):
-    from tessera.operators.neighbors import nearest_neighbors_pruned
     rng = np.random.default_rng(11)
     q = [(int(i), rng.integers(0, 6, 3).astype(float).tolist()) for i in range(40)]
     t = [(int(i), rng.integers(0, 6, 3).astype(float).tolist()) for i in range(100, 400)]
     qd = spark.createDataFrame(q, "id long, features array<double>")
     td = spark.createDataFrame(t, "id long, features array<double>")
     got = {r["id"]: (r["nn_id"], r["distance"]) for r in
-           nearest_neighbors_pruned(qd, td, metric, cells=6, bound=bound).collect()}
+           nearest_neighbors(qd, td, metric, prune=True, cells=6, bound=bound).collect()}
     want = _brute(q, t, metric)
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0]
         assert got[k][1] == pytest.approx(want[k][1])
+
+
+def test_crowded_slab_is_cut_into_blocks(spark):
+    # Made-up vectors: nine in ten share their widest dimension, so one slab holds most rows.
+    rng = np.random.default_rng(3)
+    rows = [(int(i), [0.0 if i % 10 else float(i), *rng.integers(0, 9, 2).astype(float).tolist()]) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, features array<double>")
+    q, c = df.where("id < 60"), df.where("id >= 60")
+    found = nearest_by_metrics(q, c, prune=True, query_block_rows=20, candidate_block_rows=50, label="id").collect()
+    assert all(r["nn_label"] == r["nn_id"] for r in found)
+    for metric in ("l2", "l1"):
+        want = _brute(rows[:60], rows[60:], metric)
+        assert {r["id"]: r["nn_id"] for r in found if r["metric"] == metric} == {k: v[0] for k, v in want.items()}
+
+
+def test_label_counts_shuffle_no_pixels(spark, sf01):
+    for job in (digits.digits_class_distribution, digits.digits_dataset_shape):
+        plan = job(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+        above_scan = plan[:plan.index("Join")]
+        assert "pixels" not in above_scan
