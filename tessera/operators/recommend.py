@@ -8,7 +8,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, functions as F
 
 from tessera.functions.parsing import parse_int32
-from tessera.operators.joins import sized_broadcast
 
 # Settings of the implicit-feedback factorisation: rank, regularisation, confidence
 # weight, iterations and a fixed seed so that a rerun gives the same factors.
@@ -47,10 +46,10 @@ def clean_aliases(raw: DataFrame, bad: str = "badid", good: str = "goodid") -> t
 def resolve_aliases(plays: DataFrame, aliases: DataFrame, key: str = "artist_id") -> DataFrame:
     """Replace ``key`` by its good id when it is a bad id, one hop only.
 
-    The alias map is broadcast only after its size is checked; the play log is never
-    shuffled for this join when it is, so a hot artist cannot skew it.
+    Spark broadcasts the alias map while its size in bytes allows; the play log is then not
+    shuffled. Beyond that, adaptive execution splits the rows of a hot artist.
     """
-    amap = sized_broadcast(aliases.select(F.col("bad_id").alias("_bad"), F.col("good_id").alias("_good")))
+    amap = aliases.select(F.col("bad_id").alias("_bad"), F.col("good_id").alias("_good"))
     joined = plays.join(amap, F.col(key) == F.col("_bad"), "left")
     out = [(F.coalesce("_good", key).alias(key) if c == key else F.col(c)) for c in plays.columns]
     return joined.select(*out)
@@ -102,29 +101,39 @@ def _best_items(k: int):
                 some = users.iloc[start:start + 256]
                 # In single precision equal factors have equal scores, whatever the rounding.
                 scores = (np.stack(some["features"].to_numpy()).astype(float) @ factors.T).astype("float32")
+                for row, known in zip(scores, some["known"]):
+                    if known is not None:
+                        row[np.isin(ids, known)] = -np.inf
                 least = -np.partition(-scores, n - 1, axis=1)[:, n - 1]
                 for user, row, low in zip(some["id"], scores, least):
-                    at = np.flatnonzero(row >= low)
+                    at = np.flatnonzero((row >= low) & (row > -np.inf))
                     at = at[np.argsort(-row[at], kind="stable")][:n]
-                    parts.append((np.full(n, user), ids[at], row[at]))
+                    parts.append((np.full(len(at), user), ids[at], row[at]))
         return pd.DataFrame(dict(zip(("user_id", "artist_id", "score"), map(np.concatenate, zip(*parts)))))
 
     return best
 
 
-def recommend_from_factors(factors: DataFrame, k: int = 10) -> DataFrame:
+def recommend_from_factors(factors: DataFrame, k: int = 10, known: DataFrame | None = None) -> DataFrame:
     """The ``k`` artists with the highest score for every user, from saved factor tables.
 
     ``factors`` has ``side`` (user or artist), ``id`` and ``features``; a score is the inner
-    product of two of them. Equal scores go to the lower artist id. Blocks of users meet
-    blocks of artists, each giving its best ``k``, and the best of these are kept.
+    product of two of them. Equal scores go to the lower artist id. Pairs in ``known``
+    (``user_id``, ``artist_id``, each once) are left out. Blocks of users meet blocks of
+    artists, each giving its best ``k``, and the best of these are kept.
     """
     sides = {side: factors.where(F.col("side") == side).select("id", "features") for side in ("user", "artist")}
     blocks = {side: max(1, -(-rows.count() // size)) for (side, rows), size in zip(sides.items(), (USER_BLOCK, ITEM_BLOCK))}
-    own = lambda side: F.pmod(F.xxhash64("id"), F.lit(blocks[side])).cast("int")
+    own = lambda side, name="id": F.pmod(F.xxhash64(F.col(name).cast("int")), F.lit(blocks[side])).cast("int")
     each = lambda side: F.explode(F.sequence(F.lit(0), F.lit(blocks[side] - 1)))
-    users = sides["user"].select("*", own("user").alias("ub"), each("artist").alias("ab"))
+    users = sides["user"].select(F.col("id").cast("int").alias("id"), F.col("features").alias("features"), own("user").alias("ub"), each("artist").alias("ab"))
     artists = sides["artist"].select("*", own("artist").alias("ab"), each("user").alias("ub"))
+    if known is None:
+        users = users.withColumn("known", F.lit(None).cast("array<int>"))
+    else:  # each block of artists only gets the pairs that concern it
+        pairs = known.groupBy(F.col("user_id").cast("int").alias("id"), own("artist", "artist_id").alias("ab")).agg(
+            F.collect_list(F.col("artist_id").cast("int")).alias("known"))
+        users = users.join(pairs, ["id", "ab"], "left")
     best = users.groupBy("ub", "ab").cogroup(artists.groupBy("ub", "ab")).applyInPandas(
         _best_items(k), "user_id int, artist_id int, score float")
     ranked = best.groupBy("user_id").agg(F.slice(F.array_sort(F.collect_list(

@@ -8,13 +8,17 @@ the number of pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.functions.parsing import parse_int32
 from tessera.functions.scores import SCORE_KINDS, score_expr
+from tessera.operators.agreement import fit_agreement, match_probability
+from tessera.operators.components import connected_components
 from tessera.operators.profile import melt, numeric_fields, profile_by_class, profile_side_by_side, rank_fields
 from tessera.operators.thresholds import best_threshold, crosstab, ladder_step, threshold_counts
-from tessera.session import read_table
+from tessera.session import read_table, scratch_path
 from tessera.sources.files import Parsed, parse_delimited_lines
 
 # The typed pair record: (column, Spark SQL type), in file order.
@@ -114,6 +118,52 @@ def linkage_threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
     return threshold_sweep(pairs(spark, base))
 
 
+def entities(df: DataFrame, min_score: float = 4.7) -> DataFrame:
+    """One row per record with its person: ``record_id, entity_id, records``.
+
+    A pair whose name-bonus score reaches ``min_score`` joins its two records; a person is
+    all that chains of such pairs connect, named by the lowest record id. Records without
+    an accepted pair are persons of their own.
+    """
+    records = df.select(F.explode(F.array("id_1", "id_2")).alias("record_id")).where("record_id is not null").distinct()
+    links = df.where(score_expr("name_bonus") >= min_score).select(
+        F.col("id_1").cast("bigint").alias("a"), F.col("id_2").cast("bigint").alias("b"))
+    rooted = records.join(connected_components(links), F.col("record_id") == F.col("node"), "left").select(
+        "record_id", F.coalesce("root", "record_id").alias("root"))
+    persons = rooted.groupBy("root").agg(F.min("record_id").alias("entity_id"), F.count("*").alias("records"))
+    return rooted.join(persons, "root").select("record_id", "entity_id", "records")
+
+
+def linkage_entities(spark: SparkSession, base: str) -> DataFrame:
+    """All records joined by accepted pairs into one person each."""
+    return entities(pairs(spark, base))
+
+
+def field_agreement(similar: float = 0.8) -> dict[str, Column]:
+    """Whether a pair agrees in each field; names agree above a similarity of ``similar``."""
+    names = {name: F.col(f"cmp_{name}_c1") > similar for name in ("fname", "lname")}
+    return names | {name: F.col(f"cmp_{name}") == 1 for name in ("sex", "bd", "bm", "by", "plz")}
+
+
+def fit_unlabelled(df: DataFrame, out_path: str) -> DataFrame:
+    """Weight of agreement in each field, learnt without labels.
+
+    Writes every pair with its match probability to ``out_path`` and returns ``field, m, u,
+    weight, match_share``.
+    """
+    fields = field_agreement()
+    weights, share = fit_agreement(df, fields)
+    df.withColumn("match_probability", match_probability(fields, weights, share)).write.parquet(out_path)
+    return df.sparkSession.createDataFrame(
+        [(name, m, u, math.log2(m / u), share) for name, (m, u) in weights.items()],
+        "field string, m double, u double, weight double, match_share double")
+
+
+def linkage_fit_unlabelled(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly agreement in each field speaks for a match, learnt from unlabelled pairs."""
+    return fit_unlabelled(pairs(spark, base), scratch_path(spark, "match-probabilities"))
+
+
 # Beyond any bin of a score.
 _FAR = 1_000_000_000
 
@@ -305,3 +355,13 @@ b AS (SELECT score_kind, (SELECT max(i) FROM range(-20, 80) r(i) WHERE i / 10e0
         count(*) FILTER (WHERE NOT is_match)::BIGINT AS misses FROM s GROUP BY ALL)
 SELECT score_kind, bin, bin / 10e0 AS bin_lo, matches, misses, matches / (matches + misses) AS match_share FROM b
 """
+
+ENTITIES_SQL = """
+WITH RECURSIVE s AS (SELECT id_1, id_2,
+    coalesce(cmp_lname_c1, 0) + coalesce(cmp_plz, 0) + coalesce(cmp_by, 0) + coalesce(cmp_bd, 0) + coalesce(cmp_bm, 0)
+    + CASE WHEN cmp_lname_c1 > 0.8 THEN coalesce(cmp_fname_c1, 0) ELSE 0 END AS score FROM linkage_pairs),
+l AS (SELECT id_1 AS a, id_2 AS b FROM s WHERE score >= 4.7 UNION SELECT id_2, id_1 FROM s WHERE score >= 4.7),
+r(id, other) AS (SELECT id_1, id_1 FROM s UNION SELECT id_2, id_2 FROM s
+                 UNION SELECT r.id, l.b FROM r JOIN l ON r.other = l.a)
+SELECT id AS record_id, min(other) AS entity_id, count(DISTINCT other) AS records FROM r GROUP BY id
+"""

@@ -14,6 +14,7 @@ from tessera.functions.parsing import parse_int32
 from tessera.operators.ranking import global_rank
 from tessera.operators.recommend import (clean_aliases, clean_artists, fit_implicit_als,
                                          recommend_from_factors, resolved_plays, sum_interactions)
+from tessera.operators.spellings import best_spellings
 from tessera.session import read_table, scratch_path
 
 # Size of the distinct-listener sketch (log2 of its buckets). DataSketches HLL keeps exact
@@ -85,14 +86,18 @@ def _model(spark: SparkSession, base: str):
     return fit_implicit_als(counts)
 
 
+def read_factors(spark: SparkSession, path: str) -> DataFrame:
+    """Saved user and artist factors as one table ``(side, id, features)``."""
+    users, artists = (spark.read.parquet(f"{path}/{name}") for name in ("users", "artists"))
+    return users.select(F.lit("user").alias("side"), "id", "features").unionByName(
+        artists.select(F.lit("artist").alias("side"), "id", "features"))
+
+
 def write_factors(model, path: str) -> DataFrame:
     """Write the user and artist factor tables under ``path`` and return them as one table."""
-    spark = model.userFactors.sparkSession
     model.userFactors.write.mode("overwrite").parquet(f"{path}/users")
     model.itemFactors.write.mode("overwrite").parquet(f"{path}/artists")
-    users = spark.read.parquet(f"{path}/users").select(F.lit("user").alias("side"), "id", "features")
-    artists = spark.read.parquet(f"{path}/artists").select(F.lit("artist").alias("side"), "id", "features")
-    return users.unionByName(artists)
+    return read_factors(model.userFactors.sparkSession, path)
 
 
 def als_implicit_fit(spark: SparkSession, base: str) -> DataFrame:
@@ -109,13 +114,31 @@ def als_recommend_top_artists(spark: SparkSession, base: str, k: int = 10) -> Da
     return recommend_from_factors(als_implicit_fit(spark, base), k)
 
 
+def recommend_unheard(factors_path: str, counts: DataFrame, artists: DataFrame, out_path: str, k: int = 10) -> DataFrame:
+    """The ``k`` best artists that a user has not played yet, from factor tables saved earlier.
+
+    Reads what :func:`write_factors` left under ``factors_path``; no model is fitted. ``counts``
+    has the pairs of user and artist with plays, ``artists`` the catalogue names. The
+    recommendations are written to ``out_path`` and returned from there.
+    """
+    spark = counts.sparkSession
+    best = recommend_from_factors(read_factors(spark, factors_path), k, known=counts.select("user_id", "artist_id"))
+    best.join(catalogue_names(artists), "artist_id", "left").select(
+        "user_id", "rank", "artist_id", "name", "score").write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def catalogue_names(artists: DataFrame) -> DataFrame:
+    """One name for each artist id: of several the smallest."""
+    return artists.groupBy("artist_id").agg(F.min("name").alias("name"))
+
+
 def artist_totals(resolved: DataFrame, artists: DataFrame) -> DataFrame:
     """Total plays, distinct listeners and catalogue name per canonical artist, ranked."""
     totals = resolved.groupBy("artist_id").agg(
         F.coalesce(F.sum("playcount"), F.lit(0)).cast("bigint").alias("total_plays"),
         F.count_distinct("user_id").alias("listeners"))
-    names = artists.groupBy("artist_id").agg(F.min("name").alias("name"))
-    with_names = totals.join(names, "artist_id", "left")
+    with_names = totals.join(catalogue_names(artists), "artist_id", "left")
     ranked = global_rank(with_names, [F.col("total_plays").desc(), F.col("artist_id").asc()])
     return ranked.select("artist_id", "name", "total_plays", "listeners", F.col("rank").cast("int"))
 
@@ -136,6 +159,26 @@ def artist_listeners_approx(spark: SparkSession, base: str) -> DataFrame:
         F.hll_sketch_estimate(sketch).cast("double").alias("listeners_est"))
 
 
+def alias_proposals(artists: DataFrame, plays: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Artists whose name is a spelling of a more played artist's name.
+
+    ``artists`` has typed ids and names, ``plays`` resolved plays, ``aliases`` the known map.
+    Of equally played artists the lower id is the better one.
+    """
+    totals = plays.groupBy("artist_id").agg(F.sum("playcount").alias("plays"))
+    named = catalogue_names(artists.where(F.col("name").isNotNull())).join(totals, "artist_id", "left")
+    found = best_spellings(named.select("artist_id", "name", F.coalesce("plays", F.lit(0)).alias("plays")))
+    good = named.select(F.col("artist_id").alias("good_id"), F.col("name").alias("good_name"))
+    known = aliases.select("bad_id", F.col("good_id").alias("known_good_id"))
+    return found.join(good, "good_id").join(known, "bad_id", "left").select(
+        "bad_id", "bad_name", "good_id", "good_name", "known_good_id")
+
+
+def artist_alias_proposals(spark: SparkSession, base: str) -> DataFrame:
+    """Proposed aliases: misspelled catalogue artists and the most played artist they stand for."""
+    return alias_proposals(artists_clean(spark, base), plays_resolve_aliases(spark, base), aliases_clean(spark, base))
+
+
 # Expected-result SQL (DuckDB dialect) for the tests. ``parse_int`` mirrors the id rule:
 # optional sign and digits after trimming, inside the 32-bit range.
 _PARSE_ID = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
@@ -178,3 +221,16 @@ WITH p AS (SELECT DISTINCT {_PARSE_ID.format(c='badid')} AS bad_id, {_PARSE_ID.f
 q AS (SELECT * FROM p WHERE bad_id IS NOT NULL AND good_id IS NOT NULL)
 SELECT bad_id, good_id FROM q WHERE bad_id IN (SELECT bad_id FROM q GROUP BY bad_id HAVING count(*) > 1)
 """
+
+ALIAS_PROPOSALS_SQL = f"""
+WITH t AS ({ARTIST_TOTALS_SQL}),
+n AS (SELECT artist_id AS id, min(name) AS name FROM ({ARTISTS_CLEAN_SQL}) WHERE name IS NOT NULL GROUP BY artist_id),
+c AS (SELECT id, n.name, trim(regexp_replace(lower(nfc_normalize(n.name)), '\\s+', ' ', 'g')) AS k,
+        coalesce(t.total_plays, 0) AS plays FROM n LEFT JOIN t ON t.artist_id = id),
+p AS (SELECT a.id AS bad_id, a.name AS bad_name, b.id AS good_id, b.name AS good_name
+      FROM c a JOIN c b ON a.id <> b.id AND a.k <> '' AND (b.plays > a.plays OR b.plays = a.plays AND b.id < a.id)
+        AND (a.k = b.k OR length(a.k) >= 8 AND length(b.k) >= 8 AND abs(length(a.k) - length(b.k)) < 2
+             AND damerau_levenshtein(a.k, b.k) = 1)
+      QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY b.plays DESC, b.id) = 1)
+SELECT p.*, a.good_id AS known_good_id FROM p LEFT JOIN ({ALIASES_CLEAN_SQL}) a USING (bad_id)
+"""

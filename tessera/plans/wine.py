@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.gaussian import LN_2PI
 from tessera.operators.evaluation import class_distribution, confusion_matrix
-from tessera.operators.gaussian import (collect_small, fit_1d, fit_full, gather, log_density_2d,
+from tessera.operators.gaussian import (MAX_CLASSES, collect_small, fit_1d, fit_full, gather, log_density_2d,
                                         pair_errors, predict_1d, predict_2d, predict_full_frame)
 from tessera.operators.splits import shuffled_split
-from tessera.session import read_table, scratch_path
+from tessera.session import read_table, scratch_path, written
 from tessera.sources.files import Parsed, read_labeled_vectors
 
 # The 13 measurements, in table (and file) order.
@@ -94,26 +94,18 @@ def histograms(train: DataFrame, bins: int = HIST_BINS) -> DataFrame:
 
     Bin k covers ``[lo + (k-1) w, lo + k w)`` with ``w = (hi - lo) / bins``; the maximum
     falls in the last bin. The first guess ``floor((x - lo) / w) + 1`` is corrected
-    against the exact bin edges. The ranges (one per feature and class) are gathered
-    after a size check and looked up as literals, so binning needs no join.
+    against the exact bin edges. The ranges (one per feature and class) are written, so that
+    the join with them is planned by their true size.
     """
     long = _long(train, [LABEL])
-    stats = long.groupBy("feature", LABEL).agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
-                                              F.count(F.lit(1)).alias("N"))
-    rows = collect_small(stats, 1_000_000)
-    ranges = F.create_map(*[e for r in rows for e in (
-        F.lit(f"{r['feature']}:{r[LABEL]}"),
-        F.struct(F.lit(float(r["lo"])).alias("lo"), F.lit((float(r["hi"]) - float(r["lo"])) / bins).alias("w")))])
-    rng = F.element_at(ranges, F.concat_ws(":", F.col("feature"), F.col(LABEL).cast("string")))
-    lo, w, x = rng.getField("lo"), rng.getField("w"), F.col("x")
-    k0 = F.floor((x - lo) / w).cast("int") + 1
+    stats_df = written(long.groupBy("feature", LABEL).agg(
+        F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("*").alias("n_class")).withColumn(
+        "w", (F.col("hi") - F.col("lo")) / F.lit(float(bins))), "wine-ranges")
+    lo, w, x = F.col("lo"), F.col("w"), F.col("x")
+    k0 = F.when(w > 0, F.floor((x - lo) / F.when(w > 0, w)).cast("int") + 1)
     k = (F.when(x < lo + (k0 - 1) * w, k0 - 1).when(x >= lo + k0 * w, k0 + 1).otherwise(k0))
     k = F.when(w > 0, F.least(F.greatest(k, F.lit(1)), F.lit(bins))).otherwise(F.lit(1))
-    counts = long.groupBy("feature", LABEL, k.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    spark = train.sparkSession
-    stats_df = spark.createDataFrame([(r["feature"], r[LABEL], float(r["lo"]), float(r["hi"]), int(r["N"]))
-                                      for r in rows], f"feature string, {LABEL} int, lo double, hi double, n_class bigint")
-    stats_df = stats_df.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
+    counts = long.join(stats_df, ["feature", LABEL]).groupBy("feature", LABEL, k.alias("bin")).agg(F.count("*").alias("n"))
     n_bins = F.when(F.col("w") > 0, F.lit(bins)).otherwise(F.lit(1))
     grid = stats_df.select("feature", LABEL, "lo", "hi", "w", "n_class",
                            F.explode(F.sequence(F.lit(1), n_bins)).alias("bin"))
@@ -137,7 +129,7 @@ def wine_fit_gaussian_1d(spark: SparkSession, base: str) -> DataFrame:
 
 def _models_1d(model: DataFrame) -> dict[str, list[tuple[int, float, float, float]]]:
     per: dict[str, list] = {f: [] for f in FEATURES}
-    for r in collect_small(model, 1_000_000):
+    for r in collect_small(model, MAX_CLASSES * len(FEATURES)):
         per[r["feature"]].append((int(r[LABEL]), float(r["prior"]), float(r["mean"]),
                                   None if r["var"] is None else float(r["var"])))
     return per

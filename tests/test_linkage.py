@@ -127,3 +127,40 @@ def test_read_pair_files_round_trip_and_rejects(spark, sf01, tmp_path):
 def test_profile_has_no_python_udf(spark, sf01):
     plan = linkage.linkage_profile_pivot(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_entities_match_sql(spark, sf01):
+    check(linkage.linkage_entities(spark, sf01), linkage.ENTITIES_SQL, sf01, ["linkage_pairs"])
+
+
+def test_entities_follow_chains(spark):
+    # Made-up pairs: four accepted (one of them repeated), one rejected.
+    rows = [(a, b, s, s, s, s, 1.0, s) for a, b, s in ((1, 5, 1), (5, 9, 1), (7, 9, 1), (7, 9, 1), (2, 3, 0))]
+    df = spark.createDataFrame([(a, b, float(l), p, y, d, f, m) for a, b, l, p, y, d, f, m in rows],
+                               "id_1 int, id_2 int, cmp_lname_c1 double, cmp_plz int, cmp_by int, cmp_bd int, cmp_fname_c1 double, cmp_bm int")
+    assert sorted(map(tuple, linkage.entities(df).collect())) == [
+        (1, 1, 4), (2, 2, 1), (3, 3, 1), (5, 1, 4), (7, 1, 4), (9, 1, 4)]
+
+
+def test_unlabelled_fit_equals_pairwise_rounds(spark, sf01, tmp_path):
+    import numpy as np
+    df = linkage.pairs(spark, sf01)
+    got = {r["field"]: r for r in linkage.fit_unlabelled(df, str(tmp_path / "pairs")).collect()}
+    fields = linkage.field_agreement()
+    x = np.array([tuple(r) for r in df.select(*[c.cast("double") for c in fields.values()]).collect()], dtype=float)
+    p, m, u = 0.01, np.full(7, 0.9), np.full(7, 0.1)
+    known = ~np.isnan(x)
+
+    def matches():
+        like = [np.where(known, np.where(x == 1, q, 1 - q), 1).prod(axis=1) for q in (m, u)]
+        return p * like[0] / (p * like[0] + (1 - p) * like[1])
+
+    for _ in range(20):
+        w = matches()
+        p = (w.sum() + 1) / (len(x) + 2)
+        m, u = [np.array([(v[x[:, k] == 1].sum() + 1) / (v[known[:, k]].sum() + 2) for k in range(7)]) for v in (w, 1 - w)]
+    for k, name in enumerate(fields):
+        assert np.allclose([got[name]["m"], got[name]["u"], got[name]["match_share"]], [m[k], u[k], p], rtol=1e-9)
+    written = spark.read.parquet(str(tmp_path / "pairs"))
+    assert written.count() == len(x)
+    assert np.isclose(written.agg({"match_probability": "sum"}).first()[0], matches().sum())

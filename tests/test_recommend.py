@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.recommend import (clean_aliases, factor_table, fit_implicit_als, recommend_from_factors,
                                          resolved_plays, sum_interactions)
+from tessera.operators.spellings import best_spellings
 from tessera.plans import recommend
 from tessera.session import read_table
 from tessera.sources.files import read_delimited, write_delimited
@@ -98,3 +99,37 @@ def test_equal_scores_go_to_the_lower_artist(spark):
     got = recommend_from_factors(spark.createDataFrame(rows, "side string, id int, features array<float>"), 10).orderBy("rank").collect()
     assert [r["artist_id"] for r in got] == [40, *range(9)]
     assert recommend_from_factors(spark.createDataFrame(rows[:3], "side string, id int, features array<float>")).count() == 0
+
+
+def test_known_artists_are_left_out(spark):
+    # Made-up factors: the score is the artist's only factor; user 2 knows all but one artist.
+    rows = [("artist", i, [float(i)]) for i in range(6)] + [("user", u, [1.0]) for u in (1, 2, 3)]
+    factors = spark.createDataFrame(rows, "side string, id int, features array<float>")
+    known = spark.createDataFrame([(1, 5), (1, 3), *((2, i) for i in range(5))], "user_id int, artist_id int")
+    got = recommend_from_factors(factors, 3, known).orderBy("user_id", "rank").collect()
+    assert [(r["user_id"], r["artist_id"]) for r in got] == [(1, 4), (1, 2), (1, 1), (2, 5), (3, 5), (3, 4), (3, 3)]
+
+
+def test_saved_factors_are_enough(spark, tmp_path):
+    # Made-up saved tables, counts and names.
+    for name in ("users", "artists"):
+        spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id int, features array<float>").write.parquet(f"{tmp_path}/m/{name}")
+    counts = spark.createDataFrame([(1, 2, 9), (2, 1, 9)], "user_id int, artist_id int, count long")
+    names = spark.createDataFrame([(1, "b"), (1, "a"), (3, "c")], "artist_id int, name string")
+    got = recommend.recommend_unheard(f"{tmp_path}/m", counts, names, f"{tmp_path}/out").orderBy("user_id").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 1, "a", 1.0), (2, 1, 2, None, 4.0)]
+
+
+def test_alias_proposals_match_sql(spark, sf01):
+    check(recommend.artist_alias_proposals(spark, sf01), recommend.ALIAS_PROPOSALS_SQL, sf01,
+          ["artists", "artist_aliases", "plays"])
+
+
+def test_spellings(spark):
+    # Made-up names: swapped, missing, added and replaced letters, short names, two slips, blanks.
+    names = ["Blue Window", "bleu window", "Blue  Windo", "Blue Windows", "Blue Kindow", "Bleu Windows", "Abba", "Abbo",
+             " abba", None, "", "Caf\u00e9 del Mar", "Cafe\u0301 del mar"]
+    rows = [(i, name, 50 - i) for i, name in enumerate(names)]
+    got = best_spellings(spark.createDataFrame(rows, "artist_id int, name string, plays long")).collect()
+    # The sixth is two slips from the first and one from the second and the fourth.
+    assert {r["bad_id"]: r["good_id"] for r in got} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 1, 8: 6, 12: 11}
