@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.llm.components import connected_components
-from tessera.llm.tables import whole_runs, written
+from tessera.operators.components import connected_components
+from tessera.llm.tables import whole_runs
+from tessera.session import written
 
 # Vectors meet in buckets named by BITS code bits. At a cosine of 0.98 two bits agree with
 # probability 0.936, so the chance that a pair meets in none of TABLES buckets is 5e-7.

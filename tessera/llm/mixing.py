@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tessera.llm.tables import word_count, written
+from tessera.llm.tables import word_count
+from tessera.session import written
 
 NEWTON_STEPS = 60
 # Documents of one source and size among which one task picks those that get one copy more.

@@ -1,26 +1,17 @@
-"""Intermediate tables in the folder that all executors share, and runs of sorted rows."""
+"""Word counts and runs of sorted rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
-
-from tessera.session import scratch_path
+from pyspark.sql import Column, functions as F
 
 # What separates words and lines' outer white space: space, tab, line feed, vertical tab,
 # form feed and carriage return.
 WHITE = " \t\n\x0b\x0c\r"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the checkpoint folder and return the table read from there."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of words (stretches without white space) in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
