@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.messages import parse_inferred, parse_listens, quarantine, schema_profile
+from tessera.plans.recommend import ALIASES_CLEAN_SQL, ARTISTS_CLEAN_SQL
 from tessera.session import read_table
 
 
@@ -60,6 +61,29 @@ SELECT user_id, artist_id, sum(play_count)::BIGINT AS total, count(*)::BIGINT AS
 FROM ({LISTENS_SQL}) WHERE user_id IS NOT NULL AND artist_id IS NOT NULL AND play_count IS NOT NULL
 GROUP BY user_id, artist_id
 """
+# Tables kept by the streaming jobs of tessera.streaming.catalogue.
+CATALOGUE_SQL = f"""
+WITH u AS (SELECT {_INT_SQL.format(f='artist')} AS artist_id, json_extract_string(msg_value, '$.name') AS name,
+      try_strptime(json_extract_string(msg_value, '$.updated'), '%Y-%m-%dT%H:%M:%S.%gZ') AS updated_at,
+      sent_at, part_id, msg_offset
+    FROM ({_DISTINCT_SQL}) WHERE topic = 'artist-updates' AND json_valid(msg_value) AND trim(msg_value) <> ''
+      AND json_type(msg_value::JSON) = 'OBJECT' AND json_type(json_extract(msg_value, '$.name')) = 'VARCHAR'),
+l AS (SELECT DISTINCT ON (artist_id) * FROM u
+      WHERE TRY_CAST(artist_id AS INTEGER) IS NOT NULL AND updated_at IS NOT NULL
+      ORDER BY artist_id, updated_at DESC, sent_at DESC, part_id DESC, msg_offset DESC),
+c AS (SELECT artist_id, min(name) AS name FROM ({ARTISTS_CLEAN_SQL}) GROUP BY artist_id)
+SELECT coalesce(l.artist_id, c.artist_id) AS artist_id, CASE WHEN l.artist_id IS NULL THEN c.name ELSE l.name END AS name,
+  l.updated_at FROM c FULL JOIN l ON l.artist_id = c.artist_id
+"""
+DAILY_CHART_SQL = f"""
+WITH e AS (SELECT CAST(event_time AS DATE) AS day, coalesce(a.good_id, artist_id) AS artist_id, user_id, play_count
+           FROM ({LISTENS_SQL}) LEFT JOIN ({ALIASES_CLEAN_SQL}) a ON a.bad_id = artist_id
+           WHERE artist_id IS NOT NULL AND play_count IS NOT NULL AND event_time IS NOT NULL),
+t AS (SELECT day, artist_id, sum(play_count)::BIGINT AS plays, count(DISTINCT user_id)::BIGINT AS listeners
+      FROM e GROUP BY day, artist_id)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY plays DESC, artist_id)::INTEGER AS rank, artist_id, plays, listeners
+FROM t QUALIFY rank <= 10
+"""
 SCHEMA_PROFILE_SQL = f"""
 WITH o AS (SELECT topic, sent_at, msg_value::JSON AS j FROM ({_DISTINCT_SQL})
            WHERE msg_value IS NOT NULL AND trim(msg_value) <> '' AND json_valid(msg_value)
