@@ -20,6 +20,7 @@ DT = ["digit_images", "digit_labels"]
     ("digits_nn_confusion", digits.NN_CONFUSION_SQL),
     ("digits_class_outcomes", digits.CLASS_OUTCOMES_SQL),
     ("digits_l1_l2_disagreement", digits.DISAGREEMENT_SQL),
+    ("digits_centroid_error", digits.CENTROID_ERROR_SQL),
     ("digits_quarantine", digits.QUARANTINE_SQL),
 ])
 def test_digits_match_sql(spark, sf01, name, sql):

@@ -149,3 +149,19 @@ def test_vector_fit_equals_column_fit(spark, sf01):
             assert a[k]["n"] == b[k]["n"] and a[k]["prior"] == pytest.approx(b[k]["prior"])
             assert np.allclose(a[k]["mean"], b[k]["mean"])
             assert np.allclose(np.array(a[k]["cov"]), np.array(b[k]["cov"]), rtol=1e-9, atol=1e-9)
+
+
+def test_gaussian_confusion_equals_numpy(spark, sf01):
+    import numpy as np
+    columns = ["cultivar", *wine.FEATURES]
+    split = wine.split_samples(spark.read.parquet(f"{sf01}/wine_samples.parquet"))
+    train, test = (np.array([tuple(r) for r in split.where(f"split = '{name}'").select(*columns).collect()], dtype=float)
+                   for name in ("train", "test"))
+    labels, scores = np.unique(train[:, 0]), []
+    for label in labels:
+        x = train[train[:, 0] == label, 1:]
+        cov, z = np.cov(x, rowvar=False, ddof=0), test[:, 1:] - x.mean(axis=0)
+        scores.append(np.log(len(x) / len(train)) - (np.linalg.slogdet(cov)[1] + (z @ np.linalg.inv(cov) * z).sum(axis=1)) / 2)
+    predicted = labels[np.argmax(scores, axis=0)]
+    got = {(r["actual"], r["predicted"]): r["n"] for r in wine.wine_gaussian_confusion(spark, sf01).collect()}
+    assert got == {(a, b): ((test[:, 0] == a) & (predicted == b)).sum() for a in labels for b in labels}
