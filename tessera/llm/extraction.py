@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -20,19 +21,24 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are never part of an article, and their roles.
 _ASIDE = frozenset(
-    "aside audio button canvas datalist dialog fieldset footer form head iframe input math menu nav noembed noframes "
+    "aside audio button canvas datalist dialog footer head iframe input math menu nav noembed noframes "
     "noscript object script search select style svg template textarea title video".split())
 _ASIDE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-# Words of class names and ids by which sites mark what is not the article: what stands
-# around it, and what may be set into it. "has-sidebar" and the like name a layout.
-_NAMED = r"(?:^|[\s_-])(?<!has[_-])(?<!no[_-])(?<!with[_-])(?:%s)(?:$|[\s_-])"
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+# Forms, and words of class names and ids by which sites mark what is not the article: what
+# stands around it, and what may be set into it. They only raise a doubt, since a form or a
+# layout so named can also hold the whole page.
+_FORMS = frozenset(("fieldset", "form"))
+_NAMED = r"(?:^|[\s_-])(?:%s)(?:$|[\s_-])"
+_COMMENT_NAMES = re.compile(_NAMED % "comments?|commentlist|disqus|replies|respond", re.I)
 _AROUND_NAMES = re.compile(_NAMED % (
-    "breadcrumbs?|comments?|commentlist|disqus|footer|masthead|menu|nav|navbar|navigation|pagination|replies|respond|"
-    "sidebar|site-header|toolbar"), re.I)
+    "breadcrumbs?|footer|masthead|menu|nav|navbar|navigation|pagination|sidebar|site-header|toolbar"), re.I)
 _INSET_NAMES = re.compile(_NAMED % (
     "ads?|adverts?|advertisement|banner|consent|cookies?|modal|newsletter|notice|popup|promo|related|share|sharing|"
     "social|sponsor(?:ed)?|subscribe|widget"), re.I)
+# Names of a layout ("has-sidebar"), a state or a topic of the article ("category-social").
+_OTHER_NAMES = re.compile(
+    r"(?<!\S)(?:category|tag)-\S+|(?<![a-z])(?:has|no|with)[_-][a-z]+|comments?-(?:closed|off|on|open)(?!\S)", re.I)
 _AROUND = frozenset("aside footer header nav".split())
 _ARTICLE = frozenset(("article", "main"))
 # An element of the first kind is closed by the start of one of the second.
@@ -43,29 +49,40 @@ _CLOSED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
               "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr", "tbody", "tfoot"}}
 
 
+@dataclass(slots=True)
+class _Block:
+    """An element that begins a line: what speaks for and against it, and how much prose it holds."""
+
+    parent: int
+    article: bool = False  # whether it is an article or stands in one
+    doubt: bool = False
+    comments: bool = False  # whether it looks like reader comments on the text before it
+    prose: int = 0
+    holds_article: bool = False
+    apart: bool = False
+
+
 class _Lines(HTMLParser):
     """Strips markup: the lines of a page with their text and how much of it is not links."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # element, whether it is set apart from the article
-        self.apart = self.links = self.articles = 0
-        self.lines: list[tuple[str, int, bool]] = []  # text, characters outside links, in an article
+        self.open: list[tuple[str, bool, int]] = []  # element, whether it is set apart, block around it
+        self.blocks = [_Block(0)]
+        self.block = self.apart = self.links = self.articles = 0
+        self.lines: list[tuple[str, int, int]] = []  # text, characters outside links, block; no text for a gap
         self.parts: list[str] = []
-        self.prose = 0
+        self.prose = self.seen = 0
+        self.article_ended = False
 
     def end_line(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.lines.append((text, self.prose, self.articles > 0))
+                self.lines.append((text, self.prose, self.block))
+                self.seen += self.prose
             self.parts, self.prose = [], 0
 
-    def gap(self) -> None:
-        """What stands around an article separates the text before and after it."""
-        if not self.articles and self.lines and self.lines[-1][0]:
-            self.lines += [("", 0, False)] * WINDOW_LINES
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open and tag in _CLOSED_BY.get(self.open[-1][0], ()):
             self.leave(1)
@@ -77,14 +94,24 @@ class _Lines(HTMLParser):
             return
         apart = tag in _ASIDE or tag == "header" and not self.articles
         around = apart and tag in _AROUND
+        doubt, comments = tag in _FORMS, False
         if attrs and not apart and tag not in ("html", "body"):
             named = {name: value or "" for name, value in attrs}
-            names = "" if tag in _INLINE else f"{named.get('class', '')} {named.get('id', '')}"
-            around = bool(_AROUND_NAMES.search(names))
-            apart = around or bool(_INSET_NAMES.search(names)) or "hidden" in named or named.get("role", "").lower() in _ASIDE_ROLES
-        if around and not self.apart:
-            self.gap()
-        self.open.append((tag, apart))
+            apart = "hidden" in named or named.get("role", "").lower() in _ASIDE_ROLES
+            names = "" if tag in _INLINE else _OTHER_NAMES.sub("", f"{named.get('class', '')} {named.get('id', '')}")
+            comments = bool(_COMMENT_NAMES.search(names))
+            if tag not in _ARTICLE:
+                around = bool(_AROUND_NAMES.search(names))
+                doubt = doubt or around or bool(_INSET_NAMES.search(names))
+            around, doubt = around or comments, doubt or comments
+        self.open.append((tag, apart, self.block))
+        if tag not in _INLINE and not self.apart and not apart:
+            follows = self.article_ended or self.seen >= PROSE_CHARS
+            self.blocks.append(_Block(self.block, tag in _ARTICLE, doubt, comments and follows))
+            self.block = len(self.blocks) - 1
+        if around and not self.apart and not self.articles:
+            # What stands around an article separates the text before and after it.
+            self.lines.append(("", 0, 0 if apart else self.block))
         self.apart += apart
         self.links += tag == "a"
         self.articles += tag in _ARTICLE and not self.apart
@@ -97,15 +124,18 @@ class _Lines(HTMLParser):
     def leave(self, n: int) -> None:
         """Close the ``n`` innermost elements."""
         for _ in range(n):
-            tag, apart = self.open.pop()
+            tag, apart, around = self.open.pop()
             if tag not in _INLINE:
                 self.end_line()
-            self.articles -= tag in _ARTICLE and not self.apart
+            if tag in _ARTICLE and not self.apart:
+                self.articles -= 1
+                self.article_ended = True
+            self.block = around
             self.links -= tag == "a"
             self.apart -= apart
 
     def handle_endtag(self, tag: str) -> None:
-        for n, (name, _) in enumerate(reversed(self.open), 1):
+        for n, (name, _, _) in enumerate(reversed(self.open), 1):
             if name == tag:
                 self.leave(n)
                 return
@@ -119,12 +149,46 @@ class _Lines(HTMLParser):
                 self.prose += len(data.strip())
 
 
+    def settled(self) -> list[tuple[str, int, int]]:
+        """The lines without those of doubtful blocks.
+
+        A block is not set apart, whatever its name, if it holds most of the page's prose, or
+        an article and no less prose than the articles outside such blocks. Only comments that
+        follow a text may be longer than that text.
+        """
+        blocks = self.blocks
+        for _, prose, block in self.lines:
+            blocks[block].prose += prose
+        for block in reversed(blocks[1:]):
+            around = blocks[block.parent]
+            block.holds_article |= block.article
+            around.prose += block.prose
+            around.holds_article |= block.holds_article
+        doubted = [False]
+        for block in blocks[1:]:
+            block.article |= blocks[block.parent].article
+            doubted.append(block.doubt or doubted[block.parent])
+        marked = sum(prose for _, prose, block in self.lines if blocks[block].article and not doubted[block])
+        for block in blocks[1:]:
+            main = 2 * block.prose > blocks[0].prose or block.holds_article and block.prose >= marked
+            block.apart = blocks[block.parent].apart or block.doubt and (block.comments or not main)
+        lines: list[tuple[str, int, int]] = []
+        for line in self.lines:
+            text, _, block = line
+            if text and not blocks[block].apart:
+                lines.append(line)
+            elif not text and (not block or blocks[block].apart) and lines and lines[-1][0]:
+                lines += [("", 0, 0)] * WINDOW_LINES
+        return lines
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by an empty line.
 
     Markup is stripped and every block element gives a line. Menus, headers, footers,
     sidebars, forms, scripts, adverts, notices and reader comments, told by their elements,
-    roles or names, give none. Text lengths without links are summed over sliding windows
+    roles or names, give none; a form or a name does not count where the article or most of
+    the page's prose stands in it. Text lengths without links are summed over sliding windows
     of lines. Text begins where the sum surges above zero and ends where it dives back to
     zero. Such a stretch is kept if its highest sum is that of prose, or the highest on the
     page, so short articles are found as well. If the page marks an article, only that is
@@ -133,9 +197,9 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.finish()
-    if any(inside for _, _, inside in parser.lines):
-        return "\n\n".join(text for text, _, inside in parser.lines if inside)
-    lines = parser.lines
+    lines = parser.settled()
+    if any(parser.blocks[block].article for _, _, block in lines):
+        return "\n\n".join(text for text, _, block in lines if text and parser.blocks[block].article)
     sums = [sum(n for _, n, _ in lines[i:i + WINDOW_LINES]) for i in range(len(lines))]
     needed = min(PROSE_CHARS, max(sums, default=0))
     kept: list[str] = []

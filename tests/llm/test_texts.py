@@ -25,6 +25,16 @@ def test_unmarked_pages_by_text_distribution():
     assert extraction.main_text("<p>Only this") == "Only this"
 
 
+def test_article_in_what_looks_like_page_furniture():
+    prose = "This is a long line of prose that goes on for well over eighty characters, as articles do."
+    bar = "<div class=sidebar>Latest news</div>"
+    for start, end in (('<article class="post category-social">', "</article>"), ('<div class="post tag-menu">', "</div>"),
+                       ('<div class="site right-sidebar"><article>', f"</article>{bar}</div>"), ('<div class="site right-sidebar">', f"{bar}</div>"),
+                       ('<form id="aspnetForm"><input type="hidden"><div>', f"</div>{bar}</form>"), ("<form><main>", "</main></form>")):
+        assert extraction.main_text(f"<body><nav>Menu</nav>{start}<p>{prose}</p><p>End.</p>{end}<footer>c</footer>") == f"{prose}\n\nEnd.", start
+    assert extraction.main_text(f"<article><p>Short.</p></article><div id=comments><article><p>{prose}</p></article></div>") == "Short."
+
+
 def test_pages_without_text_and_long_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<nav>Menu</nav>", "x"), (4, "<article>" + "<p>word</p>" * 30_000, "x"), (5, "<" * 20_000, "x")]
     got = {r["page_id"]: r["text"] for r in extraction.extract_main_text(
