@@ -57,6 +57,8 @@ class _Block:
     article: bool = False  # whether it is an article or stands in one
     doubt: bool = False
     comments: bool = False  # whether it looks like reader comments on the text before it
+    inset: bool = False  # whether it looks like an advert or a notice
+    lines: int = 0
     prose: int = 0
     holds_article: bool = False
     apart: bool = False
@@ -94,7 +96,7 @@ class _Lines(HTMLParser):
             return
         apart = tag in _ASIDE or tag == "header" and not self.articles
         around = apart and tag in _AROUND
-        doubt, comments = tag in _FORMS, False
+        doubt, comments, inset = tag in _FORMS, False, False
         if attrs and not apart and tag not in ("html", "body"):
             named = {name: value or "" for name, value in attrs}
             apart = "hidden" in named or named.get("role", "").lower() in _ASIDE_ROLES
@@ -102,16 +104,19 @@ class _Lines(HTMLParser):
             comments = bool(_COMMENT_NAMES.search(names))
             if tag not in _ARTICLE:
                 around = bool(_AROUND_NAMES.search(names))
-                doubt = doubt or around or bool(_INSET_NAMES.search(names))
-            around, doubt = around or comments, doubt or comments
+                inset = bool(_INSET_NAMES.search(names))
+            around = around or comments
+            doubt = doubt or around or inset
         self.open.append((tag, apart, self.block))
         if tag not in _INLINE and not self.apart and not apart:
             follows = self.article_ended or self.seen >= PROSE_CHARS
-            self.blocks.append(_Block(self.block, tag in _ARTICLE, doubt, comments and follows))
+            self.blocks.append(_Block(self.block, tag in _ARTICLE, doubt, comments and follows, inset))
             self.block = len(self.blocks) - 1
         if around and not self.apart and not self.articles:
             # What stands around an article separates the text before and after it.
             self.lines.append(("", 0, 0 if apart else self.block))
+        if tag in _ARTICLE and not self.apart and not apart and not self.articles:
+            self.lines.append(("", 0, 0))
         self.apart += apart
         self.links += tag == "a"
         self.articles += tag in _ARTICLE and not self.apart
@@ -130,6 +135,8 @@ class _Lines(HTMLParser):
             if tag in _ARTICLE and not self.apart:
                 self.articles -= 1
                 self.article_ended = True
+                if not self.articles:
+                    self.lines.append(("", 0, 0))
             self.block = around
             self.links -= tag == "a"
             self.apart -= apart
@@ -150,19 +157,22 @@ class _Lines(HTMLParser):
 
 
     def settled(self) -> list[tuple[str, int, int]]:
-        """The lines without those of doubtful blocks.
+        """The lines without those of doubtful blocks; in an article, links count as text.
 
         A block is not set apart, whatever its name, if it holds most of the page's prose, or
         an article and no less prose than the articles outside such blocks. Only comments that
-        follow a text may be longer than that text.
+        follow a text, and an advert or notice of a line or two beside a marked article, may be
+        longer than the text.
         """
         blocks = self.blocks
-        for _, prose, block in self.lines:
+        for text, prose, block in self.lines:
             blocks[block].prose += prose
+            blocks[block].lines += text != ""
         for block in reversed(blocks[1:]):
             around = blocks[block.parent]
             block.holds_article |= block.article
             around.prose += block.prose
+            around.lines += block.lines
             around.holds_article |= block.holds_article
         doubted = [False]
         for block in blocks[1:]:
@@ -170,13 +180,13 @@ class _Lines(HTMLParser):
             doubted.append(block.doubt or doubted[block.parent])
         marked = sum(prose for _, prose, block in self.lines if blocks[block].article and not doubted[block])
         for block in blocks[1:]:
-            main = 2 * block.prose > blocks[0].prose or block.holds_article and block.prose >= marked
+            small = block.inset and marked and block.lines < WINDOW_LINES
+            main = 2 * block.prose > blocks[0].prose and not small or block.holds_article and block.prose >= marked
             block.apart = blocks[block.parent].apart or block.doubt and (block.comments or not main)
         lines: list[tuple[str, int, int]] = []
-        for line in self.lines:
-            text, _, block = line
+        for text, prose, block in self.lines:
             if text and not blocks[block].apart:
-                lines.append(line)
+                lines.append((text, len(text) if blocks[block].article else prose, block))
             elif not text and (not block or blocks[block].apart) and lines and lines[-1][0]:
                 lines += [("", 0, 0)] * WINDOW_LINES
         return lines
@@ -191,23 +201,22 @@ def main_text(html: str | None) -> str:
     the page's prose stands in it. Text lengths without links are summed over sliding windows
     of lines. Text begins where the sum surges above zero and ends where it dives back to
     zero. Such a stretch is kept if its highest sum is that of prose, or the highest on the
-    page, so short articles are found as well. If the page marks an article, only that is
-    looked at, and all of its stretches are kept.
+    page, so short articles are found as well. Where the page marks an article, a stretch
+    begins and ends with it, links in it count as text, and it is kept however short it is.
     """
     parser = _Lines()
     parser.feed(html or "")
     parser.finish()
     lines = parser.settled()
-    if any(parser.blocks[block].article for _, _, block in lines):
-        return "\n\n".join(text for text, _, block in lines if text and parser.blocks[block].article)
     sums = [sum(n for _, n, _ in lines[i:i + WINDOW_LINES]) for i in range(len(lines))]
-    needed = min(PROSE_CHARS, max(sums, default=0))
+    marked = [parser.blocks[block].article for _, _, block in lines]
+    needed = PROSE_CHARS if any(marked) else min(PROSE_CHARS, max(sums, default=0))
     kept: list[str] = []
     start = 0
     while start < len(lines):
         surge = next((i for i in range(start, len(lines)) if lines[i][1]), len(lines))
         dive = next((i for i in range(surge, len(lines)) if not sums[i]), len(lines))
-        if max(sums[surge:dive], default=0) >= needed > 0:
+        if surge < dive and (marked[surge] or max(sums[surge:dive]) >= needed):
             kept += [text for text, _, _ in lines[surge:dive] if text]
         start = max(dive, surge + 1)
     return "\n\n".join(kept)

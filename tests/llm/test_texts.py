@@ -35,6 +35,13 @@ def test_article_in_what_looks_like_page_furniture():
     assert extraction.main_text(f"<article><p>Short.</p></article><div id=comments><article><p>{prose}</p></article></div>") == "Short."
 
 
+def test_story_beside_a_marked_teaser():
+    prose = "This is a long line of prose that goes on for well over eighty characters, as articles do."
+    page = f"<div><p>{prose}</p><p>End.</p></div><p>Stray</p><div class=menu>Menu</div><p>By the way</p><article><h2><a href=/b>Next</a></h2></article><p>Stray</p>"
+    assert extraction.main_text(page) == f"{prose}\n\nEnd.\n\nStray\n\nNext"
+    assert extraction.main_text(f"<div class=ad>{prose}</div><article><p>Short.</p></article>") == "Short."
+
+
 def test_pages_without_text_and_long_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<nav>Menu</nav>", "x"), (4, "<article>" + "<p>word</p>" * 30_000, "x"), (5, "<" * 20_000, "x")]
     got = {r["page_id"]: r["text"] for r in extraction.extract_main_text(
