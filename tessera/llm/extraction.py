@@ -41,6 +41,10 @@ _OTHER_NAMES = re.compile(
     r"(?<!\S)(?:category|tag)-\S+|(?<![a-z])(?:has|no|with)[_-][a-z]+|comments?-(?:closed|off|on|open)(?!\S)", re.I)
 _AROUND = frozenset("aside footer header nav".split())
 _ARTICLE = frozenset(("article", "main"))
+# Elements that are parts of a text and never hold a whole one.
+_TEXT_PARTS = frozenset(
+    "blockquote dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary table tbody td tfoot th thead tr "
+    "ul".split())
 # An element of the first kind is closed by the start of one of the second.
 _BLOCKS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -54,6 +58,7 @@ class _Block:
     """An element that begins a line: what speaks for and against it, and how much prose it holds."""
 
     parent: int
+    part: bool = False  # whether it is part of a text, like a paragraph
     article: bool = False  # whether it is an article or stands in one
     doubt: bool = False
     comments: bool = False  # whether it looks like reader comments on the text before it
@@ -62,6 +67,7 @@ class _Block:
     prose: int = 0
     holds_article: bool = False
     apart: bool = False
+    main: bool = False  # whether it holds text that was kept, or stands in such a block
 
 
 class _Lines(HTMLParser):
@@ -110,7 +116,7 @@ class _Lines(HTMLParser):
         self.open.append((tag, apart, self.block))
         if tag not in _INLINE and not self.apart and not apart:
             follows = self.article_ended or self.seen >= PROSE_CHARS
-            self.blocks.append(_Block(self.block, tag in _ARTICLE, doubt, comments and follows, inset))
+            self.blocks.append(_Block(self.block, tag in _TEXT_PARTS, tag in _ARTICLE, doubt, comments and follows, inset))
             self.block = len(self.blocks) - 1
         if around and not self.apart and not self.articles:
             # What stands around an article separates the text before and after it.
@@ -191,6 +197,17 @@ class _Lines(HTMLParser):
                 lines += [("", 0, 0)] * WINDOW_LINES
         return lines
 
+    def container(self, lines: list[tuple[str, int, int]]) -> _Block:
+        """The block around the text that has these lines; its long lines tell, if there are any."""
+        found = [block for _, prose, block in lines if prose >= PROSE_CHARS] or [block for text, _, block in lines if text]
+        # Blocks are numbered in the order of the page, so the first and the last speak for all.
+        low, high = min(found), max(found)
+        while low != high:
+            low, high = sorted((low, self.blocks[high].parent))
+        while low and (self.blocks[low].part or self.blocks[low].lines == 1):
+            low = self.blocks[low].parent
+        return self.blocks[low]
+
 
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by an empty line.
@@ -201,7 +218,8 @@ def main_text(html: str | None) -> str:
     the page's prose stands in it. Text lengths without links are summed over sliding windows
     of lines. Text begins where the sum surges above zero and ends where it dives back to
     zero. Such a stretch is kept if its highest sum is that of prose, or the highest on the
-    page, so short articles are found as well. Where the page marks an article, a stretch
+    page, so short articles are found as well. Other stretches in the element around a kept one
+    belong to the same text, such as a last line after an inserted sidebar. Where the page marks an article, a stretch
     begins and ends with it, links in it count as text, and it is kept however short it is.
     """
     parser = _Lines()
@@ -211,15 +229,23 @@ def main_text(html: str | None) -> str:
     sums = [sum(n for _, n, _ in lines[i:i + WINDOW_LINES]) for i in range(len(lines))]
     marked = [parser.blocks[block].article for _, _, block in lines]
     needed = PROSE_CHARS if any(marked) else min(PROSE_CHARS, max(sums, default=0))
-    kept: list[str] = []
+    kept: set[int] = set()
+    others: list[int] = []
     start = 0
     while start < len(lines):
         surge = next((i for i in range(start, len(lines)) if lines[i][1]), len(lines))
         dive = next((i for i in range(surge, len(lines)) if not sums[i]), len(lines))
         if surge < dive and (marked[surge] or max(sums[surge:dive]) >= needed):
-            kept += [text for text, _, _ in lines[surge:dive] if text]
+            kept.update(range(surge, dive))
+            if not marked[surge]:
+                parser.container(lines[surge:dive]).main = True
+        else:
+            others += range(surge, dive)
         start = max(dive, surge + 1)
-    return "\n\n".join(kept)
+    for block in parser.blocks[1:]:
+        block.main |= parser.blocks[block.parent].main
+    kept.update(i for i in others if parser.blocks[lines[i][2]].main)
+    return "\n\n".join(text for i, (text, _, _) in enumerate(lines) if text and i in kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

@@ -42,6 +42,16 @@ def test_story_beside_a_marked_teaser():
     assert extraction.main_text(f"<div class=ad>{prose}</div><article><p>Short.</p></article>") == "Short."
 
 
+def test_short_parts_around_an_inserted_element():
+    prose = "This is a long line of prose that goes on for well over eighty characters, as articles do."
+    for inserted in ("<aside>More</aside>", "<nav>Menu</nav>", "<div class=sidebar>News</div>"):
+        for text in (f"<p>{prose}</p>", f"<ul><li>{prose}</li></ul>", f"<div>{prose}</div>", f"<section><p>{prose}</p></section>", prose):
+            story = f"<h1>Title</h1>{inserted}{text}{inserted}<p>Short ending.</p>"
+            want = f"Title\n\n{prose}\n\nShort ending."
+            assert extraction.main_text(story) == want, story
+            assert extraction.main_text(f"<div>{story}</div><footer>c</footer><p>Stray</p>") == want, story
+
+
 def test_pages_without_text_and_long_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<nav>Menu</nav>", "x"), (4, "<article>" + "<p>word</p>" * 30_000, "x"), (5, "<" * 20_000, "x")]
     got = {r["page_id"]: r["text"] for r in extraction.extract_main_text(
