@@ -22,15 +22,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates: one with the smallest id.
 
-    Rows that share an id are one document and stay or go together; rows without an id stay.
+    Rows are told apart by a number of their own, so of rows that repeat an id or have none
+    one stays as well. A document without an id stays only if none of its group has one.
     """
-    prints = written(simhash.add_fingerprints(docs.select("doc_id", "text"), shingle=3), "fingerprints")
-    groups = simhash.near_duplicates(prints)
-    kept = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"))
-    removed = kept.where("doc_id <> first").select(F.col("doc_id").alias("_removed"))
-    return docs.join(removed, docs["doc_id"] == removed["_removed"], "left_anti")
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    prints = written(simhash.add_fingerprints(rows.select("_row", "doc_id", "text"), shingle=3), "fingerprints")
+    groups = simhash.near_duplicates(prints, "_row")
+    kept = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    removed = prints.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(removed, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

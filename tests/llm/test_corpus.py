@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from tessera.llm import mixing, sharding
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -76,3 +77,11 @@ def test_few_documents_and_none(spark):
     few = sharding.shard_by_bytes(spark.createDataFrame([(1, "a", "en", "s", 1), (2, "b" * 100, "en", "s", 1)], DOCS)).collect()
     assert len(few) == 2 and all(0 <= r["shard"] < 16 for r in few)
     assert sharding.shard_by_bytes(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_one_of_each_group_of_near_duplicates_stays(spark):
+    texts = ["the quick brown fox jumps over it", "an entirely different text about ships and sails", "nothing here is like the others at all"]
+    rows = [(i, texts[which], "en", "s", 1) for i, which in ((7, 0), (7, 0), (None, 0), (9, 0), (None, 1), (None, 1), (7, 2))]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
+    assert got.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=repr) == sorted([(7, texts[0]), (None, texts[1]), (7, texts[2])], key=repr)
