@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -40,6 +41,30 @@ def gram_hashes(chars: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31)) if width == Q else np.empty(0, "uint64")
 
 
+def short_hashes(chars: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` characters from each place on."""
+    h = np.zeros(max(0, len(chars) - width + 1), "uint64")
+    for i in range(width):
+        h = h * np.uint64(_BASE) + chars[i:i + len(h)]
+    return h
+
+
+def _in_word(char: int) -> bool:
+    """Whether a character is part of a word that spaces or marks set off from others.
+
+    Chinese, Japanese, Thai, Lao, Burmese and Khmer are written without spaces between words.
+    """
+    if 0x0E00 <= char < 0x0F00 or 0x1000 <= char < 0x10A0 or 0x1780 <= char < 0x1800 or 0x2E80 <= char < 0x3130 \
+            or 0x31F0 <= char < 0xA000 or 0xF900 <= char < 0xFB00 or 0xFF66 <= char < 0xFFA0 or 0x20000 <= char < 0x40000:
+        return False
+    return unicodedata.category(chr(char))[0] in "LMN"
+
+
+def at_borders(chars: np.ndarray, start: int, end: int) -> bool:
+    """Whether no word runs across the start or the end of a part of ``chars``."""
+    return not any(0 < i < len(chars) and _in_word(int(chars[i - 1])) and _in_word(int(chars[i])) for i in (start, end))
+
+
 def banded_distance(stretch: np.ndarray, chars: np.ndarray, start: int, width: int) -> int:
     """Fewest edits that turn ``stretch`` into a part of ``chars`` near one diagonal.
 
@@ -60,7 +85,10 @@ def banded_distance(stretch: np.ndarray, chars: np.ndarray, start: int, width: i
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Q-grams of all stretches of a set of passages, sorted by hash; ``first_of`` tells where each begins."""
+    """Q-grams of all stretches of a set of passages, sorted by hash; ``first_of`` tells where each begins.
+
+    Passages too short for that are in ``short``: by length, their hashes and their places in ``items``.
+    """
 
     items: list[int | None]
     stretches: list[np.ndarray]
@@ -71,12 +99,16 @@ class PassageIndex:
     place_of: np.ndarray
     budgets: np.ndarray
     needed: np.ndarray
+    short: dict[int, tuple[np.ndarray, dict[bytes, list[int]]]]
 
     @staticmethod
     def build(passages: list[tuple[int | None, str | None]]) -> PassageIndex:
         stretches, item_of = [], []
+        short: dict[int, dict[bytes, list[int]]] = {}
         for i, (_, text) in enumerate(passages):
             chars = normalised(text)
+            if 0 < len(chars) < 2 * Q:
+                short.setdefault(len(chars), {}).setdefault(chars.tobytes(), []).append(i)
             starts = range(0, max(1, len(chars) - STRETCH // 2), STRETCH // 2)
             for start in starts if len(chars) >= 2 * Q else ():
                 start = max(0, min(start, len(chars) - STRETCH))
@@ -93,7 +125,9 @@ class PassageIndex:
             np.append(first, len(hashes)),
             np.repeat(np.arange(len(stretches)), [len(g) for g in grams])[order],
             np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, "int64")])[order].astype("int64"),
-            budgets, np.maximum(1, sizes - Q + 1 - Q * budgets))
+            budgets, np.maximum(1, sizes - Q + 1 - Q * budgets),
+            {width: (np.unique([short_hashes(np.frombuffer(key, "uint32"), width)[0] for key in keys]), keys)
+             for width, keys in short.items()})
 
     def known(self) -> np.ndarray:
         """A table by the first 22 bits of a hash: whether some q-gram begins so."""
@@ -106,12 +140,17 @@ class PassageIndex:
 
         An alignment with k edits leaves at least n - Q + 1 - k * Q of the q-grams of n
         characters whole, all within k diagonals. Bands of diagonals with fewer common
-        q-grams are dropped; the others are aligned.
+        q-grams are dropped; the others are aligned. Short passages are looked up as they are.
         """
         chars = normalised(text)
         found: dict[int, tuple[int, int]] = {}
         for start in range(0, max(1, len(chars) - STRETCH), WINDOW):
             part = chars[start:start + WINDOW + 2 * STRETCH]
+            for width, (hashes, keys) in self.short.items():
+                for i in np.flatnonzero(np.isin(short_hashes(part, width), hashes)).tolist():
+                    items = keys.get(part[i:i + width].tobytes(), ())
+                    if items and items[0] not in found and at_borders(chars, start + i, start + i + width):
+                        found.update((item, (0, start + i)) for item in items)
             hashes = gram_hashes(part)
             at = np.flatnonzero(known[hashes >> np.uint64(42)])
             if len(at) < self.needed.min(initial=1 << 40):
@@ -184,8 +223,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     Case and white space do not matter. A passage is found if a stretch of up to 120 of its
     characters is in the text with at most 8 % of them inserted, deleted or replaced;
     ``edits`` is their number for the stretch with most in common and ``place`` about where that
-    begins in the normalised text. Passages under 16 characters say nothing and are left out, as are
-    null ones. A null or empty text holds none. Repeated documents give repeated rows.
+    begins in the normalised text. A passage under 16 characters is found where the text has it
+    unchanged and between word borders, so a single common word is found in many texts. Null
+    and empty passages are left out. A null or empty text holds none. Repeated documents give
+    repeated rows.
 
     The documents are read once for each 4 million characters of benchmark; nothing of them
     is shuffled.

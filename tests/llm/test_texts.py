@@ -171,3 +171,12 @@ def test_banded_distance_is_edit_distance_to_a_part():
     to = decontamination.normalised
     assert decontamination.banded_distance(to("kitten"), to("xx sitting yy"), 0, 8) == 2
     assert decontamination.banded_distance(to("abc"), to("abc"), -2, 4) == 0
+
+
+def test_short_passages_are_found_between_word_borders(spark):
+    benchmark = spark.createDataFrame([(1, "Who am I?"), (2, "今天天气怎么样"), (3, "2 + 2"), (4, " "), (5, "who  AM i?")], "item_id long, text string")
+    docs = [(1, "He asked: who\nam I? Then he left."), (2, "他问今天天气怎么样。"), (3, "12 + 2 and 2 + 25"), (4, "x " * 30_000 + "2 + 2"), (5, "who am"), (6, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["edits"], r["place"]) for r in decontamination.find_passages(frame, benchmark).collect()}
+    assert found == {(1, 1, 0, 10), (1, 5, 0, 10), (2, 2, 0, 2), (4, 3, 0, 60_000)}
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(frame, benchmark).collect()} == {3, 5, 6}
