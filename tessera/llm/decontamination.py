@@ -5,12 +5,15 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tessera.session import written
+
 # Length of the q-grams, of the stretches into which passages are cut, and the share of a
 # stretch's characters that may be edited.
 Q = 8
@@ -183,14 +186,16 @@ class PassageIndex:
         return found
 
 
-def _indexes(benchmark: DataFrame, item_id: str, text: str) -> Iterator[PassageIndex]:
-    """Indexes of bounded size that together hold the whole benchmark."""
+def _passes(benchmark: DataFrame, item_id: str, text: str) -> list[DataFrame]:
+    """Parts of bounded size that together hold the whole benchmark."""
     rows = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text")).where("text is not null").distinct()
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-chars // PASS_CHARS)
-    for i in range(passes):
-        part = rows.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i)
-        yield PassageIndex.build(sorted(map(tuple, part.collect()), key=repr))
+    return [rows.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i) for i in range(passes)]
+
+
+def _index(part: DataFrame) -> PassageIndex:
+    return PassageIndex.build(sorted(map(tuple, part.collect()), key=repr))
 
 
 def _matches(index: PassageIndex) -> Callable:
@@ -229,21 +234,27 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     repeated rows.
 
     The documents are read once for each 4 million characters of benchmark; nothing of them
-    is shuffled.
+    is shuffled. If there are several such passes, the result of each is written before the next
+    begins, so that one index at a time is in memory.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    parts = [rows.mapInArrow(_matches(index), "doc_id long, item_id long, edits int, place long")
-             for index in _indexes(benchmark, item_id, item_text)]
-    found = parts[0] if parts else rows.select(
-        "doc_id", *(F.lit(None).cast(t).alias(c) for c, t in (("item_id", "long"), ("edits", "int"), ("place", "long")))).limit(0)
-    for part in parts[1:]:
-        found = found.union(part)
-    return found
+    search = lambda part: rows.mapInArrow(_matches(_index(part)), "doc_id long, item_id long, edits int, place long")
+    passes = _passes(benchmark, item_id, item_text)
+    if not passes:
+        return rows.select(
+            "doc_id", *(F.lit(None).cast(t).alias(c) for c, t in (("item_id", "long"), ("edits", "int"), ("place", "long")))).limit(0)
+    if len(passes) == 1:
+        return search(passes[0])
+    return reduce(DataFrame.union, [written(search(part), "passages") for part in passes])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                       item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` in which ``find_passages`` would find nothing, unchanged."""
-    for index in _indexes(benchmark, item_id, item_text):
-        docs = docs.where(_without(index)(F.col(text)))
-    return docs
+    passes = _passes(benchmark, item_id, item_text)
+    if len(passes) < 2:
+        return docs.where(_without(_index(passes[0]))(F.col(text))) if passes else docs
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    search = lambda part: rows.where(~_without(_index(part))(F.col(text))).select("_row")
+    found = reduce(DataFrame.union, [written(search(part), "contaminated") for part in passes])
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)

@@ -1,8 +1,10 @@
 """Page texts, chat formats, archives, toxicity and benchmark passages. All texts are made up."""
 
+import gc
 import gzip
 import hashlib
 import random
+import weakref
 
 import pytest
 
@@ -180,3 +182,26 @@ def test_short_passages_are_found_between_word_borders(spark):
     found = {(r["doc_id"], r["item_id"], r["edits"], r["place"]) for r in decontamination.find_passages(frame, benchmark).collect()}
     assert found == {(1, 1, 0, 10), (1, 5, 0, 10), (2, 2, 0, 2), (4, 3, 0, 60_000)}
     assert {r["doc_id"] for r in decontamination.drop_contaminated(frame, benchmark).collect()} == {3, 5, 6}
+
+
+def test_one_index_at_a_time_for_a_large_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASS_CHARS", 100)
+    build, alive, most = decontamination.PassageIndex.build, weakref.WeakSet(), []
+
+    def counted(passages):
+        gc.collect()
+        most.append(len(alive))
+        index = build(passages)
+        alive.add(index)
+        return index
+
+    monkeypatch.setattr(decontamination.PassageIndex, "build", staticmethod(counted))
+    monkeypatch.setattr(decontamination.PassageIndex, "__hash__", object.__hash__)
+    passages = [(i, f"passage number {i} of a benchmark, made up for the test") for i in range(8)]
+    benchmark = spark.createDataFrame(passages, "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"so {text} so") for i, text in passages] + [(8, "clean"), (8, "clean"), (None, None)], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert found >= {(i, i) for i in range(8)}
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and sorted((r["doc_id"] or 0 for r in kept.collect())) == [0, 8, 8]
+    assert len(most) > 4 and max(most) == 0
