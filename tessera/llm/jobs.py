@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm import decontamination, embedding_dedup, extraction, line_dedup, mixing, sharding, simhash, toxicity
+from tessera.llm import (decontamination, embedding_dedup, extraction, line_dedup, mixing, quality, resampling, sharding,
+                         simhash, toxicity)
 from tessera.session import read_table, written
 
 
@@ -62,3 +63,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links of each vector to others of its label at a cosine of 0.98 or more, and its group."""
     return embedding_dedup.link_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.98)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each document for text like the benchmark's, and the rank of those drawn."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document by a model that never saw the labels of a quarter of the ids."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = quality.train_quality(docs, labels.where(~held_out))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
