@@ -174,7 +174,7 @@ def repair_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
                         *[F.coalesce(F.col(c), F.lit(" ")).alias(name) for c, name in ((role, "role"), (text, "text"))])
     equal = Window.partitionBy("conv_id", "role", "text").orderBy(F.asc_nulls_first("turn"))
     ends = F.regexp_extract("text", r"([^ \t-\r])[ \t-\r]*\z", 1)  # the last character but white space
-    fault = (F.when(ends == "", "blank").when(F.row_number().over(placed) > 1, "duplicate")
+    fault = (F.when(ends == "", "blank").when(F.col("nth") > 1, "duplicate")
              .when(~ends.isin(".", "!", "?"), "truncated").otherwise(""))
     # Equal rows of a conversation meet where the conversation is gathered, so texts move once.
     found = rows.repartition("conv_id").withColumn("nth", F.row_number().over(equal)).withColumn("fault", fault)
