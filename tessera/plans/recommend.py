@@ -8,14 +8,18 @@ combining, so a hot artist or a heavy account never lands whole in one task.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.parsing import parse_int32
+from tessera.operators.audiences import similar_audiences
+from tessera.operators.held_out import hold_out, mean_auc, popularity_factors
 from tessera.operators.ranking import global_rank
 from tessera.operators.recommend import (clean_aliases, clean_artists, fit_implicit_als,
                                          recommend_from_factors, resolved_plays, sum_interactions)
 from tessera.operators.spellings import best_spellings
-from tessera.session import read_table, scratch_path
+from tessera.session import read_table, scratch_path, written
 
 # Size of the distinct-listener sketch (log2 of its buckets). DataSketches HLL keeps exact
 # coupon lists for small audiences and has a relative standard error of about 0.8% at
@@ -179,6 +183,44 @@ def artist_alias_proposals(spark: SparkSession, base: str) -> DataFrame:
     return alias_proposals(artists_clean(spark, base), plays_resolve_aliases(spark, base), aliases_clean(spark, base))
 
 
+# Settings tried for the recommender: number of factors, regularisation, confidence weight.
+TRIED_RANK, TRIED_REG, TRIED_ALPHA = 10, (0.01, 1.0), (1.0, 40.0)
+
+
+def choose_settings(counts: DataFrame, out_path: str) -> DataFrame:
+    """Judge each setting by held-out plays, fit the best one to all of them and save its factors.
+
+    One row for each setting of the factor model and one for scoring artists by popularity, with
+    the number of users judged and their mean area under the curve (:func:`mean_auc`). The
+    tables written under ``out_path`` are those that :func:`recommend_unheard` reads.
+    """
+    spark, counts = counts.sparkSession, written(counts, "training")
+    fitted, held = (written(part, "held-out") for part in hold_out(counts))
+    found = [("popularity", 0, 0.0, 0.0, *mean_auc(written(popularity_factors(fitted), "popularity"), fitted, held))]
+    settings = list(product(TRIED_REG, TRIED_ALPHA))
+    for reg, alpha in settings:
+        model = fit_implicit_als(fitted, rank=TRIED_RANK, regParam=reg, alpha=alpha)
+        factors = write_factors(model, scratch_path(spark, "tried-factors"))
+        found.append(("als", TRIED_RANK, reg, alpha, *mean_auc(factors, fitted, held)))
+    judged = [row for row in found[1:] if row[-1] is not None]
+    best = max(judged, key=lambda row: row[-1], default=None)
+    _, _, reg, alpha, *_ = best or found[1]
+    write_factors(fit_implicit_als(counts, rank=TRIED_RANK, regParam=reg, alpha=alpha), out_path)
+    return spark.createDataFrame(
+        [(*row, row is best) for row in found],
+        "model string, rank int, reg double, alpha double, users bigint, mean_auc double, best boolean")
+
+
+def als_choose_settings(spark: SparkSession, base: str) -> DataFrame:
+    """Ranking quality of each recommender setting on held-out plays; the best is fitted and saved."""
+    return choose_settings(als_training_counts(spark, base), scratch_path(spark, "chosen-factors"))
+
+
+def artist_similar_audience(spark: SparkSession, base: str) -> DataFrame:
+    """The ten artists whose listeners overlap most with those of each artist."""
+    return similar_audiences(als_training_counts(spark, base))
+
+
 # Expected-result SQL (DuckDB dialect) for the tests. ``parse_int`` mirrors the id rule:
 # optional sign and digits after trimming, inside the 32-bit range.
 _PARSE_ID = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
@@ -234,3 +276,14 @@ p AS (SELECT a.id AS bad_id, a.name AS bad_name, b.id AS good_id, b.name AS good
       QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY b.plays DESC, b.id) = 1)
 SELECT p.*, a.good_id AS known_good_id FROM p LEFT JOIN ({ALIASES_CLEAN_SQL}) a USING (bad_id)
 """
+
+SIMILAR_AUDIENCE_SQL = f"""
+WITH l AS (SELECT user_id, artist_id FROM ({TRAINING_COUNTS_SQL})),
+s AS (SELECT artist_id, count(*) AS n FROM l GROUP BY artist_id),
+c AS (SELECT a.artist_id, b.artist_id AS similar_id, count(*)::BIGINT AS common
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.artist_id <> b.artist_id GROUP BY ALL)
+SELECT c.artist_id, (row_number() OVER w)::INTEGER AS rank, similar_id, common, common / (x.n + y.n - common) AS similarity
+FROM c JOIN s x ON x.artist_id = c.artist_id JOIN s y ON y.artist_id = similar_id
+WINDOW w AS (PARTITION BY c.artist_id ORDER BY common / (x.n + y.n - common) DESC, similar_id)
+QUALIFY rank <= 10
+"""

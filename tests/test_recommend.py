@@ -1,6 +1,11 @@
+import random
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.audiences import similar_audiences
+from tessera.operators.held_out import hold_out, mean_auc, popularity_factors
 from tessera.operators.recommend import (clean_aliases, factor_table, fit_implicit_als, recommend_from_factors,
                                          resolved_plays, sum_interactions)
 from tessera.operators.spellings import best_spellings
@@ -133,3 +138,71 @@ def test_spellings(spark):
     got = best_spellings(spark.createDataFrame(rows, "artist_id int, name string, plays long")).collect()
     # The sixth is two slips from the first and one from the second and the fourth.
     assert {r["bad_id"]: r["good_id"] for r in got} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 1, 8: 6, 12: 11}
+
+
+def _plain_auc(users, artists, fitted, held):
+    """Mean area under the curve by comparing every pair of candidates."""
+    areas = []
+    for user, factors in users.items():
+        score = {a: float(np.float32(np.dot(factors, f))) for a, f in artists.items() if (user, a) not in fitted}
+        wanted = [a for a in score if (user, a) in held]
+        others = [a for a in score if a not in wanted]
+        if wanted and others:
+            areas.append(np.mean([(score[a] > score[b]) + (score[a] == score[b]) / 2 for a in wanted for b in others]))
+    return len(areas), float(np.mean(areas)) if areas else None
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_mean_auc_equals_all_comparisons(spark, kind):
+    # Made-up plays: user 0 played every artist, user 1 only artists that nobody else did.
+    chance = random.Random(2)
+    played = {(u, a) for u in range(2, 30) for a in range(40) if chance.random() < 0.3} | {(0, a) for a in range(40)} | {(1, 90), (1, 91)}
+    held = {pair for pair in played if chance.random() < 0.2} | {(1, 91)}
+    fitted = played - held
+    factors = lambda ids: {i: [float(chance.randrange(-2, 3)) for _ in range(3)] for i in ids}
+    users, artists = factors({u for u, _ in fitted}), factors({a for _, a in fitted})
+    rows = [(side, i, f) for side, table in (("user", users), ("artist", artists)) for i, f in table.items()]
+    table = lambda pairs: spark.createDataFrame([(*p, 1) for p in pairs], "user_id int, artist_id int, count long")
+    got = mean_auc(spark.createDataFrame(rows, f"side string, id int, features array<{kind}>"), table(fitted), table(held))
+    want = _plain_auc(users, artists, fitted, held)
+    assert got[0] == want[0] and got[1] == pytest.approx(want[1])
+
+
+def test_popularity_and_no_held_out_rows(spark):
+    counts = spark.createDataFrame([(1, 1, 5), (2, 1, 1), (2, 2, 3), (3, 3, 1)], "user_id int, artist_id int, count long")
+    held = spark.createDataFrame([(1, 2, 9), (3, 9, 1), (8, 1, 1)], counts.schema)
+    assert mean_auc(popularity_factors(counts), counts, held) == (1, 1.0)
+    assert mean_auc(popularity_factors(counts), counts, held.limit(0)) == (0, None)
+    fitted, out = hold_out(counts, "0123456789abcdef")
+    assert fitted.count() == 0 and out.count() == 4
+
+
+def test_settings_are_judged_and_the_best_saved(spark, tmp_path):
+    # Made-up plays: two groups of users, each with its own artists.
+    rows = [(u, a, 5) for u in range(40) for a in range(20) if (u < 20) == (a < 10) and (u + a) % 3]
+    counts = spark.createDataFrame(rows, "user_id int, artist_id int, count long")
+    got = recommend.choose_settings(counts, f"{tmp_path}/best").collect()
+    assert len(got) == 5 and len({r["users"] for r in got}) == 1 and sum(r["best"] for r in got) == 1
+    best = next(r for r in got if r["best"])
+    assert best["model"] == "als" and best["mean_auc"] == max(r["mean_auc"] for r in got if r["model"] == "als") > 0.9
+    assert recommend.read_factors(spark, f"{tmp_path}/best").count() == 60
+
+
+def test_similar_audiences_match_sql(spark, sf01):
+    check(recommend.artist_similar_audience(spark, sf01), recommend.SIMILAR_AUDIENCE_SQL, sf01, ["plays", "artist_aliases"])
+
+
+def test_similar_audiences_with_a_user_of_every_artist(spark, monkeypatch):
+    # Made-up listeners. Blocks are small, so that a user's artists lie in many of them.
+    monkeypatch.setattr("tessera.operators.audiences.ARTISTS_PER_BLOCK", 7)
+    monkeypatch.setattr("tessera.operators.audiences.COUNTED_AT_ONCE", 50)
+    chance = random.Random(6)
+    rows = [(0, a) for a in range(60)] + [(u, a) for u in range(1, 25) for a in range(60) if chance.random() < 0.1]
+    audience = {a: {u for u, b in rows if b == a} for a in range(60)}
+    want = set()
+    for a in audience:
+        other = sorted((-len(audience[a] & audience[b]) / len(audience[a] | audience[b]), b) for b in audience if b != a)
+        want |= {(a, rank, b, len(audience[a] & audience[b]), -value) for rank, (value, b) in enumerate(other[:10], 1)}
+    table = spark.createDataFrame([*rows, *rows[:9], (None, 3), (3, None)], "user_id int, artist_id int")
+    assert {tuple(r) for r in similar_audiences(table).collect()} == want
+    assert similar_audiences(table.limit(0)).collect() == []
