@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.operators.bandwidth import reduce_bandwidth
 from tessera.operators.reindex import (combine_entries, invert, remap_ids, reorder_matrix,
                                        reorder_rows, reorder_vector, require_valid,
                                        validate_mappings)
-from tessera.session import read_table
+from tessera.session import read_table, scratch_path
 
 # Mapping applied to row positions, and mapping applied to column ids.
 ROW_MAPPING = 1
@@ -65,6 +66,24 @@ def permutation_reorder_vector(spark: SparkSession, base: str) -> DataFrame:
     return reorder_vector(sums, mapping)
 
 
+def _narrowed(spark: SparkSession, base: str) -> str:
+    """Folder of the mapping that narrows the matrix over mapping 1's positions, and of its report."""
+    path = scratch_path(spark, "narrowed")
+    n = read_table(spark, base, "permutations").where(F.col("perm_id") == ROW_MAPPING).count()
+    reduce_bandwidth(read_table(spark, base, "sparse_entries").select("row_id", "col_id", "value"), n, path)
+    return path
+
+
+def permutation_reduce_bandwidth(spark: SparkSession, base: str) -> DataFrame:
+    """Mapping that narrows the band of the matrix around its diagonal."""
+    return spark.read.parquet(f"{_narrowed(spark, base)}/mapping")
+
+
+def permutation_bandwidth_report(spark: SparkSession, base: str) -> DataFrame:
+    """Largest distance of an entry from the diagonal before and after narrowing."""
+    return spark.read.parquet(f"{_narrowed(spark, base)}/bandwidth")
+
+
 # Expected-result SQL (DuckDB dialect) for the tests.
 VALIDATE_SQL = """
 SELECT perm_id, count(*)::BIGINT AS n,
