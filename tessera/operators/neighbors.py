@@ -7,8 +7,8 @@ candidate blocks. No pair of rows is ever materialised as a row, and a block hol
 bounded number of vectors however large the tables are. Euclidean candidates are
 screened with a matrix product and the shortlist is measured directly, city-block
 distances are measured directly, so answers are exact and ties are decided on the true
-values: ties go to the lowest candidate id. For narrow vectors, slabs of candidates
-whose bounds exclude them can be skipped.
+values: ties go to the lowest candidate id. :mod:`tessera.operators.cells` skips candidates
+that are too far away, which pays for narrow vectors and for repeated searches.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.functions.vectors import l1, squared_l2
-from tessera.session import written
 
 METRICS = ("l2", "l1")
 
@@ -98,21 +97,19 @@ def _block_winners(metrics: tuple[str, ...]):
     return best
 
 
-def _block_search(q: DataFrame, c: DataFrame, metrics: tuple[str, ...], keys: list[str],
-                  n_qb: Column, n_cb: Column) -> DataFrame:
+def _block_search(q: DataFrame, c: DataFrame, metrics: tuple[str, ...], n_qb: Column, n_cb: Column) -> DataFrame:
     """Best candidate per query, metric and block pair: ``(m, qid, cid, d, cl)``.
 
     ``m`` is the metric's place in METRICS; ``d`` is squared for l2.
 
-    ``q`` has ``qid, qv`` and ``c`` has ``cid, cv, cl``, both with the ``keys`` columns; only
-    rows with equal keys are compared. Within a key, queries are hashed into ``n_qb``
-    blocks and candidates into ``n_cb`` blocks, and every block pair meets in one task.
+    ``q`` has ``qid, qv`` and ``c`` has ``cid, cv, cl``. Queries are hashed into ``n_qb`` blocks
+    and candidates into ``n_cb`` blocks, and every block pair meets in one task.
     """
     own = lambda name, n: F.pmod(F.xxhash64(name), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    q_rep = q.select(*keys, own("qid", n_qb).alias("qb"), each(n_cb).alias("cb"), "qid", "qv")
-    c_rep = c.select(*keys, each(n_qb).alias("qb"), own("cid", n_cb).alias("cb"), "cid", "cv", "cl")
-    group = [*keys, "qb", "cb"]
+    q_rep = q.select(own("qid", n_qb).alias("qb"), each(n_cb).alias("cb"), "qid", "qv")
+    c_rep = c.select(each(n_qb).alias("qb"), own("cid", n_cb).alias("cb"), "cid", "cv", "cl")
+    group = ["qb", "cb"]
     label_type = c.schema["cl"].dataType.simpleString()
     return (q_rep.groupBy(*group).cogroup(c_rep.groupBy(*group)).applyInPandas(
         _block_winners(metrics), f"m int, qid bigint, cid bigint, d double, cl {label_type}"))
@@ -128,8 +125,7 @@ def _finish(winners: DataFrame, id_col: str) -> DataFrame:
 
 def nearest_by_metrics(queries: DataFrame, candidates: DataFrame, metrics: tuple[str, ...] = METRICS,
                        id_col: str = "id", vec_col: str = "features", label: str | None = None,
-                       query_block_rows: int | None = None, candidate_block_rows: int | None = None,
-                       prune: bool = False, cells: int = 16, bound: str = "box") -> DataFrame:
+                       query_block_rows: int | None = None, candidate_block_rows: int | None = None) -> DataFrame:
     """``(metric, id, nn_id, distance, nn_label)``: the closest candidate of every query, per metric.
 
     ``metrics`` holds ``l2`` (Euclidean; ranked on the squared distance) and ``l1``
@@ -137,19 +133,9 @@ def nearest_by_metrics(queries: DataFrame, candidates: DataFrame, metrics: tuple
     candidates that the winner brings along (null without it). Vectors must be valid (same
     width, no null or NaN). Queries with no candidate get no row. Block sizes default to
     :func:`block_rows` of the vector width.
-
-    ``prune`` gives the same answer and skips most of the work for narrow vectors.
-    Candidates are cut into about ``cells`` slabs along their widest dimension. Each query is
-    first searched in its own slab, which gives an upper bound; then only slabs whose lower
-    bound is at or below it are searched. ``bound`` is ``box`` (the distance to the slab's
-    bounding box) or ``ball`` (distance to its centre minus its radius). Bounds never exclude
-    a tie. A slab that holds most of the rows is cut into as many more blocks. Beyond a few
-    dozen dimensions almost no slab is skipped.
     """
     if not set(metrics) <= set(METRICS):
         raise ValueError(f"metrics must be among {METRICS}")
-    if bound not in ("box", "ball"):
-        raise ValueError("bound must be box or ball")
     q = queries.select(F.col(id_col).cast("bigint").alias("qid"), F.col(vec_col).alias("qv"))
     c = candidates.select(F.col(id_col).cast("bigint").alias("cid"), F.col(vec_col).alias("cv"),
                           (F.col(label) if label else F.lit(None).cast("int")).alias("cl"))
@@ -157,15 +143,13 @@ def nearest_by_metrics(queries: DataFrame, candidates: DataFrame, metrics: tuple
     nc, width = c.agg(F.count("*"), F.max(F.size("cv"))).first()
     rows = block_rows(width or 1)
     query_rows, candidate_rows = query_block_rows or rows, candidate_block_rows or rows
-    if prune and nc:
-        return _finish(_pruned_search(q, c, metrics, cells, bound, query_rows, candidate_rows), id_col)
     nq = q.count()
     n_qb, n_cb = max(1, math.ceil(nq / query_rows)), max(1, math.ceil(nc / candidate_rows))
     # Spread small inputs over the cluster too: at least one block pair per core.
     cores = queries.sparkSession.sparkContext.defaultParallelism
     if n_qb * n_cb < cores:
         n_qb = max(n_qb, min(nq, math.ceil(cores / n_cb)))
-    return _finish(_block_search(q, c, metrics, [], F.lit(n_qb), F.lit(n_cb)), id_col)
+    return _finish(_block_search(q, c, metrics, F.lit(n_qb), F.lit(n_cb)), id_col)
 
 
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "l2", id_col: str = "id",
@@ -175,78 +159,6 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "
         id_col, "nn_id", "distance")
 
 
-def _blocks_by_cell(df: DataFrame, n_cells: int, rows: int) -> Column:
-    """Number of blocks for the row's slab, from the true number of rows in each slab."""
-    sizes = dict(df.groupBy("cell").count().collect())
-    return F.array(*[F.lit(max(1, math.ceil(sizes.get(k, 0) / rows))) for k in range(n_cells)])[F.col("cell")]
-
-
-def _distances(diff: np.ndarray, metric: str) -> np.ndarray:
-    """Length of the differences along the last axis, squared for l2."""
-    return np.square(diff).sum(axis=-1) if metric == "l2" else np.abs(diff).sum(axis=-1)
-
-
-def _pruned_search(q: DataFrame, c: DataFrame, metrics: tuple[str, ...], cells: int, bound: str,
-                   query_rows: int, candidate_rows: int) -> DataFrame:
-    """Winners among slabs that can hold them; see :func:`nearest_by_metrics`."""
-    spread = (c.select(F.posexplode("cv").alias("p", "x")).groupBy("p")
-              .agg(F.var_pop("x").alias("v")).orderBy(F.col("v").desc(), "p").first())
-    dim = int(spread["p"])
-    probs = [k / cells for k in range(1, cells)]
-    cuts = sorted(set(c.select(F.col("cv")[dim].alias("s")).approxQuantile("s", probs, 0.001)))
-    n_cells = len(cuts) + 1
-    # The slab of a value is the number of cuts at or below it.
-    slab = lambda v: sum(((v >= F.lit(float(cut))).cast("int") for cut in cuts), F.lit(0))
-    q, c = q.withColumn("cell", slab(F.col("qv")[dim])), c.withColumn("cell", slab(F.col("cv")[dim]))
-    n_cb = _blocks_by_cell(c, n_cells, candidate_rows)
-    own = written(_block_search(q, c, metrics, ["cell"], _blocks_by_cell(q, n_cells, query_rows), n_cb), "nearest-own")
-    limits = own.groupBy("qid").agg(*[F.min(F.when(F.col("m") == METRICS.index(m), F.col("d"))).alias(m) for m in metrics])
-
-    # Slab summaries are slabs x width numbers, whatever the number of rows.
-    rows = (c.select("cell", F.posexplode("cv").alias("p", "x")).groupBy("cell", "p")
-            .agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mu")).collect())
-    lo, hi, mu = np.zeros((3, n_cells, max(r["p"] for r in rows) + 1))
-    present = np.zeros(n_cells, dtype=bool)
-    for r in rows:
-        at = r["cell"], r["p"]
-        lo[at], hi[at], mu[at], present[r["cell"]] = r["lo"], r["hi"], r["mu"], True
-    radius = {m: np.zeros(n_cells) for m in metrics}
-    if bound == "ball":
-        def to_centre(batches):
-            for pdf in batches:
-                diff = np.stack(pdf["cv"].to_numpy()).astype(np.float64) - mu[pdf["cell"].to_numpy()]
-                yield pd.DataFrame({"cell": pdf["cell"].to_numpy(), **{m: _distances(diff, m) for m in metrics}})
-        far = c.select("cell", "cv").mapInPandas(to_centre, ", ".join(["cell int", *[f"{m} double" for m in metrics]]))
-        for r in far.groupBy("cell").agg(*[F.max(m).alias(m) for m in metrics]).collect():
-            for m in metrics:
-                radius[m][r["cell"]] = math.sqrt(r[m]) if m == "l2" else r[m]
-
-    def other_cells(batches):
-        for pdf in batches:
-            x = np.stack(pdf["qv"].to_numpy()).astype(np.float64)[:, None, :]
-            ok = np.zeros((len(pdf), n_cells), dtype=bool)
-            for m in metrics:
-                if bound == "box":
-                    low = _distances(np.maximum(np.maximum(lo - x, x - hi), 0.0), m)
-                else:
-                    centre = _distances(x - mu, m)
-                    low = np.maximum((np.sqrt(centre) if m == "l2" else centre) - radius[m], 0.0)
-                    low = np.square(low) if m == "l2" else low
-                limit = pdf[m].to_numpy(dtype=np.float64)[:, None]
-                # A small slack keeps rounding from excluding a tie; an unknown bound excludes nothing.
-                ok |= ~(low > limit * (1 + 1e-9) + 1e-9)
-            ok &= present
-            ok[np.arange(len(pdf)), pdf["cell"].to_numpy()] = False
-            qi, ci = np.nonzero(ok)
-            yield pd.DataFrame({"qid": pdf["qid"].to_numpy()[qi], "qv": pdf["qv"].to_numpy()[qi],
-                                "cell": ci.astype(np.int32)})
-
-    others = written(q.join(limits, "qid", "left").mapInPandas(other_cells, "qid bigint, qv array<double>, cell int"),
-                     "nearest-others")
-    return own.unionByName(
-        _block_search(others, c, metrics, ["cell"], _blocks_by_cell(others, n_cells, query_rows), n_cb))
-
-
 def pair_distances(pairs: DataFrame, vectors: DataFrame, left: str = "id_1", right: str = "id_2",
                    id_col: str = "id", vec_col: str = "features") -> DataFrame:
     """Squared Euclidean, Euclidean and city-block distance for a table of id pairs."""

@@ -2,15 +2,16 @@
 
 Rows keep the order of the source file (exam id order); the test set is two fixed
 ranges of that order, rescaled to the length of the table. Neighbour search is the
-exact blocked search of :mod:`tessera.operators.neighbors`.
+exact search in cells of :mod:`tessera.operators.cells`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.operators.cells import nearest_by_cells
 from tessera.operators.evaluation import class_distribution, class_outcomes, confusion_matrix, disagreement, error_rate
-from tessera.operators.neighbors import METRICS, nearest_by_metrics, nearest_neighbors
+from tessera.operators.neighbors import METRICS
 from tessera.operators.splits import concat_slices, range_split, row_positions
 from tessera.session import read_table, written
 
@@ -84,7 +85,7 @@ def nearest(split: DataFrame, metric: str) -> DataFrame:
     split = written(split, "spine-split")
     test = split.where(F.col("split") == "test")
     train = split.where(F.col("split") == "train")
-    return nearest_neighbors(test, train, metric, id_col="exam_id", prune=True)
+    return nearest_by_cells(test, train, (metric,), id_col="exam_id").select("exam_id", "nn_id", "distance")
 
 
 def spine_nearest_l2(spark: SparkSession, base: str) -> DataFrame:
@@ -101,7 +102,7 @@ def predictions(split: DataFrame) -> DataFrame:
     """Long form ``(metric, exam_id, actual, predicted)`` for both metrics."""
     split = written(split, "spine-split")
     test, train = (split.where(F.col("split") == name) for name in ("test", "train"))
-    found = nearest_by_metrics(test, train, METRICS, id_col="exam_id", label="label", prune=True)
+    found = nearest_by_cells(test, train, METRICS, id_col="exam_id", label="label")
     asked = test.select(F.explode(F.array(*map(F.lit, METRICS))).alias("metric"), "exam_id",
                         F.col("label").alias("actual"), "label_name")
     return asked.join(found, ["metric", "exam_id"], "left").select(

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from tessera.operators.neighbors import nearest_by_metrics, nearest_neighbors, pair_distances
+from tessera.operators.cells import nearest_by_cells, save_cells, search_cells
+from tessera.operators.neighbors import nearest_neighbors, pair_distances
 from tessera.plans import digits, spine
 from tests.compare import check
 
@@ -67,34 +68,52 @@ def test_digit_nearest_match_sql(spark, sf01):
     check(digits.digits_nearest_l1(spark, sf01), digits.NEAREST_L1_SQL, sf01, tables)
 
 
-@pytest.mark.parametrize("metric", ["l2", "l1"])
-@pytest.mark.parametrize("bound", ["box", "ball"])
-def test_pruned_search_equals_brute_force(spark, metric, bound):
-    rng = np.random.default_rng(11)
-    q = [(int(i), rng.integers(0, 6, 3).astype(float).tolist()) for i in range(40)]
-    t = [(int(i), rng.integers(0, 6, 3).astype(float).tolist()) for i in range(100, 400)]
-    qd = spark.createDataFrame(q, "id long, features array<double>")
-    td = spark.createDataFrame(t, "id long, features array<double>")
-    got = {r["id"]: (r["nn_id"], r["distance"]) for r in
-           nearest_neighbors(qd, td, metric, prune=True, cells=6, bound=bound).collect()}
-    want = _brute(q, t, metric)
-    assert got.keys() == want.keys()
-    for k in want:
-        assert got[k][0] == want[k][0]
-        assert got[k][1] == pytest.approx(want[k][1])
+def _brute_k(queries, rows, metric, k, skip_own):
+    """Ids and distances of the k nearest rows to each query."""
+    found = {}
+    for q, x in queries:
+        diff = [(np.array(y) - np.array(x), i) for i, y in rows if not (skip_own and i == q)]
+        all_of_them = sorted((float((d ** 2).sum() if metric == "l2" else np.abs(d).sum()), i) for d, i in diff)
+        found[q] = [(i, d ** 0.5 if metric == "l2" else d) for d, i in all_of_them[:k]]
+    return found
 
 
-def test_crowded_slab_is_cut_into_blocks(spark):
-    # Made-up vectors: nine in ten share their widest dimension, so one slab holds most rows.
-    rng = np.random.default_rng(3)
-    rows = [(int(i), [0.0 if i % 10 else float(i), *rng.integers(0, 9, 2).astype(float).tolist()]) for i in range(600)]
-    df = spark.createDataFrame(rows, "id long, features array<double>")
-    q, c = df.where("id < 60"), df.where("id >= 60")
-    found = nearest_by_metrics(q, c, prune=True, query_block_rows=20, candidate_block_rows=50, label="id").collect()
-    assert all(r["nn_label"] == r["nn_id"] for r in found)
+@pytest.mark.parametrize("shape", ["boxes", "balls"])
+@pytest.mark.parametrize("k,skip_own", [(1, False), (4, True)])
+def test_saved_cells_equal_brute_force(spark, tmp_path, monkeypatch, shape, k, skip_own):
+    # Made-up vectors on a small grid, so ties are common; a third of them are one point.
+    monkeypatch.setattr("tessera.operators.cells.BLOCK_VECTORS", 60)
+    rng = np.random.default_rng(11)
+    rows = [(i, [2.0, 2.0, 2.0] if i % 3 == 0 else rng.integers(0, 12, 3).astype(float).tolist()) for i in range(400)]
+    table = spark.createDataFrame(rows, "id long, features array<double>")
+    save_cells(table, f"{tmp_path}/cells", label="id", shape=shape, cell_bytes=400)
+    queries = rows[:60] + [(1000, [50.0, -9.0, 3.0])]
+    found = search_cells(spark.createDataFrame(queries, table.schema), f"{tmp_path}/cells", k, ("l2", "l1"), skip_own=skip_own)
+    got = found.neighbours.orderBy("place").collect()
+    assert all(r["nn_label"] == r["nn_id"] for r in got)
     for metric in ("l2", "l1"):
-        want = _brute(rows[:60], rows[60:], metric)
-        assert {r["id"]: r["nn_id"] for r in found if r["metric"] == metric} == {k: v[0] for k, v in want.items()}
+        want = _brute_k(queries, rows, metric, k, skip_own)
+        for q, near in want.items():
+            mine = [(r["nn_id"], r["distance"]) for r in got if r["metric"] == metric and r["id"] == q]
+            assert [i for i, _ in mine] == [i for i, _ in near] and [d for _, d in mine] == pytest.approx([d for _, d in near])
+    assert found.pairs == 61 * 400 and found.compared < found.pairs
+
+
+def test_cells_with_few_or_no_rows(spark):
+    two = spark.createDataFrame([(1, [0.0]), (2, [5.0])], "id long, features array<double>")
+    got = nearest_by_cells(two, two, ("l2",), k=3, skip_own=True).collect()
+    assert {(r["id"], r["place"], r["nn_id"], r["distance"]) for r in got} == {(1, 1, 2, 5.0), (2, 1, 1, 5.0)}
+    assert nearest_by_cells(two, two.limit(0)).collect() == [] and nearest_by_cells(two.limit(0), two).collect() == []
+
+
+def test_comparisons_grow_slower_than_pairs(spark, tmp_path):
+    # Made-up vectors: ten times the rows on both sides are a hundred times the pairs.
+    rng, compared = np.random.default_rng(4), []
+    for n in (2_000, 20_000):
+        table = spark.createDataFrame(list(enumerate(rng.random((n, 3)).tolist())), "id long, features array<double>")
+        save_cells(table, f"{tmp_path}/{n}", cell_bytes=200 * 24)
+        compared.append(search_cells(table, f"{tmp_path}/{n}", skip_own=True).compared)
+    assert compared[1] < 20 * compared[0]
 
 
 def test_label_counts_shuffle_no_pixels(spark, sf01):
