@@ -14,12 +14,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.gaussian import LN_2PI
+from tessera.operators.cells import nearest_by_cells
 from tessera.operators.evaluation import class_distribution, confusion_matrix
 from tessera.operators.gaussian import (MAX_CLASSES, collect_small, fit_1d, fit_full, gather, log_density_2d,
                                         pair_errors, predict_1d, predict_2d, predict_full_frame)
+from tessera.operators.leave_one_out import left_out_errors
 from tessera.operators.splits import shuffled_split
-from tessera.session import read_table, scratch_path, written
-from tessera.sources.files import Parsed, read_labeled_vectors
+from tessera.session import read_table, written
+from tessera.sources.files import Parsed, parse_delimited_lines, read_labeled_vectors
 
 # The 13 measurements, in table (and file) order.
 FEATURES = ["alcohol", "malic_acid", "ash", "alcalinity_of_ash", "magnesium", "total_phenols",
@@ -187,16 +189,26 @@ def top_features(sweep: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("split", F.col("rank").cast("int"), "feature", "errors")
 
 
-def top_features_job(samples: DataFrame, out_path: str) -> DataFrame:
-    """Whole univariate job over a wine table: split, fit, write the sweep, rank features."""
-    sweep = feature_sweep(split_samples(samples))
-    sweep.write.mode("overwrite").parquet(out_path)
-    return top_features(samples.sparkSession.read.parquet(out_path))
+def read_numbered_text(spark: SparkSession, path: str) -> Parsed:
+    """Headerless comma-separated analyses: sample_id, cultivar and the 13 measurements.
 
+    Lines with an empty or unparsable field, or another number of fields, are set aside.
+    """
+    columns = [("sample_id", "bigint"), (LABEL, "int"), *((f, "double") for f in FEATURES)]
+    return parse_delimited_lines(spark.read.text(path), columns, null_value="", required=tuple(name for name, _ in columns))
+
+
+def split_text(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
+    """Samples of a text with their split; lines set aside are written to ``<out_path>/rejected``."""
+    parsed = read_numbered_text(spark, text_path)
+    parsed.rejected.write.parquet(f"{out_path}/rejected")
+    return written(split_samples(parsed.rows), "wine-samples")
 
-def wine_top_features(spark: SparkSession, base: str) -> DataFrame:
-    """Whole univariate job: the per-measurement errors are written, then ranked."""
-    return top_features_job(read_table(spark, base, "wine_samples"), scratch_path(spark, "wine-feature-sweep"))
+
+def top_features_job(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
+    """Whole univariate job: read the text, split, fit, write the sweep to ``<out_path>/errors``, rank features."""
+    feature_sweep(split_text(spark, text_path, out_path)).write.parquet(f"{out_path}/errors")
+    return top_features(spark.read.parquet(f"{out_path}/errors"))
 
 
 def density_curves(model: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
@@ -299,15 +311,34 @@ def best_pair(sweep: DataFrame) -> DataFrame:
     return sweep.orderBy("test_errors", "f1", "f2").limit(1).select("f1", "f2", "name1", "name2", "test_errors")
 
 
-def best_pair_job(samples: DataFrame, out_path: str) -> DataFrame:
-    """Whole bivariate job over a wine table: split, fit, write the pair sweep, pick the best."""
-    pair_sweep(split_samples(samples)).write.mode("overwrite").parquet(out_path)
-    return best_pair(samples.sparkSession.read.parquet(out_path))
+def best_pair_job(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
+    """Whole bivariate job: read the text, split, fit, write the sweep to ``<out_path>/errors``, pick the best."""
+    pair_sweep(split_text(spark, text_path, out_path)).write.parquet(f"{out_path}/errors")
+    return best_pair(spark.read.parquet(f"{out_path}/errors"))
+
 
+def compare_classifiers(samples: DataFrame) -> DataFrame:
+    """Leave-one-out accuracy of quadratic, linear and nearest-neighbour classification.
 
-def wine_best_pair(spark: SparkSession, base: str) -> DataFrame:
-    """Whole bivariate job: the per-pair errors are written, then the best pair is taken."""
-    return best_pair_job(read_table(spark, base, "wine_samples"), scratch_path(spark, "wine-pair-sweep"))
+    The nearest other sample is sought over measurements scaled to mean 0 and population
+    standard deviation 1; those without spread are left out, and ties go to the lower id.
+    """
+    spark, samples = samples.sparkSession, written(samples, "wine-samples")
+    n, quadratic, linear = left_out_errors(samples, LABEL, FEATURES)
+    moments = samples.agg(*[f(name).alias(f"{f.__name__}_{name}") for name in FEATURES for f in (F.avg, F.stddev_pop)]).first()
+    scaled = F.array(*[(F.col(name) - moments[f"avg_{name}"]) / moments[f"stddev_pop_{name}"]
+                       for name in FEATURES if moments[f"stddev_pop_{name}"]] or [F.lit(0.0)])
+    vectors = written(samples.select("sample_id", LABEL, scaled.alias("features")), "wine-scaled")
+    near = nearest_by_cells(vectors, vectors, ("l2",), id_col="sample_id", label=LABEL, skip_own=True)
+    right = near.join(samples.select("sample_id", LABEL), "sample_id").where(F.col("nn_label") == F.col(LABEL)).count()
+    found = [("qda", n, quadratic), ("lda", n, linear), ("1nn", n, n - right)]
+    return spark.createDataFrame([(*row, 1 - row[2] / n if n else None) for row in found],
+                                 "method string, n bigint, errors bigint, accuracy double")
+
+
+def wine_compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
+    """Three classifiers compared by predicting each wine from all the others."""
+    return compare_classifiers(valid_samples(read_table(spark, base, "wine_samples")))
 
 
 def _grid(spark: SparkSession, split: DataFrame, i: int, j: int, res: int) -> DataFrame:

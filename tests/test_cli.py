@@ -3,7 +3,7 @@ from tessera.cli import jobs, main
 
 def test_every_plan_job_is_listed(capsys):
     names = set(jobs())
-    assert {"linkage_threshold_sweep", "wine_best_pair", "digits_nn_error", "permutation_validate",
+    assert {"linkage_threshold_sweep", "wine_pair_sweep", "digits_nn_error", "permutation_validate",
             "listens_parse", "artist_play_totals", "spine_nn_confusion"} <= names
     main(["--list"])
     assert set(capsys.readouterr().out.split()) == names

@@ -23,12 +23,10 @@ T = ["wine_samples"]
     ("wine_confidence_ellipses", wine.ELLIPSES_SQL),
     ("wine_histograms", wine.HISTOGRAMS_SQL),
     ("wine_classify_1d", wine.CLASSIFY_1D_SQL),
-    ("wine_top_features", wine.TOP_FEATURES_SQL),
     ("wine_mean_covariance", wine.MEAN_COVARIANCE_SQL),
     ("wine_fit_gaussian", wine.FIT_GAUSSIAN_SQL),
     ("wine_density_curves", wine.DENSITY_CURVES_SQL),
     ("wine_pair_sweep", wine.PAIR_SWEEP_SQL),
-    ("wine_best_pair", wine.BEST_PAIR_SQL),
     ("wine_decision_grid", wine.DECISION_GRID_SQL),
 ])
 def test_matches_sql(spark, sf01, name, sql):
@@ -105,21 +103,57 @@ def test_ellipse_example(spark):
                                                     pytest.approx(0.0))
 
 
-def test_top_features_and_best_pair(spark, sf01):
-    sweep = {r["feature"]: r for r in wine.wine_feature_sweep(spark, sf01).collect()}
-    top = wine.wine_top_features(spark, sf01).collect()
-    for split in ("train", "test"):
-        ranked = sorted(wine.FEATURES, key=lambda f: (sweep[f][f"{split}_errors"], wine.FEATURES.index(f)))[:3]
-        assert [r["feature"] for r in sorted(top, key=lambda r: r["rank"]) if r["split"] == split] == ranked
-    pairs = wine.wine_pair_sweep(spark, sf01).collect()
-    best = min(pairs, key=lambda r: (r["test_errors"], r["f1"], r["f2"]))
-    got = wine.wine_best_pair(spark, sf01).first()
-    assert (got["f1"], got["f2"], got["test_errors"]) == (best["f1"], best["f2"], best["test_errors"])
+def test_whole_jobs_read_text(spark, sf01, tmp_path):
+    # The table as text, with repeated and (made-up) damaged lines.
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("sample_id", "cultivar", *wine.FEATURES)]
+    lines = read_table(spark, sf01, "wine_samples").select(F.concat_ws(",", *fields).alias("value"))
+    first = lines.first()["value"]
+    bad = [first + ",1", "x" + first, first.rsplit(",", 1)[0], "", first.rsplit(",", 1)[0] + ",1.5d"]
+    lines.union(lines.limit(20)).union(spark.createDataFrame([(b,) for b in bad], "value string")).write.text(f"{tmp_path}/text")
+    check(wine.top_features_job(spark, f"{tmp_path}/text", f"{tmp_path}/one"), wine.TOP_FEATURES_SQL, sf01, T)
+    check(wine.best_pair_job(spark, f"{tmp_path}/text", f"{tmp_path}/two"), wine.BEST_PAIR_SQL, sf01, T)
+    rejected = {r["line"]: r["reason"] for r in spark.read.parquet(f"{tmp_path}/one/rejected").collect()}
+    assert set(bad) <= set(rejected) and rejected[first + ",1"] == "field_count"
+    check(spark.read.parquet(f"{tmp_path}/one/errors").drop("feature_index"), wine.FEATURE_SWEEP_SQL, sf01, T)
+
+
+def _refitted(x, y, predict):
+    """Errors when the classifier is fitted again without each sample."""
+    return sum(predict(np.delete(x, i, 0), np.delete(y, i), x[i]) != y[i] for i in range(len(x)))
+
+
+def _gaussian(x, y, one, common):
+    scores = {}
+    away = np.concatenate([x[y == c] - x[y == c].mean(axis=0) for c in np.unique(y)])
+    for c in np.unique(y):
+        own = x[y == c] - x[y == c].mean(axis=0)
+        s = away.T @ away / len(x) if common else own.T @ own / len(own)
+        if np.linalg.matrix_rank(s) == len(s):
+            z = one - x[y == c].mean(axis=0)
+            scores[c] = np.log(np.mean(y == c)) - (np.linalg.slogdet(s)[1] + z @ np.linalg.inv(s) @ z) / 2
+    return max(sorted(scores), key=scores.get, default=None)
+
+
+def test_leave_one_out_equals_refitting(spark):
+    # Made-up samples: cultivar 3 has one sample more than it needs, cultivar 4 a single one.
+    rng = np.random.default_rng(5)
+    sizes = {1: 40, 2: 45, 3: 14, 4: 1}
+    y = np.repeat(list(sizes), list(sizes.values()))
+    x = np.concatenate([rng.normal(c / 3, 1, (n, 13)) * np.arange(1, 14) for c, n in sizes.items()])
+    rows = [(i, int(c), *v) for i, (c, v) in enumerate(zip(y, x.tolist()))]
+    table = spark.createDataFrame(rows, ", ".join(["sample_id long", "cultivar int", *(f"{f} double" for f in wine.FEATURES)]))
+    got = {r["method"]: r for r in wine.compare_classifiers(table).collect()}
+    scaled = (x - x.mean(axis=0)) / x.std(axis=0)
+    near = [min((j for j in range(len(x)) if j != i), key=lambda j: ((scaled[i] - scaled[j]) ** 2).sum()) for i in range(len(x))]
+    assert {m: r["errors"] for m, r in got.items()} == {
+        "qda": _refitted(x, y, lambda *a: _gaussian(*a, False)), "lda": _refitted(x, y, lambda *a: _gaussian(*a, True)),
+        "1nn": int((y[near] != y).sum())}
+    assert all(r["n"] == 100 and r["accuracy"] == pytest.approx(1 - r["errors"] / 100) for r in got.values())
+    assert [tuple(r)[1:] for r in wine.compare_classifiers(table.limit(0)).collect()] == [(0, 0, None)] * 3
 
 
 def test_grids(spark, sf01):
-    dens = wine.wine_density_grid(spark, sf01)
-    assert dens.where("band = 1").count() > 0
+    check(wine.wine_density_grid(spark, sf01), wine.DENSITY_GRID_SQL, sf01, T)
     dec = wine.wine_decision_grid(spark, sf01)
     assert dec.count() == 200 * 200
     assert dec.select("i", "j").distinct().count() == 200 * 200
