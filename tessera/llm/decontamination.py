@@ -254,7 +254,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     passes = _passes(benchmark, item_id, item_text)
     if len(passes) < 2:
         return docs.where(_without(_index(passes[0]))(F.col(text))) if passes else docs
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    search = lambda part: rows.where(~_without(_index(part))(F.col(text))).select("_row")
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    search = lambda part: rows.where(~_without(_index(part))(F.col("doc")[text])).select("row")
     found = reduce(DataFrame.union, [written(search(part), "contaminated") for part in passes])
-    return rows.join(found, "_row", "left_anti").select(*docs.columns)
+    return rows.join(found, "row", "left_anti").select("doc.*")

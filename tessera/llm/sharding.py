@@ -89,7 +89,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", te
 
     Documents are ordered by a hash of their text, then of their id, which mixes sources
     and keeps equal texts together. The size of a document is its bytes in UTF-8 plus one;
-    a null text has none. Existing columns of the three names are replaced. Shards differ
+    a null text has none. Existing columns of the three names are replaced, others stay. Shards differ
     from equal bytes by about ``tolerance``, or by one document where that is larger. With
     fewer documents than shards some shards stay empty.
 
@@ -98,15 +98,16 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", te
     parts before, so no task handles a whole shard.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.drop("size", "shard", "slot").withColumns({
-        "size": (F.octet_length(content) + 1).cast("long"), "_text_key": F.xxhash64(content),
-        "_id_key": F.xxhash64(F.col(doc_id), F.lit(1))})
+    keyed = docs.select(
+        F.struct(*[c for c in docs.columns if c not in ("size", "shard", "slot")]).alias("kept"),
+        (F.octet_length(content) + 1).cast("long").alias("size"), F.xxhash64(content).alias("_text_key"),
+        F.xxhash64(F.col(doc_id), F.lit(1)).alias("_id_key"))
     keys = written(keyed.select("size", "_text_key", "_id_key"), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     cuts = splitters(keys, total, shards, tolerance)
     parts = max(1, -(-total // (shards * PART_BYTES)))
     place = {"shard": sum((_at_least(cut).cast("int") for cut in cuts), F.lit(0)),
-             "_part": F.pmod("_id_key", F.lit(parts))}
+             "_part": F.pmod(F.xxhash64("_id_key", "_text_key"), F.lit(parts))}  # rows without an id differ by text
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = keys.withColumns(place).groupBy("shard", "_part").agg(F.count("*").alias("n")).select(
         "shard", "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
@@ -114,4 +115,4 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", te
     return (keyed.withColumns(place).withColumn("_place", F.row_number().over(within))
             .join(starts, ["shard", "_part"])
             .withColumn("slot", (F.col("_start") + F.col("_place") - 1).cast("long"))
-            .select(*[c for c in docs.columns if c not in ("size", "shard", "slot")], "size", "shard", "slot"))
+            .select("kept.*", "size", "shard", "slot"))
