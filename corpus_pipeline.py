@@ -1,7 +1,8 @@
 """A training corpus from raw documents: filtered, de-duplicated, decontaminated, mixed, sharded.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
-tables. All but the last return documents with unchanged columns.
+tables. All but the last return documents with unchanged columns, whatever their names; the
+last adds ``size``, ``shard`` and ``slot``, or replaces columns so named.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ TOXIC = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents that a model fitted on the labelled ones finds toxic."""
     model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels"))
-    return toxicity.score_toxicity(docs, model, score="_score").where(F.col("_score") < TOXIC).drop("_score")
+    scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), model)
+    return scored.where(F.col("score") < TOXIC).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,13 +29,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows are told apart by a number of their own, so of rows that repeat an id or have none
     one stays as well. A document without an id stays only if none of its group has one.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    prints = written(simhash.add_fingerprints(rows.select("_row", "doc_id", "text"), shingle=3), "fingerprints")
-    groups = simhash.near_duplicates(prints, "_row")
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    prints = written(simhash.add_fingerprints(rows.select("row", "doc.doc_id", "doc.text"), shingle=3), "fingerprints")
+    groups = simhash.near_duplicates(prints, "row")
     kept = groups.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
-    removed = prints.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(removed, "_row", "left_anti").select(*docs.columns)
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    removed = prints.select("row").join(kept, "row", "left_anti")
+    return rows.join(removed, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +45,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources contribute words by their weights."""
-    mixed = mixing.mix_sources(docs)
-    return mixed.where("copies > 0").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source", "lang")
+    copies = F.explode(F.array_repeat("doc", F.col("copies").cast("int")))
+    return mixing.mix_sources(rows).select(copies.alias("doc")).select("doc.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
