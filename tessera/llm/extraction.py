@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -45,6 +46,8 @@ _ARTICLE = frozenset(("article", "main"))
 _TEXT_PARTS = frozenset(
     "blockquote dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary table tbody td tfoot th thead tr "
     "ul".split())
+# Headings and paragraphs often have their own words as id, so it says nothing about them.
+_HEADED = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # An element of the first kind is closed by the start of one of the second.
 _BLOCKS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -63,7 +66,9 @@ class _Block:
     doubt: bool = False
     comments: bool = False  # whether it looks like reader comments on the text before it
     inset: bool = False  # whether it looks like an advert or a notice
+    links_only: bool = False  # whether the doubt only holds if most of its text is links
     lines: int = 0
+    chars: int = 0
     prose: int = 0
     holds_article: bool = False
     apart: bool = False
@@ -76,6 +81,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # element, whether it is set apart, block around it
+        self.names: Counter[str] = Counter()  # of the open elements
         self.blocks = [_Block(0)]
         self.block = self.apart = self.links = self.articles = 0
         self.lines: list[tuple[str, int, int]] = []  # text, characters outside links, block; no text for a gap
@@ -102,21 +108,25 @@ class _Lines(HTMLParser):
             return
         apart = tag in _ASIDE or tag == "header" and not self.articles
         around = apart and tag in _AROUND
-        doubt, comments, inset = tag in _FORMS, False, False
+        doubt, comments, inset, links_only = tag in _FORMS, False, False, False
         if attrs and not apart and tag not in ("html", "body"):
             named = {name: value or "" for name, value in attrs}
             apart = "hidden" in named or named.get("role", "").lower() in _ASIDE_ROLES
-            names = "" if tag in _INLINE else _OTHER_NAMES.sub("", f"{named.get('class', '')} {named.get('id', '')}")
+            kind, name = (_OTHER_NAMES.sub("", named.get(a, "")) if tag not in _INLINE else "" for a in ("class", "id"))
+            names = kind if tag in _HEADED else f"{kind} {name}"
             comments = bool(_COMMENT_NAMES.search(names))
             if tag not in _ARTICLE:
                 around = bool(_AROUND_NAMES.search(names))
                 inset = bool(_INSET_NAMES.search(names))
             around = around or comments
+            # In an article the id of a section or a list may come from its heading.
+            links_only = bool(self.articles) and not (doubt or comments or _AROUND_NAMES.search(kind) or _INSET_NAMES.search(kind))
             doubt = doubt or around or inset
         self.open.append((tag, apart, self.block))
+        self.names[tag] += 1
         if tag not in _INLINE and not self.apart and not apart:
             follows = self.article_ended or self.seen >= PROSE_CHARS
-            self.blocks.append(_Block(self.block, tag in _TEXT_PARTS, tag in _ARTICLE, doubt, comments and follows, inset))
+            self.blocks.append(_Block(self.block, tag in _TEXT_PARTS, tag in _ARTICLE, doubt, comments and follows, inset, links_only))
             self.block = len(self.blocks) - 1
         if around and not self.apart and not self.articles:
             # What stands around an article separates the text before and after it.
@@ -136,6 +146,7 @@ class _Lines(HTMLParser):
         """Close the ``n`` innermost elements."""
         for _ in range(n):
             tag, apart, around = self.open.pop()
+            self.names[tag] -= 1
             if tag not in _INLINE:
                 self.end_line()
             if tag in _ARTICLE and not self.apart:
@@ -148,6 +159,8 @@ class _Lines(HTMLParser):
             self.apart -= apart
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.names[tag]:
+            return
         for n, (name, _, _) in enumerate(reversed(self.open), 1):
             if name == tag:
                 self.leave(n)
@@ -173,11 +186,14 @@ class _Lines(HTMLParser):
         blocks = self.blocks
         for text, prose, block in self.lines:
             blocks[block].prose += prose
+            blocks[block].chars += len(text)
             blocks[block].lines += text != ""
         for block in reversed(blocks[1:]):
             around = blocks[block.parent]
             block.holds_article |= block.article
             around.prose += block.prose
+            around.chars += block.chars
+            block.doubt &= not block.links_only or 2 * block.prose < block.chars
             around.lines += block.lines
             around.holds_article |= block.holds_article
         doubted = [False]
@@ -215,7 +231,7 @@ def main_text(html: str | None) -> str:
     Markup is stripped and every block element gives a line. Menus, headers, footers,
     sidebars, forms, scripts, adverts, notices and reader comments, told by their elements,
     roles or names, give none; a form or a name does not count where the article or most of
-    the page's prose stands in it. Text lengths without links are summed over sliding windows
+    the page's prose stands in it, nor an id inside an article unless most of the text is links. Text lengths without links are summed over sliding windows
     of lines. Text begins where the sum surges above zero and ends where it dives back to
     zero. Such a stretch is kept if its highest sum is that of prose, or the highest on the
     page, so short articles are found as well. Other stretches in the element around a kept one

@@ -4,6 +4,7 @@ import gc
 import gzip
 import hashlib
 import random
+import time
 import weakref
 
 import pytest
@@ -37,6 +38,29 @@ def test_article_in_what_looks_like_page_furniture():
     assert extraction.main_text(f"<article><p>Short.</p></article><div id=comments><article><p>{prose}</p></article></div>") == "Short."
 
 
+def test_parts_of_an_article_named_by_their_own_words():
+    prose = "This is a long line of prose that goes on for well over eighty characters, as articles do."
+    for part, want in (
+            ('<h2 id="related">Related work</h2>', "Related work"), ('<h2 id="comments">Comments on method</h2>', "Comments on method"),
+            ('<section id="social"><h2>Social life</h2><p>They live in groups of up to forty, led by the oldest.</p></section>',
+             "Social life\n\nThey live in groups of up to forty, led by the oldest."),
+            ('<ul id="menu"><li>Soup</li><li>Fish</li></ul>', "Soup\n\nFish"),
+            ('<ul id="menu"><li><a href=/>Home</a></li><li><a href=/a>About</a></li></ul>', ""), ('<div class="ad">Buy!</div>', ""),
+            ('<p class="ad">Buy!</p>', ""), ('<div class="notice" id="news">We use cookies</div>', "")):
+        page = f"<nav>Menu</nav><article><p>{prose}</p>{part}<p>{prose}</p></article><section id=comments><p>Nice one, I think so too</p></section>"
+        assert extraction.main_text(page) == "\n\n".join(filter(None, [prose, want, prose])), part
+
+
+def test_time_follows_the_length_of_a_broken_page():
+    def seconds(n):
+        start = time.process_time()
+        assert extraction.main_text("<div>" * n + "</section>" * n + "Text") == "Text"
+        return time.process_time() - start
+
+    seconds(2_000)
+    assert seconds(32_000) < 40 * max(0.01, seconds(2_000))
+
+
 def test_story_beside_a_marked_teaser():
     prose = "This is a long line of prose that goes on for well over eighty characters, as articles do."
     page = f"<div><p>{prose}</p><p>End.</p></div><p>Stray</p><div class=menu>Menu</div><p>By the way</p><article><h2><a href=/b>Next</a></h2></article><p>Stray</p>"
