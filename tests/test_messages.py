@@ -1,3 +1,4 @@
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,8 @@ from tessera.operators.messages import parse_inferred, parse_listens, quarantine
 from tessera.plans import messages
 from tessera.sources.jdbc import append_jdbc, execute, read_jdbc
 from tessera.sources.messages import RECORD_SCHEMA, read_message_files
-from tessera.streaming import ingest
+from tessera.streaming import ingest, totals
+from tessera.streaming.ledger import gaps, missing_offsets_to_table, received_ranges
 from tests.compare import check
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -90,7 +92,7 @@ def test_stream_to_table_exactly_once(spark, sf01, tmp_path):
 def test_play_totals_merge_exactly_once(spark, sf01, tmp_path):
     src, url = str(tmp_path / "src"), f"jdbc:derby:{tmp_path}/db;create=true"
     ckpt = str(tmp_path / "ckpt")
-    run = lambda c: ingest.play_totals_to_table(read_message_files(spark, src, ["listens"]), url, "T", c, DERBY)
+    run = lambda c: totals.play_totals_to_table(read_message_files(spark, src, ["listens"]), url, "T", c, DERBY)
     _deliver(spark, sf01, src, 0, 300)
     run(ckpt)
     _deliver(spark, sf01, src, 250, 10_000_000)
@@ -130,3 +132,21 @@ def test_generic_stream_append(spark, sf01, tmp_path):
 def test_parse_with_given_schema(spark):
     df = parse_inferred(_records(spark, ['{"user":5,"x":1}']), schema="user BIGINT")
     assert [r["user"] for r in df.collect()] == [5] and "x" not in df.columns
+
+
+def test_offsets_are_kept_as_ranges(spark, tmp_path):
+    # Made-up records: offsets arrive in pieces, out of order and more than once.
+    url, source = f"jdbc:derby:{tmp_path}/db;create=true", str(tmp_path / "source")
+    at = lambda i: datetime(2026, 3, 1, 0, 0, i)
+    pieces = [[0, 1, 2, 5, 6, 9], [7, 2, 3], [20, 12], [8, 20]]
+    want = [{(3, 4), (7, 8)}, {(4, 4), (8, 8)}, {(4, 4), (8, 8), (10, 11), (13, 19)}, {(4, 4), (10, 11), (13, 19)}]
+    for offsets, missing in zip(pieces, want):
+        rows = [("listens" if i % 2 else "artist-updates", p, i + 100 * p, "k", "v", at(i)) for i in offsets for p in (0, 1)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        missing_offsets_to_table(read_message_files(spark, source, ["listens", "artist-updates"]), url, "G", f"{tmp_path}/c", DERBY)
+        got = [tuple(r) for r in read_jdbc(spark, url, "G", DERBY).collect()]
+        assert sorted(got) == sorted((p, a + 100 * p, b + 100 * p, b - a + 1, at(a - 1), at(b + 1)) for a, b in missing for p in (0, 1))
+        assert read_jdbc(spark, url, "G_SEEN", DERBY).count() == 2 * (len(missing) + 1)
+    missing_offsets_to_table(read_message_files(spark, source, ["listens", "artist-updates"]), url, "G", f"{tmp_path}/replay", DERBY)
+    assert sorted(tuple(r) for r in read_jdbc(spark, url, "G", DERBY).collect()) == sorted(got)
+    assert gaps(received_ranges(spark.createDataFrame([], RECORD_SCHEMA))).collect() == []
