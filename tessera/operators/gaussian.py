@@ -218,74 +218,3 @@ def pair_errors(df: DataFrame, features: list[str], label: str, classes: list[Cl
 
     partial = df.select(*features, label).mapInPandas(score, "f1 int, f2 int, errors long, n long")
     return partial.groupBy("f1", "f2").agg(F.sum("errors").alias("errors"), F.sum("n").alias("n"))
-
-
-# Partial moments merged per task in the tree merge of :func:`fit_full_vectors`.
-MERGE_FAN_IN = 32
-
-
-def _merge_moments(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
-    """Merge (n, mean, centred scatter) partials (Chan et al. pairwise update)."""
-    n, mean, m2 = parts[0]
-    for nb, mb, m2b in parts[1:]:
-        if nb == 0:
-            continue
-        if n == 0:
-            n, mean, m2 = nb, mb, m2b
-            continue
-        tot = n + nb
-        delta = mb - mean
-        m2 = m2 + m2b + np.outer(delta, delta) * (n * nb / tot)
-        mean = mean + delta * (nb / tot)
-        n = tot
-    return n, mean, m2
-
-
-def fit_full_vectors(df: DataFrame, label: str, vec_col: str, ddof: int = 0,
-                     fan_in: int = MERGE_FAN_IN) -> DataFrame:
-    """:func:`fit_full` for an array column of any width: ``label, n, prior, mean, cov``.
-
-    Every task summarises its rows per class as (count, mean, centred scatter matrix);
-    the summaries are merged in a tree, ``fan_in`` at a time, so no task ever holds more
-    than ``fan_in`` matrices and no raw sums of squares are formed.
-    """
-    schema = f"{label} int, _b bigint, n bigint, mean array<double>, m2 array<double>"
-
-    def partial(batches):
-        acc: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
-        for pdf in batches:
-            for lab, grp in pdf.groupby(label):
-                x = np.stack(grp[vec_col].to_numpy()).astype(np.float64)
-                mu = x.mean(axis=0)
-                z = x - mu
-                part = (len(x), mu, z.T @ z)
-                acc[int(lab)] = _merge_moments([acc[int(lab)], part]) if int(lab) in acc else part
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        yield pd.DataFrame({label: list(acc), "_b": [pid] * len(acc), "n": [v[0] for v in acc.values()],
-                            "mean": [v[1] for v in acc.values()], "m2": [v[2].reshape(-1) for v in acc.values()]})
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        d = len(pdf["mean"].iloc[0])
-        parts = [(int(r.n), np.asarray(r.mean), np.asarray(r.m2).reshape(d, d)) for r in pdf.itertuples()]
-        n, mean, m2 = _merge_moments(parts)
-        return pd.DataFrame({label: [int(pdf[label].iloc[0])], "_b": [int(pdf["_b"].iloc[0]) // fan_in],
-                             "n": [n], "mean": [mean], "m2": [m2.reshape(-1)]})
-
-    level = df.select(F.col(label).cast("int").alias(label), vec_col).mapInPandas(partial, schema)
-    n_parts = df.rdd.getNumPartitions()
-    while True:
-        level = level.withColumn("_b", (F.col("_b") / fan_in).cast("bigint"))
-        level = level.groupBy(label, "_b").applyInPandas(merge, schema)
-        n_parts = max(1, -(-n_parts // fan_in))
-        if n_parts == 1:
-            break
-    # One row per class remains.
-    level = level.groupBy(label).applyInPandas(merge, schema)
-    w = Window.partitionBy()
-    width = F.sqrt(F.size("m2")).cast("int")
-    cov_flat = F.transform("m2", lambda v: v / (F.col("n") - F.lit(ddof)))
-    rows = F.transform(F.sequence(F.lit(0), width - 1),
-                       lambda i: F.slice(cov_flat, i * width + 1, width))
-    cov = F.when(F.col("n") > ddof, rows)
-    return level.select(label, "n", (F.col("n") / F.sum("n").over(w)).alias("prior"), "mean", cov.alias("cov"))

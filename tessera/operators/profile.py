@@ -46,7 +46,7 @@ def profile_side_by_side(df: DataFrame, label: str, fields: list[str] | None = N
                          prefixes: tuple[str, str] = ("match", "miss")) -> DataFrame:
     """One row per field with the statistics of the true class and of the false class.
 
-    A class without rows gets count 0 and null statistics.
+    A class without rows gets count 0 and null statistics, so every field has a row.
     """
     fields = fields or numeric_fields(df, exclude=(label,))
     long = melt(df, [label], fields)
@@ -54,7 +54,9 @@ def profile_side_by_side(df: DataFrame, label: str, fields: list[str] | None = N
     for side, cond in ((prefixes[0], F.col(label)), (prefixes[1], ~F.col(label))):
         x = F.when(cond, F.col("x"))
         aggs += [e.alias(f"{side}_{s}") for s, e in zip(STAT_NAMES, _stats(x))]
-    return long.groupBy("field").agg(*aggs)
+    every = df.sparkSession.createDataFrame([(f,) for f in fields], "field string")
+    counts = [f"{side}_count" for side in prefixes]
+    return every.join(F.broadcast(long.groupBy("field").agg(*aggs)), "field", "left").fillna(0, counts)  # a row for each field
 
 
 def rank_fields(df: DataFrame, label: str, fields: list[str]) -> DataFrame:

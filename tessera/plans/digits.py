@@ -13,9 +13,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.vectors import is_valid_vector
+from tessera.operators.cells import save_cells, search_cells
 from tessera.operators.evaluation import class_distribution, class_outcomes, confusion_matrix, disagreement, error_rate
 from tessera.operators.gaussian import collect_small
 from tessera.operators.neighbors import METRICS, nearest_by_metrics, nearest_neighbors
+from tessera.operators.wide_gaussian import classify_wide, fit_wide
 from tessera.session import read_table, scratch_path, written
 
 WIDTH = 784
@@ -190,6 +192,59 @@ def _long(pred: DataFrame) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), F.col(f"predicted_{m}").alias("predicted")) for m in METRICS])))
 
 
+# Neighbours that are asked about an image's label, and how many must agree on another one.
+ASKED, AGREED = 5, 3
+
+
+def suspect_labels(rows: DataFrame, out_path: str) -> DataFrame:
+    """Images whose nearest neighbours agree on a label that is not theirs.
+
+    The images are saved as a search index under ``<out_path>/index``, which later searches can
+    use as well, and answered from there. ``<out_path>/report`` has the pairs of images in all, how many
+    were compared, and the share that was not.
+    """
+    spark = rows.sparkSession
+    save_cells(rows, f"{out_path}/index", "image_id", "pixels", "label", shape="balls")
+    found = search_cells(rows, f"{out_path}/index", ASKED, id_col="image_id", vec_col="pixels", skip_own=True)
+    skipped = 1 - found.compared / found.pairs if found.pairs else None
+    spark.createDataFrame([(found.pairs, found.compared, skipped)], "pairs long, compared long, skipped double").write.parquet(f"{out_path}/report")
+    near = written(found.neighbours, "digit-neighbours")
+    votes = near.groupBy("image_id", F.col("nn_label").alias("suggested")).agg(F.count("*").cast("int").alias("votes")).where(F.col("votes") >= AGREED)
+    first = near.where("place = 1").select("image_id", F.col("nn_id").alias("nearest_id"), "distance")
+    return (rows.select("image_id", "split", "label").join(votes, "image_id").where("label <> suggested").join(first, "image_id")
+            .select("image_id", "split", "label", "suggested", "votes", "nearest_id", "distance"))
+
+
+def digits_suspect_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Digit images whose label contradicts the images most like them."""
+    return suspect_labels(written(_zip(spark, base), "digits-valid"), scratch_path(spark, "digits-index"))
+
+
+# Added to the variance of every pixel, so that those that never vary do no harm.
+PIXEL_RIDGE = 1000.0
+
+
+def classify_gaussian(rows: DataFrame, out_path: str) -> DataFrame:
+    """Test images classified by a full-covariance Gaussian of each digit's training images.
+
+    The model goes to ``<out_path>/classes`` and ``<out_path>/covariance``, the share of wrong
+    predictions to ``<out_path>/error``. ``predicted`` is null without training images.
+    """
+    train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+    fit_wide(train, out_path, "label", "pixels", PIXEL_RIDGE)
+    predicted = written(test.select("image_id", F.col("label").alias("actual")).join(
+        classify_wide(test, out_path, "image_id", "pixels"), "image_id", "left"), "digit-classes")
+    wrong = ~F.col("predicted").eqNullSafe(F.col("actual"))
+    predicted.agg(F.count("*").alias("n_test"), F.count_if(wrong).alias("n_wrong"), F.avg(wrong.cast("double")).alias("error_rate")).write.parquet(
+        f"{out_path}/error")
+    return predicted
+
+
+def digits_classify_gaussian(spark: SparkSession, base: str) -> DataFrame:
+    """Digit of every test image by a Gaussian over all its pixels."""
+    return classify_gaussian(written(_zip(spark, base), "digits-valid"), scratch_path(spark, "digits-gaussian"))
+
+
 def written_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Whole job up to the predictions table: validate, set aside, classify, write."""
     images, labels = read_table(spark, base, "digit_images"), read_table(spark, base, "digit_labels")

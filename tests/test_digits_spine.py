@@ -3,6 +3,7 @@ import io
 import numpy as np
 import pytest
 
+from tessera.operators.wide_gaussian import BLOCK_COLUMNS, fit_wide
 from tessera.plans import digits, spine
 from tessera.sources.npy import read_npy
 from tests.compare import check
@@ -93,21 +94,75 @@ def test_npy_reader_rejects(spark, tmp_path, arr):
         read_npy(spark, str(tmp_path), width=4).collect()
 
 
-def test_wide_moments_match_numpy(spark, sf01):
-    from pyspark.sql import functions as F
-
-    from tessera.operators.gaussian import fit_full_vectors
-    # The first 100 pixels keep the test quick; the code path is the same at any width.
-    rows = digits.digits_zip_labels(spark, sf01).withColumn("pixels", F.slice("pixels", 1, 100)).repartition(3)
-    fit = {r["label"]: r for r in fit_full_vectors(rows, "label", "pixels", ddof=1, fan_in=2).collect()}
+def test_wide_moments_match_numpy(spark, sf01, tmp_path, monkeypatch):
+    # Few images to a slice, so that products of several slices are added up.
+    monkeypatch.setattr("tessera.operators.wide_gaussian.SLICE_BYTES", 8 * 784 * 4)
+    monkeypatch.setattr("tessera.operators.wide_gaussian.ADDED_AT_ONCE", 2)
+    rows = digits.digits_zip_labels(spark, sf01)
+    fit_wide(rows, f"{tmp_path}/fit", "label", "pixels")
     local = {}
     for r in rows.collect():
         local.setdefault(r["label"], []).append(r["pixels"])
-    for lab, vecs in local.items():
-        x = np.array(vecs)
-        assert fit[lab]["n"] == len(x)
-        assert np.allclose(fit[lab]["mean"], x.mean(axis=0))
-        if len(x) > 1:
-            assert np.allclose(np.array(fit[lab]["cov"]), np.cov(x, rowvar=False, ddof=1), rtol=1e-8, atol=1e-6)
-        else:
-            assert fit[lab]["cov"] is None
+    classes = {r["label"]: r for r in spark.read.parquet(f"{tmp_path}/fit/classes").collect()}
+    cov = {label: np.full((784, 784), np.nan) for label in local}
+    for r in spark.read.parquet(f"{tmp_path}/fit/covariance").collect():
+        part = np.array(r["values"]).reshape(min(BLOCK_COLUMNS, 784 - r["low"]), -1)
+        cov[r["label"]][r["low"]:r["low"] + part.shape[0], r["high"]:r["high"] + part.shape[1]] = part
+        cov[r["label"]][r["high"]:r["high"] + part.shape[1], r["low"]:r["low"] + part.shape[0]] = part.T
+    assert classes.keys() == local.keys()
+    for label, vectors in local.items():
+        x = np.array(vectors)
+        assert classes[label]["n"] == len(x) and classes[label]["prior"] == pytest.approx(len(x) / sum(map(len, local.values())))
+        assert np.allclose(classes[label]["mean"], x.mean(axis=0))
+        assert np.allclose(cov[label], np.cov(x, rowvar=False, ddof=0) if len(x) > 1 else 0, rtol=1e-8, atol=1e-6)
+
+
+def _images(rng, n, width=150):
+    # Made-up images of three digits; the last column never varies.
+    labels = rng.integers(0, 3, n)
+    pixels = rng.normal(0, 20, (n, width)) @ np.diag(np.linspace(0.2, 1.5, width)) + 30 * labels[:, None] * (np.arange(width) % 3 == labels[:, None])
+    pixels[:, -1] = 7.0
+    return labels, pixels.round()
+
+
+def test_wide_gaussian_equals_numpy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tessera.operators.wide_gaussian.BLOCK_COLUMNS", 64)
+    monkeypatch.setattr("tessera.operators.wide_gaussian.SLICE_BYTES", 8 * 150 * 40)
+    monkeypatch.setattr("tessera.operators.wide_gaussian.ADDED_AT_ONCE", 2)
+    labels, pixels = _images(np.random.default_rng(2), 600)
+    labels[0] = 9  # a digit with a single training image
+    split = np.where(np.arange(600) % 4, "train", "test")
+    split[0] = "train"
+    rows = [(i, split[i], int(labels[i]), pixels[i].tolist()) for i in range(600)]
+    table = spark.createDataFrame(rows, "image_id long, split string, label int, pixels array<double>")
+    got = {r["image_id"]: r["predicted"] for r in digits.classify_gaussian(table, f"{tmp_path}/model").collect()}
+    train, test = np.flatnonzero(split == "train"), np.flatnonzero(split == "test")
+    scores = {}
+    for digit in sorted(set(labels[train])):
+        x = pixels[train][labels[train] == digit]
+        cov, z = np.cov(x, rowvar=False, ddof=0) if len(x) > 1 else np.zeros((150, 150)), pixels[test] - x.mean(axis=0)
+        cov = cov + digits.PIXEL_RIDGE * np.eye(150)
+        scores[digit] = np.log(len(x) / len(train)) - (np.linalg.slogdet(cov)[1] + np.einsum("ij,ij->i", z @ np.linalg.inv(cov), z)) / 2
+    want = np.array(list(scores))[np.argmax(list(scores.values()), axis=0)]
+    assert got == dict(zip(test.tolist(), want.tolist()))
+    error = spark.read.parquet(f"{tmp_path}/model/error").first()
+    assert (error["n_test"], error["n_wrong"]) == (len(test), int((want != labels[test]).sum()))
+    untrained = digits.classify_gaussian(table.where("split = 'test'"), f"{tmp_path}/none")
+    assert {r["predicted"] for r in untrained.collect()} == {None}
+
+
+def test_suspect_labels_equal_brute_force(spark, tmp_path):
+    labels, pixels = _images(np.random.default_rng(3), 300, 30)
+    labels[::25] = (labels[::25] + 1) % 3  # made-up wrong labels
+    rows = [(i, "train", int(labels[i]), pixels[i].tolist()) for i in range(300)]
+    table = spark.createDataFrame(rows, "image_id long, split string, label int, pixels array<double>")
+    got = {r["image_id"]: tuple(r)[2:] for r in digits.suspect_labels(table, f"{tmp_path}/out").collect()}
+    want = {}
+    for i in range(300):
+        apart = np.sqrt(((pixels - pixels[i]) ** 2).sum(axis=1))
+        near = [j for j in np.lexsort((np.arange(300), apart)) if j != i][:5]
+        votes = np.bincount(labels[near], minlength=3)
+        if votes.max() >= 3 and votes.argmax() != labels[i]:
+            want[i] = (int(labels[i]), int(votes.argmax()), int(votes.max()), int(near[0]), pytest.approx(apart[near[0]]))
+    assert got == want and want
+    assert spark.read.parquet(f"{tmp_path}/out/report").first()["pairs"] == 300 * 300

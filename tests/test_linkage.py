@@ -164,3 +164,10 @@ def test_unlabelled_fit_equals_pairwise_rounds(spark, sf01, tmp_path):
     written = spark.read.parquet(str(tmp_path / "pairs"))
     assert written.count() == len(x)
     assert np.isclose(written.agg({"match_probability": "sum"}).first()[0], matches().sum())
+
+
+def test_profile_of_no_pairs_has_every_field(spark, sf01):
+    none = linkage.pairs(spark, sf01).limit(0)
+    rows = linkage.profile_side_by_side(none, "is_match", linkage.NUMERIC_FIELDS).collect()
+    assert {r["field"] for r in rows} == set(linkage.NUMERIC_FIELDS)
+    assert all(r["match_count"] == r["miss_count"] == 0 and r["match_mean"] is None for r in rows)

@@ -171,20 +171,6 @@ def test_read_text_rejects_bad_lines(spark, tmp_path):
     assert parsed.rejected.count() == 2
 
 
-def test_vector_fit_equals_column_fit(spark, sf01):
-    from tessera.operators.gaussian import fit_full_vectors
-    split = wine.split_samples(read_table(spark, sf01, "wine_samples")).where("split = 'train'")
-    vec = split.select("cultivar", F.array(*wine.FEATURES).alias("v")).repartition(5)
-    for ddof in (0, 1):
-        a = {r["cultivar"]: r for r in fit_full(split, "cultivar", wine.FEATURES, ddof=ddof).collect()}
-        b = {r["cultivar"]: r for r in fit_full_vectors(vec, "cultivar", "v", ddof=ddof, fan_in=2).collect()}
-        assert a.keys() == b.keys()
-        for k in a:
-            assert a[k]["n"] == b[k]["n"] and a[k]["prior"] == pytest.approx(b[k]["prior"])
-            assert np.allclose(a[k]["mean"], b[k]["mean"])
-            assert np.allclose(np.array(a[k]["cov"]), np.array(b[k]["cov"]), rtol=1e-9, atol=1e-9)
-
-
 def test_gaussian_confusion_equals_numpy(spark, sf01):
     import numpy as np
     columns = ["cultivar", *wine.FEATURES]
