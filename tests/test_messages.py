@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.messages import parse_inferred, parse_listens, quarantine, schema_profile
 from tessera.plans import messages
-from tessera.sources.jdbc import append_jdbc, execute, read_jdbc
+from tessera.sources.jdbc import append_jdbc, balanced_ranges, execute, read_balanced, read_jdbc
 from tessera.sources.messages import RECORD_SCHEMA, read_message_files
 from tessera.streaming import ingest, totals
 from tessera.streaming.ledger import gaps, missing_offsets_to_table, received_ranges
@@ -150,3 +150,23 @@ def test_offsets_are_kept_as_ranges(spark, tmp_path):
     missing_offsets_to_table(read_message_files(spark, source, ["listens", "artist-updates"]), url, "G", f"{tmp_path}/replay", DERBY)
     assert sorted(tuple(r) for r in read_jdbc(spark, url, "G", DERBY).collect()) == sorted(got)
     assert gaps(received_ranges(spark.createDataFrame([], RECORD_SCHEMA))).collect() == []
+
+
+def test_uneven_column_is_read_in_even_ranges(spark, tmp_path):
+    # Made-up values: nine in ten rows lie in a hundredth of the span, one value holds a fifth of all.
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    execute(spark, url, ["CREATE TABLE T (V INT, N INT)"], DERBY)
+    assert balanced_ranges(spark, url, "T", "V", DERBY) == []
+    assert read_balanced(spark, url, "T", "V", [], DERBY).count() == 0
+    values = [7] * 800 + [-50 + i % 900 for i in range(2800)] + [i * 211 - 60_000 for i in range(395)] + [None] * 5
+    append_jdbc(spark.createDataFrame(list(zip(values, range(4000))), "V int, N int"), url, "T", DERBY)
+    ranges = balanced_ranges(spark, url, "T", "V", DERBY)
+    assert (ranges[0].low, ranges[0].rows) == (None, 5) and 8 <= len(ranges) - 1 <= 16
+    assert sum(r.rows for r in ranges) == 4000
+    assert all(r.rows <= 3995 / 8 for r in ranges[1:] if r.low < r.high)
+    assert all(a.high < b.low for a, b in zip(ranges[1:], ranges[2:]))
+    assert all(r.rows == sum(v is not None and r.low <= v <= r.high for v in values) for r in ranges[1:])
+    execute(spark, url, ["INSERT INTO T VALUES (2000000, -1), (-2000000, -2)"], DERBY)  # written after the count
+    rows = read_balanced(spark, url, "T", "V", ranges, DERBY)
+    assert rows.rdd.getNumPartitions() == len(ranges)
+    assert sorted(r["N"] for r in rows.collect()) == list(range(-2, 4000))
