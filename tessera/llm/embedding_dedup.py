@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,23 +13,31 @@ from tessera.operators.components import connected_components
 from tessera.llm.tables import whole_runs
 from tessera.session import written
 
-# Vectors meet in buckets named by BITS code bits. At a cosine of 0.98 two bits agree with
-# probability 0.936, so the chance that a pair meets in none of TABLES buckets is 5e-7.
+# Vectors meet in buckets named by BITS code bits, in so many tables that a pair at the least
+# cosine meets in none of them with a probability of at most MISSED.
 BITS = 10
-TABLES = 20
+MISSED = 5e-7
 # A bucket with more vectors than this is compared in pairs of blocks.
 BLOCK_ROWS = 1500
 _SEED = 17
+# More tables than this cost more than they find; pairs that far apart are no near-duplicates.
+MOST_TABLES = 500
 
 
-def rotations(width: int) -> np.ndarray:
+def tables_for(min_cosine: float) -> int:
+    """Tables needed to find pairs at ``min_cosine``: two bits agree as often as the angle is small."""
+    meet = (1 - math.acos(max(-1.0, min(1.0, min_cosine))) / math.pi) ** BITS
+    return 1 if meet >= 1 else math.ceil(math.log(MISSED) / math.log(1 - meet)) if meet > 0 else MOST_TABLES + 1
+
+
+def rotations(width: int, tables: int) -> np.ndarray:
     """Random rotations stacked until their rows give bits for all tables."""
     random = np.random.default_rng(_SEED)
-    turns = [np.linalg.qr(random.standard_normal((width, width)))[0] for _ in range(-(-BITS * TABLES // width))]
+    turns = [np.linalg.qr(random.standard_normal((width, width)))[0] for _ in range(-(-BITS * tables // width))]
     return np.concatenate(turns)
 
 
-def encode(vectors: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def encode(vectors: np.ndarray, turns: np.ndarray, tables: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket names of unit vectors in each table, and their correction factors.
 
     The code of a vector is the signs of its first rotation. The factor is the inner product
@@ -36,7 +45,7 @@ def encode(vectors: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     rotated = vectors @ turns.T
     width = vectors.shape[1]
-    bits = (rotated[:, :BITS * TABLES] > 0).reshape(len(vectors), TABLES, BITS)
+    bits = (rotated[:, :BITS * tables] > 0).reshape(len(vectors), tables, BITS)
     return bits @ (1 << np.arange(BITS)), np.abs(rotated[:, :width]).sum(axis=1) / np.sqrt(width)
 
 
@@ -45,22 +54,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1).astype("float64")
 
 
-def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    turns: dict[int, np.ndarray] = {}
-    for batch in batches:
-        widths = batch.column("vector").value_lengths().to_numpy()
-        for width in np.unique(widths).tolist():
-            part = batch.filter(pa.array(widths == width))
-            if width not in turns:
-                turns[width] = rotations(width)
-            vectors = _matrix(part.column("vector"))
-            unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            names, factors = encode(unit, turns[width])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("label"), part.column("copies"), part.column("vector"),
-                 pa.array(list(names.astype("int16")), pa.list_(pa.int16())), pa.array(factors)],
-                ["id", "label", "copies", "vector", "names", "factor"])
+def _codes(tables: int):
+    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns: dict[int, np.ndarray] = {}
+        for batch in batches:
+            widths = batch.column("vector").value_lengths().to_numpy()
+            for width in np.unique(widths).tolist():
+                part = batch.filter(pa.array(widths == width))
+                if width not in turns:
+                    turns[width] = rotations(width, tables)
+                vectors = _matrix(part.column("vector"))
+                unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
+                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+                names, factors = encode(unit, turns[width], tables)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), part.column("label"), part.column("copies"), part.column("vector"),
+                     pa.array(list(names.astype("int16")), pa.list_(pa.int16())), pa.array(factors)],
+                    ["id", "label", "copies", "vector", "names", "factor"])
+
+    return codes
 
 
 def _compare(min_cosine: float):
@@ -86,7 +98,7 @@ def _compare(min_cosine: float):
                 part = run.take(pa.array(mine))
                 vectors, names = _matrix(part.column("vector")), _matrix(part.column("names")).astype("int16")
                 if width not in turns:
-                    turns[width] = rotations(width)[:width]
+                    turns[width] = rotations(width, 1)[:width]
                 unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
                 rotated = (unit @ turns[width].T).astype("float32")
@@ -136,18 +148,21 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     components link with nothing, nor do those with a null label or of different lengths. A
     row with a null id counts for others' links, and as a component of its own is null.
 
-    Equal vectors are compared as one. Thresholds below 0.98 find fewer of their pairs, since
-    vectors further apart share fewer buckets.
+    Equal vectors are compared as one. The lower ``min_cosine``, the more tables are needed to find
+    all pairs; below about 0.6 it is refused.
     """
+    tables = tables_for(min_cosine)
+    if tables > MOST_TABLES:
+        raise ValueError("min_cosine is too low for a search of near-duplicates")
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     sound = F.col("label").isNotNull() & (F.size("vector") > 0) & F.forall(
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("key", F.when(F.coalesce(sound, F.lit(False)), F.struct("label", "vector")))
     classes = written(rows.where("key is not null").groupBy("key").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first")).select(
-        F.xxhash64("key").alias("id"), "key", "copies", "first"), "vector-classes")
-    codes = classes.select("id", F.col("key.label").cast("long").alias("label"), "copies", F.col("key.vector").cast("array<double>").alias("vector")).mapInArrow(
-        _codes, "id long, label long, copies long, vector array<double>, names array<short>, factor double")
+        F.monotonically_increasing_id().alias("id"), "key", "copies", "first"), "vector-classes")
+    codes = classes.select("id", F.xxhash64("key.label").alias("label"), "copies", F.col("key.vector").cast("array<double>").alias("vector")).mapInArrow(
+        _codes(tables), "id long, label long, copies long, vector array<double>, names array<short>, factor double")
     kind = vectors.schema[vector].dataType  # the vectors go on as they came, so floats stay small
     codes = written(codes.withColumn("vector", F.col("vector").cast(kind)), "vector-codes")
     in_tables = lambda df: df.select("*", F.posexplode("names").alias("table", "name")).withColumn("width", F.size("vector"))
@@ -168,10 +183,12 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     rooted = classes.join(roots, classes["id"] == roots["node"], "left").select(
         "id", "key", "copies", "first", F.coalesce("root", "id").alias("root"))
+    named = [F.xxhash64("key").alias("h0"), F.xxhash64("key", F.lit(1)).alias("h1")]  # rows find their class by 128 bits
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     found = rooted.join(smallest, "root").join(counts, "id", "left").select(
-        "id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id")
-    return rows.select("vec_id", F.when(F.col("key").isNotNull(), F.xxhash64("key")).alias("id")).join(found, "id", "left").select(
+        *named, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id")
+    return rows.select("vec_id", *[F.when(F.col("key").isNotNull(), name).alias(f"h{i}") for i, name in enumerate(named)]).join(
+        found, ["h0", "h1"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

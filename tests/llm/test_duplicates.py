@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
 from tessera.llm import embedding_dedup, line_dedup, simhash
@@ -109,3 +110,16 @@ def test_vectors_against_all_cosines(spark, monkeypatch):
     assert {i: got[i] for i in unit} == want
     assert all(got[i] == (0, i, True) for i, *_ in odd)
     assert len(got) == len(rows) + len(odd)
+
+
+def test_lower_threshold_finds_all_links_of_text_labels(spark):
+    random = np.random.default_rng(2)
+    centres = random.standard_normal((8, 24))
+    vectors = [(c + random.standard_normal(24) * 0.45).tolist() for c in centres for _ in range(40)]
+    frame = spark.createDataFrame([(i, v, "ab"[i % 2]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.8) & (np.arange(320)[:, None] % 2 == np.arange(320) % 2)
+    got = {r["vec_id"]: r["n_links"] for r in embedding_dedup.link_vectors(frame, min_cosine=0.8).collect()}
+    assert got == dict(enumerate((close.sum(axis=1) - 1).tolist())) and sum(got.values()) > 1000
+    with pytest.raises(ValueError):
+        embedding_dedup.link_vectors(frame, min_cosine=0.3)
