@@ -19,7 +19,7 @@ from tessera.operators.components import connected_components
 from tessera.operators.profile import melt, numeric_fields, profile_by_class, profile_side_by_side, rank_fields
 from tessera.operators.thresholds import best_threshold, crosstab, ladder_step, threshold_counts
 from tessera.session import read_table, scratch_path
-from tessera.sources.files import Parsed, parse_delimited_lines
+from tessera.sources.files import Parsed, parse_delimited_lines, read_csv_inferred
 
 # The typed pair record: (column, Spark SQL type), in file order.
 PAIR_COLUMNS = [
@@ -218,6 +218,29 @@ def pair_rejects(spark: SparkSession, path: str) -> DataFrame:
         parse_int32(F.get(fields, 0)).alias("id_1"), parse_int32(F.get(fields, 1)).alias("id_2"), at_fault.alias("bad_field"), "line")
 
 
+def pair_drift(spark: SparkSession, path: str) -> DataFrame:
+    """How the columns of pair files differ from the pair schema.
+
+    One row for each column of the header or the schema: ``expected`` type, the type ``found`` in all
+    values (null without any), ``n_missing`` values written as ``?``, and ``status``: absent, new,
+    changed or same. Dates and times count as text.
+    """
+    inferred = {f.name: f.dataType.simpleString() for f in read_csv_inferred(spark, path).schema}
+    names = {"int": "INT", "bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN"}
+    text = spark.read.csv(path, header=True)
+    counts = text.agg(F.count("*").alias("all lines"), *[F.count_if(F.col(f"`{c}`") == "?").alias(c) for c in inferred]).first()
+    expected, rows = dict(PAIR_COLUMNS), []
+    for name in [*expected, *(c for c in inferred if c not in expected)]:
+        want, found, missing = names.get(expected.get(name)), None, None
+        if name in inferred:
+            missing = counts[name]
+            kind = inferred[name]
+            found = names.get(kind, "DOUBLE" if kind.startswith("decimal") else "STRING") if missing < counts["all lines"] else None
+        status = "absent" if name not in inferred else "new" if want is None else "changed" if found not in (None, want) else "same"
+        rows.append((name, want, found, missing, status))
+    return spark.createDataFrame(rows, "column_name string, expected string, found string, n_missing long, status string")
+
+
 # How much more the values of each comparison field agree for matches, over a view with one
 # row for each pair and field.
 FIELD_AGREEMENT = """

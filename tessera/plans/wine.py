@@ -18,9 +18,9 @@ from tessera.operators.cells import nearest_by_cells
 from tessera.operators.evaluation import class_distribution, confusion_matrix
 from tessera.operators.gaussian import (MAX_CLASSES, collect_small, fit_1d, fit_full, gather, log_density_2d,
                                         pair_errors, predict_1d, predict_2d, predict_full_frame)
-from tessera.operators.leave_one_out import left_out_errors
+from tessera.operators.leave_one_out import errors_by_features, left_out_errors
 from tessera.operators.splits import shuffled_split
-from tessera.session import read_table, written
+from tessera.session import read_table, scratch_path, written
 from tessera.sources.files import Parsed, parse_delimited_lines, read_labeled_vectors
 
 # The 13 measurements, in table (and file) order.
@@ -341,6 +341,36 @@ def wine_compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
     return compare_classifiers(valid_samples(read_table(spark, base, "wine_samples")))
 
 
+def choose_measurements(split: DataFrame, out_path: str) -> DataFrame:
+    """Add one measurement at a time to the quadratic classifier, always the most helpful one.
+
+    That is the one with the fewest training errors, each sample being predicted from the others,
+    and of equal ones the first in table order. The class models over the measurements up to the
+    best step are written to ``out_path``.
+    """
+    spark, split = split.sparkSession, written(split, "wine-split")
+    classes = gather(fit_full(_train(split), LABEL, FEATURES), LABEL)
+    chosen, steps = [], []
+    while len(chosen) < len(FEATURES):
+        rest = [i for i in range(len(FEATURES)) if i not in chosen]
+        errors = errors_by_features(split, LABEL, FEATURES, classes, [[*chosen, i] for i in rest])
+        (train, _, added), test = min(((e[0], i, i), e[1]) for i, e in zip(rest, errors))
+        chosen.append(added)
+        steps.append((len(chosen), FEATURES[added], train, test))
+    best = min(steps, key=lambda step: (step[2], step[0]))
+    kept = chosen[:best[0]]
+    spark.createDataFrame(
+        [(m.label, m.n, m.prior, [FEATURES[i] for i in kept], [m.mean[i] for i in kept], [[m.cov[i][j] for j in kept] for i in kept]) for m in classes],
+        f"{LABEL} int, n long, prior double, features array<string>, mean array<double>, cov array<array<double>>").write.parquet(out_path)
+    return spark.createDataFrame([(*step, step is best) for step in steps],
+                                 "step int, feature string, train_errors long, test_errors long, best boolean")
+
+
+def wine_choose_measurements(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of the wine classifier as measurements are added, the most helpful first."""
+    return choose_measurements(_split(spark, base), scratch_path(spark, "wine-measurements"))
+
+
 def _grid(spark: SparkSession, split: DataFrame, i: int, j: int, res: int) -> DataFrame:
     """Grid points ``(i, j, x, y)`` over the padded training range of features i and j."""
     rng = {r["feature"]: r for r in padded_range(_train(split)).collect()}

@@ -171,3 +171,14 @@ def test_profile_of_no_pairs_has_every_field(spark, sf01):
     rows = linkage.profile_side_by_side(none, "is_match", linkage.NUMERIC_FIELDS).collect()
     assert {r["field"] for r in rows} == set(linkage.NUMERIC_FIELDS)
     assert all(r["match_count"] == r["miss_count"] == 0 and r["match_mean"] is None for r in rows)
+
+
+def test_drift_of_changed_files(spark, tmp_path):
+    # Made-up delivery: most columns left out, one new, others in another form or without values.
+    (tmp_path / "a.csv").write_text("id_1,id_2,cmp_sex,cmp_bd,cmp_bm,is_match,day\n1,3000000000,1.0,?,yes,TRUE,2026-03-01\n2,3,?,?,no,false,?\n")
+    got = {r["column_name"]: tuple(r)[1:] for r in linkage.pair_drift(spark, str(tmp_path)).collect()}
+    assert len(got) == 13
+    assert got["id_1"] == ("INT", "INT", 0, "same") and got["id_2"] == ("INT", "BIGINT", 0, "changed")
+    assert got["cmp_sex"] == ("INT", "DOUBLE", 1, "changed") and got["cmp_bd"] == ("INT", None, 2, "same")
+    assert got["cmp_bm"] == ("INT", "STRING", 0, "changed") and got["is_match"] == ("BOOLEAN", "BOOLEAN", 0, "same")
+    assert got["day"] == (None, "STRING", 1, "new") and got["cmp_plz"] == ("INT", None, None, "absent")

@@ -152,6 +152,27 @@ def test_leave_one_out_equals_refitting(spark):
     assert [tuple(r)[1:] for r in wine.compare_classifiers(table.limit(0)).collect()] == [(0, 0, None)] * 3
 
 
+def test_measurements_are_added_by_their_errors(spark, sf01, tmp_path):
+    x, y, split, _ = _numpy_data(spark, sf01)
+    train, test = split == "train", split == "test"
+    chosen, want = [], []
+    for step in range(1, 4):  # refitting is slow, so only the first steps are compared
+        found = []
+        for i in (i for i in range(13) if i not in chosen):
+            at = [*chosen, i]
+            found.append((_refitted(x[train][:, at], y[train], lambda *a: _gaussian(*a, False)), i))
+        errors, added = min(found)
+        chosen.append(added)
+        wrong = sum(_gaussian(x[train][:, chosen], y[train], one, False) != c for one, c in zip(x[test][:, chosen], y[test]))
+        want.append((step, wine.FEATURES[added], errors, wrong))
+    got = wine.choose_measurements(wine.split_samples(read_table(spark, sf01, "wine_samples")).limit(10**6), f"{tmp_path}/model").orderBy("step").collect()
+    assert [tuple(r)[:4] for r in got[:3]] == want
+    assert {r["feature"] for r in got} == set(wine.FEATURES) and len(got) == 13
+    best = [r for r in got if r["best"]]
+    assert best == [min(got, key=lambda r: (r["train_errors"], r["step"]))]
+    assert len(spark.read.parquet(f"{tmp_path}/model").first()["features"]) == best[0]["step"]
+
+
 def test_grids(spark, sf01):
     check(wine.wine_density_grid(spark, sf01), wine.DENSITY_GRID_SQL, sf01, T)
     dec = wine.wine_decision_grid(spark, sf01)
