@@ -3,10 +3,12 @@
 import gc
 import gzip
 import hashlib
+import math
 import random
 import time
 import weakref
 
+import numpy as np
 import pytest
 
 from tessera.llm import archives, chat, decontamination, extraction, toxicity
@@ -199,6 +201,64 @@ def test_banded_distance_is_edit_distance_to_a_part():
     assert decontamination.banded_distance(to("abc"), to("abc"), -2, 4) == 0
 
 
+def _fewest_edits(passage, text):
+    """Edit distance of a passage to the part of a text most like it."""
+    row = [0] * (len(text) + 1)
+    for i, char in enumerate(passage, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (char != other)))
+    return min(row)
+
+
+def test_found_passages_equal_edit_distances(spark):
+    # Made-up words; changes go up to and beyond the share of edits that counts.
+    chance = random.Random(12)
+    say = lambda n: " ".join("".join(chance.choices("abcde", k=chance.randrange(2, 8))) for _ in range(n))
+    passages = [(i, say(chance.randrange(5, 20))[:decontamination.STRETCH].strip()) for i in range(12)]
+
+    def changed(text, edits):
+        chars = list(text)
+        for place in chance.sample(range(1, len(chars) - 1), edits):
+            chars[place] = chance.choice(["", "z", chars[place] + "y"])
+        return "".join(chars)
+
+    docs = [(100 * i + k, f"{say(6)} {changed(text, k)} {say(6)}") for i, text in passages for k in range(0, len(text) // 9, 2)]
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(passages, "item_id long, text string")).collect()}
+    clean = lambda text: " ".join(text.lower().split())
+    want = {(doc, item) for doc, text in docs for item, passage in passages
+            if _fewest_edits(clean(passage), clean(text)) <= int(decontamination.EDITS * len(clean(passage)))}
+    assert got == want and len(passages) < len(want) < len(docs)
+
+
+def test_toxicity_weights_equal_a_plain_loop():
+    chance = np.random.default_rng(8)
+    examples = [np.unique(chance.integers(0, 60, chance.integers(1, 25))).astype("int32") for _ in range(80)]
+    labels = np.array([int(7 in x or 11 in x) for x in examples])
+    s = toxicity.FtrlSettings(l1=0.5, examples=200, min_docs=15)
+    model = toxicity.fit_ftrl(examples, labels, s)
+    used = {f for f in range(60) if sum(f in x for x in examples) >= s.min_docs}
+    z, n, order = dict.fromkeys([*used, -1], 0.0), dict.fromkeys([*used, -1], 0.0), np.random.default_rng(0)
+
+    def weight(f):
+        if f == -1:  # the intercept has no penalty
+            return -z[f] * s.alpha / (s.beta + n[f] ** 0.5)
+        pull = max(0.0, abs(z[f]) - s.l1)
+        return -math.copysign(pull, z[f]) / ((s.beta + n[f] ** 0.5) / s.alpha + s.l2)
+
+    for _ in range(3):  # 200 examples take three passes over 80
+        for i in order.permutation(80):
+            at = [f for f in examples[i].tolist() if f in used] + [-1]
+            w = {f: weight(f) for f in at}
+            g = 1 / (1 + math.exp(-sum(w.values()))) - labels[i]
+            for f in at:
+                z[f] += g - ((n[f] + g * g) ** 0.5 - n[f] ** 0.5) / s.alpha * w[f]
+                n[f] += g * g
+    assert model.intercept == pytest.approx(weight(-1))
+    assert dict(zip(model.features.tolist(), model.weights)) == pytest.approx({f: weight(f) for f in used if weight(f)})
+
+
 def test_short_passages_are_found_between_word_borders(spark):
     benchmark = spark.createDataFrame([(1, "Who am I?"), (2, "今天天气怎么样"), (3, "2 + 2"), (4, " "), (5, "who  AM i?")], "item_id long, text string")
     docs = [(1, "He asked: who\nam I? Then he left."), (2, "他问今天天气怎么样。"), (3, "12 + 2 and 2 + 25"), (4, "x " * 30_000 + "2 + 2"), (5, "who am"), (6, None)]
