@@ -103,7 +103,8 @@ def _best_items(k: int):
                 scores = (np.stack(some["features"].to_numpy()).astype(float) @ factors.T).astype("float32")
                 for row, known in zip(scores, some["known"]):
                     if known is not None:
-                        row[np.isin(ids, known)] = -np.inf
+                        at = np.searchsorted(ids, known).clip(max=len(ids) - 1)
+                        row[at[ids[at] == known]] = -np.inf
                 least = -np.partition(-scores, n - 1, axis=1)[:, n - 1]
                 for user, row, low in zip(some["id"], scores, least):
                     at = np.flatnonzero((row >= low) & (row > -np.inf))

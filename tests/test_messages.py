@@ -1,4 +1,5 @@
 from datetime import datetime
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from tessera.operators.messages import parse_inferred, parse_listens, quarantine, schema_profile
 from tessera.plans import messages
 from tessera.sources.jdbc import append_jdbc, balanced_ranges, execute, read_balanced, read_jdbc
-from tessera.sources.messages import RECORD_SCHEMA, read_message_files
+from tessera.sources.messages import RECORD_SCHEMA, read_message_files, read_messages
 from tessera.streaming import ingest, totals
 from tessera.streaming.ledger import gaps, missing_offsets_to_table, received_ranges
 from tests.compare import check
@@ -170,3 +171,21 @@ def test_uneven_column_is_read_in_even_ranges(spark, tmp_path):
     rows = read_balanced(spark, url, "T", "V", ranges, DERBY)
     assert rows.rdd.getNumPartitions() == len(ranges)
     assert sorted(r["N"] for r in rows.collect()) == list(range(-2, 4000))
+
+
+def test_subscription_options(spark):
+    # The reader only notes what it is asked for, so no broker is needed.
+    reader = MagicMock()
+    reader.option.return_value = reader
+    session = MagicMock()
+    session.readStream.format.return_value = reader
+    read_messages(session, "one:9092,two:9092", ["listens", "artist-updates"], group="g", starting="latest", options={"maxOffsetsPerTrigger": "500"})
+    session.readStream.format.assert_called_once_with("kafka")
+    assert dict(c.args for c in reader.option.call_args_list) == {
+        "kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "listens,artist-updates", "startingOffsets": "latest",
+        "kafka.group.id": "g", "maxOffsetsPerTrigger": "500"}
+    columns = reader.load.return_value.select.call_args.args
+    raw = spark.createDataFrame([("t", 3, 9, bytearray(b"k"), bytearray("ä".encode()), datetime(2026, 3, 1))],
+                                "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    assert raw.select(*columns).schema.names == [f.split()[0] for f in RECORD_SCHEMA.split(", ")]
+    assert tuple(raw.select(*columns).first()) == ("t", 3, 9, "k", "ä", datetime(2026, 3, 1))
