@@ -6,6 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tessera.session import written
+
 
 def error_rate(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
                by: tuple[str, ...] = (), by_values: list | None = None) -> DataFrame:
@@ -69,3 +71,26 @@ def class_distribution(df: DataFrame, label: str, by: tuple[str, ...] = ()) -> D
     counts = df.groupBy(*by, label).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy(*by)) if by else F.sum("n").over(Window.partitionBy())
     return counts.withColumn("share", F.col("n") / total)
+
+
+def average_precision(scored: DataFrame, by: str, score: str = "score", label: str = "is_match") -> DataFrame:
+    """``(<by>, matches, average_precision)`` for each value of ``by``.
+
+    The mean, over the matches, of the share of matches among all rows that score at least as
+    high; null without matches. Rows are counted by distinct score; these are range partitioned
+    and each partition's running counts are shifted by the partitions before it, so no task
+    has to sort a whole ranking.
+    """
+    spark = scored.sparkSession
+    counts = scored.groupBy(by, score).agg(F.count("*").alias("rows"), F.count_if(label).alias("hits"))
+    n = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = written(counts.repartitionByRange(n, F.col(by), F.desc(score)).withColumn("part", F.spark_partition_id()), "score-counts")
+    earlier = Window.partitionBy(by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before")
+    shifts = counts.groupBy(by, "part").agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits")).select(
+        by, "part", before("rows"), before("hits"))  # a row for each partition
+    so_far = Window.partitionBy(by, "part").orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, 0)
+    reached = lambda c: F.sum(c).over(so_far) + F.col(f"{c}_before")
+    shares = counts.join(F.broadcast(shifts), [by, "part"]).select(by, "hits", (reached("hits") / reached("rows")).alias("precision"))
+    return shares.groupBy(by).agg(F.sum("hits").alias("matches"), F.try_divide(
+        F.sum(F.col("hits") * F.col("precision")), F.sum("hits")).alias("average_precision"))

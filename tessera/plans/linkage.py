@@ -9,16 +9,20 @@ the number of pairs.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.functions.parsing import parse_int32
 from tessera.functions.scores import SCORE_KINDS, score_expr
 from tessera.operators.agreement import fit_agreement, match_probability
 from tessera.operators.components import connected_components
+from tessera.operators.evaluation import average_precision
 from tessera.operators.profile import melt, numeric_fields, profile_by_class, profile_side_by_side, rank_fields
 from tessera.operators.thresholds import best_threshold, crosstab, ladder_step, threshold_counts
-from tessera.session import read_table, scratch_path
+from tessera.session import read_table, scratch_path, written
 from tessera.sources.files import Parsed, parse_delimited_lines, read_csv_inferred
 
 # The typed pair record: (column, Spark SQL type), in file order.
@@ -164,6 +168,48 @@ def linkage_fit_unlabelled(spark: SparkSession, base: str) -> DataFrame:
     return fit_unlabelled(pairs(spark, base), scratch_path(spark, "match-probabilities"))
 
 
+# Comparisons that a learned score weighs.
+WEIGHED_FIELDS = ("cmp_fname_c1", "cmp_lname_c1", "cmp_sex", "cmp_bd", "cmp_bm", "cmp_by", "cmp_plz")
+
+
+def learn_weights(df: DataFrame, out_path: str, held_digits: str = "0123") -> DataFrame:
+    """Learn from labelled pairs how much each comparison counts, and judge all scores by other pairs.
+
+    A pair is held out if the MD5 of ``'<id_1>:<id_2>'`` starts with one of ``held_digits``. The learned
+    score is a weighted sum, missing comparisons being 0, that minimises the logistic loss of the
+    other pairs plus half the squared weights. ``<out_path>/weights`` has the weights and the constant,
+    ``<out_path>/pairs`` every pair with its learned score. Returns ``score_kind``, ``matches`` and
+    ``average_precision`` of the held-out pairs; null if there was nothing to learn from or to find.
+    """
+    spark = df.sparkSession
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in WEIGHED_FIELDS]
+    key = F.md5(F.concat_ws(":", F.col("id_1").cast("string"), F.col("id_2").cast("string")))
+    rows = df.withColumn("held_out", F.substring(key, 1, 1).isin(*held_digits))
+    known = written(rows.where("NOT held_out").select(F.col("is_match").cast("double").alias("label"), array_to_vector(F.array(*values)).alias("x")), "labelled")
+    n, hits = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    score = F.lit(None).cast("double")
+    weights = []
+    if 0 < hits < n:
+        # The solver divides the loss by the number of rows, so the penalty is divided as well.
+        model = LogisticRegression(featuresCol="x", regParam=1 / n, standardization=False, maxIter=500, tol=1e-12).fit(known)
+        weights = [("constant", float(model.intercept)), *zip(WEIGHED_FIELDS, map(float, model.coefficients))]
+        score = reduce(lambda total, term: total + term, (F.lit(w) * x for (_, w), x in zip(weights[1:], values)), F.lit(weights[0][1]))
+    spark.createDataFrame(weights, "field string, weight double").write.parquet(f"{out_path}/weights")
+    rows.withColumn("learned", score).drop("held_out").write.parquet(f"{out_path}/pairs")
+    kinds = F.array(F.struct(F.lit("learned").alias("score_kind"), score.alias("score")),
+                    *[F.struct(F.lit(kind).alias("score_kind"), score_expr(kind).alias("score")) for kind in SCORE_KINDS])
+    judged = average_precision(rows.where("held_out").select("is_match", F.inline(kinds)), "score_kind")
+    every = spark.createDataFrame([(kind,) for kind in ("learned", *SCORE_KINDS)], "score_kind string")
+    precision = F.when((F.col("score_kind") != "learned") | F.lit(bool(weights)), F.col("average_precision"))
+    return every.join(F.broadcast(judged), "score_kind", "left").select(
+        "score_kind", F.coalesce("matches", F.lit(0)).cast("long").alias("matches"), precision.alias("average_precision"))
+
+
+def linkage_learn_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Ranking quality of a learned match score beside the three hand-made ones."""
+    return learn_weights(pairs(spark, base), scratch_path(spark, "learned-weights"))
+
+
 # Beyond any bin of a score.
 _FAR = 1_000_000_000
 

@@ -1,3 +1,6 @@
+import hashlib
+
+import numpy as np
 import pytest
 
 
@@ -182,3 +185,24 @@ def test_drift_of_changed_files(spark, tmp_path):
     assert got["cmp_sex"] == ("INT", "DOUBLE", 1, "changed") and got["cmp_bd"] == ("INT", None, 2, "same")
     assert got["cmp_bm"] == ("INT", "STRING", 0, "changed") and got["is_match"] == ("BOOLEAN", "BOOLEAN", 0, "same")
     assert got["day"] == (None, "STRING", 1, "new") and got["cmp_plz"] == ("INT", None, None, "absent")
+
+
+def test_learned_weights_minimise_the_loss(spark, sf01, tmp_path):
+    got = {r["score_kind"]: r for r in linkage.learn_weights(linkage.pairs(spark, sf01), f"{tmp_path}/out").collect()}
+    pairs = spark.read.parquet(f"{tmp_path}/out/pairs").collect()
+    weights = {r["field"]: r["weight"] for r in spark.read.parquet(f"{tmp_path}/out/weights").collect()}
+    held = np.array([hashlib.md5(f"{r['id_1']}:{r['id_2']}".encode()).hexdigest()[0] in "0123" for r in pairs])
+    x = np.array([[1.0, *(float(r[c] or 0) for c in linkage.WEIGHED_FIELDS)] for r in pairs])
+    y = np.array([r["is_match"] for r in pairs], float)
+    w = np.array([weights["constant"], *(weights[c] for c in linkage.WEIGHED_FIELDS)])
+    assert np.allclose(x @ w, [r["learned"] for r in pairs])
+    # At the minimum the gradient vanishes.
+    gradient = x[~held].T @ (1 / (1 + np.exp(-x[~held] @ w)) - y[~held]) + [0, *w[1:]]
+    assert np.abs(gradient).max() < 1e-3
+    additive = np.array([sum(float(r[c] or 0) for c in ("cmp_lname_c1", "cmp_plz", "cmp_by", "cmp_bd", "cmp_bm")) for r in pairs])
+    for kind, scores in (("learned", np.array([r["learned"] for r in pairs])), ("additive", additive)):
+        s, hit = scores[held], y[held] == 1
+        assert got[kind]["matches"] == hit.sum()
+        assert got[kind]["average_precision"] == pytest.approx(np.mean([hit[s >= v].mean() for v in s[hit]]))
+    none = linkage.learn_weights(linkage.pairs(spark, sf01).limit(0), f"{tmp_path}/none").collect()
+    assert {tuple(r) for r in none} == {(kind, 0, None) for kind in got} and len(none) == 4
