@@ -141,3 +141,36 @@ def recommend_from_factors(factors: DataFrame, k: int = 10, known: DataFrame | N
         F.struct((-F.col("score")).alias("low"), "artist_id", "score"))), 1, k).alias("best"))
     return ranked.select("user_id", F.posexplode("best").alias("place", "item")).select(
         "user_id", (F.col("place") + 1).cast("int").alias("rank"), "item.artist_id", "item.score")
+
+
+def fold_in_users(counts: DataFrame, artists: DataFrame, reg: float = ALS_SETTINGS["regParam"], alpha: float = ALS_SETTINGS["alpha"]) -> DataFrame:
+    """User factors that fit given artist factors best: ``user_id`` and ``features``.
+
+    ``counts`` has ``user_id``, ``artist_id`` (each pair once) and ``count``; ``artists`` has ``id`` and ``features``.
+    A user's factors minimise the implicit-preference loss over all artists, with a confidence of
+    ``1 + alpha * count`` and a penalty of ``reg`` for each artist with plays. Users without plays of a
+    known artist have no row.
+
+    What the artists that a user has not played add to the equations is the same for all users. The
+    rest are sums over the user's rows, combined before the shuffle, so one heavy user is no burden.
+    """
+    artists = artists.select(F.col("id").alias("artist_id"), F.col("features").cast("array<double>").alias("y"))
+    rank = artists.agg(F.coalesce(F.max(F.size("y")), F.lit(0))).first()[0]
+    cells = [(i, j) for i in range(rank) for j in range(i, rank)]
+    product = lambda i, j: F.col("y")[i] * F.col("y")[j]
+    square = lambda sums: [sums[cells.index((min(i, j), max(i, j)))] for i in range(rank) for j in range(rank)]
+    common = np.array(square(list(artists.agg(*[F.coalesce(F.sum(product(*c)), F.lit(0.0)).alias(f"c{c}") for c in cells]).first()))).reshape(rank, rank) \
+        if rank else np.empty((0, 0))
+    played = counts.where("count > 0").join(artists, "artist_id").withColumn("weight", F.lit(float(alpha)) * F.col("count"))
+    sums = played.groupBy("user_id").agg(
+        F.count("*").alias("n"), F.array(*square([F.sum(F.col("weight") * product(*c)) for c in cells])).cast("array<double>").alias("more"),
+        F.array(*[F.sum((F.col("weight") + 1) * F.col("y")[i]) for i in range(rank)]).cast("array<double>").alias("right"))
+
+    def solve(batches):
+        for batch in batches:
+            if len(batch):
+                left = common + np.stack(batch["more"].to_numpy()).reshape(-1, rank, rank) + reg * batch["n"].to_numpy()[:, None, None] * np.eye(rank)
+                found = np.linalg.solve(left, np.stack(batch["right"].to_numpy())[:, :, None])[:, :, 0]
+                yield pd.DataFrame({"user_id": batch["user_id"], "features": list(found)})
+
+    return sums.mapInPandas(solve, "user_id long, features array<double>")

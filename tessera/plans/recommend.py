@@ -16,8 +16,8 @@ from tessera.functions.parsing import parse_int32
 from tessera.operators.audiences import similar_audiences
 from tessera.operators.held_out import hold_out, mean_auc, popularity_factors
 from tessera.operators.ranking import global_rank
-from tessera.operators.recommend import (clean_aliases, clean_artists, fit_implicit_als,
-                                         recommend_from_factors, resolved_plays, sum_interactions)
+from tessera.operators.recommend import (clean_aliases, clean_artists, fit_implicit_als, fold_in_users,
+                                         recommend_from_factors, resolve_aliases, resolved_plays, sum_interactions)
 from tessera.operators.spellings import best_spellings
 from tessera.session import read_table, scratch_path, written
 
@@ -132,6 +132,30 @@ def recommend_unheard(factors_path: str, counts: DataFrame, artists: DataFrame,
     return spark.read.parquet(out_path)
 
 
+def recommend_recent_listeners(factors_path: str, counts: DataFrame, recent: DataFrame, aliases: DataFrame, out_path: str, k: int = 10) -> DataFrame:
+    """Renewed recommendations for everyone in ``recent``, from saved artist factors and updated counts.
+
+    ``recent`` has ``user_id``, ``artist_id`` and ``total`` of late plays, with misspelled ids replaced through
+    ``aliases``. They are added to ``counts``; a negative sum counts as 0. Users get the ``k`` artists of
+    highest score that they have no row with. No model is fitted; the result is written to ``out_path``.
+    """
+    spark = counts.sparkSession
+    late = resolve_aliases(recent.where("user_id IS NOT NULL AND artist_id IS NOT NULL").select("user_id", "artist_id", "total"), aliases)
+    asked = late.select(F.col("user_id").cast("long")).distinct()
+    both = counts.select(F.col("user_id").cast("long"), F.col("artist_id").cast("long"), "count").unionByName(
+        late.select(F.col("user_id").cast("long"), F.col("artist_id").cast("long"), F.col("total").alias("count")))
+    merged = written(both.join(asked, "user_id", "left_semi").groupBy("user_id", "artist_id").agg(
+        F.greatest(F.lit(0), F.sum("count")).alias("count")), "recent-counts")
+    artists = spark.read.parquet(f"{factors_path}/artists")
+    users = written(fold_in_users(merged, artists), "recent-users")
+    factors = users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features").unionByName(
+        artists.select(F.lit("artist").alias("side"), F.col("id").cast("long"), F.col("features").cast("array<double>")))
+    recommend_from_factors(factors, k, known=merged.select("user_id", "artist_id").join(
+        artists.select(F.col("id").alias("artist_id")), "artist_id", "left_semi")).select(
+        F.col("user_id").cast("long"), "rank", "artist_id", F.col("score").cast("double")).write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def catalogue_names(artists: DataFrame) -> DataFrame:
     """One name for each artist id: of several the smallest."""
     return artists.groupBy("artist_id").agg(F.min("name").alias("name"))

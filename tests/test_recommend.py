@@ -206,3 +206,24 @@ def test_similar_audiences_with_a_user_of_every_artist(spark, monkeypatch):
     table = spark.createDataFrame([*rows, *rows[:9], (None, 3), (3, None)], "user_id int, artist_id int")
     assert {tuple(r) for r in similar_audiences(table).collect()} == want
     assert similar_audiences(table.limit(0)).collect() == []
+
+
+def test_recent_listeners_equal_a_plain_solution(spark, tmp_path):
+    # Made-up factors and plays: user 3 only has plays taken back, user 4 only an artist without factors.
+    rng = np.random.default_rng(9)
+    y = rng.normal(size=(15, 3)).astype("float32")
+    spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(y)], "id int, features array<float>").write.parquet(f"{tmp_path}/m/artists")
+    old = {(1, 2): 5, (1, 3): 1, (2, 4): 2, (3, 5): 2, (9, 1): 4}
+    new = {(1, 99): 3, (2, 6): 7, (2, 4): 1, (3, 5): -2, (4, 77): 1, (5, 0): 4}
+    counts = spark.createDataFrame([(*k, v) for k, v in old.items()], "user_id int, artist_id int, count long")
+    recent = spark.createDataFrame([(*k, v) for k, v in new.items()], "user_id long, artist_id long, total long")
+    aliases = spark.createDataFrame([(99, 3)], "bad_id int, good_id int")
+    got = recommend.recommend_recent_listeners(f"{tmp_path}/m", counts, recent, aliases, f"{tmp_path}/out", k=4).collect()
+    plays = {1: {2: 5, 3: 4}, 2: {4: 3, 6: 7}, 5: {0: 4}}
+    assert {r["user_id"] for r in got} == set(plays)
+    for user, c in plays.items():
+        left = 0.01 * len(c) * np.eye(3) + sum((1 + c.get(i, 0)) * np.outer(v, v) for i, v in enumerate(y.astype(float)))
+        x = np.linalg.solve(left, sum((1 + n) * y[i].astype(float) for i, n in c.items()))
+        best = sorted((i for i in range(15) if i not in c), key=lambda i: -(y[i] @ x))[:4]
+        mine = sorted((r for r in got if r["user_id"] == user), key=lambda r: r["rank"])
+        assert [r["artist_id"] for r in mine] == best and [r["score"] for r in mine] == pytest.approx([y[i] @ x for i in best], rel=1e-5)
