@@ -1,8 +1,10 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.operators.cells import nearest_by_cells, save_cells, search_cells
-from tessera.operators.neighbors import nearest_neighbors, pair_distances
+from tessera.functions.packing import pack, unpack
+from tessera.operators.neighbors import nearest_neighbors, nearest_rows, pair_distances
 from tessera.plans import digits, spine
 from tests.compare import check
 
@@ -121,3 +123,27 @@ def test_label_counts_shuffle_no_pixels(spark, sf01):
         plan = job(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
         above_scan = plan[:plan.index("Join")]
         assert "pixels" not in above_scan
+
+
+@pytest.mark.parametrize("metric", ["l2", "l1"])
+@pytest.mark.parametrize("kind", ["float32", "float64"])
+def test_nearest_rows_equal_brute_force(metric, kind):
+    # Made-up grey values; the second half repeats the first, so every distance is tied.
+    rng = np.random.default_rng(6)
+    rows = np.tile(rng.integers(0, 256, (40, 784)), (2, 1)).astype(kind)
+    own = np.arange(80)
+    query, at, d = nearest_rows(rows, rows, 5, metric, own)
+    away = np.abs(rows[:, None].astype(float) - rows)
+    all_of_them = (away ** 2 if metric == "l2" else away).sum(axis=2)
+    all_of_them[own, own] = np.inf
+    want = np.argsort(all_of_them, axis=1, kind="stable")[:, :5]
+    assert (query == np.repeat(own, 5)).all() and (at == want.ravel()).all()
+    assert (d == all_of_them[query, at]).all()
+
+
+def test_grey_values_travel_as_bytes():
+    images, others = np.array([[0.0, 255.0, 7.0]]), np.array([[0.5, -1.0, np.inf], [1.0, 2.0, 256.0]])
+    assert len(pack(images)[0]) == 4
+    assert (unpack(pd.Series(pack(images))) == images).all()
+    both = np.concatenate([images, others])
+    assert (unpack(pd.Series(pack(both))) == both).all()
