@@ -15,17 +15,21 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row, functions as F
 
-from tessera.operators.neighbors import METRICS
+from tessera.functions.packing import pack, packed, unpack
+from tessera.operators.neighbors import METRICS, block_rows, lengths, nearest_rows, search_tasks
 from tessera.session import scratch_path, written
 
 # Bytes of vectors that a cell holds on average, and of the sample from which cells are made.
 CELL_BYTES = 256 * 1024
 SAMPLE_BYTES = 64 * 1024 * 1024
 SAMPLE_PER_CELL, MAX_CELLS = 20, 50_000
-# Vectors of a cell, and queries to it, that meet in one task at most.
+# Balls grow with the square root of the table's bytes: one of this size holds a table of this size.
+BALL_BYTES = 4 * 1024 * 1024
+# Vectors of a cell, and queries to it, that meet in one task at most; fewer if they are wide.
 BLOCK_VECTORS = 20_000
-# Numbers of a matrix of distances held at once.
-MATRIX_SIZE = 4_000_000
+# Numbers of a matrix of distances held at once, and bytes of queries sent at once.
+MATRIX_SIZE = 1_000_000
+SENT_BYTES = 16 * 1024 * 1024
 
 Locate = Callable[[np.ndarray], np.ndarray]
 
@@ -89,23 +93,21 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(float)
 
 
-def _lengths(diff: np.ndarray, metric: str) -> np.ndarray:
-    """Lengths of differences along the last axis, squared for l2."""
-    return np.einsum("...i,...i->...", diff, diff) if metric == "l2" else np.abs(diff).sum(axis=-1)
-
-
 def save_cells(candidates: DataFrame, path: str, id_col: str = "id", vec_col: str = "features", label: str | None = None,
-               shape: str = "boxes", cell_bytes: int = CELL_BYTES) -> None:
+               shape: str = "boxes", cell_bytes: int | None = None) -> None:
     """Write candidates by cell to ``<path>/rows`` and the cells to ``<path>/cells``.
 
-    ``shape`` is ``boxes`` (median cuts, for narrow vectors) or ``balls`` (around pivots). Vectors
-    must have one width and neither null nor NaN. Beyond MAX_CELLS, cells grow instead.
+    ``shape`` is ``boxes`` (median cuts, for narrow vectors) or ``balls`` (around pivots, for wide ones). Vectors
+    must have one width and neither null nor NaN. Beyond MAX_CELLS, cells grow instead. Few balls
+    can be ruled out for a wide vector, which is sent to all others: so they grow with the table.
     """
     if shape not in ("boxes", "balls"):
         raise ValueError("shape must be boxes or balls")
     rows = candidates.select(F.col(id_col).cast("long").alias("cid"), F.col(vec_col).cast("array<double>").alias("cv"),
                              (F.col(label) if label else F.lit(None)).cast("int").alias("cl"))
     n, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("cv")), F.lit(1))).first()
+    if cell_bytes is None:
+        cell_bytes = CELL_BYTES if shape == "boxes" else int(max(BALL_BYTES, (BALL_BYTES * n * 8 * width) ** 0.5))
     cells = int(min(MAX_CELLS, SAMPLE_BYTES // (8 * width * SAMPLE_PER_CELL), -(-n * 8 * width // cell_bytes)))
     pivots = None
     locate = lambda x: np.zeros(len(x), "int32")
@@ -116,16 +118,18 @@ def save_cells(candidates: DataFrame, path: str, id_col: str = "id", vec_col: st
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(cell=locate(_matrix(batch["cv"])) if len(batch) else np.empty(0, "int32"))
+            if len(batch):
+                vectors = _matrix(batch["cv"])
+                yield batch.assign(cv=pack(vectors), cell=locate(vectors))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            vectors = _matrix(batch["cv"]) if len(batch) else np.empty((0, width))
+            vectors = unpack(batch["cv"]).astype(float) if len(batch) else np.empty((0, width))
             found = []
             for cell in batch["cell"].unique():
                 own = vectors[batch["cell"].to_numpy() == cell]
                 centre = np.empty(0) if pivots is None else pivots[cell]
-                far = [0.0, 0.0] if pivots is None else [np.sqrt(_lengths(own - centre, "l2").max()), _lengths(own - centre, "l1").max()]
+                far = [0.0, 0.0] if pivots is None else [np.sqrt(lengths(own - centre, "l2").max()), lengths(own - centre, "l1").max()]
                 box = (own.min(axis=0), own.max(axis=0)) if pivots is None else (centre, centre)
                 found.append((cell, len(own), *box, *far))
             yield pd.DataFrame(found, columns=["cell", "n", "low", "high", "far_l2", "far_l1"])
@@ -134,7 +138,7 @@ def save_cells(candidates: DataFrame, path: str, id_col: str = "id", vec_col: st
         return pd.DataFrame([(key[0], parts["n"].sum(), _matrix(parts["low"]).min(axis=0), _matrix(parts["high"]).max(axis=0),
                               parts["far_l2"].max(), parts["far_l1"].max())], columns=parts.columns)
 
-    rows.mapInPandas(place, "cid long, cv array<double>, cl int, cell int").write.parquet(f"{path}/rows")
+    rows.mapInPandas(place, "cid long, cv binary, cl int, cell int").write.parquet(f"{path}/rows")
     summary = "cell int, n long, low array<double>, high array<double>, far_l2 double, far_l1 double"
     saved = candidates.sparkSession.read.parquet(f"{path}/rows")
     saved.select("cv", "cell").mapInPandas(measure, summary).groupBy("cell").applyInPandas(merge, summary).write.parquet(f"{path}/cells")
@@ -149,60 +153,36 @@ class Found:
     compared: int
 
 
-def _nearest(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, k: int, metric: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places and distances of the ``k`` nearest vectors to each query, without the one at ``own``.
-
-    Euclidean distances are estimated by a matrix product; those that may be among the nearest,
-    given its rounding error, are then measured. Equal distances keep the order of the vectors.
-    """
-    norms = np.einsum("ij,ij->i", vectors, vectors)
-    step = max(1, MATRIX_SIZE // (len(vectors) * (1 if metric == "l2" else vectors.shape[1])))
-    for start in range(0, len(queries), step):
-        some = queries[start:start + step]
-        if metric == "l2":
-            sizes = np.einsum("ij,ij->i", some, some)
-            rough = sizes[:, None] + norms - 2 * (some @ vectors.T)
-            slack = 1e-12 + 2e-10 * (sizes + norms.max())
-        else:
-            rough, slack = _lengths(some[:, None] - vectors, metric), np.zeros(len(some))
-        rough[np.isnan(rough)] = np.inf
-        for i, skipped in enumerate(own[start:start + step]):
-            if skipped >= 0:
-                rough[i, skipped] = np.inf
-            n = min(k, len(vectors))
-            at = np.flatnonzero(rough[i] <= np.partition(rough[i], n - 1)[n - 1] + slack[i])
-            at = at[at != skipped]
-            exact = _lengths(vectors[at] - some[i], metric)
-            order = np.argsort(exact, kind="stable")[:k]
-            yield at[order], exact[order]
-
-
-def _search(queries: DataFrame, rows: DataFrame, cells: DataFrame, k: int, metrics: tuple[str, ...], skip_own: bool) -> DataFrame:
+def _search(queries: DataFrame, rows: DataFrame, cells: DataFrame, k: int, metrics: tuple[str, ...], skip_own: bool,
+            width: int, compared: int) -> DataFrame:
     """The ``k`` nearest rows of a cell to each query sent there: ``m, qid, cid, d, cl``; d is squared for l2."""
 
     def best(key: tuple, asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(there):
             there = there.sort_values("cid", kind="stable")
-            ids, labels, vectors = there["cid"].to_numpy(), there["cl"].to_numpy(), _matrix(there["cv"])
-            own = np.full(len(asked), -1)
+            ids, labels, vectors, queries = there["cid"].to_numpy(), there["cl"].to_numpy(), unpack(there["cv"]), unpack(asked["qv"])
+            names, own = asked["qid"].to_numpy(), None
             if skip_own:
-                at = np.searchsorted(ids, asked["qid"]).clip(max=len(ids) - 1)
-                own = np.where(ids[at] == asked["qid"], at, -1)
+                at = np.searchsorted(ids, names).clip(max=len(ids) - 1)
+                own = np.where(ids[at] == names, at, -1)
             for metric in metrics:
-                for query, (at, d) in zip(asked["qid"], _nearest(_matrix(asked["qv"]), own, vectors, k, metric)):
-                    found.append(pd.DataFrame({"m": METRICS.index(metric), "qid": query, "cid": ids[at], "d": d, "cl": labels[at]}))
+                limit = asked[metric].to_numpy(float)
+                query, at, d = nearest_rows(queries, vectors, k, metric, own, np.where(np.isnan(limit), np.inf, limit))
+                found.append(pd.DataFrame({"m": METRICS.index(metric), "qid": names[query], "cid": ids[at], "d": d, "cl": labels[at]}))
         return pd.concat(found) if found else pd.DataFrame(columns=["m", "qid", "cid", "d", "cl"])
 
-    blocks = lambda n: F.greatest(F.lit(1), F.ceil(n / BLOCK_VECTORS)).cast("int")
+    most = min(BLOCK_VECTORS, block_rows(width))
+    blocks = lambda n: F.greatest(F.lit(1), F.ceil(n / most)).cast("int")
     sizes = F.broadcast(queries.groupBy("cell").agg(blocks(F.count("*")).alias("nq")).join(
         F.broadcast(cells.select("cell", blocks(F.col("n")).alias("nc"))), "cell"))  # MAX_CELLS rows at most
     own_block = lambda name, n: F.pmod(F.xxhash64(name), F.col(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = queries.join(sizes, "cell").select("cell", own_block("qid", "nq").alias("qb"), each("nc").alias("cb"), "qid", "qv")
+    left = queries.join(sizes, "cell").select("cell", own_block("qid", "nq").alias("qb"), each("nc").alias("cb"), "qid", "qv", *METRICS)
     right = rows.join(sizes, "cell").select("cell", each("nq").alias("qb"), own_block("cid", "nc").alias("cb"), "cid", "cv", "cl")
-    return left.groupBy("cell", "qb", "cb").cogroup(right.groupBy("cell", "qb", "cb")).applyInPandas(
-        best, "m int, qid long, cid long, d double, cl int")
+    tasks = search_tasks(queries.sparkSession, compared, width * len(metrics))
+    left, right = (side.repartition(tasks, "cell", "qb", "cb").groupBy("cell", "qb", "cb") for side in (left, right))
+    return left.cogroup(right).applyInPandas(best, "m int, qid long, cid long, d double, cl int")
 
 
 def search_cells(queries: DataFrame, path: str, k: int = 1, metrics: tuple[str, ...] = ("l2",), id_col: str = "id",
@@ -215,7 +195,7 @@ def search_cells(queries: DataFrame, path: str, k: int = 1, metrics: tuple[str,
     spark = queries.sparkSession
     rows, cells = spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/cells")
     known: list[Row] = cells.orderBy("cell").collect()  # MAX_CELLS rows at most
-    asked = queries.select(F.col(id_col).cast("long").alias("qid"), F.col(vec_col).cast("array<double>").alias("qv"))
+    asked = queries.select(F.col(id_col).cast("long").alias("qid"), packed(vec_col).alias("qv"))
     names, n = np.array([r["cell"] for r in known]), np.array([r["n"] for r in known])
     low, high = (np.array([r[side] for r in known], dtype=float) for side in ("low", "high"))
     far = {m: np.array([r[f"far_{m}"] for r in known]) for m in METRICS}
@@ -236,7 +216,7 @@ def search_cells(queries: DataFrame, path: str, k: int = 1, metrics: tuple[str,
                 step = max(1, MATRIX_SIZE // len(names))
                 for start in range(0, len(batch), step):
                     some = batch.iloc[start:start + step]
-                    vectors = _matrix(some["qv"])
+                    vectors = unpack(some["qv"]).astype(float)
                     at = np.zeros((len(some), len(names)), bool)
                     if first:
                         at[np.arange(len(some)), reach(vectors, metrics[0]).argmin(axis=1)] = True
@@ -247,25 +227,30 @@ def search_cells(queries: DataFrame, path: str, k: int = 1, metrics: tuple[str,
                             at |= ~(reach(vectors, m) - far[m] > (np.sqrt(limit) if m == "l2" else limit) * (1 + 1e-9) + 1e-9)
                         at &= names != some["cell"].to_numpy()[:, None]
                     query, cell = np.nonzero(at)
-                    yield pd.DataFrame({"qid": some["qid"].to_numpy()[query], "qv": some["qv"].to_numpy()[query],
-                                        "cell": names[cell], "n": n[cell]})
+                    size = max(1, SENT_BYTES // (len(some["qv"].iloc[0]) + 100))
+                    for i in range(0, len(query), size):
+                        sent = some.iloc[query[i:i + size]]
+                        yield sent[["qid", "qv"]].assign(cell=names[cell[i:i + size]], n=n[cell[i:i + size]], **{
+                            m: None if first or m not in metrics else sent[m] for m in METRICS})
         return cells_of
 
-    sent = "qid long, qv array<double>, cell int, n long"
+    # With the distance within which a neighbour is still of use, where it is known.
+    sent, width = "qid long, qv binary, cell int, n long, l2 double, l1 double", low.shape[-1]
     if not known:
         asked, found = asked.limit(0), spark.createDataFrame([], "m int, qid long, cid long, d double, cl int")
         compared = 0
     else:
         near = written(asked.mapInPandas(send(True), sent), "near-cells")
-        found = _search(near, rows, cells, k, metrics, skip_own)
         compared = near.agg(F.sum("n")).first()[0] or 0
+        found = _search(near, rows, cells, k, metrics, skip_own, width, compared)
         if len(known) > 1:
             found = written(found, "near-found")
             limits = found.groupBy("qid").agg(*[F.get(F.array_sort(F.collect_list(
                 F.when(F.col("m") == METRICS.index(m), F.col("d")))), k - 1).alias(m) for m in metrics])
-            others = written(near.join(limits, "qid", "left").mapInPandas(send(False), sent), "other-cells")
-            compared += others.agg(F.sum("n")).first()[0] or 0
-            found = found.union(_search(others, rows, cells, k, metrics, skip_own))
+            others = written(near.drop(*METRICS).join(limits, "qid", "left").mapInPandas(send(False), sent), "other-cells")
+            more = others.agg(F.sum("n")).first()[0] or 0
+            compared += more
+            found = found.union(_search(others, rows, cells, k, metrics, skip_own, width, more))
     best = found.groupBy("m", "qid").agg(F.slice(F.array_sort(F.collect_list(F.struct("d", "cid", "cl"))), 1, k).alias("best"))
     metric = F.array(*map(F.lit, METRICS))[F.col("m")]
     neighbours = best.select(metric.alias("metric"), F.col("qid").alias(id_col), F.posexplode("best").alias("at", "b")).select(

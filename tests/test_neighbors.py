@@ -125,6 +125,17 @@ def test_label_counts_shuffle_no_pixels(spark, sf01):
         assert "pixels" not in above_scan
 
 
+def test_balls_grow_with_the_table(spark, tmp_path, monkeypatch):
+    # Wide made-up vectors go to nearly all balls, so four times the table may have twice the balls.
+    monkeypatch.setattr("tessera.operators.cells.BALL_BYTES", 100_000, raising=False)
+    rng, balls = np.random.default_rng(5), []
+    for n in (1_500, 6_000):
+        table = spark.createDataFrame(pd.DataFrame({"id": range(n), "features": list(rng.random((n, 60)))}))
+        save_cells(table, f"{tmp_path}/{n}", shape="balls")
+        balls.append(spark.read.parquet(f"{tmp_path}/{n}/cells").count())
+    assert 1 < balls[0] and balls[1] <= 2 * balls[0] + 1
+
+
 @pytest.mark.parametrize("metric", ["l2", "l1"])
 @pytest.mark.parametrize("kind", ["float32", "float64"])
 def test_nearest_rows_equal_brute_force(metric, kind):
