@@ -1,12 +1,13 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.audiences import similar_audiences
 from tessera.operators.held_out import hold_out, mean_auc, popularity_factors
-from tessera.operators.recommend import (clean_aliases, factor_table, fit_implicit_als, recommend_from_factors,
+from tessera.operators.recommend import (_best_items, _top, clean_aliases, factor_table, fit_implicit_als, recommend_from_factors,
                                          resolved_plays, sum_interactions)
 from tessera.operators.spellings import best_spellings
 from tessera.plans import recommend
@@ -227,3 +228,28 @@ def test_recent_listeners_equal_a_plain_solution(spark, tmp_path):
         best = sorted((i for i in range(15) if i not in c), key=lambda i: -(y[i] @ x))[:4]
         mine = sorted((r for r in got if r["user_id"] == user), key=lambda r: r["rank"])
         assert [r["artist_id"] for r in mine] == best and [r["score"] for r in mine] == pytest.approx([y[i] @ x for i in best], rel=1e-5)
+
+
+def test_best_items_equal_sorting_all_scores(monkeypatch):
+    # Made-up whole-number factors, so scores tie; some items are known to the users.
+    monkeypatch.setattr("tessera.operators.recommend.ITEMS_AT_ONCE", 16, raising=False)
+    rng = np.random.default_rng(8)
+    items, users = rng.integers(-4, 5, (300, 3)), rng.integers(-4, 5, (40, 3))
+    known = [None if i % 4 == 0 else np.arange(0, 300 if i == 1 else 5 * i + 1, dtype="int32") for i in range(40)]
+    got = _best_items(10)((0, 0), pd.DataFrame({"id": range(40), "features": list(users), "known": known}),
+                          pd.DataFrame({"id": range(300), "features": list(items)}))
+    for i in range(40):
+        scores = (items @ users[i]).astype(float)
+        scores[known[i] if known[i] is not None else []] = -np.inf
+        want = [j for j in np.argsort(-scores, kind="stable")[:10] if scores[j] > -np.inf]
+        assert got[got["user_id"] == i]["artist_id"].tolist() == want
+
+
+def test_short_items_are_not_scored(monkeypatch):
+    # Made up: one item in 100 is long, and only these can be among the best.
+    scored = []
+    monkeypatch.setattr("tessera.operators.recommend._top", lambda *a, top=_top: scored.append(len(a[0])) or top(*a))
+    factors = np.where(np.arange(50_000) % 100 == 0, 10.0, 0.01)[:, None]
+    got = _best_items(10)((0, 0), pd.DataFrame({"id": [1], "features": [np.ones(1)], "known": [None]}),
+                          pd.DataFrame({"id": range(50_000), "features": list(factors)}))
+    assert got["artist_id"].tolist() == list(range(0, 1_000, 100)) and len(scored) == 1
