@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row, functions as F
 
 from tessera.functions.packing import pack, packed, unpack
-from tessera.operators.neighbors import METRICS, block_rows, lengths, nearest_rows, search_tasks
+from tessera.operators.neighbors import METRICS, block_rows, lengths, nearest_rows, own_places, search_tasks
 from tessera.session import scratch_path, written
 
 # Bytes of vectors that a cell holds on average, and of the sample from which cells are made.
@@ -162,10 +162,8 @@ def _search(queries: DataFrame, rows: DataFrame, cells: DataFrame, k: int, metri
         if len(asked) and len(there):
             there = there.sort_values("cid", kind="stable")
             ids, labels, vectors, queries = there["cid"].to_numpy(), there["cl"].to_numpy(), unpack(there["cv"]), unpack(asked["qv"])
-            names, own = asked["qid"].to_numpy(), None
-            if skip_own:
-                at = np.searchsorted(ids, names).clip(max=len(ids) - 1)
-                own = np.where(ids[at] == names, at, -1)
+            names = asked["qid"].to_numpy()
+            own = own_places(names, ids) if skip_own else None
             for metric in metrics:
                 limit = asked[metric].to_numpy(float)
                 query, at, d = nearest_rows(queries, vectors, k, metric, own, np.where(np.isnan(limit), np.inf, limit))

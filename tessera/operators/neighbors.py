@@ -4,8 +4,8 @@ Both sides are cut into blocks by a hash of their id. Every (query block, candid
 block) pair meets in one task of a cogrouped Pandas function, which keeps only the best
 candidate per query for that block pair; a final aggregate keeps the best over all
 candidate blocks. No pair of rows is ever materialised as a row, and a block holds a
-bounded number of vectors however large the tables are. Distances are estimated for all
-pairs and the shortlist is measured in double precision, so answers are exact and ties are
+bounded number of vectors however large the tables are. Distances are bounded for all
+pairs and the shortlist is measured exactly, so answers are exact and ties are
 decided on the true values: ties go to the lowest candidate id. :mod:`tessera.operators.cells` skips candidates
 that are too far away, which pays for narrow vectors and for repeated searches.
 """
@@ -26,10 +26,12 @@ METRICS = ("l2", "l1")
 # Bytes of vectors, in double precision, per block on each side. The shuffle volume is queries x
 # candidate blocks + candidates x query blocks; small inputs are still cut so that every core
 # gets a block pair.
-BLOCK_BYTES = 64 * 1024 * 1024
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 256, 20_000
+BLOCK_BYTES = 24 * 1024 * 1024
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 256, 100_000
 # Numbers of a matrix held at once, and of one that should stay in a core's cache.
-MATRIX_SIZE, CACHED_SIZE = 500_000, 150_000
+MATRIX_SIZE, CACHED_SIZE = 2_000_000, 150_000
+# Ranges into which values are cut to bound city-block distances, and squared lengths beyond single precision.
+LEVELS, HUGE = 4, 1e30
 # Partitions of a search at most.
 MAX_TASKS = 10_000
 
@@ -44,18 +46,29 @@ def lengths(diff: np.ndarray, metric: str) -> np.ndarray:
     return np.einsum("...i,...i->...", diff, diff) if metric == "l2" else np.abs(diff).sum(axis=-1)
 
 
-def _city_blocks(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """City-block distance of every query to every vector, a few vectors at a time."""
-    found = np.empty((len(queries), len(vectors)), vectors.dtype)
-    step = max(1, CACHED_SIZE // max(1, vectors.shape[1]))
-    ones, room = np.ones(vectors.shape[1], vectors.dtype), np.empty((step, vectors.shape[1]), vectors.dtype)
-    for start in range(0, len(vectors), step):
-        some = vectors[start:start + step]
-        apart = room[:len(some)]
-        for i, query in enumerate(queries):
-            np.subtract(some, query, out=apart)
-            np.abs(apart, out=apart)
-            np.dot(apart, ones, out=found[i, start:start + step])
+def _levels(x: np.ndarray, low: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Values cut into LEVELS ranges of a width: squared distances of these never exceed city-block distances."""
+    scale = np.sqrt(np.where(width > 0, width, 1))
+    return np.hstack([(np.clip(x - (low + i * width), 0, width) / scale).astype("float32") for i in range(LEVELS)])
+
+
+def _true_bits(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the few true flags of a matrix whose rows hold a multiple of 8."""
+    flat = flags.reshape(-1)
+    at = (np.flatnonzero(flat.view("uint64"))[:, None] * 8 + np.arange(8)).reshape(-1)
+    return np.divmod(at[flat[at]], flags.shape[1])
+
+
+def _measured(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, at: np.ndarray, metric: str) -> np.ndarray:
+    """Lengths between pairs of rows, in double precision unless single precision adds up exactly."""
+    found, width = np.empty(len(at)), vectors.shape[1]
+    # Single precision only holds bytes here, see unpack().
+    exact = metric == "l1" and vectors.dtype == queries.dtype == np.float32 and width < 2 ** 16
+    ones, part = np.ones(width, "float32"), max(1, CACHED_SIZE // max(1, width))
+    for i in range(0, len(at), part):
+        apart = vectors[at[i:i + part]].astype("float32" if exact else float, copy=False) - queries[query[i:i + part]]
+        found[i:i + part] = np.abs(apart, out=apart) @ ones if exact else lengths(apart, metric)
+    found[np.isnan(found)] = np.inf  # infinite values apart from each other
     return found
 
 
@@ -64,52 +77,65 @@ def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int, metric: str,
     """``(query, vector, distance)`` of the ``k`` nearest vectors to each query, squared for l2.
 
     ``own`` has the place of a vector that is no neighbour of the query, or -1; vectors farther away than
-    ``within`` may be left out. Distances are first estimated for all pairs, l2 by a matrix
-    product; those that may be among the nearest, given the rounding error, are then
-    measured in double precision. Equal distances keep the order of the vectors.
+    ``within`` may be left out. A matrix product in single precision first gives a lower bound of
+    all distances. The ``k`` vectors of lowest bound are measured, and then all whose bound, given the
+    rounding error, is not above what was found. Equal distances keep the order of the vectors.
     """
-    kind = np.result_type(queries, vectors)
-    queries, vectors = queries.astype(kind, copy=False), vectors.astype(kind, copy=False)
-    size = lambda x: lengths(x.astype(float, copy=False), metric)
-    norms = size(vectors)
-    largest = norms[np.isfinite(norms)].max(initial=0.0)
-    rounding = 4 * (vectors.shape[1] + 4) * np.finfo(kind).eps
-    turned = np.column_stack([vectors, norms.astype(kind)]).T if metric == "l2" else None
-    n, found = min(k, len(vectors)), []
-    step = max(1, MATRIX_SIZE // max(1, len(vectors)))
-    for start in range(0, len(queries), step):
-        some = queries[start:start + step]
-        sizes = size(some)
-        if metric == "l2":  # less the square of the query, which is the same for all vectors
-            rough = np.column_stack([-2 * some, np.ones(len(some), kind)]) @ turned
-        else:
-            rough = _city_blocks(some, vectors)
-        skipped = np.full(len(some), -1) if own is None else own[start:start + step]
-        has_own = np.flatnonzero(skipped >= 0)
-        rough[has_own, skipped[has_own]] = np.inf
-        low = rough.min(axis=1)
-        if np.isnan(low).any():
-            rough[np.isnan(rough)] = np.inf
-            low = rough.min(axis=1)
-        limit = (low if n == 1 else np.partition(rough, n - 1, axis=1)[:, n - 1]).astype(float)
-        finite = np.where(np.isfinite(sizes), sizes, 0)
-        if within is not None:
-            limit = np.minimum(limit, within[start:start + step] - (finite if metric == "l2" else 0))
-        limit += 1e-12 + rounding * (finite + largest)
-        # Rounded up, so that single precision leaves nothing out.
-        query, at = np.nonzero(rough <= np.nextafter(limit.astype(kind), np.inf, dtype=kind)[:, None])
-        other = at != skipped[query]
-        query, at = query[other], at[other]
-        exact = np.empty(len(at))
-        part = max(1, MATRIX_SIZE // max(1, vectors.shape[1]))
-        for i in range(0, len(at), part):
-            exact[i:i + part] = lengths(vectors[at[i:i + part]].astype(float) - some[query[i:i + part]], metric)
-        exact[np.isnan(exact)] = np.inf  # infinite values apart from each other
-        order = np.lexsort((at, exact, query))
-        query, at, exact = query[order], at[order], exact[order]
-        best = np.arange(len(query)) - np.searchsorted(query, query) < k
-        found.append((query[best] + start, at[best], exact[best]))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, int), np.empty(0, int), np.empty(0))
+    if not len(queries) or not len(vectors):
+        return np.empty(0, int), np.empty(0, int), np.empty(0)
+    # Any middle and any range give right bounds; those of some vectors give close ones.
+    some = np.nan_to_num(vectors[::max(1, len(vectors) // 100)].astype(float), posinf=0, neginf=0)
+    low, high, middle = some.min(axis=0), some.max(axis=0), np.median(some, axis=0)
+    turn = (lambda x: (x - middle).astype("float32")) if metric == "l2" else lambda x: _levels(x, low, (high - low) / LEVELS)
+    with np.errstate(over="ignore", invalid="ignore"):
+        moved = turn(vectors)
+        sizes = np.einsum("ij,ij->i", moved, moved)
+        odd = np.flatnonzero(~(sizes < HUGE))  # too large for single precision: always measured
+        moved[odd], sizes[odd] = 0, np.inf
+        rounding = 4 * (moved.shape[1] + 4) * np.finfo("float32").eps
+        turned = np.zeros((moved.shape[1] + 1, len(vectors) + -len(vectors) % 8), "float32")
+        turned[:-1, :len(vectors)], turned[-1] = moved.T, np.inf
+        turned[-1, :len(vectors)] = sizes * np.float32(1 - rounding)
+        del moved
+        n, found = min(k, len(vectors)), []
+        step = max(1, MATRIX_SIZE // turned.shape[1])
+        for start in range(0, len(queries), step):
+            asked = queries[start:start + step]
+            mine = turn(asked)
+            size = np.einsum("ij,ij->i", mine, mine).astype(float)
+            far = ~(size < HUGE)
+            mine[far] = 0
+            # Less the size of the query, which is the same for all vectors.
+            rough = np.column_stack([-2 * mine, np.ones(len(mine), "float32")]) @ turned
+            skipped = np.full(len(asked), -1) if own is None else own[start:start + step]
+            has_own = np.flatnonzero(skipped >= 0)
+            rough[has_own, skipped[has_own]] = np.inf
+            first = rough.argmin(axis=1)[:, None] if n == 1 else np.argpartition(rough, n - 1, axis=1)[:, :n]
+            row = np.repeat(np.arange(len(asked)), n)
+            known = np.isfinite(rough[row, first.reshape(-1)])
+            limit = np.full(len(row), np.inf)
+            limit[known] = _measured(asked, vectors, row[known], first.reshape(-1)[known], metric)
+            limit = limit.reshape(-1, n).max(axis=1)
+            if within is not None:
+                limit = np.minimum(limit, within[start:start + step])
+            limit = np.where(far, np.inf, limit * (1 + rounding) - size * (1 - rounding) + 1e-12)
+            rough[:, odd] = -np.inf
+            # Rounded up, so that single precision leaves nothing out.
+            query, at = _true_bits(rough <= np.nextafter(limit.astype("float32"), np.float32(np.inf))[:, None])
+            other = (at != skipped[query]) & (at < len(vectors))
+            query, at = query[other], at[other]
+            exact = _measured(asked, vectors, query, at, metric)
+            order = np.lexsort((at, exact, query))
+            query, at, exact = query[order], at[order], exact[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < k
+            found.append((query[best] + start, at[best], exact[best]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def own_places(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Place of each name among sorted ids, or -1."""
+    at = np.searchsorted(ids, names).clip(max=len(ids) - 1)
+    return np.where(ids[at] == names, at, -1)
 
 
 def search_tasks(spark: SparkSession, pairs: int, width: int) -> int:
@@ -117,22 +143,23 @@ def search_tasks(spark: SparkSession, pairs: int, width: int) -> int:
     return int(min(MAX_TASKS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), pairs * (width + 50) // 20_000_000_000)))
 
 
-def _block_winners(metrics: tuple[str, ...]):
+def _block_winners(metrics: tuple[str, ...], skip_own: bool):
     def best(key, qs: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
         if qs.empty or cs.empty:
             return pd.DataFrame({name: [] for name in ("m", "qid", "cid", "d", "cl")})
         cs = cs.sort_values("cid", kind="stable")
         queries, cand = unpack(qs["qv"]), unpack(cs["cv"])
+        own = own_places(qs["qid"].to_numpy(), cs["cid"].to_numpy()) if skip_own else None
         found = []
         for metric in metrics:
-            query, at, d = nearest_rows(queries, cand, 1, metric)
+            query, at, d = nearest_rows(queries, cand, 1, metric, own)
             found.append(pd.DataFrame({"m": METRICS.index(metric), "qid": qs["qid"].to_numpy()[query], "cid": cs["cid"].to_numpy()[at],
                                        "d": d, "cl": cs["cl"].to_numpy()[at]}))
         return pd.concat(found)
     return best
 
 
-def _block_search(q: DataFrame, c: DataFrame, metrics: tuple[str, ...], n_qb: int, n_cb: int, tasks: int) -> DataFrame:
+def _block_search(q: DataFrame, c: DataFrame, metrics: tuple[str, ...], skip_own: bool, n_qb: int, n_cb: int, tasks: int) -> DataFrame:
     """Best candidate per query, metric and block pair: ``(m, qid, cid, d, cl)``.
 
     ``m`` is the metric's place in METRICS; ``d`` is squared for l2.
@@ -149,7 +176,7 @@ def _block_search(q: DataFrame, c: DataFrame, metrics: tuple[str, ...], n_qb: in
     label_type = c.schema["cl"].dataType.simpleString()
     dealt = [side.repartition(tasks, *group).groupBy(*group) for side in (q_rep, c_rep)]
     return (dealt[0].cogroup(dealt[1]).applyInPandas(
-        _block_winners(metrics), f"m int, qid bigint, cid bigint, d double, cl {label_type}"))
+        _block_winners(metrics, skip_own), f"m int, qid bigint, cid bigint, d double, cl {label_type}"))
 
 
 def _finish(winners: DataFrame, id_col: str) -> DataFrame:
@@ -162,13 +189,15 @@ def _finish(winners: DataFrame, id_col: str) -> DataFrame:
 
 def nearest_by_metrics(queries: DataFrame, candidates: DataFrame, metrics: tuple[str, ...] = METRICS,
                        id_col: str = "id", vec_col: str = "features", label: str | None = None,
-                       query_block_rows: int | None = None, candidate_block_rows: int | None = None) -> DataFrame:
+                       query_block_rows: int | None = None, candidate_block_rows: int | None = None,
+                       skip_own: bool = False) -> DataFrame:
     """``(metric, id, nn_id, distance, nn_label)``: the closest candidate of every query, per metric.
 
     ``metrics`` holds ``l2`` (Euclidean; ranked on the squared distance) and ``l1``
     (city-block); vectors are shuffled once for all of them. ``label`` names a column of the
     candidates that the winner brings along (null without it). Vectors must be valid (same
-    width, no null or NaN). Queries with no candidate get no row. Block sizes default to
+    width, no null or NaN). Queries with no candidate get no row. With ``skip_own`` a candidate with
+    the query's id is no neighbour. Block sizes default to
     :func:`block_rows` of the vector width.
     """
     if not set(metrics) <= set(METRICS):
@@ -187,7 +216,7 @@ def nearest_by_metrics(queries: DataFrame, candidates: DataFrame, metrics: tuple
     if n_qb * n_cb < cores:
         n_qb = max(n_qb, min(nq, math.ceil(cores / n_cb)))
     tasks = search_tasks(queries.sparkSession, nq * nc, (width or 1) * len(metrics))
-    return _finish(_block_search(q, c, metrics, n_qb, n_cb, max(tasks, min(MAX_TASKS, n_qb * n_cb))), id_col)
+    return _finish(_block_search(q, c, metrics, skip_own, n_qb, n_cb, max(tasks, min(MAX_TASKS, n_qb * n_cb))), id_col)
 
 
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, metric: str = "l2", id_col: str = "id",

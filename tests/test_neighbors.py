@@ -4,7 +4,7 @@ import pytest
 
 from tessera.operators.cells import nearest_by_cells, save_cells, search_cells
 from tessera.functions.packing import pack, unpack
-from tessera.operators.neighbors import nearest_neighbors, nearest_rows, pair_distances
+from tessera.operators.neighbors import block_rows, nearest_by_metrics, nearest_neighbors, nearest_rows, pair_distances
 from tessera.plans import digits, spine
 from tests.compare import check
 
@@ -158,3 +158,24 @@ def test_grey_values_travel_as_bytes():
     assert (unpack(pd.Series(pack(images))) == images).all()
     both = np.concatenate([images, others])
     assert (unpack(pd.Series(pack(both))) == both).all()
+
+
+@pytest.mark.parametrize("metric", ["l2", "l1"])
+def test_nearest_other_vector_over_blocks(spark, metric):
+    rng = np.random.default_rng(3)
+    rows = [(i, x.tolist()) for i, x in enumerate(rng.normal(size=(90, 13)) + 1e6)]
+    table = spark.createDataFrame(rows, "id long, features array<double>")
+    found = nearest_by_metrics(table, table, (metric,), query_block_rows=40, candidate_block_rows=25, skip_own=True).collect()
+    want = _brute_k(rows, rows, metric, 1, True)
+    assert {r["id"]: r["nn_id"] for r in found} == {i: near[0][0] for i, near in want.items()}
+
+
+@pytest.mark.parametrize("metric", ["l2", "l1"])
+def test_values_beyond_single_precision_are_compared(metric):
+    vectors = np.array([[0.0, 1.0], [1e200, 0.0], [np.inf, 0.0], [3.0, 3.0]])
+    query, at, _ = nearest_rows(np.array([[3.0, 2.0], [1e100, 0.0]]), vectors, 1, metric)
+    assert query.tolist() == [0, 1] and at.tolist() == [3, 0]
+
+
+def test_blocks_of_wide_vectors_stay_small():
+    assert block_rows(784) * 784 * 8 <= 32 * 1024 * 1024
