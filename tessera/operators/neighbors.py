@@ -32,6 +32,8 @@ MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 256, 100_000
 MATRIX_SIZE, CACHED_SIZE = 2_000_000, 150_000
 # Ranges into which values are cut to bound city-block distances, and squared lengths beyond single precision.
 LEVELS, HUGE = 4, 1e30
+# Shares of the values, without the lowest, that lie below each inner edge of these ranges.
+LEVEL_SHARES = (0.3, 0.6, 0.85)
 # Partitions of a search at most.
 MAX_TASKS = 10_000
 
@@ -46,10 +48,21 @@ def lengths(diff: np.ndarray, metric: str) -> np.ndarray:
     return np.einsum("...i,...i->...", diff, diff) if metric == "l2" else np.abs(diff).sum(axis=-1)
 
 
-def _levels(x: np.ndarray, low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Values cut into LEVELS ranges of a width: squared distances of these never exceed city-block distances."""
-    scale = np.sqrt(np.where(width > 0, width, 1))
-    return np.hstack([(np.clip(x - (low + i * width), 0, width) / scale).astype("float32") for i in range(LEVELS)])
+def _level_edges(some: np.ndarray) -> np.ndarray:
+    """Edges of LEVELS ranges for each dimension, narrower where the values of some vectors are dense."""
+    low = some.min(axis=0)
+    height = some.max(axis=0) - low
+    place = ((some - low) / np.where(height > 0, height, 1)).reshape(-1)
+    inner = np.quantile(place[place > 0], LEVEL_SHARES) if (place > 0).any() else np.zeros(LEVELS - 1)
+    return low + np.array([0, *inner, 1])[:, None] * height
+
+
+def _levels(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Values cut into ranges between edges: squared distances of these never exceed city-block distances."""
+    parts = []
+    for low, width in zip(edges, np.diff(edges, axis=0)):
+        parts.append((np.clip(x - low, 0, width) / np.sqrt(np.where(width > 0, width, 1))).astype("float32"))
+    return np.hstack(parts)
 
 
 def _true_bits(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +73,17 @@ def _true_bits(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _measured(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, at: np.ndarray, metric: str) -> np.ndarray:
-    """Lengths between pairs of rows, in double precision unless single precision adds up exactly."""
+    """Lengths between pairs of rows, in double precision unless they hold bytes."""
     found, width = np.empty(len(at)), vectors.shape[1]
-    # Single precision only holds bytes here, see unpack().
-    exact = metric == "l1" and vectors.dtype == queries.dtype == np.float32 and width < 2 ** 16
     ones, part = np.ones(width, "float32"), max(1, CACHED_SIZE // max(1, width))
     for i in range(0, len(at), part):
-        apart = vectors[at[i:i + part]].astype("float32" if exact else float, copy=False) - queries[query[i:i + part]]
-        found[i:i + part] = np.abs(apart, out=apart) @ ones if exact else lengths(apart, metric)
+        one, other = vectors[at[i:i + part]], queries[query[i:i + part]]
+        if vectors.dtype == np.uint8:
+            apart = np.maximum(one, other)
+            apart -= np.minimum(one, other, out=one)
+            found[i:i + part] = apart.astype("float32") @ ones
+        else:
+            found[i:i + part] = lengths(one.astype(float, copy=False) - other, metric)
     found[np.isnan(found)] = np.inf  # infinite values apart from each other
     return found
 
@@ -83,22 +99,29 @@ def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int, metric: str,
     """
     if not len(queries) or not len(vectors):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
+    # Single precision only holds bytes here, see unpack(); sums of fewer than 2 ** 16 of them are exact in it.
+    if metric == "l1" and vectors.dtype == queries.dtype == np.float32 and vectors.shape[1] < 2 ** 16:
+        queries, vectors = queries.astype("uint8"), vectors.astype("uint8")
     # Any middle and any range give right bounds; those of some vectors give close ones.
     some = np.nan_to_num(vectors[::max(1, len(vectors) // 100)].astype(float), posinf=0, neginf=0)
-    low, high, middle = some.min(axis=0), some.max(axis=0), np.median(some, axis=0)
-    turn = (lambda x: (x - middle).astype("float32")) if metric == "l2" else lambda x: _levels(x, low, (high - low) / LEVELS)
+    if metric == "l2":
+        middle = np.median(some, axis=0)
+        turn = lambda x: (x - middle).astype("float32")
+    else:
+        edges = _level_edges(some)
+        turn = lambda x: _levels(x, edges)
     with np.errstate(over="ignore", invalid="ignore"):
         moved = turn(vectors)
         sizes = np.einsum("ij,ij->i", moved, moved)
         odd = np.flatnonzero(~(sizes < HUGE))  # too large for single precision: always measured
         moved[odd], sizes[odd] = 0, np.inf
         rounding = 4 * (moved.shape[1] + 4) * np.finfo("float32").eps
-        turned = np.zeros((moved.shape[1] + 1, len(vectors) + -len(vectors) % 8), "float32")
-        turned[:-1, :len(vectors)], turned[-1] = moved.T, np.inf
-        turned[-1, :len(vectors)] = sizes * np.float32(1 - rounding)
+        turned = np.zeros((len(vectors) + -len(vectors) % 8, moved.shape[1] + 1), "float32")
+        turned[:len(vectors), :-1], turned[:, -1] = moved, np.inf
+        turned[:len(vectors), -1] = sizes * np.float32(1 - rounding)
         del moved
         n, found = min(k, len(vectors)), []
-        step = max(1, MATRIX_SIZE // turned.shape[1])
+        step = max(1, MATRIX_SIZE // len(turned))
         for start in range(0, len(queries), step):
             asked = queries[start:start + step]
             mine = turn(asked)
@@ -106,7 +129,7 @@ def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int, metric: str,
             far = ~(size < HUGE)
             mine[far] = 0
             # Less the size of the query, which is the same for all vectors.
-            rough = np.column_stack([-2 * mine, np.ones(len(mine), "float32")]) @ turned
+            rough = np.column_stack([-2 * mine, np.ones(len(mine), "float32")]) @ turned.T
             skipped = np.full(len(asked), -1) if own is None else own[start:start + step]
             has_own = np.flatnonzero(skipped >= 0)
             rough[has_own, skipped[has_own]] = np.inf
@@ -115,7 +138,7 @@ def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int, metric: str,
             known = np.isfinite(rough[row, first.reshape(-1)])
             limit = np.full(len(row), np.inf)
             limit[known] = _measured(asked, vectors, row[known], first.reshape(-1)[known], metric)
-            limit = limit.reshape(-1, n).max(axis=1)
+            worst = limit = limit.reshape(-1, n).max(axis=1)
             if within is not None:
                 limit = np.minimum(limit, within[start:start + step])
             limit = np.where(far, np.inf, limit * (1 + rounding) - size * (1 - rounding) + 1e-12)
@@ -125,6 +148,8 @@ def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int, metric: str,
             other = (at != skipped[query]) & (at < len(vectors))
             query, at = query[other], at[other]
             exact = _measured(asked, vectors, query, at, metric)
+            near = exact <= worst[query]  # all others are behind the first ones measured
+            query, at, exact = query[near], at[near], exact[near]
             order = np.lexsort((at, exact, query))
             query, at, exact = query[order], at[order], exact[order]
             best = np.arange(len(query)) - np.searchsorted(query, query) < k

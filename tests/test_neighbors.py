@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tessera.operators import neighbors
 from tessera.operators.cells import nearest_by_cells, save_cells, search_cells
 from tessera.functions.packing import pack, unpack
 from tessera.operators.neighbors import block_rows, nearest_by_metrics, nearest_neighbors, nearest_rows, pair_distances
@@ -152,6 +153,20 @@ def test_nearest_rows_equal_brute_force(metric, kind):
     assert (d == all_of_them[query, at]).all()
 
 
+def test_few_grey_images_are_measured(monkeypatch):
+    # Made-up images of a hundred shapes under noise: mostly dark, with a few bright spots.
+    rng = np.random.default_rng(7)
+    shapes = rng.exponential(15, (100, 784)) * (rng.random((100, 784)) < 0.35)
+    images = shapes[rng.integers(0, 100, 1_200)] + rng.exponential(7.5, (1_200, 784)) * (rng.random((1_200, 784)) < 0.3)
+    images = np.where(rng.random(images.shape) < 0.01, 255, np.clip(images, 0, 255).astype("uint8")).astype("float32")
+    measured = []
+    monkeypatch.setattr(neighbors, "_measured", lambda *a, measure=neighbors._measured: measured.append(len(a[3])) or measure(*a))
+    query, at, d = nearest_rows(images[:200], images[200:], 1, "l1")
+    away = np.abs(images[:200, None] - images[200:]).sum(axis=2)
+    assert (at == away.argmin(axis=1)).all() and (d == away.min(axis=1)).all()
+    assert sum(measured) < 0.02 * away.size
+
+
 def test_grey_values_travel_as_bytes():
     images, others = np.array([[0.0, 255.0, 7.0]]), np.array([[0.5, -1.0, np.inf], [1.0, 2.0, 256.0]])
     assert len(pack(images)[0]) == 4
