@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.audiences import similar_audiences
+from tessera.operators.audiences import _n_blocks, similar_audiences
 from tessera.operators.held_out import hold_out, mean_auc, popularity_factors
 from tessera.operators.recommend import (_best_items, _top, clean_aliases, factor_table, fit_implicit_als, recommend_from_factors,
                                          resolved_plays, sum_interactions)
@@ -209,6 +209,23 @@ def test_similar_audiences_with_a_user_of_every_artist(spark, monkeypatch):
     assert similar_audiences(table.limit(0)).collect() == []
 
 
+def test_listens_are_copied_a_few_times():
+    assert _n_blocks(2_250_000, 82_000_000, 12) <= 20
+
+
+def test_artists_shared_by_busy_users_only(spark):
+    # Made-up listeners: 12 busy users with half of the artists each, and one user for every two artists.
+    chance = random.Random(4)
+    rows = {(u, a) for u in range(12) for a in range(80) if chance.random() < 0.5} | {(100 + a // 2, a) for a in range(80)}
+    audience = {a: {u for u, b in rows if b == a} for a in range(80)}
+    want = set()
+    for a in audience:
+        other = sorted((-len(audience[a] & audience[b]) / len(audience[a] | audience[b]), b) for b in audience if b != a and audience[a] & audience[b])
+        want |= {(a, rank, b, len(audience[a] & audience[b]), -value) for rank, (value, b) in enumerate(other[:3], 1)}
+    got = similar_audiences(spark.createDataFrame(sorted(rows), "user_id long, artist_id int"), 3).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
 def test_recent_listeners_equal_a_plain_solution(spark, tmp_path):
     # Made-up factors and plays: user 3 only has plays taken back, user 4 only an artist without factors.
     rng = np.random.default_rng(9)
