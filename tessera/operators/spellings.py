artist_alias_proposals: compare names under a third of the rows

Symptom: proposing aliases shuffled eight times as many bytes as the tables hold.
Evidence: each name became about 48 rows, with separate hash keys for replaced, swapped and missing letters; these were 232 of 334 MB written. Every name then shuffled its best match under each key, and play totals were joined to the names three times.
Fix: a name now meets others under itself and itself without each letter, which covers all three slips. Only matches that beat a name's own plays are passed on, and names with their totals are written once and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1239 -> 570 s, shuffle 5.68 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.59 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 436 -> 940 MB; at 6 GB of input CPU 6146 -> 2372 s, shuffle 36.12 -> 11.20 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 3.56 GB, longest task 206 -> 38 s, peak JVM execution memory of a task 772 -> 554 MB; with hot keys, at 1 GB of input CPU 1225 -> 675 s, shuffle 5.68 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.60 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 436 -> 940 MB.

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
+from tessera.session import written
+
 # Shorter names only match when they are equal.
 MIN_CHARS = 8
 
@@ -18,25 +20,15 @@ def compared_name(names: pd.Series) -> pd.Series:
     return names.map(lambda name: " ".join(unicodedata.normalize("NFC", name).lower().split()), na_action="ignore")
 
 
-def _keys(name: Column) -> Column:
-    """Keys under which ``name`` meets the names one slip away, with its ``role`` there.
+def _gaps(name: Column) -> Column:
+    """``name`` as it is, at place 0, and without each of its characters: ``text``, ``place`` and ``letter`` left out.
 
-    Names with a common ``swap`` or ``replace`` key are all within one slip of each other.
-    Under an ``insert`` key the ``whole`` name meets those that have one character more.
+    Two names one slip apart have a common text. A replaced character has the same place in both;
+    of two swapped ones, a letter has neighbouring places; a missing one leaves the shorter name as it is.
     """
-    size = F.length(name)
-    cut = lambda start, length: F.substring(name, start, length)
-    key = lambda kind, role, *parts: F.struct(
-        F.lit(role).alias("role"), F.xxhash64(F.lit(kind), *parts).alias("a"), F.hash(*parts, F.lit(kind)).alias("b"))
-    places = F.sequence(F.lit(1), size)
-    without = lambda i: F.concat(cut(F.lit(1), i - 1), cut(i + 1, size))
-    replace = F.transform(places, lambda i: key("replace", "equal", i, without(i)))
-    swap = F.transform(F.slice(places, 1, size - 1), lambda i: key(
-        "swap", "equal", i, cut(F.lit(1), i - 1), F.least(cut(i, F.lit(1)), cut(i + 1, F.lit(1))),
-        F.greatest(cut(i, F.lit(1)), cut(i + 1, F.lit(1))), cut(i + 2, size)))
-    longer = F.when(size > MIN_CHARS, F.transform(places, lambda i: key("insert", "longer", without(i))))
-    whole = F.array(key("insert", "whole", name))
-    return F.concat(replace, swap, whole, F.coalesce(longer, F.filter(whole, lambda _: F.lit(False))))
+    without = lambda i: F.struct(F.overlay(name, F.lit(""), i, 1).alias("text"), i.alias("place"), F.substring(name, i, F.lit(1)).alias("letter"))
+    whole = F.struct(name.alias("text"), F.lit(0).alias("place"), F.lit("").alias("letter"))
+    return F.concat(F.array(whole), F.transform(F.sequence(F.lit(1), F.length(name)), without))
 
 
 def best_spellings(named: DataFrame) -> DataFrame:
@@ -48,16 +40,20 @@ def best_spellings(named: DataFrame) -> DataFrame:
     swap of neighbours. Equally played artists are ordered by id, the lower one first. Null
     and blank names match nothing.
 
-    Artists meet under keys of their names, and only the best one under a key is passed on,
-    so no pairs are listed however many artists share a name.
+    Artists meet under their names with a character left out, and only the best one there is passed
+    on, so no pairs are listed however many artists share a name.
     """
-    rows = named.select("artist_id", "name", compared_name("name").alias("key"),
-                        F.struct("plays", (-F.col("artist_id").cast("long")).alias("order")).alias("own")).where("key <> ''")
+    rows = written(named.select("artist_id", "name", compared_name("name").alias("key"), F.struct(
+        "plays", (-F.col("artist_id").cast("long")).alias("order")).alias("own")), "compared-names").where("key <> ''")
     names = rows.groupBy("key").agg(F.max("own").alias("best"))
-    met = names.where(F.length("key") >= MIN_CHARS).select("key", "best", F.explode(_keys(F.col("key"))).alias("at"))
-    under = Window.partitionBy("at.a", "at.b")
-    whole = F.max(F.when(F.col("at.role") == "whole", F.col("best"))).over(under)
-    near = met.select("key", F.when(F.col("at.role") == "longer", whole).otherwise(F.max("best").over(under)).alias("best"))
+    met = names.where(F.length("key") >= MIN_CHARS).select("best", F.inline(_gaps(F.col("key"))))
+    text, is_whole = Window.partitionBy("text"), F.col("place") == 0
+    swapped = F.max("best").over(Window.partitionBy("text", "letter").orderBy("place").rangeBetween(-1, 1))
+    replaced = F.max("best").over(Window.partitionBy("text", "place"))
+    shorter = F.max(F.when(is_whole, F.col("best"))).over(text)
+    longer = F.when(is_whole, F.max("best").over(text))
+    near = met.select("*", F.greatest(swapped, replaced, shorter, longer).alias("other")).where("other > best").select(
+        F.overlay("text", "letter", "place", 0).alias("key"), F.col("other").alias("best"))
     best = names.union(near).groupBy("key").agg(F.max("best").alias("best"))
     return rows.join(best, "key").where(F.col("best") > F.col("own")).select(
         F.col("artist_id").alias("bad_id"), F.col("name").alias("bad_name"), (-F.col("best.order")).cast("int").alias("good_id"))

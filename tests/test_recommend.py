@@ -9,7 +9,7 @@ from tessera.operators.audiences import _n_blocks, similar_audiences
 from tessera.operators.held_out import hold_out, mean_auc, popularity_factors
 from tessera.operators.recommend import (_best_items, _top, clean_aliases, factor_table, fit_implicit_als, recommend_from_factors,
                                          resolved_plays, sum_interactions)
-from tessera.operators.spellings import best_spellings
+from tessera.operators.spellings import MIN_CHARS, _gaps, best_spellings
 from tessera.plans import recommend
 from tessera.session import read_table
 from tessera.sources.files import read_delimited, write_delimited
@@ -141,6 +141,39 @@ def test_spellings(spark):
     assert {r["bad_id"]: r["good_id"] for r in got} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 1, 8: 6, 12: 11}
 
 
+def _one_slip(a, b):
+    """Whether one inserted, missing or replaced character or one swap of neighbours makes ``a`` into ``b``."""
+    if len(a) != len(b):
+        short, long = sorted((a, b), key=len)
+        return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+    at = [i for i in range(len(a)) if a[i] != b[i]]
+    return len(at) == 1 or len(at) == 2 and at[1] == at[0] + 1 and a[at[0]] == b[at[1]] and a[at[1]] == b[at[0]]
+
+
+def test_spellings_equal_all_comparisons(spark):
+    # Made-up names of few letters, so that many are alike in several ways; some are null, blank or repeated.
+    chance = random.Random(4)
+    names = ["".join(chance.choice("ab\U0001f3b5") for _ in range(chance.randint(MIN_CHARS - 1, MIN_CHARS + 2))) for _ in range(300)]
+    names += [None, "", " ", None, *names[:20]]
+    rows = [(i, name, chance.choice([0, 1, 1, 2, 7])) for i, name in enumerate(names)]
+    alike = lambda a, b: a == b or min(len(a), len(b)) >= MIN_CHARS and _one_slip(a, b)
+    order = lambda row: (row[2], -row[0])
+    want = {}
+    for row in rows:
+        if row[1] and row[1].strip():
+            best = max((other for other in rows if other[1] and alike(row[1], other[1])), key=order)
+            if best is not row:
+                want[row[0]] = best[0]
+    got = best_spellings(spark.createDataFrame(rows, "artist_id int, name string, plays long")).collect()
+    assert len(got) == len(want) and {r["bad_id"]: r["good_id"] for r in got} == want
+
+
+def test_a_name_is_compared_under_one_text_for_each_character(spark):
+    gaps = spark.createDataFrame([("blue window",)], "name string").select(F.inline(_gaps(F.col("name")))).collect()
+    assert len(gaps) == 1 + len("blue window")
+    assert {tuple(r) for r in gaps} >= {("blue window", 0, ""), ("lue window", 1, "b"), ("blue windo", 11, "w")}
+
+
 def _plain_auc(users, artists, fitted, held):
     """Mean area under the curve by comparing every pair of candidates."""
     areas = []
