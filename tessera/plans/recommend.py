@@ -162,11 +162,15 @@ def catalogue_names(artists: DataFrame) -> DataFrame:
 
 
 def artist_totals(resolved: DataFrame, artists: DataFrame) -> DataFrame:
-    """Total plays, distinct listeners and catalogue name per canonical artist, ranked."""
+    """Total plays, distinct listeners and catalogue name per canonical artist, ranked.
+
+    Ranking goes over its table twice, first to find where to cut the order, so the totals are
+    written once and not summed up again.
+    """
     totals = resolved.groupBy("artist_id").agg(
         F.coalesce(F.sum("playcount"), F.lit(0)).cast("bigint").alias("total_plays"),
         F.count_distinct("user_id").alias("listeners"))
-    with_names = totals.join(catalogue_names(artists), "artist_id", "left")
+    with_names = written(totals.join(catalogue_names(artists), "artist_id", "left"), "artist-totals")
     ranked = global_rank(with_names, [F.col("total_plays").desc(), F.col("artist_id").asc()])
     return ranked.select("artist_id", "name", "total_plays", "listeners", F.col("rank").cast("int"))
 

@@ -42,6 +42,18 @@ def test_artist_totals_match_sql(spark, sf01):
           ["plays", "artist_aliases", "artists"])
 
 
+def test_artist_totals_are_summed_once_before_ranking(spark, monkeypatch):
+    # Made-up plays: without a count, repeated, and of artists that the catalogue lacks or names twice or not at all.
+    plays = spark.createDataFrame([(1, 7, None), (1, 8, 5), (1, 8, 5), (2, 8, None), (2, 9, 10), (3, 5, 1)],
+                                  "user_id int, artist_id int, playcount int")
+    artists = spark.createDataFrame([(8, "b"), (8, "a"), (9, None), (7, " c"), (6, "d")], "artist_id int, name string")
+    ranked = []
+    monkeypatch.setattr(recommend, "global_rank", lambda df, *a, rank=recommend.global_rank: (ranked.append(df), rank(df, *a))[1])
+    got = recommend.artist_totals(plays, artists).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(8, "a", 10, 2, 1), (9, None, 10, 1, 2), (5, None, 1, 1, 3), (7, " c", 0, 1, 4)]
+    assert "Aggregate" not in ranked[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_alias_chain_one_hop(spark):
     aliases = spark.createDataFrame([("1", "2"), ("2", "3"), (" 7 ", "8"), ("9", "10"), ("9", "11"),
                                      ("x1", "5"), (None, "5"), ("1", "2")], "badid string, goodid string")
