@@ -19,22 +19,27 @@ _KINDS = ("boolean", "integer", "number", "text")
 
 
 def _flat_fields(objects: DataFrame) -> DataFrame:
-    """A row for each message and field that is not null: ``path``, ``kind`` and ``text``.
+    """A row for each message and field, with ``path``, ``kind`` and ``text``.
 
-    Fields of inner objects have their path as name, joined by dots. Each round opens the objects
-    one level further down.
+    Fields of inner objects have their path as name, joined by dots. Nulls and the objects themselves
+    have no kind, and neither has the one row of a message without fields. Each round opens the objects
+    one level further down; what it finds is kept in memory as text, so that no later step parses it again.
     """
-    level = objects.select(*MESSAGE_KEY, F.lit("").alias("at"), "v")
-    fields = []
-    while not level.isEmpty():
-        inner = level.select(*MESSAGE_KEY, "at", F.explode(F.col("v").try_cast("map<string, variant>")).alias("name", "v"))
-        inner = inner.select(*MESSAGE_KEY, F.concat("at", "name").alias("path"), "v", json_kind(F.col("v")).alias("json")).persist()
+    level = objects.select(*MESSAGE_KEY, "sent_at", F.lit("").alias("at"), "v")
+    found = []
+    while not found or not level.isEmpty():
+        opened = F.explode if found else F.explode_outer
+        inner = level.select(*MESSAGE_KEY, "sent_at", "at", opened(F.col("v").try_cast("map<string, variant>")).alias("name", "v"))
+        inner = inner.select(*MESSAGE_KEY, "sent_at", F.concat("at", "name").alias("path"), "v", json_kind(F.col("v")).alias("json"))
         whole = F.schema_of_variant("v").isin("TINYINT", "SMALLINT", "INT", "BIGINT")
         kind = F.when(F.col("json") == "number", F.when(whole, "integer").otherwise("number")).when(F.col("json") == "boolean", "boolean").otherwise("text")
         text = F.when(F.col("json") == "string", F.try_variant_get("v", "$", "string")).otherwise(F.to_json("v"))
-        fields.append(inner.where("json NOT IN ('object', 'null')").select(*MESSAGE_KEY, "path", kind.alias("kind"), text.alias("text")))
-        level = inner.where("json = 'object'").select(*MESSAGE_KEY, F.concat("path", F.lit(".")).alias("at"), "v")
-    return reduce(DataFrame.union, fields) if fields else level.select(*MESSAGE_KEY, *[F.lit("").alias(c) for c in ("path", "kind", "text")])
+        is_value = F.col("path").isNotNull() & ~F.col("json").isin("object", "null")
+        inner = inner.select(*MESSAGE_KEY, "sent_at", "path", F.when(is_value, kind).alias("kind"), F.when(is_value, text).alias("text"),
+                             F.when(F.col("json") == "object", F.col("v")).alias("v")).persist()
+        found.append(inner.drop("v"))
+        level = inner.where("v IS NOT NULL").select(*MESSAGE_KEY, "sent_at", F.concat("path", F.lit(".")).alias("at"), "v")
+    return reduce(DataFrame.union, found)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -69,15 +74,15 @@ def messages_to_evolving_tables(stream: DataFrame, path: str, checkpoint: str, a
         messages = with_json(distinct_messages(batch)).persist()
         rejected = messages.where("reason IS NOT NULL").select(*MESSAGE_KEY, "sent_at", "msg_value", "reason")
         _not_yet(rejected, f"{path}/quarantine", batch_id).write.mode("overwrite").parquet(place("quarantine"))
-        objects = _not_yet(messages.where("reason IS NULL"), f"{path}/rows", batch_id).select(*MESSAGE_KEY, "sent_at", "v").persist()
-        fields = _flat_fields(objects).persist()
-        counts = fields.groupBy("topic", "path").agg(
+        objects = _not_yet(messages.where("reason IS NULL"), f"{path}/rows", batch_id)
+        fields = _flat_fields(objects)
+        counts = fields.where("kind IS NOT NULL").groupBy("topic", "path").agg(
             F.count_distinct("part_id", "msg_offset").alias("n_values"), *[F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS])
         counts.write.mode("overwrite").parquet(place("fields"))
         names = sorted({row["path"] for row in spark.read.parquet(place("fields")).select("path").distinct().collect()})
         value = lambda name: F.max(F.when(F.col("path") == name, F.col("text"))).alias(f"field:{name}")
-        wide = fields.groupBy(*MESSAGE_KEY).agg(F.count("*").alias("n_fields"), *map(value, names))
-        objects.drop("v").join(wide, MESSAGE_KEY, "left").write.mode("overwrite").parquet(place("rows"))
+        wide = fields.groupBy(*MESSAGE_KEY, "sent_at").agg(F.nullif(F.count("kind"), F.lit(0)).alias("n_fields"), *map(value, names))
+        wide.write.mode("overwrite").parquet(place("rows"))
         spark.catalog.clearCache()
 
     return run_batches(stream, write_batch, checkpoint, available_now, every)
